@@ -2,23 +2,27 @@
 
 A job whose result can be stated in SQL has a file ``<job>.sql`` beside its module. The statement
 is written for DuckDB, for the default rules and for clarity rather than scale; the tests hold each
-job to it.
+job to it. Within a statement, ``{{name}}`` stands for the statement in ``name.sql``.
 """
 
 from __future__ import annotations
 
-import inspect
-from collections.abc import Callable
+import re
+from functools import cache
 from pathlib import Path
 
+_INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
-def _sql_file(job: Callable) -> Path:
-    return Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
 
+@cache
+def _sql_files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
-def has_expected_sql(job: Callable) -> bool:
-    return _sql_file(job).is_file()
 
+def has_expected_sql(name: str) -> bool:
+    return name in _sql_files()
 
-def expected_sql(job: Callable) -> str:
-    return _sql_file(job).read_text(encoding="utf-8")
+
+def expected_sql(name: str) -> str:
+    statement = _sql_files()[name].read_text(encoding="utf-8")
+    return _INCLUDE.sub(lambda include: f"(\n{expected_sql(include[1])})", statement)

@@ -1 +1,27 @@
-"""Column expressions. Each takes column names or SQL fragments and returns a ``Column``."""
+"""Column expressions. All are built from Spark's own functions and run inside the JVM."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+ColumnOrName = Column | str
+
+
+def as_column(value: ColumnOrName) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
+def or_zero(value: ColumnOrName) -> Column:
+    return F.coalesce(value, F.lit(0))
+
+
+def floor_div(number: ColumnOrName, divisor: int) -> Column:
+    """Exact integer division towards minus infinity."""
+    number, by = as_column(number), F.lit(divisor)
+    return F.call_function("div", number - F.pmod(number, by), by)
+
+
+def each_between(first: ColumnOrName, last: ColumnOrName) -> Column:
+    """One row for every integer from ``first`` to ``last``; none if ``first`` is the greater."""
+    return F.explode(F.when(as_column(first) <= as_column(last), F.sequence(first, last)))

@@ -8,28 +8,30 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from leadspring.functions import ColumnOrName, as_column
 
-def crm_key(email: str = "email") -> Column:
+_NAME_TAG_HOST = r"\A([^@+]+)(?:\+[^@]*)?(@[^@]+)\z"
+
+
+def crm_key(email: ColumnOrName = "email") -> Column:
     """The address in lower case. Padding is kept, because the CRM keeps it too."""
-    return F.expr(f"nullif(lower({email}), '')")
+    return F.when(as_column(email) != "", F.lower(email))
 
 
-def trimmed_key(text: str) -> Column:
+def trimmed_key(text: ColumnOrName) -> Column:
     """An address or domain in lower case, without the spaces around it."""
-    return F.expr(f"nullif(lower(trim({text})), '')")
+    return crm_key(F.trim(text))
 
 
-def mailbox_key(email: str = "email") -> Column:
+def mailbox_key(email: ColumnOrName = "email") -> Column:
     """The mailbox an address leads to: ``name@host`` in lower case, without padding or ``+tag``.
 
     Null unless the address has exactly one ``@`` with a name before it and a host after it.
     """
-    pattern = r"\\A([^@+]+)(?:\\+[^@]*)?(@[^@]+)\\z"
-    address = f"lower(trim({email}))"
-    untagged = f"regexp_replace({address}, '{pattern}', '$1$2')"
-    return F.expr(f"IF({address} RLIKE '{pattern}', {untagged}, NULL)")
+    address = trimmed_key(email)
+    return F.when(address.rlike(_NAME_TAG_HOST), F.regexp_replace(address, _NAME_TAG_HOST, "$1$2"))
 
 
-def phone_key(phone: str = "phone") -> Column:
+def phone_key(phone: ColumnOrName = "phone") -> Column:
     """The digits of a phone number; fillers without a digit other than 0 are null."""
-    return F.expr(f"IF({phone} RLIKE '[1-9]', regexp_replace({phone}, '[^0-9]', ''), NULL)")
+    return F.when(as_column(phone).rlike("[1-9]"), F.regexp_replace(phone, "[^0-9]", ""))

@@ -1,28 +1,34 @@
-"""Money arithmetic: add integer micro-credits, and divide only once at the end."""
+"""Credit arithmetic: add integer micro-credits, and divide only once at the end."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from leadspring.functions import ColumnOrName, as_column, or_zero
 from leadspring.rules import MICRO_PER_CREDIT
 
 
-def to_credits(micro: str) -> Column:
+def to_credits(micro: ColumnOrName) -> Column:
     """Micro-credits as credits; null stays null."""
-    return F.expr(f"CAST({micro} AS DOUBLE) / {MICRO_PER_CREDIT}")
+    return as_column(micro).cast("double") / MICRO_PER_CREDIT
 
 
-def micro_sum(micro: str = "micro_credits") -> Column:
+def log_credits(micro: ColumnOrName) -> Column:
+    """``ln(1 + credits)``, with null and net refunds read as 0."""
+    return F.log1p(to_credits(F.greatest(micro, F.lit(0))))
+
+
+def micro_sum(micro: ColumnOrName = "micro_credits") -> Column:
     """The sum within one workspace or account, with nulls and empty sums counting as 0."""
-    return F.expr(f"coalesce(sum({micro}), 0)")
+    return or_zero(F.sum(micro))
 
 
-def wide_micro_sum(micro: str) -> Column:
+def wide_micro_sum(micro: ColumnOrName = "micro_credits") -> Column:
     """Like ``micro_sum`` for totals across workspaces, which can outgrow 64 bits."""
-    return F.expr(f"coalesce(sum(CAST({micro} AS DECIMAL(28, 0))), 0)")
+    return or_zero(F.sum(as_column(micro).cast("decimal(28, 0)")))
 
 
-def total_credits(micro: str) -> Column:
+def total_credits(micro: ColumnOrName = "micro_credits") -> Column:
     """``wide_micro_sum`` as credits."""
-    return wide_micro_sum(micro).cast("double") / MICRO_PER_CREDIT
+    return to_credits(wide_micro_sum(micro))

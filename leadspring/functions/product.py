@@ -5,27 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from leadspring.functions import ColumnOrName
 from leadspring.rules import PAID_PLANS, OutreachRules
 
 
-def is_paid_plan(plan: str = "plan_name") -> Column:
+def is_paid_plan(plan: ColumnOrName = "plan_name") -> Column:
     return F.lower(plan).isin(*PAID_PLANS)
 
 
-def is_free_plan(rules: OutreachRules, plan: str = "plan_name") -> Column:
+def is_free_plan(rules: OutreachRules, plan: ColumnOrName = "plan_name") -> Column:
     return F.lower(plan) == rules.plan.lower()
 
 
 def is_paid_change() -> Column:
     """Whether a row of the change log leaves its workspace open and on a paid plan."""
-    return F.expr("NOT is_deleted") & is_paid_plan()
+    return ~F.col("is_deleted") & is_paid_plan()
 
 
 def is_named_capability(rules: OutreachRules) -> Column:
     return F.col("capability").isin(rules.capability_names)
 
 
-def capability_slot(rules: OutreachRules) -> Column:
-    """The place of ``capability`` among the named ones, from 1; 0 for null and any other."""
-    place = F.array_position(F.lit(rules.capability_names), F.col("capability"))
-    return F.coalesce(place, F.lit(0))
+def capability_index(rules: OutreachRules) -> Column:
+    """The place of a named ``capability`` in the rules, from 0."""
+    return (F.array_position(F.lit(rules.capability_names), F.col("capability")) - 1).cast("int")
+
+
+def capability_name(rules: OutreachRules, index: ColumnOrName) -> Column:
+    return F.get(F.lit(rules.capability_names), index)

@@ -2,66 +2,75 @@
 
 ``from_json`` forgives too much for a data feed: it accepts single quotes, takes a lone object for
 an array and ignores whatever follows the first value. Here the text is parsed as the first of two
-array elements. The second, a marker, is reached only if the text was exactly one complete value.
+array elements. The second, a seal that holds the text's hash, is reached only if the text was
+exactly one complete value.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_MARKER_FIELD = "_text_length"
-_ISO_TIME = (
-    r"\\A(\\d{4}-\\d\\d-\\d\\d[Tt]\\d\\d:\\d\\d)(:\\d\\d(?:[.,]\\d+)?)?"
-    r"([Zz]|[+-]\\d\\d(?::?\\d\\d)?)\\z"
-)
+from leadspring.functions import ColumnOrName, as_column
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = "_seal"
+_WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
+_ISO_TIME = r"\A\d{4}-\d\d-\d\d[Tt]\d\d:\d\d(:\d\d([.,]\d+)?)?([Zz]|[+-]\d\d(:?\d\d)?)\z"
+_THROUGH_MINUTES = len("2000-01-01T00:00")
 
-def json_object(text: str, fields: Sequence[str]) -> Column:
+
+def json_object(text: ColumnOrName, fields: Sequence[str]) -> Column:
     """A struct of ``fields`` as strings, or null unless ``text`` is exactly one JSON object."""
-    return _parse_before_marker(text, _struct(fields), ("", ""), "pair[1]", "true")
+    return _parse_sealed(text, _struct(fields), "%s", lambda pair: F.get(pair, 1))
 
 
-def json_objects(text: str, fields: Sequence[str]) -> Column:
+def json_objects(text: ColumnOrName, fields: Sequence[str]) -> Column:
     """An array of such structs, or null unless ``text`` is exactly one JSON array of objects."""
-    shape = f"array<{_struct(fields)}>"
-    only_objects = "forall(pair[0], item -> item IS NOT NULL)"
-    return _parse_before_marker(text, shape, ("[", "]"), "get(pair[1], 0)", only_objects)
+
+    def seal_after_objects(pair: Column) -> Column:
+        only_objects = F.forall(F.get(pair, 0), lambda item: item.isNotNull())
+        return F.when(only_objects, F.get(F.get(pair, 1), 0))
+
+    return _parse_sealed(text, f"array<{_struct(fields)}>", "[%s]", seal_after_objects)
 
 
-def unwrapped(value: str) -> Column:
+def unwrapped(value: ColumnOrName) -> Column:
     """The text inside a ``{"value": ...}`` wrapper; anything else is returned as it is."""
-    inner = f"get_json_object({value}, '$.value')"
-    return F.expr(f"IF(startswith({value}, '{{'), coalesce({inner}, {value}), {value})")
+    value = as_column(value)
+    return F.coalesce(F.when(value.startswith("{"), F.get_json_object(value, "$.value")), value)
 
 
-def whole_number(text: str) -> Column:
+def whole_number(text: ColumnOrName) -> Column:
     """A 64-bit integer, or null for words, fractions and overflow."""
-    return F.expr(rf"IF({text} RLIKE '\\A[+-]?[0-9]+\\z', try_cast({text} AS BIGINT), NULL)")
+    text = as_column(text)
+    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("long"))
 
 
-def iso_instant(text: str) -> Column:
+def iso_instant(text: ColumnOrName) -> Column:
     """The instant an ISO-8601 time with zone stands for; null without a zone or if impossible."""
-    minutes, seconds, zone = (f"regexp_extract({text}, '{_ISO_TIME}', {n})" for n in (1, 2, 3))
-    seconds = f"coalesce(nullif(replace({seconds}, ',', '.'), ''), ':00')"
-    spelt_out = f"translate(concat({minutes}, {seconds}, {zone}), 'tz', 'TZ')"
-    return F.expr(f"IF({text} RLIKE '{_ISO_TIME}', try_cast({spelt_out} AS TIMESTAMP), NULL)")
+    text = as_column(text)
+    after_minutes = _THROUGH_MINUTES + 1
+    has_seconds = F.substring(text, after_minutes, 1) == ":"
+    full = F.when(has_seconds, text).otherwise(F.overlay(text, F.lit(":00"), after_minutes, 0))
+    return F.when(text.rlike(_ISO_TIME), F.translate(full, "tz,", "TZ.").try_cast("timestamp"))
 
 
 def _struct(fields: Sequence[str]) -> str:
-    return f"struct<{', '.join(f'{name}: string' for name in (*fields, _MARKER_FIELD))}>"
+    return f"struct<{', '.join(f'{name}: string' for name in (*fields, _SEAL))}>"
 
 
-def _parse_before_marker(
-    text: str, shape: str, brackets: tuple[str, str], marker: str, check: str
+def _parse_sealed(
+    text: ColumnOrName, shape: str, wrapping: str, find_seal: Callable[[Column], Column]
 ) -> Column:
-    length = f"CAST(octet_length({text}) AS STRING)"
-    opening, closing = brackets
-    pair = f"""concat('[', {text}, ',{opening}{{"{_MARKER_FIELD}":', {length}, '}}{closing}]')"""
-    parsed = f"from_json({pair}, 'array<{shape}>', {_STRICT})"
-    complete = f"size(pair) = 2 AND {marker}.{_MARKER_FIELD} = {length} AND {check}"
-    # The one-element transform names the parsed pair, so that the text is parsed only once.
-    return F.expr(f"transform(array({parsed}), pair -> IF({complete}, pair[0], NULL))[0]")
+    seal = F.xxhash64(text).cast("string")
+    before, after = wrapping.split("%s")
+    sealed = F.concat(F.lit("["), text, F.lit(f',{before}{{"{_SEAL}":'), seal, F.lit(f"}}{after}]"))
+
+    def first_if_sealed(pair: Column) -> Column:
+        return F.when((F.size(pair) == 2) & (find_seal(pair)[_SEAL] == seal), F.get(pair, 0))
+
+    # The one-element transform gives the parsed pair a name, so the text is parsed only once.
+    return F.transform(F.array(F.from_json(sealed, f"array<{shape}>", _STRICT)), first_if_sealed)[0]

@@ -7,6 +7,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from leadspring.functions import ColumnOrName, as_column, floor_div
+
 MICROSECOND = timedelta(microseconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
@@ -14,7 +16,7 @@ DAY = timedelta(days=1)
 WEEK = timedelta(weeks=1)
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-_A_MONDAY = datetime(1970, 1, 5, tzinfo=UTC)
+A_MONDAY = datetime(1970, 1, 5, tzinfo=UTC)
 
 
 def micros(value: datetime | timedelta) -> int:
@@ -22,62 +24,59 @@ def micros(value: datetime | timedelta) -> int:
     return (value - EPOCH if isinstance(value, datetime) else value) // MICROSECOND
 
 
-def instant(moment: datetime) -> Column:
-    """A timestamp literal that scans can push down."""
-    return F.expr(f"timestamp_micros({micros(moment)}L)")
-
-
-def within(time: str, start: datetime, end: datetime) -> Column:
-    """Whether ``start <= time < end``."""
-    return F.expr(
-        f"{time} >= timestamp_micros({micros(start)}L) "
-        f"AND {time} < timestamp_micros({micros(end)}L)"
-    )
+def within(time: ColumnOrName, start: datetime, end: datetime) -> Column:
+    """Whether ``start <= time < end``, in a form that scans can push down."""
+    time = as_column(time)
+    return (time >= start) & (time < end)
 
 
-def shifted(time: str, by: timedelta) -> Column:
+def shifted(time: ColumnOrName, by: timedelta) -> Column:
     """``time`` moved by an exact duration, whatever daylight saving does."""
-    return F.expr(f"timestamp_micros(unix_micros({time}) + {micros(by)}L)")
+    return F.timestamp_micros(F.unix_micros(time) + micros(by))
 
 
-def floor_div(number: str, divisor: int) -> Column:
-    """Exact integer division towards minus infinity."""
-    return F.expr(_floor_div(number, divisor))
+def micros_between(start: ColumnOrName | datetime, end: ColumnOrName | datetime) -> Column:
+    start, end = (F.lit(time) if isinstance(time, datetime) else time for time in (start, end))
+    return F.unix_micros(end) - F.unix_micros(start)
 
 
-def period_no(time: str, length: timedelta, origin: datetime = EPOCH) -> Column:
+def period_no(
+    time: ColumnOrName | datetime, length: timedelta, origin: ColumnOrName | datetime = EPOCH
+) -> Column:
     """The number of the period that holds ``time``; period 0 starts at ``origin``."""
-    return F.expr(_period_no(time, length, origin))
+    return floor_div(micros_between(origin, time), micros(length))
 
 
-def utc_hour(time: str) -> Column:
-    return F.expr(f"timestamp_micros({_period_no(time, HOUR, EPOCH)} * {micros(HOUR)}L)")
+def first_period_from(
+    time: ColumnOrName | datetime, length: timedelta, origin: ColumnOrName | datetime
+) -> Column:
+    """The number of the first period that starts at or after ``time``."""
+    return -period_no(origin, length, time)
 
 
-def utc_date(time: str) -> Column:
-    return F.expr(f"date_from_unix_date(CAST({_period_no(time, DAY, EPOCH)} AS INT))")
+def period_start(number: ColumnOrName, length: timedelta, origin: datetime = EPOCH) -> Column:
+    return F.timestamp_micros(as_column(number).cast("long") * micros(length) + micros(origin))
 
 
-def utc_monday(time: str) -> Column:
-    """The date on which the UTC week of ``time`` starts."""
-    weeks = _period_no(time, WEEK, _A_MONDAY)
-    return F.expr(f"date_add(DATE '{_A_MONDAY.date()}', CAST({weeks} * 7 AS INT))")
+def utc_hour(time: ColumnOrName) -> Column:
+    return period_start(period_no(time, HOUR), HOUR)
 
 
-def date_after(origin: datetime, days: str) -> Column:
-    """The UTC date that lies ``days`` after ``origin``."""
-    return F.expr(f"date_add(DATE '{origin.astimezone(UTC).date()}', CAST({days} AS INT))")
+def utc_date(time: ColumnOrName) -> Column:
+    return F.date_from_unix_date(period_no(time, DAY).cast("int"))
 
 
-def as_utc(zoneless: str) -> Column:
-    """Read a ``timestamp_ntz`` as a time in UTC."""
-    since_epoch = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {zoneless})"
-    return F.expr(f"timestamp_micros({since_epoch})")
+def utc_monday(time: ColumnOrName) -> Column:
+    """The date on which the UTC week of ``time`` starts."""
+    return date_after(A_MONDAY, period_no(time, WEEK, A_MONDAY) * 7)
 
 
-def _floor_div(number: str, divisor: int) -> str:
-    return f"((({number}) - pmod({number}, {divisor}L)) DIV {divisor}L)"
+def date_after(origin: datetime, days: ColumnOrName) -> Column:
+    """The UTC date that lies ``days`` after ``origin``."""
+    return F.date_from_unix_date((as_column(days) + (origin - EPOCH).days).cast("int"))
 
 
-def _period_no(time: str, length: timedelta, origin: datetime) -> str:
-    return _floor_div(f"unix_micros({time}) - {micros(origin)}L", micros(length))
+def as_utc(zoneless: ColumnOrName) -> Column:
+    """Read a ``timestamp_ntz`` as a time in UTC."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, zoneless))

@@ -5,34 +5,55 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
-
-_SPREAD = "_spread"
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def skew_join(
-    rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "inner",
+    condition: Column | None = None,
 ) -> DataFrame:
-    """An equi-join in which one key may hold any share of ``rows``.
+    """An inner or left join on ``keys`` and ``condition``, where a key may be most of ``rows``.
 
     Adaptive execution splits a hot partition only if both sides come straight from their own
     shuffle and no later step relies on the join's partitioning. That fails in the commonest case,
-    a lookup that was just aggregated by the join key. Joining on the key's hash as well meets both
+    a lookup that was just aggregated by the join key. Joining on a hash of the key too meets both
     conditions without changing the result. A lookup that Spark measures to be small is still
     broadcast.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    spread = f"xxhash64({', '.join(keys)}) AS {_SPREAD}"
-    left, right = rows.selectExpr("*", spread), lookup.selectExpr("*", spread)
-    return left.join(right, [_SPREAD, *keys], how).drop(_SPREAD)
+    spread = F.hash(F.col(keys[0]).cast("string"))
+    twins = {key: f"_lookup_{key}" for key in ("_spread", *keys)}
+    left = rows.withColumn("_spread", spread)
+    right = lookup.withColumn("_spread", spread).withColumnsRenamed(twins)
+    same_key = F.expr(" AND ".join(f"{key} = {twin}" for key, twin in twins.items()))
+    joined = left.join(right, same_key if condition is None else same_key & condition, how)
+    return joined.drop("_spread", *twins.values())
+
+
+def keep_matches(rows: DataFrame, lookup: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose key occurs in ``lookup``. Null keys match nothing."""
+    return skew_join(rows, _keys_of(lookup, keys), keys, "left_semi")
+
+
+def drop_matches(rows: DataFrame, lookup: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose key does not occur in ``lookup``. Null keys match nothing."""
+    return skew_join(rows, _keys_of(lookup, keys), keys, "left_anti")
 
 
 def flag_matches(rows: DataFrame, lookup: DataFrame, key: str, flag: str) -> DataFrame:
     """Add ``flag``: whether the row's key occurs in ``lookup``. Null keys match nothing."""
-    known = lookup.select(key).distinct().selectExpr(key, f"true AS {flag}")
-    return skew_join(rows, known, key, "left").fillna({flag: False})
+    known = _keys_of(lookup, [key]).withColumn(flag, F.lit(True))
+    return skew_join(rows, known, key, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def _keys_of(lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return lookup.select(*keys).distinct()

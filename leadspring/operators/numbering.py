@@ -5,25 +5,26 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadspring.functions import ColumnOrName
 from leadspring.sources.scratch import pin
 
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Sort ``rows`` and number them from 1, without moving them into a single task.
 
-    Each sorted partition numbers its own rows and adds the sizes of the partitions before it. The
-    sort is frozen first, because a recomputed one could draw other partition boundaries.
+    Each sorted partition numbers its own rows and adds the sizes of the partitions before it; only
+    those sizes are collected. The sort is checkpointed first, because a recomputed one could draw
+    other partition boundaries.
     """
-    placed = pin(rows.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS _place"))
-    partition = f"CAST(shiftright(_place, {_PLACE_BITS}) AS INT)"
-    sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
-    partitions = range(max(sizes, default=0))
-    firsts = accumulate((sizes.get(number, 0) for number in partitions), initial=1)
-    first = f"array({', '.join(f'{number}L' for number in firsts)})[{partition}]"
-    return placed.selectExpr(f"{first} + (_place & {2**_PLACE_BITS - 1}L) AS {name}", *rows.columns)
+    placed = pin(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
+    partition = F.shiftright("_place", _PLACE_BITS).cast("int")
+    sizes = dict(placed.groupBy(partition).count().collect())
+    firsts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=1)
+    number = F.get(F.lit(list(firsts)), partition) + F.col("_place") % 2**_PLACE_BITS
+    return placed.select(number.alias(name), *rows.columns)

@@ -1,95 +1,74 @@
 """Running aggregates, and what follows from them, for keys too large for one task.
 
 A window partitioned by a key sorts all the key's rows in one task. Here the window covers one
-bucket of the order, such as an hour, and a second window over one summary row per bucket carries
-the earlier buckets in. No task holds more than one bucket of a key, or one row per bucket.
+bucket of the order, such as ten minutes, and starts from one extra row that sums up the earlier
+buckets. No task holds more than one bucket of a key, or one row per bucket.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import Literal
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadspring.functions.times import HOUR, period_no
+from leadspring.functions import ColumnOrName, as_column
+from leadspring.functions.times import MINUTE, period_no
 from leadspring.operators.joins import skew_join, union_all
+from leadspring.operators.rows import not_null, shared
 
-_COMBINE = {
-    "sum": "coalesce({0}, 0) + coalesce({1}, 0)",
-    "min": "least({0}, {1})",
-    "max": "greatest({0}, {1})",
-}
-_THROUGH_CURRENT = "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_BEFORE_CURRENT = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+TIME_BUCKET = 10 * MINUTE
 
 
-@dataclass(frozen=True)
-class Running:
-    """An aggregate of ``value``, a SQL expression, over a key's rows so far.
+class Running(NamedTuple):
+    """``F.sum``, ``F.min`` or ``F.max`` of a value over a key's rows so far."""
 
-    Rows that tie in the order count together. With ``exclusive`` the current row is left out,
-    which needs an order without ties. An empty sum is 0; an empty min or max is null.
-    """
-
-    function: Literal["sum", "min", "max"]
-    value: str
-    exclusive: bool = False
+    function: Callable[[ColumnOrName], Column]
+    value: ColumnOrName
 
 
 def running(
     rows: DataFrame,
     keys: Sequence[str],
     order: str,
-    aggregates: dict[str, Running],
+    aggregates: Mapping[str, Running],
     *,
     bucket: Column | None = None,
     backwards: bool = False,
+    exclusive: bool = False,
 ) -> DataFrame:
-    """Add a column for each running aggregate. The keys and ``order`` must not be null.
-
-    ``bucket`` must never fall as ``order`` rises; by default ``order`` is a timestamp and the
-    bucket is its hour. With ``backwards`` the aggregates run from the last row to the first.
-    """
-    direction = "DESC" if backwards else "ASC"
-    key_list = ", ".join(keys)
-    inside = f"PARTITION BY {key_list}, _bucket ORDER BY {order} {direction}"
-    across = f"PARTITION BY {key_list} ORDER BY _bucket {direction} {_BEFORE_CURRENT}"
-    totals, carries, locals_, results = [], [], [], []
-    for name, aggregate in aggregates.items():
-        call = f"{aggregate.function}({aggregate.value})"
-        frame = _BEFORE_CURRENT if aggregate.exclusive else _THROUGH_CURRENT
-        totals.append(F.expr(f"{call} AS _total_{name}"))
-        carries.append(f"{aggregate.function}(_total_{name}) OVER ({across}) AS _carry_{name}")
-        locals_.append(f"{call} OVER ({inside} {frame}) AS _local_{name}")
-        combined = _COMBINE[aggregate.function].format(f"_carry_{name}", f"_local_{name}")
-        results.append(f"{combined} AS {name}")
-
-    bucketed = rows.withColumn("_bucket", period_no(order, HOUR) if bucket is None else bucket)
-    carried = bucketed.groupBy(*keys, "_bucket").agg(*totals).selectExpr(*keys, "_bucket", *carries)
-    local = bucketed.selectExpr("*", *locals_)
-    return local.join(carried, [*keys, "_bucket"]).selectExpr(*rows.columns, *results)
-
-
-def as_of_join(
-    rows: DataFrame, states: DataFrame, keys: Sequence[str], time: str, state: str
-) -> DataFrame:
-    """Give each row the ``state`` of its key's latest state at or before its ``time``, or null.
-
-    Both frames have ``keys`` and ``time``, none of them null, and ``states`` has one row per key
-    and time. The two are merged into one timeline, so the cost is linear however many states a
-    key has.
+    """Add a column for each running aggregate.
+
+    Args:
+        rows: Read twice, so pass a stored table or a ``shared`` aggregate.
+        keys: Each key's rows run separately.
+        order: A column without nulls. Rows that tie in it count together.
+        aggregates: The new columns, by name.
+        bucket: Must never fall as ``order`` rises. The default suits a timestamp.
+        backwards: Run from the last row to the first.
+        exclusive: Leave the current row out, which needs an order without ties.
     """
-    timeline = union_all(
-        [
-            rows.selectExpr("*", "true AS _is_row"),
-            states.selectExpr(*keys, time, f"struct({time}, {state} AS value) AS _state"),
-        ]
+    direction = F.desc_nulls_first if backwards else F.asc_nulls_first
+    across = Window.partitionBy(*keys).orderBy(direction("_bucket"))
+    across = across.rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(direction(order))
+    if exclusive:
+        inside = inside.rowsBetween(Window.unboundedPreceding, -1)
+
+    bucket = period_no(order, TIME_BUCKET) if bucket is None else bucket
+    inputs = {name: as_column(value) for name, (_, value) in aggregates.items()}
+    calls = {name: function(name) for name, (function, _) in aggregates.items()}
+    values = rows.withColumns({"_bucket": bucket, **inputs})
+    # A carried row has no order, which puts it first in its bucket and marks it for removal.
+    carried = (
+        values.groupBy(*keys, "_bucket")
+        .agg(*(call.alias(name) for name, call in calls.items()))
+        .withColumns({name: call.over(across) for name, call in calls.items()})
     )
-    filled = running(timeline, keys, time, {"_latest": Running("max", "_state")})
-    return filled.where("_is_row").selectExpr(*rows.columns, f"_latest.value AS {state}")
+    timeline = union_all([values, carried])
+    timeline = timeline.withColumns({name: call.over(inside) for name, call in calls.items()})
+    return not_null(timeline, order).drop("_bucket")
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, bucket: Column) -> DataFrame:
@@ -97,9 +76,9 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, bucket: Colum
 
     Spark's own exact median keeps all of a group's values in one task's memory.
     """
-    counts = rows.where(f"{value} IS NOT NULL").groupBy(*keys, value).agg(F.expr("count(1) AS _n"))
-    ranked = running(counts, keys, value, {"_rank": Running("sum", "_n")}, bucket=bucket)
-    sizes = counts.groupBy(*keys).agg(F.expr("sum(_n) AS _size"))
+    counts = shared(not_null(rows, value).groupBy(*keys, value).agg(F.count("*").alias("_n")))
+    ranked = running(counts, keys, value, {"_rank": Running(F.sum, "_n")}, bucket=bucket)
+    sizes = counts.groupBy(*keys).agg(F.sum("_n").alias("_size"))
     holds_a_middle = "_rank >= (_size + 1) DIV 2 AND _rank - _n <= _size DIV 2"
     middles = skew_join(ranked, sizes, keys).where(holds_a_middle)
     return middles.groupBy(*keys).agg(F.avg(value).alias("median"))

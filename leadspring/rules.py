@@ -11,6 +11,8 @@ from decimal import Decimal
 MICRO_PER_CREDIT = 1_000_000
 DEFAULT_THRESHOLD = 60.0
 PAID_PLANS = ("starter", "team", "enterprise")
+# There is no usage from before this time, so an earlier day says nothing about activity.
+METERED_SINCE = datetime(2026, 3, 2, tzinfo=UTC)
 
 # The metered capabilities that get their own columns, each with its column prefix.
 CAPABILITIES = (

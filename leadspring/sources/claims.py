@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import time
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadspring.sources.folders import Folder
@@ -30,19 +31,23 @@ DEFAULT_LEASE = timedelta(hours=12)
 class Batch:
     folder: Folder
     batch_id: str
+    claimed_by: str
     size: int
     schema: StructType
 
     @classmethod
     def open(cls, folder: Folder) -> Batch:
         note = folder.read_note()
-        return cls(folder, note["batch_id"], note["size"], StructType.fromJson(note["schema"]))
+        schema = StructType.fromJson(note["schema"])
+        return cls(folder, note["batch_id"], note["run_id"], note["size"], schema)
 
     def leads(self) -> DataFrame:
         return (self.folder / "leads").read(self.schema)
 
-    def is_accepted(self) -> bool:
-        return (self.folder / "accepted").exists()
+    def accepted_at(self) -> datetime | None:
+        """When the receiver accepted the batch, if it has."""
+        receipt = self.folder / "accepted"
+        return datetime.fromtimestamp(receipt.read_note()["at"], UTC) if receipt.exists() else None
 
     def mark_accepted(self) -> None:
         (self.folder / "accepted").note_once({"at": time.time()})
@@ -89,11 +94,17 @@ class Claims:
             Batch.open(self._folder / number) for number in numbers if str(number) not in recorded
         ]
 
+    def leads_of(self, run_id: str, schema: StructType) -> DataFrame:
+        """The leads of all batches that a run has claimed."""
+        batches = (Batch.open(self._folder / number) for number in self._folder.numbers())
+        own = [f"{batch.folder.name}/leads" for batch in batches if batch.claimed_by == run_id]
+        return self._folder.read_entries(own, schema)
+
     def claim(self, leads: DataFrame, run_id: str) -> Batch | None:
         """Reserve ``leads`` as the next batch; without any leads nothing is stored."""
         target = self._folder / self._next
         with target.draft() as draft:
-            counted, observation = observed(leads, size="count(1)")
+            counted, observation = observed(leads, size=F.count("*"))
             counted.write.parquet((draft / "leads").path)
             if observation.get["size"] == 0:
                 return None

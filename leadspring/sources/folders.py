@@ -18,6 +18,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from leadspring.sources.literals import no_rows
+
 _NOTE = "_note.json"
 
 
@@ -41,6 +43,9 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._location)
 
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._location)
+
     def names(self) -> list[str]:
         """The published entries of this folder, sorted."""
         if not self.exists():
@@ -55,6 +60,21 @@ class Folder:
     def read(self, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path)
 
+    def read_entries(self, entries: Sequence[str | int], schema: StructType) -> DataFrame:
+        """The rows of the given subfolders as one table."""
+        paths = [(self / entry).path for entry in entries]
+        if not paths:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def reserve_for(self, purpose: str) -> None:
+        """Refuse to go on in a folder that holds the progress of work with other settings."""
+        marker = self / "_purpose"
+        if not marker.note_once({"purpose": purpose}):
+            found = marker.read_note()["purpose"]
+            if found != purpose:
+                raise ValueError(f"{self.path} is in use for {found}, not for {purpose}")
+
     def save(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Publish ``rows`` as a new Parquet table and read it back. Nothing is overwritten."""
         if not self.save_once(rows, partition_by):
@@ -114,14 +134,22 @@ class Folder:
         finally:
             stream.close()
 
-    @classmethod
-    def temporary(cls, parent: Folder) -> Folder:
-        """A new subfolder of ``parent`` that is removed when the application ends."""
-        folder = parent / uuid4().hex
-        folder._fs.mkdirs(folder._location)
-        folder._fs.deleteOnExit(folder._location)
+    def subfolder_until_exit(self) -> Folder:
+        """A new subfolder that is removed when the application ends."""
+        folder = self / uuid4().hex
+        self._fs.mkdirs(folder._location)
+        self._fs.deleteOnExit(folder._location)
         return folder
 
+    @contextmanager
+    def subfolder_for_block(self) -> Iterator[Folder]:
+        """A new subfolder that is removed when the block ends."""
+        folder = self / uuid4().hex
+        try:
+            yield folder
+        finally:
+            self._fs.delete(folder._location, True)
+
     @property
     def _parent(self) -> Folder:
         return Folder(self.spark, self._location.getParent().toString() or ".")

@@ -34,17 +34,22 @@ class Ledger:
     def read(self) -> DataFrame:
         return self._read(self._newest_revision(), self.batch_ids())
 
+    def read_batches(self) -> DataFrame:
+        """The rows that were appended since the ledger was opened, as they were appended."""
+        return self._batches.read_entries(self.batch_ids(), SENT_LEADS)
+
     def append(self, batch_id: str, rows: DataFrame) -> bool:
         """Record a batch; false, with no change, if it is recorded already."""
         return (self._batches / batch_id).save_once(rows.select(*SENT_LEADS.names))
 
-    def revise(self, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows by ``change(rows)``. Batches appended meanwhile are kept."""
+    def revise(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace the rows by ``change(rows)`` and return that. Batches appended meanwhile stay."""
         while True:
             revision, batch_ids = self._newest_revision(), self.batch_ids()
-            rows = change(self._read(revision, batch_ids)).select(*SENT_LEADS.names)
-            if (self._revisions / (revision + 1)).save_once(rows, note={"batches": batch_ids}):
-                return
+            changed = change(self._read(revision, batch_ids))
+            target = self._revisions / (revision + 1)
+            if target.save_once(changed.select(*SENT_LEADS.names), note={"batches": batch_ids}):
+                return changed
 
     def _newest_revision(self) -> int:
         revisions = self._revisions.numbers()

@@ -45,20 +45,20 @@ class Outbox:
     def batch_ids(self) -> list[str]:
         return self.folder.names()
 
-    def read(self) -> DataFrame:
-        """Every lead held: its batch, place, workspace and account, and its payload as written."""
+    def read(self, batch_id: str | None = None) -> DataFrame:
+        """The leads of one batch or of all: batch, place, ids, and the payload as written."""
         spark = self.folder.spark
-        paths = [(self.folder / batch_id).path for batch_id in self.batch_ids()]
+        paths = [(self.folder / held).path for held in self.batch_ids() if batch_id in (None, held)]
         if paths:
-            folder_name = "element_at(split(_metadata.file_path, '/'), -2)"
-            lines = spark.read.text(paths).selectExpr(f"{folder_name} AS batch_id", "value")
+            folder_name = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
+            lines = spark.read.text(paths).withColumn("batch_id", folder_name)
         else:
             lines = literal_rows(spark, [], "batch_id string, value string")
         ids = "seq_no bigint, lead struct<workspace_id: string, account_id: string>"
-        return lines.selectExpr(
+        return lines.select(
             "batch_id",
-            f"from_json(value, '{ids}') AS line",
-            """regexp_extract(value, '(?s),"lead":(.*).', 1) AS payload""",
+            F.from_json("value", ids).alias("line"),
+            F.regexp_extract("value", '(?s),"lead":(.*)}', 1).alias("payload"),
         ).select("batch_id", "line.seq_no", "line.lead.*", "payload")
 
 

@@ -81,6 +81,10 @@ WORKSPACE_CHANGES = _table(
     changed_at=INSTANT,
 )
 
+# What becomes of the lines of the feed.
+FED_USAGE = StructType([*CREDIT_USAGE.fields, StructField("line_id", LONG)])
+QUARANTINED_LINES = _table(line_id=LONG, received_at=INSTANT, status=TEXT, raw_line=TEXT)
+
 SCHEMAS = {
     "credit_usage": CREDIT_USAGE,
     "workspaces": WORKSPACES,

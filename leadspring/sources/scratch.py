@@ -6,22 +6,27 @@ single-machine session without that setting gets a temporary folder of its own.
 
 from __future__ import annotations
 
+import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from leadspring.sources.folders import Folder
 
-_scratch_roots: dict[str, str] = {}
+_SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
+_scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        if not context.master.startswith("local"):
+        if not _SINGLE_MACHINE.fullmatch(context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="leadspring-"))
         path = context.getCheckpointDir()
@@ -33,12 +38,15 @@ def work_folder(spark: SparkSession, path: str | None, label: str) -> Folder:
     return Folder(spark, path) if path else shared_folder(spark) / f"{label}-{uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession) -> Folder:
-    """A name for intermediate files, which are kept until the application ends."""
-    shared = shared_folder(spark)
-    if shared.path not in _scratch_roots:
-        _scratch_roots[shared.path] = Folder.temporary(shared / "scratch").path
-    return Folder(spark, _scratch_roots[shared.path]) / uuid4().hex
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what this block materializes when the block ends, not when the application does."""
+    with (shared_folder(spark) / "scratch").subfolder_for_block() as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -47,26 +55,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     A written table cuts the lineage like a checkpoint. Unlike one, it lets later steps prune
     columns and plan joins on its true size, where estimates compound with every pass of a loop.
     """
-    folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder.path)
-    return folder.read(rows.schema)
+    spark = rows.sparkSession
+    if scope := _scope.get():
+        folder = scope / uuid4().hex
+    else:
+        folder = (shared_folder(spark) / "scratch").subfolder_until_exit()
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
-def materialize_measuring(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
-    """``materialize``, taking SQL aggregates of the rows on the way at no extra pass."""
+def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, taking aggregates of the rows on the way at no extra pass."""
     measured, observation = observed(rows, **measures)
     return materialize(measured), observation.get
 
 
-def observed(rows: DataFrame, **measures: str) -> tuple[DataFrame, Observation]:
-    """Attach SQL aggregates whose values are ready once an action on the rows has finished."""
+def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
+    stored, measures = materialize_measuring(rows, size=F.count("*"))
+    return stored, measures["size"]
+
+
+def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
+    """Attach aggregates whose values are ready once an action on the rows has finished."""
     observation = Observation()
-    columns = (F.expr(f"{measure} AS {name}") for name, measure in measures.items())
+    columns = (measure.alias(name) for name, measure in measures.items())
     return rows.observe(observation, *columns), observation
 
 
 def pin(rows: DataFrame) -> DataFrame:
-    """Freeze ``rows`` together with their partitions and the order within them."""
+    """Checkpoint ``rows``, which also freezes their partitions and the order within them."""
     spark = rows.sparkSession
     folder = shared_folder(spark)
     if spark.sparkContext.getCheckpointDir() is None:

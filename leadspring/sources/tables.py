@@ -1,4 +1,4 @@
-"""Parquet tables that grow by numbered, immutable versions.
+"""Parquet tables that take numbered loads, each at most once.
 
 A version is the number of the load or micro-batch that wrote it. Writing a version a second time
 does nothing, and a table can be read as it was before any version. A step that reads its state
@@ -9,15 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from leadspring.operators.joins import union_all
+from leadspring.operators.rows import last_per_key
 from leadspring.sources.folders import Folder
 from leadspring.sources.literals import no_rows
+from leadspring.sources.scratch import materialize
 
 DELETED = "_deleted"
+_VERSION = "_version"
 
 
 class _Versions:
@@ -40,14 +43,14 @@ class AppendTable(_Versions):
 
     def append(self, version: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` unless the version exists, and return what the version holds."""
-        (self.folder / version).save_once(rows.select(*self.schema.names))
+        (self.folder / version).save_once(rows.to(self.schema))
+        return self.read_version(version)
+
+    def read_version(self, version: int) -> DataFrame:
         return (self.folder / version).read(self.schema)
 
     def read(self, before: int | None = None) -> DataFrame:
-        paths = [(self.folder / version).path for version in self.versions(before)]
-        if not paths:
-            return no_rows(self.folder.spark, self.schema)
-        return self.folder.spark.read.schema(self.schema).parquet(*paths)
+        return self.folder.read_entries(self.versions(before), self.schema)
 
 
 class KeyedTable(_Versions):
@@ -69,6 +72,8 @@ class KeyedTable(_Versions):
         self.keys = list(keys)
         self.partition_by = list(partition_by)
         self.snapshot_every = snapshot_every
+        marks = [StructField(DELETED, BooleanType()), StructField(_VERSION, LongType())]
+        self._change_schema = StructType([*self.schema.fields, *marks])
 
     def merge(self, version: int, changes: DataFrame) -> bool:
         """Upsert ``changes``, one row per key; rows whose ``DELETED`` is true remove their key.
@@ -77,16 +82,40 @@ class KeyedTable(_Versions):
         """
         if self.has(version):
             return False
-        deleted = DELETED if DELETED in changes.columns else f"false AS {DELETED}"
-        rows = changes.selectExpr(*self.schema.names, deleted)
+        if version < self.next_version():
+            raise ValueError(f"{self.folder.path} is already past version {version}")
+        deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
+        rows = changes.withColumns({DELETED: deleted, _VERSION: F.lit(version)})
+        rows = rows.to(self._change_schema)
         chain = self._chain(version)
         is_snapshot = not 0 < len(chain) < self.snapshot_every
         if is_snapshot:
-            rows = self._apply(self._resolve(chain), rows)
+            rows = self._apply(self._resolve(chain), rows) if chain else self._upserts(rows)
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
         return (self.folder / version).save_once(rows, self.partition_by, {"snapshot": is_snapshot})
 
+    def merge_next(self, version: int, changes: DataFrame) -> None:
+        """``merge`` for a writer that took ``next_version``, which fails if another was faster."""
+        if not self.merge(version, changes):
+            raise RuntimeError(f"another job has changed {self.folder.path}; run this one again")
+
+    def add_up(
+        self, version: int, rows: DataFrame, measures: Sequence[str], among: Column | None = None
+    ) -> bool:
+        """``merge`` that adds the stored ``measures`` to those of ``rows``; null adds nothing.
+
+        ``among`` is a filter that all affected rows pass. It spares reading the others.
+        """
+        stored = self.read(before=version)
+        stored = stored if among is None else stored.where(among)
+        stored = stored.select(*(F.col(name).alias(f"_other_{name}") for name in stored.columns))
+        sums = {
+            name: F.coalesce(F.col(name) + F.col(f"_other_{name}"), name, f"_other_{name}")
+            for name in measures
+        }
+        return self.merge(version, rows.join(stored, self._same_key(), "left").withColumns(sums))
+
     def read(self, before: int | None = None) -> DataFrame:
         return self._resolve(self._chain(before))
 
@@ -111,18 +140,20 @@ class KeyedTable(_Versions):
         snapshot = (self.folder / chain[0]).read(self.schema).select(*self.schema.names)
         if len(chain) == 1:
             return snapshot
-        with_flag = f"{self.schema.toDDL()}, {DELETED} BOOLEAN"
-        changes = union_all(
-            (self.folder / version).read(with_flag).selectExpr("*", f"{version} AS _version")
-            for version in chain[1:]
-        )
-        if len(chain) > 2:
-            age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _version DESC)"
-            changes = changes.selectExpr("*", f"{age} AS _age").where("_age = 1")
-        return self._apply(snapshot, changes)
+        changes = union_all((self.folder / v).read(self._change_schema) for v in chain[1:])
+        latest = changes if len(chain) == 2 else last_per_key(changes, self.keys, [_VERSION])
+        return self._untouched(snapshot, changes).unionByName(self._upserts(latest))
 
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        changed_keys = changes.selectExpr(*(f"{key} AS _changed_{key}" for key in self.keys))
-        same_key = F.expr(" AND ".join(f"{key} <=> _changed_{key}" for key in self.keys))
-        upserts = changes.where(f"NOT {DELETED}").select(*self.schema.names)
-        return rows.join(changed_keys, same_key, "left_anti").unionByName(upserts)
+        changes = materialize(changes)
+        return self._untouched(rows, changes).unionByName(self._upserts(changes))
+
+    def _untouched(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        changed = changes.select(*(F.col(key).alias(f"_other_{key}") for key in self.keys))
+        return rows.join(changed, self._same_key(), "left_anti")
+
+    def _same_key(self) -> list[Column]:
+        return [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in self.keys]
+
+    def _upserts(self, changes: DataFrame) -> DataFrame:
+        return changes.where(~F.col(DELETED)).select(*self.schema.names)

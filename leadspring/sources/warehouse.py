@@ -6,7 +6,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from leadspring.sources.folders import Folder
 from leadspring.sources.schemas import SCHEMAS
 
 
@@ -31,9 +34,8 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """The table with its declared columns and types."""
     schema = SCHEMAS[name]
     if isinstance(source, Warehouse) and name in source.tables:
-        columns = [f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in schema]
-        return read_as_stored(spark, source, name).selectExpr(*columns)
-    return spark.read.schema(schema).parquet(_path(source, name))
+        return _declared(read_as_stored(spark, source, name), schema)
+    return spark.read.schema(schema).parquet(_path(source, name)).select(*schema.names)
 
 
 def read_as_stored(spark: SparkSession, source: Source, name: str) -> DataFrame:
@@ -44,6 +46,25 @@ def read_as_stored(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return spark.read.parquet(_path(source, name))
 
 
+def stream_table(spark: SparkSession, source: Source, name: str, **options: object) -> DataFrame:
+    """The table as a stream of its files: those that are there, then those that arrive."""
+    schema = SCHEMAS[name]
+    # By default, a file that is moved into place with an old modification time would be ignored.
+    reader = spark.readStream.options(maxFileAge="36500d", **options)
+    if isinstance(source, Warehouse) and name in source.tables:
+        table = source.tables[name]
+        return _declared(reader.table(table) if isinstance(table, str) else table, schema)
+    path = _path(source, name)
+    if Folder(spark, path).is_file():
+        # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return reader.schema(schema).parquet(path).select(*schema.names)
+
+
+def _declared(table: DataFrame, schema: StructType) -> DataFrame:
+    return table.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+
+
 def _path(source: Source, name: str) -> str:
     folder = source.folder if isinstance(source, Warehouse) else source
     if folder is None:
