@@ -11,13 +11,14 @@ WITH objects AS (
     FROM objects
 ), judged AS (
     SELECT line_id,
-           CASE WHEN id_text ~ '[+-]?[0-9]+' THEN try_cast(id_text AS BIGINT) END AS usage_id,
+           CASE WHEN regexp_full_match(id_text, '[+-]?[0-9]+')
+                THEN try_cast(id_text AS BIGINT) END AS usage_id,
            doc ->> 'workspace_id' AS workspace_id,
            doc ->> 'account_id' AS account_id,
            doc ->> 'capability' AS capability,
-           CASE WHEN cost_text ~ '[+-]?[0-9]+' THEN try_cast(cost_text AS BIGINT) END
-               AS micro_credits,
-           CASE WHEN time_text ~ '\d{4}-\d\d-\d\dT[\d:.]+(Z|[+-][\d:]+)'
+           CASE WHEN regexp_full_match(cost_text, '[+-]?[0-9]+')
+                THEN try_cast(cost_text AS BIGINT) END AS micro_credits,
+           CASE WHEN regexp_full_match(time_text, '\d{4}-\d\d-\d\dT[\d:.]+(Z|[+-][\d:]+)')
                 THEN try_cast(time_text AS TIMESTAMPTZ) END AS created_at,
            CASE WHEN doc IS NULL THEN 'malformed'
                 WHEN usage_id IS NULL THEN 'bad_id'
