@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -27,7 +29,7 @@ def duck(source: str | Path, statement: str) -> pa.Table:
 
 def records(rows: DataFrame | pa.Table) -> list[dict]:
     """Rows as dictionaries, with instants in UTC whatever the machine's zone."""
-    return (rows if isinstance(rows, pa.Table) else rows.toArrow()).to_pylist()
+    return _as_arrow(rows).to_pylist()
 
 
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
@@ -52,8 +54,19 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(found) == len(wanted)
 
 
-def assert_matches_sql(result: DataFrame, name: str, source: str | Path) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, name: str, source: str | Path) -> None:
     """Check names, types and rows against the SQL statement of job ``name``."""
-    actual, expected = result.toArrow(), duck(source, expected_sql(name))
+    actual, expected = _as_arrow(result), duck(source, expected_sql(name))
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(actual, expected)
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan; after an action on ``rows``, as adaptive execution left it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
+def _as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows if isinstance(rows, pa.Table) else rows.toArrow()
