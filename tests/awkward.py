@@ -12,7 +12,7 @@ import random
 from datetime import datetime, timedelta
 
 from leadspring.rules import DEFAULT_RULES
-from tests.tables import NOW
+from tests.tables import NOW, account, action, workspace
 
 _WORKSPACES = ["", "É", *(f"w{number}" for number in range(22))]
 _ACCOUNTS = ["", "Ω", *(f"a{number}" for number in range(70))]
@@ -148,6 +148,17 @@ class _Maker(random.Random):
         return self.sample(rows, len(rows))
 
 
+def _contacted_three_weeks_ago() -> dict[str, list[dict]]:
+    """Qualifying users whose only contact lies just before, on and just after that time."""
+    times = {f"rested{gap}": NOW - timedelta(days=21, microseconds=gap) for gap in (1, 0, -1)}
+    return {
+        "credit_usage": [action("calm", id_, 30, usage_id=-no) for no, id_ in enumerate(times, 1)],
+        "workspaces": [workspace("calm")],
+        "accounts": [account(id_) for id_ in times],
+        "sent_leads": [{"account_id": id_, "sent_at": time} for id_, time in times.items()],
+    }
+
+
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     make = _Maker(seed)
     usage = [make.action(number) for number in range(1500)]
@@ -162,4 +173,5 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "usage_feed": [make.feed_line(number, usage) for number in range(200)],
         "workspace_changes": [make.change(number) for number in range(140)],
     }
-    return {name: make.with_copies(rows) for name, rows in tables.items()}
+    planted = _contacted_three_weeks_ago()
+    return {name: make.with_copies(rows + planted.get(name, [])) for name, rows in tables.items()}

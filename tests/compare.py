@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import io
 import math
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -63,9 +61,7 @@ def assert_matches_sql(result: DataFrame | pa.Table, name: str, source: str | Pa
 
 def final_plan(rows: DataFrame) -> str:
     """The physical plan; after an action on ``rows``, as adaptive execution left it."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue().partition("== Initial Plan ==")[0]
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
 def _as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
