@@ -24,12 +24,6 @@ def micros(value: datetime | timedelta) -> int:
     return (value - EPOCH if isinstance(value, datetime) else value) // MICROSECOND
 
 
-def within(time: ColumnOrName, start: datetime, end: datetime) -> Column:
-    """Whether ``start <= time < end``, in a form that scans can push down."""
-    time = as_column(time)
-    return (time >= start) & (time < end)
-
-
 def shifted(time: ColumnOrName, by: timedelta) -> Column:
     """``time`` moved by an exact duration, whatever daylight saving does."""
     return F.timestamp_micros(F.unix_micros(time) + micros(by))

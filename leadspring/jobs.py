@@ -8,14 +8,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from leadspring.plans.estimates import sketches
-from leadspring.plans.leads import candidates, crm, eligibility, near_matches, usage
+from leadspring.plans.leads import candidates, crm, crm_gaps, eligibility, near_matches, usage
 from leadspring.plans.ledger import posts, recovery, upkeep
-from leadspring.plans.loading import changes, feed, rollup
+from leadspring.plans.loading import changes, feed, layout, rollup
 from leadspring.plans.models import abuse, forecast, messaging, upgrades
 from leadspring.plans.networks import people, workspaces
 from leadspring.plans.outreach import audiences, backfill, drills, run
 from leadspring.plans.quality import tables, usage_faults
-from leadspring.plans.reports import capabilities, crossing, expansion, funnel, outcomes, trends
+from leadspring.plans.reports import (
+    capabilities,
+    crossing,
+    expansion,
+    funnel,
+    outcomes,
+    trends,
+    turnover,
+)
 from leadspring.streaming import before_upgrade, lookup, metering, outreach, sessions
 
 Job = Callable[..., DataFrame]
@@ -33,6 +41,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         crm.first_crm_record_per_email,
         crm.account_crm_match,
         near_matches.crm_near_matches,
+        crm_gaps.crm_import_list,
     ),
     "Sending leads": (
         run.daily_outreach_run,
@@ -43,6 +52,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         backfill.daily_run_backfill,
         audiences.repeat_contacts_by_email,
         audiences.reengagement_candidates,
+        audiences.stale_plan_leads,
         audiences.capped_outreach_queue,
         audiences.outreach_holdout,
     ),
@@ -54,10 +64,12 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         recovery.undelivered_leads_redrive,
         posts.posted_leads_parse,
         posts.delivery_daily_health,
+        posts.duplicate_deliveries,
     ),
     "Loading": (
         feed.usage_feed_normalize,
         feed.usage_feed_merge,
+        layout.usage_partition_by_date,
         rollup.daily_usage_rollup_refresh,
         changes.workspace_snapshot_merge,
         changes.workspace_plan_history,
@@ -67,6 +79,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         tables.source_quality_audit,
         tables.dimension_conflicts,
         usage_faults.orphan_usage,
+        usage_faults.usage_arrival_delays,
         usage_faults.late_usage_misses,
         usage_faults.repeated_usage_impact,
     ),
@@ -74,6 +87,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         funnel.candidate_funnel,
         funnel.exclusion_reasons,
         funnel.threshold_sweep,
+        turnover.candidate_turnover,
         trends.trailing_week_credits,
         trends.usage_spikes,
         trends.signup_cohort_retention,

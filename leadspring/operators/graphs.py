@@ -12,6 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadspring.functions import or_zero
 from leadspring.operators.joins import skew_join, union_all
 from leadspring.operators.rows import shared
 from leadspring.sources.scratch import materialize, materialize_counting, materialize_measuring
@@ -112,33 +113,54 @@ def page_rank(memberships: DataFrame, damping: float, tolerance: float) -> DataF
     """
     if not 0 <= damping < 1 or tolerance < 1e-9:
         raise ValueError("damping must be from 0 to below 1, and tolerance at least 1e-9")
-    edges = materialize(memberships)
     radius = damping**2
     root = math.sqrt(1 - radius)
     step, momentum = 4 / (1 + root) ** 2, ((1 - root) / (1 + root)) ** 2
 
-    def receive(offers: DataFrame, side: str, per_weight: Column) -> DataFrame:
-        return offers.groupBy(side).agg(
-            (1 - damping + damping * F.sum(F.col("weight") * per_weight)).alias("value"),
+    edges = materialize(_with_shares(materialize(memberships)))
+    # A node with a single link hands back all that it receives, so passes need only the others.
+    bridges = edges.where("is_bridge")
+    base = (1 - damping) * (1 + damping * F.sum("share"))
+    unshared = F.when(F.col("is_bridge"), 0).otherwise(F.col("weight"))
+    links = materialize(
+        edges.groupBy("link").agg(
             F.sum("weight").alias("strength"),
-            F.count("*").alias("neighbours"),
+            (F.sum(unshared) / F.sum("weight")).alias("kept"),
+            base.alias("base"),
+            (base / (1 - radius)).alias("value"),
+            F.lit(0.0).alias("move"),
         )
-
-    def pass_on(values: DataFrame, side: str, other_side: str) -> DataFrame:
-        shares = values.select(side, (F.col("value") / F.col("strength")).alias("share"))
-        return receive(skew_join(edges, shares, side), other_side, F.col("share"))
-
-    base = pass_on(receive(edges, "node", F.lit(0.0)), "node", "link")
-    start = {"base": F.col("value"), "value": F.col("value") / (1 - radius), "move": F.lit(0.0)}
-    links = materialize(base.withColumns(start))
-    residual = F.col("target") - F.col("value")
+    )
+    value = F.col("value")
+    residual = F.col("base") + radius * (F.col("kept") * value + or_zero("returned")) - value
     move = step * residual + momentum * F.col("move")
+    update = {"error": F.abs(residual) / F.col("base"), "value": value + move, "move": move}
     while True:
-        nodes = pass_on(links, "link", "node")
-        targets = pass_on(nodes, "node", "link").select("link", F.col("value").alias("target"))
-        moved = links.join(targets, "link").withColumns(
-            {"error": F.abs(residual) / F.col("base"), "value": F.col("value") + move, "move": move}
+        returns = (
+            skew_join(bridges, _received(bridges, links), "node")
+            .groupBy("link")
+            .agg(F.sum(F.col("share") * F.col("received")).alias("returned"))
         )
-        links, worst = materialize_measuring(moved.drop("target"), error=F.max("error"))
+        moved = links.join(returns, "link", "left").withColumns(update).drop("returned")
+        moved, worst = materialize_measuring(moved, error=F.max("error"))
         if (worst["error"] or 0.0) <= tolerance:
-            return nodes.select("node", "neighbours", "value")
+            node_value = (1 - damping + damping * F.col("received")).alias("value")
+            return _received(edges, links).select("node", "neighbours", node_value)
+        links = moved
+
+
+def _with_shares(memberships: DataFrame) -> DataFrame:
+    """Add each edge's ``share`` of its node's weight, and whether that node has other edges."""
+    nodes = memberships.groupBy("node").agg(
+        F.sum("weight").alias("total"), (F.count("*") > 1).alias("is_bridge")
+    )
+    edges = skew_join(memberships, nodes, "node")
+    return edges.withColumn("share", F.col("weight") / F.col("total")).drop("total")
+
+
+def _received(edges: DataFrame, links: DataFrame) -> DataFrame:
+    """What each node gets when every link divides its value among its edges by weight."""
+    rates = links.select("link", (F.col("value") / F.col("strength")).alias("rate"))
+    received = F.sum(F.col("weight") * F.col("rate")).alias("received")
+    offers = skew_join(edges, rates, "link")
+    return offers.groupBy("node").agg(received, F.count("*").alias("neighbours"))

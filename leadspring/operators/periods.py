@@ -7,8 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadspring.operators.joins import drop_matches, keep_matches, skew_join, union_all
-from leadspring.operators.rows import not_null, shared
+from leadspring.operators.joins import (
+    drop_matches,
+    flag_matches,
+    keep_matches,
+    skew_join,
+    union_all,
+)
+from leadspring.operators.rows import shared
 from leadspring.operators.running import Running, running
 from leadspring.sources.scratch import materialize
 
@@ -55,18 +61,21 @@ def as_of_join(
     if crowded.isEmpty():
         return _join_directly(rows, states, key, time, state)
     crowded = materialize(crowded)
-    plain_rows, plain_states = (drop_matches(side, crowded, key) for side in (rows, states))
-    crowded_rows, crowded_states = (keep_matches(side, crowded, key) for side in (rows, states))
+    flagged = flag_matches(rows, crowded, key, "_is_crowded")
+    needs_timeline = F.col("_is_crowded") & F.isnotnull(time)
+    plain_rows = flagged.where(~needs_timeline).select(*rows.columns)
+    crowded_rows = materialize(flagged.where(needs_timeline).select(*rows.columns))
     return union_all(
         [
-            _join_directly(plain_rows, plain_states, key, time, state),
-            _merge_timelines(not_null(crowded_rows, time), crowded_states, key, time, state),
-            crowded_rows.where(F.col(time).isNull()),
+            _join_directly(plain_rows, drop_matches(states, crowded, key), key, time, state),
+            _merge_timelines(crowded_rows, keep_matches(states, crowded, key), key, time, state),
         ]
     )
 
 
-def _join_directly(rows: DataFrame, states: DataFrame, key: str, time: str, state: str) -> DataFrame:
+def _join_directly(
+    rows: DataFrame, states: DataFrame, key: str, time: str, state: str
+) -> DataFrame:
     periods = states.select(
         key,
         F.struct(

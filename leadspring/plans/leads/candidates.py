@@ -54,7 +54,7 @@ def lead_columns(rules: OutreachRules) -> dict[str, str]:
 def qualifying_users(
     users: DataFrame, workspaces: DataFrame, accounts: DataFrame, rules: OutreachRules
 ) -> DataFrame:
-    """Keep the ``user_totals`` that qualify, joined to the given eligible workspaces and accounts."""
+    """The ``user_totals`` that qualify, joined to the given eligible workspaces and accounts."""
     users = shared(users)
     heavy = heavy_workspaces(users, "user_micro", rules).join(workspaces, "workspace_id")
     heavy = heavy.withColumn("workspace_total_credits", to_credits("workspace_micro"))

@@ -27,5 +27,5 @@ def crm_near_matches(spark: SparkSession, source: Source) -> DataFrame:
 
 def _mailboxes(rows: DataFrame) -> DataFrame:
     cleaned = not_null(rows.withColumn("email", mailbox_key()), "email")
-    parts = {"name": F.substring_index("email", "@", 1), "host": F.substring_index("email", "@", -1)}
-    return cleaned.withColumns(parts).drop("email").distinct()
+    name, host = F.substring_index("email", "@", 1), F.substring_index("email", "@", -1)
+    return cleaned.withColumns({"name": name, "host": host}).drop("email").distinct()

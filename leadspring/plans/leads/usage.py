@@ -13,7 +13,7 @@ from leadspring.functions.product import is_named_capability
 from leadspring.operators.joins import skew_join
 from leadspring.operators.rows import not_null, shared
 from leadspring.rules import DEFAULT_RULES, OutreachRules
-from leadspring.sources.warehouse import Source, read_table
+from leadspring.sources.warehouse import Source, read_usage
 
 USER = ("workspace_id", "account_id")
 
@@ -25,7 +25,7 @@ def is_recent(rules: OutreachRules) -> Column:
 
 
 def recent_usage(spark: SparkSession, source: Source, rules: OutreachRules) -> DataFrame:
-    return read_table(spark, source, "credit_usage").where(is_recent(rules))
+    return read_usage(spark, source, rules.window_start, rules.until)
 
 
 def user_totals(usage: DataFrame, *measures: Column) -> DataFrame:

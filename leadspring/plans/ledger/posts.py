@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from leadspring.functions.strict_json import json_objects
 from leadspring.functions.times import utc_date
 from leadspring.operators.joins import flag_matches
+from leadspring.operators.rows import not_null
 from leadspring.plans.leads.candidates import lead_columns
 from leadspring.rules import DEFAULT_RULES, OutreachRules
 from leadspring.sources.scratch import materialize, scratch_scope, work_folder
@@ -80,8 +81,10 @@ def posted_leads_parse(
     posts = read_table(spark, source, "webhook_posts")
     with scratch_scope(spark):
         items = materialize(_leads_and_rejects(posts, rules, [*lead_columns(rules), *_OLD_ONLY]))
-        (folder / "quarantine").save(items.where("item_no IS NULL").select(*POST_COLUMNS, "body"))
-        leads = (folder / "leads").save(items.where("item_no IS NOT NULL").drop("body"))
+        leads, _ = (folder / "posted").save_together(
+            leads=items.where("item_no IS NOT NULL").drop("body"),
+            quarantine=items.where("item_no IS NULL").select(*POST_COLUMNS, "body"),
+        )
     return leads.select(
         "post_id",
         "item_no",
@@ -119,3 +122,31 @@ def delivery_daily_health(spark: SparkSession, source: Source) -> DataFrame:
         F.count_if(accepted & ~F.col("recorded")).alias("unrecorded"),
         F.max("body_bytes").alias("max_body_bytes"),
     )
+
+
+def duplicate_deliveries(
+    spark: SparkSession, source: Source, rules: OutreachRules = DEFAULT_RULES
+) -> DataFrame:
+    """Find the accounts that the receiver accepted in more than one batch, and the likely cause.
+
+    The ``cause`` is ``ledger_ignored`` if the ledger held the account before its last batch was
+    accepted, and ``not_recorded`` if it did not.
+    """
+    posts = read_table(spark, source, "webhook_posts").where(is_accepted())
+    repeated = (
+        not_null(posted_leads(posts, rules, ["account_id"]), "account_id")
+        .groupBy("account_id", "batch_id")
+        .agg(F.min("posted_at").alias("accepted_at"))
+        .groupBy("account_id")
+        .agg(
+            F.count("*").alias("batches"),
+            F.min("accepted_at").alias("first_accepted_at"),
+            F.max("accepted_at").alias("last_accepted_at"),
+        )
+        .where("batches > 1")
+    )
+    ledger = read_table(spark, source, "sent_leads")
+    recorded = ledger.groupBy("account_id").agg(F.min("sent_at").alias("recorded_at"))
+    was_known = F.col("recorded_at") < F.col("last_accepted_at")
+    cause = F.when(was_known, "ledger_ignored").otherwise("not_recorded").alias("cause")
+    return repeated.join(recorded, "account_id", "left").select(*repeated.columns, cause)

@@ -69,5 +69,7 @@ def sent_ledger_crm_refresh(
     """Fill in the ledger's CRM ids for people who entered the CRM after they were sent."""
     ledger = WorkingCopy.open(spark, source, output).ledger
     records = read_crm_records(spark, source)
-    refreshed = ledger.revise(lambda rows: materialize(fill_crm_ids(rows, records)))
+    refreshed = ledger.revise(
+        lambda rows: materialize(fill_crm_ids(rows, records)), only_if_any="changed"
+    )
     return refreshed.select("account_id", "workspace_id", "email", "sent_at", *CRM_IDS, "changed")

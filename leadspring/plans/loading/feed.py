@@ -71,8 +71,9 @@ def usage_feed_normalize(
     folder = work_folder(spark, output, "feed")
     with scratch_scope(spark):
         parsed = materialize(parse_lines(read_table(spark, source, "usage_feed").distinct()))
-        good = (folder / "usage").save(good_lines(parsed))
-        bad = (folder / "quarantine").save(bad_lines(parsed))
+        good, bad = (folder / "normalized").save_together(
+            usage=good_lines(parsed), quarantine=bad_lines(parsed)
+        )
     lines = union_all([good.withColumn("status", F.lit("ok")), bad])
     return lines.select("line_id", "status", *USAGE_FIELDS)
 
@@ -82,7 +83,8 @@ def usage_upserts(usage: DataFrame, lines: DataFrame) -> DataFrame:
 
     A corrected row keeps its ``received_at``, the time at which the action first arrived.
     """
-    stored = usage.select(
+    # The semi-join can broadcast a small feed, where the outer join would shuffle the whole table.
+    stored = usage.join(lines.select("usage_id").distinct(), "usage_id", "left_semi").select(
         "usage_id",
         F.struct(*USAGE_VALUES).alias("stored"),
         F.col("received_at").alias("stored_at"),
@@ -115,8 +117,10 @@ def usage_feed_merge(spark: SparkSession, source: Source, output: str | None = N
     if not rejects.isEmpty():
         quarantine.append(quarantine.next_version(), rejects)
     version = table.next_version()
-    upserts, size = materialize_counting(usage_upserts(table.read(version), good_lines(parsed)))
+    stored = table.read(before=version)
+    upserts, size = materialize_counting(usage_upserts(stored, good_lines(parsed)))
     if size:
         table.merge_next(version, upserts)
-    merged = table.read().join(upserts.select("usage_id", "outcome"), "usage_id", "left")
-    return merged.select(*USAGE_FIELDS, F.coalesce("outcome", F.lit("unchanged")).alias("outcome"))
+    kept = stored.join(upserts.where("outcome = 'updated'"), "usage_id", "left_anti")
+    merged = union_all([kept.withColumn("outcome", F.lit("unchanged")), upserts])
+    return merged.select(*USAGE_FIELDS, "outcome")

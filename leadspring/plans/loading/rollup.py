@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadspring.functions.times import DAY, utc_date
+from leadspring.operators.joins import union_all
 from leadspring.operators.rows import not_null
 from leadspring.rules import DEFAULT_RULES, OutreachRules
 from leadspring.sources.folders import Folder
-from leadspring.sources.scratch import materialize_measuring, scratch_scope, work_folder
-from leadspring.sources.tables import KeyedTable
+from leadspring.sources.scratch import work_folder
+from leadspring.sources.tables import PartitionedTable
 from leadspring.sources.warehouse import Source, read_table
 
 _KEYS = ("usage_date", "workspace_id", "account_id")
@@ -20,31 +21,30 @@ _COLUMNS = (
 )
 
 
-def daily_usage_table(folder: Folder) -> KeyedTable:
-    return KeyedTable(folder, _COLUMNS, _KEYS, partition_by=["usage_date"])
+def daily_usage_table(folder: Folder) -> PartitionedTable:
+    return PartitionedTable(folder, _COLUMNS, "usage_date")
 
 
-def apply_load(table: KeyedTable, load_no: int, usage: DataFrame) -> None:
+def apply_load(table: PartitionedTable, load_no: int, usage: DataFrame) -> None:
     """Add one load of usage rows to the table, unless it has been added before.
 
-    Only the dates that the load spans are read, and only the rows it touches are written.
+    Only the dates that occur in the load are read and written again.
     """
     if table.has(load_no):
         return
-    days = (
-        not_null(usage, "workspace_id", "created_at")
-        .withColumn("usage_date", utc_date("created_at"))
-        .groupBy(*_KEYS)
-        .agg(F.sum("micro_credits").alias("micro_credits"), F.count("*").alias("actions"))
-        .withColumn("last_load", F.lit(load_no))
+    rows = not_null(usage, "workspace_id", "created_at").withColumns(
+        {"usage_date": utc_date("created_at"), "actions": F.lit(1), "last_load": F.lit(load_no)}
     )
-    if not table.versions():
-        table.merge(load_no, days)
-        return
-    with scratch_scope(usage.sparkSession):
-        days, span = materialize_measuring(days, first=F.min("usage_date"), last=F.max("usage_date"))
-        spanned = F.col("usage_date").between(span["first"], span["last"])
-        table.add_up(load_no, days, ["micro_credits", "actions"], among=spanned)
+    if table.versions():
+        # The calendar bounds this set, whatever the size of the load.
+        dates = rows.agg(F.collect_set("usage_date")).first()[0]
+        rows = union_all([rows, table.read(before=load_no).where(F.col("usage_date").isin(dates))])
+    days = rows.groupBy(*_KEYS).agg(
+        F.sum("micro_credits").alias("micro_credits"),
+        F.sum("actions").alias("actions"),
+        F.max("last_load").alias("last_load"),
+    )
+    table.replace(load_no, days)
 
 
 def daily_usage_rollup_refresh(

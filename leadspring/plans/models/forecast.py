@@ -11,7 +11,7 @@ from leadspring.operators.regression import fit_least_squares
 from leadspring.plans.models.history import HISTORY_WEEKS, daily_usage, usage_history
 from leadspring.rules import DEFAULT_RULES, OutreachRules
 from leadspring.sources.scratch import materialize
-from leadspring.sources.warehouse import Source, read_table
+from leadspring.sources.warehouse import Source
 
 
 def workspace_credit_forecast(
@@ -29,7 +29,7 @@ def workspace_credit_forecast(
     """
     origin = rules.as_of - WEEK if backtest else rules.as_of
     cutoffs = list(range(-7 * training_weeks, 1, 7))
-    days = daily_usage(read_table(spark, source, "credit_usage"), origin, cutoffs[0], end=7)
+    days = daily_usage(spark, source, origin, cutoffs[0], end=7)
     moments = materialize(usage_history(days, F.lit(cutoffs)).where("active_days > 0"))
     features = _forecast_features()
     model = fit_least_squares(moments.where("cutoff < 0"), features, log_credits("week_0_micro"))

@@ -9,27 +9,29 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadspring.functions import or_zero
 from leadspring.functions.credits import log_credits, micro_sum
 from leadspring.functions.product import is_free_plan, is_paid_change
-from leadspring.functions.times import DAY, period_no, period_start, within
+from leadspring.functions.times import DAY, period_no, period_start
 from leadspring.operators.rows import not_null
 from leadspring.rules import OutreachRules
+from leadspring.sources.warehouse import Source, read_usage
 
 HISTORY_WEEKS = 4
 HISTORY_DAYS = 7 * HISTORY_WEEKS
 MOMENT = ["workspace_id", "cutoff"]
 
 
-def daily_usage(usage: DataFrame, origin: datetime, first_cutoff: int, end: int) -> DataFrame:
+def daily_usage(
+    spark: SparkSession, source: Source, origin: datetime, first_cutoff: int, end: int
+) -> DataFrame:
     """Usage per workspace and ``day``, from the history of ``first_cutoff`` up to day ``end``."""
     start = origin + (first_cutoff - HISTORY_DAYS) * DAY
     return (
-        not_null(usage, "workspace_id")
-        .where(within("created_at", start, origin + end * DAY))
+        not_null(read_usage(spark, source, start, origin + end * DAY), "workspace_id")
         .groupBy("workspace_id", period_no("created_at", DAY, origin).alias("day"))
         .agg(micro_sum().alias("micro"), F.count("*").alias("actions"))
     )

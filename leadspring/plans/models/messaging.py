@@ -82,7 +82,8 @@ def next_capability_recommendation(
         )
         return F.when(F.col("before")[place] == 0, ranked)
 
-    untried = F.array_compact(F.array(*(offer(*each) for each in enumerate(rules.capability_names))))
+    offers = (offer(place, name) for place, name in enumerate(rules.capability_names))
+    untried = F.array_compact(F.array(*offers))
     best = F.posexplode(F.slice(F.sort_array(untried), 1, choices)).alias("place", "offer")
     return accounts.select("account_id", best).select(
         "account_id", (F.col("place") + 1).alias("choice_no"), "offer.capability", "offer.adopted"

@@ -38,7 +38,7 @@ def upgrade_propensity(
     """
     origin = rules.midnight - horizon_days * DAY if backtest else rules.midnight
     cutoffs = F.lit([-horizon_days, 0])
-    days = daily_usage(read_table(spark, source, "credit_usage"), origin, -horizon_days, 0)
+    days = daily_usage(spark, source, origin, -horizon_days, 0)
     free = free_workspaces(read_table(spark, source, "workspace_changes"), cutoffs, origin, rules)
     in_time = F.col("paid_at") < period_start(F.col("cutoff") + horizon_days, DAY, origin)
     moments = materialize(
@@ -117,7 +117,7 @@ def _uplift_moments(
         .join(contacts, "workspace_id", "left")
     )
     cutoffs = F.array_union(weekly, own)
-    days = daily_usage(read_table(spark, source, "credit_usage"), origin, first_cutoff, 0)
+    days = daily_usage(spark, source, origin, first_cutoff, 0)
     changes = skew_join(read_table(spark, source, "workspace_changes"), customers, "workspace_id")
     return (
         free_workspaces(changes, cutoffs, origin, rules)

@@ -60,6 +60,6 @@ def account_influence(
 ) -> DataFrame:
     """Score accounts by PageRank among workspaces and users, weighted by distinct actions."""
     actions = not_null(read_table(spark, source, "credit_usage"), *USER)
-    weights = actions.groupBy(F.col("account_id").alias("node"), F.col("workspace_id").alias("link"))
-    ranks = page_rank(weights.agg(F.count_distinct("usage_id").alias("weight")), damping, tolerance)
+    weights = actions.groupBy("account_id", "workspace_id").agg(F.count_distinct("usage_id"))
+    ranks = page_rank(weights.toDF("node", "link", "weight"), damping, tolerance)
     return ranks.toDF("account_id", "workspaces", "influence")

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadspring.functions.contacts import trimmed_key
+from leadspring.functions.product import is_paid_plan
 from leadspring.functions.times import DAY, period_no
 from leadspring.operators.joins import keep_matches, skew_join
+from leadspring.operators.rows import not_null
 from leadspring.plans.leads.candidates import (
     candidate_leads,
     candidate_users,
@@ -17,6 +19,7 @@ from leadspring.plans.leads.candidates import (
 )
 from leadspring.plans.leads.eligibility import eligible_accounts, eligible_workspaces
 from leadspring.plans.leads.usage import USER, recent_usage, user_totals
+from leadspring.plans.loading.changes import latest_changes
 from leadspring.plans.outreach.dispatch import WorkingCopy
 from leadspring.rules import DEFAULT_RULES, OutreachRules
 from leadspring.sources.scratch import materialize, scratch_scope
@@ -58,6 +61,21 @@ def reengagement_candidates(
     return skew_join(candidates, rested, "account_id")
 
 
+def stale_plan_leads(
+    spark: SparkSession, source: Source, rules: OutreachRules = DEFAULT_RULES
+) -> DataFrame:
+    """Find new candidates whose workspace, by the change log, already pays or has closed.
+
+    The workspace table lags the log by days, so the run would pitch to people who have decided.
+    """
+    known = read_table(spark, source, "workspace_changes").where(F.col("changed_at") <= rules.as_of)
+    status = F.when(F.col("is_deleted"), "closed").when(is_paid_plan(), "paying").alias("status")
+    decided = latest_changes(known).select("workspace_id", status, "changed_at")
+    candidates = candidate_users(spark, source, rules).select(*USER, "user_credits")
+    stale = skew_join(candidates, not_null(decided, "status"), "workspace_id")
+    return not_yet_sent(stale, read_table(spark, source, "sent_leads"))
+
+
 def capped_outreach_queue(
     spark: SparkSession,
     source: Source,

@@ -20,9 +20,9 @@ from leadspring.plans.leads.usage import USER
 from leadspring.plans.outreach.payload import ledger_rows
 from leadspring.rules import DEFAULT_RULES, OutreachRules
 from leadspring.sources.ledger import Ledger
-from leadspring.sources.scratch import work_folder
+from leadspring.sources.scratch import materialize, scratch_scope, work_folder
 from leadspring.sources.tables import AppendTable
-from leadspring.sources.warehouse import Source, read_table
+from leadspring.sources.warehouse import Source, read_usage
 
 _SENT = (
     "run_at timestamp, workspace_id string, account_id string, "
@@ -44,7 +44,7 @@ def replay_runs(
         .where("run BETWEEN first_run AND last_run")
     )
     # The calendar bounds the rows of one user here, and one shuffle serves both groupings.
-    earliest = (
+    earliest = materialize(
         seen.repartition(*USER)
         .groupBy(*USER, "run", "workspace_micro")
         .agg(F.sum("micro").alias("user_micro"))
@@ -56,7 +56,6 @@ def replay_runs(
             to_credits(F.min_by("workspace_micro", "run")).alias("workspace_total_credits"),
         )
     )
-    earliest = shared(earliest)
     first_runs = earliest.groupBy("account_id").agg(F.min("run").alias("run"))
     first_runs = first_runs.join(accounts, "account_id", "left_semi")
     sent = skew_join(earliest, first_runs, ["account_id", "run"])
@@ -65,14 +64,15 @@ def replay_runs(
 
 def _usage_by_span(usage: DataFrame, rules: OutreachRules, runs: range) -> DataFrame:
     """A row is seen from the first run after its arrival until it leaves the look-back."""
-    relevant = not_null(usage, "workspace_id").where(
-        (F.col("created_at") >= rules.window_start + runs[0] * DAY)
-        & (F.col("received_at") <= rules.as_of + runs[-1] * DAY)
-    )
+    arrived = usage.where(F.col("received_at") <= rules.as_of + runs[-1] * DAY)
     first = F.greatest(first_period_from("received_at", DAY, rules.as_of), F.lit(runs[0]))
     last = F.least(period_no("created_at", DAY, rules.window_start), F.lit(runs[-1]))
-    spans = relevant.groupBy(*USER, first.alias("first_run"), last.alias("last_run"))
-    return spans.agg(F.sum("micro_credits").alias("micro"))
+    return (
+        not_null(arrived, "workspace_id")
+        .where(first <= last)
+        .groupBy(*USER, first.alias("first_run"), last.alias("last_run"))
+        .agg(F.sum("micro_credits").alias("micro"))
+    )
 
 
 def _passing_runs(spans: DataFrame, rules: OutreachRules) -> DataFrame:
@@ -105,7 +105,6 @@ def daily_run_backfill(
     folder = work_folder(spark, output, "backfill")
     folder.reserve_for(f"{runs} runs up to {rules.run_id}, {runs_per_step} at a time")
     sent = AppendTable(folder / "steps", _SENT)
-    usage = read_table(spark, source, "credit_usage")
     workspaces = eligible_workspaces(spark, source, rules, details=())
     accounts = eligible_accounts(spark, source, rules, details=())
     calendar = range(1 - runs, 1)
@@ -113,7 +112,9 @@ def daily_run_backfill(
         if not sent.has(step):
             unsent = not_yet_sent(accounts, sent.read(before=step))
             span = calendar[start : start + runs_per_step]
-            sent.append(step, replay_runs(usage, workspaces, unsent, rules, span))
+            usage = read_usage(spark, source, rules.window_start + span[0] * DAY)
+            with scratch_scope(spark):
+                sent.append(step, replay_runs(usage, workspaces, unsent, rules, span))
 
     history = sent.read().withColumn("run_date", utc_date("run_at"))
     batch_id = F.concat(F.lit("backfill-"), "run_date")

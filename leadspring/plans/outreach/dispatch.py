@@ -70,6 +70,10 @@ class Dispatcher:
     def _claim(self, leads: DataFrame) -> Batch | None:
         while True:
             claims = Claims(self.ledger)
+            for batch in claims.unfinished:
+                # An attempt that ended in an error may still have published its claim.
+                if batch.claimed_by == self.run_id and batch.take_over(self.run_id):
+                    return batch
             holders = [self.ledger.read(), *(batch.leads() for batch in claims.unfinished)]
             taken = union_all(rows.select("account_id") for rows in holders)
             try:

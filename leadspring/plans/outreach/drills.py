@@ -110,7 +110,7 @@ def overlapping_runs_send_once(
         )
         for name, run in runs.items()
     )
-    records = copy.ledger.read_batches().select("account_id", F.col("batch_id").alias("recorded_in"))
+    records = copy.ledger.read_batches().selectExpr("account_id", "batch_id AS recorded_in")
     traces = union_all([*deliveries, records]).distinct()
     return traces.groupBy("account_id").agg(
         F.count("delivered_in").cast("int").alias("times_delivered"),

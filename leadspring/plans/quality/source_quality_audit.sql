@@ -10,7 +10,8 @@ WITH crm AS (
            count(*) FILTER (micro_credits < 0) AS negative_credits,
            count(*) - count(created_at) AS null_time,
            count(*) FILTER (created_at > received_at) AS future_time,
-           count(*) - count(*) FILTER (capability IN (SELECT capability FROM {{named_capabilities}}))
+           count(*) - count(*)
+               FILTER (capability IN (SELECT capability FROM {{named_capabilities}}))
                AS unnamed_capability
     FROM credit_usage
     UNION ALL BY NAME
@@ -29,7 +30,8 @@ WITH crm AS (
     FROM accounts
     UNION ALL BY NAME
     SELECT table_name, count(lead_id) AS total_rows,
-           count(lead_id) - count(DISTINCT (lead_id, email, created_at)) FILTER (lead_id IS NOT NULL)
+           count(lead_id) - count(DISTINCT (lead_id, email, created_at))
+               FILTER (lead_id IS NOT NULL)
                AS repeated_row,
            count(lead_id) - count(nullif(email, '')) AS no_email,
            count(lead_id) - count(created_at) AS null_time,

@@ -7,12 +7,22 @@ from pyspark.sql import functions as F
 
 from leadspring.functions import each_between, or_zero
 from leadspring.functions.credits import micro_sum, to_credits
-from leadspring.functions.times import DAY, date_after, first_period_from, period_no, within
+from leadspring.functions.times import (
+    DAY,
+    HOUR,
+    WEEK,
+    date_after,
+    first_period_from,
+    micros,
+    micros_between,
+    period_no,
+    utc_date,
+)
 from leadspring.operators.joins import union_all
 from leadspring.operators.rows import not_null
 from leadspring.plans.leads.usage import recent_usage
 from leadspring.rules import DEFAULT_RULES, OutreachRules
-from leadspring.sources.warehouse import Source, read_table
+from leadspring.sources.warehouse import Source, read_table, read_usage
 
 
 def orphan_usage(spark: SparkSession, source: Source) -> DataFrame:
@@ -37,6 +47,24 @@ def orphan_usage(spark: SparkSession, source: Source) -> DataFrame:
     return used.join(known.distinct(), identity, "left_anti")
 
 
+def usage_arrival_delays(spark: SparkSession, source: Source) -> DataFrame:
+    """Show per day what share of the usage rows arrived within an hour, a day and a week.
+
+    This tells how complete the look-back is when a run starts, and on which days loading lagged.
+    """
+    delay = micros_between("created_at", "received_at")
+    shares = (
+        (F.count_if(delay <= micros(span)) / F.count("*")).alias(f"within_{name}")
+        for name, span in {"hour": HOUR, "day": DAY, "week": WEEK}.items()
+    )
+    longest = (F.max(delay) / micros(HOUR)).alias("longest_hours")
+    return (
+        not_null(read_table(spark, source, "credit_usage"), "created_at")
+        .groupBy(utc_date("created_at").alias("usage_date"))
+        .agg(F.count("*").alias("actions"), *shares, longest)
+    )
+
+
 def late_usage_misses(
     spark: SparkSession, source: Source, rules: OutreachRules = DEFAULT_RULES, runs: int = 56
 ) -> DataFrame:
@@ -45,13 +73,12 @@ def late_usage_misses(
     Runs are numbered in days from the run in the rules; a row's ``day`` is the last run before it.
     """
     first_run = 1 - runs
-    usage = not_null(read_table(spark, source, "credit_usage"), "workspace_id").where(
-        within("created_at", rules.window_start + first_run * DAY, rules.as_of)
-    )
+    usage = read_usage(spark, source, rules.window_start + first_run * DAY, rules.as_of)
     day = F.col("day")
     arrival = first_period_from("received_at", DAY, rules.as_of)
     cells = (
-        usage.withColumn("day", period_no("created_at", DAY, rules.as_of))
+        not_null(usage, "workspace_id")
+        .withColumn("day", period_no("created_at", DAY, rules.as_of))
         .groupBy("workspace_id", "day", F.greatest(arrival, day + 1).alias("seen_from"))
         .agg(micro_sum().alias("micro"), F.count("*").alias("actions"))
     )

@@ -22,6 +22,7 @@ def credits_by_plan_capability(spark: SparkSession, source: Source) -> DataFrame
     plans = plan_states(read_table(spark, source, "workspace_changes"))
     plans = plans.withColumnRenamed("changed_at", "created_at")
     usage = read_table(spark, source, "credit_usage")
+    usage = usage.select("workspace_id", "created_at", "capability", "micro_credits")
     return (
         as_of_join(usage, plans, "workspace_id", "created_at", "plan_name")
         .groupBy("workspace_id", "plan_name", "capability")

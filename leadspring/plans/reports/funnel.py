@@ -38,10 +38,13 @@ STAGES = {
 def user_verdicts(spark: SparkSession, source: Source, rules: OutreachRules) -> DataFrame:
     """Every active user with ``user_micro`` and ``reason``: the first test failed, or ``send``."""
     users = shared(user_totals(recent_usage(spark, source, rules)))
-    workspaces = _best_row(read_table(spark, source, "workspaces"), "workspace", workspace_tests(rules))
+    workspaces, accounts, ledger = (
+        read_table(spark, source, name) for name in ("workspaces", "accounts", "sent_leads")
+    )
+    workspaces = _best_row(workspaces, "workspace", workspace_tests(rules))
     workspaces = workspace_totals(users, "user_micro").join(workspaces, "workspace_id", "left")
-    accounts = _best_row(read_table(spark, source, "accounts"), "account", account_tests(rules))
-    accounts = flag_matches(accounts, read_table(spark, source, "sent_leads"), "account_id", "sent")
+    accounts = _best_row(accounts, "account", account_tests(rules))
+    accounts = flag_matches(accounts, ledger, "account_id", "sent")
 
     judged = skew_join(not_null(users, "account_id"), workspaces, "workspace_id")
     judged = skew_join(judged, accounts, "account_id", "left")
@@ -161,8 +164,8 @@ def threshold_sweep(
     users = shared(not_null(usage, "workspace_id").groupBy(*USER).agg(*map(spent_within, sums)))
     workspaces = users.groupBy("workspace_id").agg(*map(thresholds_passed, sums))
     workspaces = workspaces.join(eligible_workspaces(spark, source, rules, ()), "workspace_id")
-    ledger = read_table(spark, source, "sent_leads")
-    accounts = flag_matches(eligible_accounts(spark, source, rules, ()), ledger, "account_id", "sent")
+    accounts = eligible_accounts(spark, source, rules, details=())
+    accounts = flag_matches(accounts, read_table(spark, source, "sent_leads"), "account_id", "sent")
     candidates = (
         skew_join(skew_join(users, workspaces, "workspace_id"), accounts, "account_id")
         .select(*USER, (~F.col("sent")).alias("is_new"), F.inline(F.array(*map(standing, sums))))

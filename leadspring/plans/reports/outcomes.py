@@ -19,13 +19,12 @@ from leadspring.functions.times import (
     micros_between,
     period_no,
     utc_monday,
-    within,
 )
 from leadspring.operators.joins import skew_join, union_all
 from leadspring.operators.rows import not_null, shared
 from leadspring.operators.running import exact_median
 from leadspring.rules import DEFAULT_RULES, METERED_SINCE, OutreachRules
-from leadspring.sources.warehouse import Source, read_table
+from leadspring.sources.warehouse import Source, read_table, read_usage
 
 
 def first_contacts(ledger: DataFrame, key: str) -> DataFrame:
@@ -85,10 +84,8 @@ def usage_around_outreach(
         .count()
         .select(each_between("first", "last").alias("day_offset"), "count")
     )
-    usage = read_table(spark, source, "credit_usage")
-    usage = usage.where(within("created_at", metered_since, rules.as_of))
     active = (
-        skew_join(usage, contacts, "account_id")
+        skew_join(read_usage(spark, source, metered_since, rules.as_of), contacts, "account_id")
         .withColumn("day_offset", period_no("created_at", DAY, "contacted_at"))
         .where(F.col("day_offset").between(F.col("first"), F.col("last")))
         .groupBy("day_offset", "account_id")

@@ -13,41 +13,31 @@ from pyspark.sql import functions as F
 
 from leadspring.functions import each_between, or_zero
 from leadspring.functions.credits import micro_sum, to_credits
-from leadspring.functions.times import (
-    DAY,
-    EPOCH,
-    WEEK,
-    as_utc,
-    date_after,
-    period_no,
-    utc_monday,
-    within,
-)
+from leadspring.functions.times import DAY, EPOCH, WEEK, as_utc, date_after, period_no, utc_monday
 from leadspring.operators.joins import skew_join
 from leadspring.operators.rows import not_null, shared
 from leadspring.plans.leads.eligibility import is_new_workspace
 from leadspring.plans.leads.usage import USER
 from leadspring.rules import DEFAULT_RULES, OutreachRules
-from leadspring.sources.warehouse import Source, read_table
+from leadspring.sources.warehouse import Source, read_table, read_usage
 
 
 def trailing_week_credits(
     spark: SparkSession, source: Source, rules: OutreachRules = DEFAULT_RULES, runs: int = 71
 ) -> DataFrame:
-    """Track each workspace's look-back run by run, with the one before and its streak over the limit.
+    """Track each workspace's look-back day by day, with the one before and its passing streak.
 
     Runs are numbered in days from the run in the rules; a row's ``day`` is the last run before it.
     """
     first_run, length = 1 - runs, rules.lookback_days
-    usage = not_null(read_table(spark, source, "credit_usage"), "workspace_id").where(
-        within("created_at", rules.as_of + (first_run - 2 * length) * DAY, rules.as_of)
-    )
+    usage = read_usage(spark, source, rules.as_of + (first_run - 2 * length) * DAY, rules.as_of)
     day, run = F.col("day"), F.col("run")
     # An active day stands for its account until the account's next one, which makes the distinct
     # accounts of a look-back a plain sum.
     next_day = F.lead(day).over(Window.partitionBy(*USER).orderBy(day))
     days = (
-        usage.groupBy(*USER, period_no("created_at", DAY, rules.as_of).alias("day"))
+        not_null(usage, "workspace_id")
+        .groupBy(*USER, period_no("created_at", DAY, rules.as_of).alias("day"))
         .agg(micro_sum().alias("micro"))
         .withColumn("stands_until", F.least(next_day, day + length))
         .groupBy("workspace_id", "day", "stands_until")
@@ -111,7 +101,7 @@ def usage_spikes(
 def signup_cohort_retention(
     spark: SparkSession, source: Source, rules: OutreachRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Follow weekly cohorts of new workspaces: how many stay active, and how many pass the limit."""
+    """Follow weekly cohorts of new workspaces: how many stay active or pass the threshold."""
     starts = shared(
         not_null(read_table(spark, source, "workspaces"), "workspace_id")
         .where(~F.col("is_internal_workspace") & is_new_workspace(rules))
@@ -119,9 +109,7 @@ def signup_cohort_retention(
         .agg(as_utc(F.min("workspace_created_at")).alias("started_at"))
         .withColumn("cohort_week", utc_monday("started_at"))
     )
-    usage = read_table(spark, source, "credit_usage").where(
-        F.col("created_at") >= datetime.combine(rules.created_since, time.min, UTC)
-    )
+    usage = read_usage(spark, source, datetime.combine(rules.created_since, time.min, UTC))
     week_no = period_no("created_at", WEEK, "started_at").cast("int")
     active = (
         skew_join(usage, starts, "workspace_id")

@@ -30,6 +30,7 @@ CAPABILITIES = (
 # Fragments that mark an address as belonging to staff or to a test.
 EXCLUDED_EMAIL_PARTS = ("@internal.example", "@staff.example", "+test")
 
+_TAKEN_PREFIXES = ("user", "other", "workspace_total")
 _LARGEST_LONG = 2**63 - 1
 
 
@@ -85,10 +86,11 @@ class OutreachRules:
             raise ValueError(f"the threshold must be finite, not {self.threshold}")
         if self.lookback_days < 1:
             raise ValueError("the look-back must be at least one day")
-        prefixes = [prefix for _, prefix in self.capabilities]
+        prefixes = [*_TAKEN_PREFIXES, *(prefix for _, prefix in self.capabilities)]
         if len(set(prefixes)) < len(prefixes) or not all(map(str.isidentifier, prefixes)):
-            raise ValueError("capability prefixes must be distinct identifiers")
+            raise ValueError(f"prefixes must be distinct identifiers other than {_TAKEN_PREFIXES}")
         object.__setattr__(self, "as_of", self.as_of.astimezone(UTC))
+        object.__setattr__(self, "until", self.until and self.until.astimezone(UTC))
         object.__setattr__(self, "threshold", float(self.threshold))
 
     @property

@@ -81,6 +81,15 @@ class Folder:
             raise FileExistsError(f"{self.path} already exists")
         return self.read(rows.schema).select(*rows.columns)
 
+    def save_together(self, **tables: DataFrame) -> list[DataFrame]:
+        """``save`` for several tables, which appear as subfolders all at once."""
+        with self.draft() as draft:
+            for name, rows in tables.items():
+                rows.write.parquet((draft / name).path)
+            if not self.publish(draft):
+                raise FileExistsError(f"{self.path} already exists")
+        return [(self / name).read(rows.schema) for name, rows in tables.items()]
+
     def save_once(
         self, rows: DataFrame, partition_by: Sequence[str] = (), note: dict | None = None
     ) -> bool:

@@ -42,11 +42,18 @@ class Ledger:
         """Record a batch; false, with no change, if it is recorded already."""
         return (self._batches / batch_id).save_once(rows.select(*SENT_LEADS.names))
 
-    def revise(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Replace the rows by ``change(rows)`` and return that. Batches appended meanwhile stay."""
+    def revise(
+        self, change: Callable[[DataFrame], DataFrame], only_if_any: str | None = None
+    ) -> DataFrame:
+        """Replace the rows by ``change(rows)`` and return that. Batches appended meanwhile stay.
+
+        Nothing is written if no row of the outcome meets the condition ``only_if_any``.
+        """
         while True:
             revision, batch_ids = self._newest_revision(), self.batch_ids()
             changed = change(self._read(revision, batch_ids))
+            if only_if_any and changed.where(only_if_any).isEmpty():
+                return changed
             target = self._revisions / (revision + 1)
             if target.save_once(changed.select(*SENT_LEADS.names), note={"batches": batch_ids}):
                 return changed

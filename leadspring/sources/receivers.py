@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -65,7 +66,12 @@ class Outbox:
 def post_json(url: str, body: bytes, headers: dict[str, str], timeout: float) -> None:
     """POST ``body``, raising unless the reply has a status from 200 to 299."""
     request = urllib.request.Request(url, data=body, headers=headers, method="POST")
-    urllib.request.build_opener(_NoRedirects).open(request, timeout=timeout).close()
+    try:
+        urllib.request.build_opener(_NoRedirects).open(request, timeout=timeout).close()
+    except urllib.error.HTTPError as refusal:
+        with refusal:
+            reason = refusal.read().decode(errors="replace")
+        raise OSError(f"the webhook answered {refusal.code}: {reason}") from None
 
 
 class _NoRedirects(urllib.request.HTTPRedirectHandler):

@@ -81,6 +81,9 @@ WORKSPACE_CHANGES = _table(
     changed_at=INSTANT,
 )
 
+# The usage table may be partitioned by this further column: the UTC date of ``created_at``.
+USAGE_PARTITION = "created_utc_date"
+
 # What becomes of the lines of the feed.
 FED_USAGE = StructType([*CREDIT_USAGE.fields, StructField("line_id", LONG)])
 QUARANTINED_LINES = _table(line_id=LONG, received_at=INSTANT, status=TEXT, raw_line=TEXT)

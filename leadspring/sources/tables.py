@@ -1,6 +1,6 @@
 """Parquet tables that take numbered loads, each at most once.
 
-A version is the number of the load or micro-batch that wrote it. Writing a version a second time
+A load or micro-batch writes the subfolder ``version=<its number>``. Writing a version a second time
 does nothing, and a table can be read as it was before any version. A step that reads its state
 ``before`` its own number and writes under that number can therefore be repeated safely.
 """
@@ -9,51 +9,90 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
-from leadspring.operators.joins import union_all
-from leadspring.operators.rows import last_per_key
+from leadspring.operators.rows import last_per_key, shared
 from leadspring.sources.folders import Folder
 from leadspring.sources.literals import no_rows
 from leadspring.sources.scratch import materialize
 
 DELETED = "_deleted"
-_VERSION = "_version"
+_VERSION = "version"
 
 
-class _Versions:
+class _VersionedTable:
     def __init__(self, folder: Folder, schema: StructType | str) -> None:
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def versions(self, before: int | None = None) -> list[int]:
-        return [number for number in self.folder.numbers() if before is None or number < before]
+        numbers = (int(name.removeprefix(f"{_VERSION}=")) for name in self.folder.names())
+        return sorted(number for number in numbers if before is None or number < before)
 
     def has(self, version: int) -> bool:
-        return (self.folder / version).exists()
+        return self._folder_of(version).exists()
 
     def next_version(self) -> int:
         return max(self.versions(), default=-1) + 1
 
+    def _folder_of(self, version: int) -> Folder:
+        return self.folder / f"{_VERSION}={version}"
 
-class AppendTable(_Versions):
-    """A table whose versions only add rows."""
+    def _is_due(self, version: int) -> bool:
+        """Whether a version that builds on the earlier ones has yet to be written."""
+        versions = self.versions()
+        if version not in versions and version < max(versions, default=-1):
+            raise ValueError(f"{self.folder.path} is already past version {version}")
+        return version not in versions
+
+    def _scan(self, folders: Sequence[Folder], schema: StructType | None = None) -> DataFrame:
+        """One scan of some subfolders, with the columns that their names spell out."""
+        schema = schema or self.schema
+        if not folders:
+            return no_rows(self.folder.spark, schema)
+        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
+        return reader.parquet(*(folder.path for folder in folders)).select(*schema.names)
+
+
+class AppendTable(_VersionedTable):
+    """A table whose versions only add rows. Any Parquet reader can read its folder."""
 
     def append(self, version: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` unless the version exists, and return what the version holds."""
-        (self.folder / version).save_once(rows.to(self.schema))
+        self._folder_of(version).save_once(rows.to(self.schema))
         return self.read_version(version)
 
     def read_version(self, version: int) -> DataFrame:
-        return (self.folder / version).read(self.schema)
+        return self._scan([self._folder_of(version)])
+
+    def read(self, before: int | None = None) -> DataFrame:
+        return self._scan([self._folder_of(version) for version in self.versions(before)])
+
+
+class PartitionedTable(_VersionedTable):
+    """A table whose versions replace some partitions whole and leave the others as they are.
+
+    This is Spark's dynamic partition overwrite, except that a load's partitions appear at once.
+    """
+
+    def __init__(self, folder: Folder, schema: StructType | str, partition: str) -> None:
+        super().__init__(folder, schema)
+        self.partition = partition
+
+    def replace(self, version: int, rows: DataFrame) -> bool:
+        """Replace the partitions that occur in ``rows``; false if the version has been written."""
+        rows = rows.to(self.schema).hint("rebalance", self.partition)
+        return self._is_due(version) and self._folder_of(version).save_once(rows, [self.partition])
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self.folder.read_entries(self.versions(before), self.schema)
+        versions = map(self._folder_of, self.versions(before))
+        newest = {name: version / name for version in versions for name in version.names()}
+        return self._scan(list(newest.values()))
 
 
-class KeyedTable(_Versions):
+class KeyedTable(_VersionedTable):
     """A table with one row per key, whose versions hold only the rows that changed.
 
     A merge costs as much as its changes. Every ``snapshot_every`` versions the whole table is
@@ -65,56 +104,39 @@ class KeyedTable(_Versions):
         folder: Folder,
         schema: StructType | str,
         keys: Sequence[str],
-        partition_by: Sequence[str] = (),
         snapshot_every: int = 16,
     ) -> None:
         super().__init__(folder, schema)
         self.keys = list(keys)
-        self.partition_by = list(partition_by)
         self.snapshot_every = snapshot_every
-        marks = [StructField(DELETED, BooleanType()), StructField(_VERSION, LongType())]
-        self._change_schema = StructType([*self.schema.fields, *marks])
+        self._change_schema = StructType([*self.schema, StructField(DELETED, BooleanType())])
 
     def merge(self, version: int, changes: DataFrame) -> bool:
         """Upsert ``changes``, one row per key; rows whose ``DELETED`` is true remove their key.
 
         Returns false, without computing ``changes``, if the version has been written before.
         """
-        if self.has(version):
+        if not self._is_due(version):
             return False
-        if version < self.next_version():
-            raise ValueError(f"{self.folder.path} is already past version {version}")
-        deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
-        rows = changes.withColumns({DELETED: deleted, _VERSION: F.lit(version)})
-        rows = rows.to(self._change_schema)
-        chain = self._chain(version)
+        if DELETED not in changes.columns:
+            changes = changes.withColumn(DELETED, F.lit(False))
+        rows, chain = changes.to(self._change_schema), self._chain(version)
         is_snapshot = not 0 < len(chain) < self.snapshot_every
         if is_snapshot:
-            rows = self._apply(self._resolve(chain), rows) if chain else self._upserts(rows)
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        return (self.folder / version).save_once(rows, self.partition_by, {"snapshot": is_snapshot})
+            rows = self._apply(self._resolve(chain), materialize(rows) if chain else rows)
+        return self._folder_of(version).save_once(rows, note={"snapshot": is_snapshot})
 
     def merge_next(self, version: int, changes: DataFrame) -> None:
         """``merge`` for a writer that took ``next_version``, which fails if another was faster."""
         if not self.merge(version, changes):
             raise RuntimeError(f"another job has changed {self.folder.path}; run this one again")
 
-    def add_up(
-        self, version: int, rows: DataFrame, measures: Sequence[str], among: Column | None = None
-    ) -> bool:
-        """``merge`` that adds the stored ``measures`` to those of ``rows``; null adds nothing.
-
-        ``among`` is a filter that all affected rows pass. It spares reading the others.
-        """
-        stored = self.read(before=version)
-        stored = stored if among is None else stored.where(among)
-        stored = stored.select(*(F.col(name).alias(f"_other_{name}") for name in stored.columns))
-        sums = {
-            name: F.coalesce(F.col(name) + F.col(f"_other_{name}"), name, f"_other_{name}")
-            for name in measures
-        }
-        return self.merge(version, rows.join(stored, self._same_key(), "left").withColumns(sums))
+    def add_up(self, version: int, totals: DataFrame) -> bool:
+        """``merge`` that adds the values in ``totals`` to those stored under the same key."""
+        totals = shared(totals)
+        stored = self._match(self.read(before=version), totals, "left_semi")
+        sums = (F.sum(name).alias(name) for name in self.schema.names if name not in self.keys)
+        return self.merge(version, totals.unionByName(stored).groupBy(self.keys).agg(*sums))
 
     def read(self, before: int | None = None) -> DataFrame:
         return self._resolve(self._chain(before))
@@ -123,37 +145,33 @@ class KeyedTable(_Versions):
         """Versions that no read or repeated step needs; a retention job may remove them."""
         versions = self.versions()
         needed = self._chain(versions[-1]) if versions else []
-        return [(self.folder / v).path for v in versions if needed and v < needed[0]]
+        return [self._folder_of(old).path for old in versions if needed and old < needed[0]]
 
     def _chain(self, before: int | None) -> list[int]:
         """The newest snapshot and the versions after it."""
         chain: list[int] = []
         for version in reversed(self.versions(before)):
             chain.insert(0, version)
-            if (self.folder / version).read_note()["snapshot"]:
+            if self._folder_of(version).read_note()["snapshot"]:
                 break
         return chain
 
     def _resolve(self, chain: list[int]) -> DataFrame:
-        if not chain:
-            return no_rows(self.folder.spark, self.schema)
-        snapshot = (self.folder / chain[0]).read(self.schema).select(*self.schema.names)
-        if len(chain) == 1:
+        folders = [self._folder_of(version) for version in chain]
+        snapshot, later = self._scan(folders[:1]), folders[1:]
+        if not later:
             return snapshot
-        changes = union_all((self.folder / v).read(self._change_schema) for v in chain[1:])
-        latest = changes if len(chain) == 2 else last_per_key(changes, self.keys, [_VERSION])
-        return self._untouched(snapshot, changes).unionByName(self._upserts(latest))
+        changes = self._scan(later, StructType([*self._change_schema]).add(_VERSION, "long"))
+        if len(later) > 1:
+            changes = last_per_key(changes, self.keys, [_VERSION])
+        return self._apply(snapshot, changes)
 
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        changes = materialize(changes)
-        return self._untouched(rows, changes).unionByName(self._upserts(changes))
-
-    def _untouched(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        changed = changes.select(*(F.col(key).alias(f"_other_{key}") for key in self.keys))
-        return rows.join(changed, self._same_key(), "left_anti")
-
-    def _same_key(self) -> list[Column]:
-        return [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in self.keys]
-
-    def _upserts(self, changes: DataFrame) -> DataFrame:
-        return changes.where(~F.col(DELETED)).select(*self.schema.names)
+        upserts = changes.where(~F.col(DELETED)).select(*self.schema.names)
+        return self._match(rows, changes, "left_anti").unionByName(upserts)
+
+    def _match(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        """A semi or anti join on the keys, in which null equals null."""
+        twins = others.select(*(F.col(key).alias(f"_other_{key}") for key in self.keys))
+        same_key = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in self.keys]
+        return rows.join(twins, same_key, how)

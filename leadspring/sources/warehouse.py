@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadspring.sources.folders import Folder
-from leadspring.sources.schemas import SCHEMAS
+from leadspring.sources.schemas import CREDIT_USAGE, SCHEMAS, USAGE_PARTITION
 
 
 @dataclass(frozen=True)
@@ -32,10 +33,23 @@ Source = str | Warehouse
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """The table with its declared columns and types."""
-    schema = SCHEMAS[name]
-    if isinstance(source, Warehouse) and name in source.tables:
-        return _declared(read_as_stored(spark, source, name), schema)
-    return spark.read.schema(schema).parquet(_path(source, name)).select(*schema.names)
+    return _declared(_scan(spark, source, name), SCHEMAS[name])
+
+
+def read_usage(
+    spark: SparkSession, source: Source, since: datetime, until: datetime | None = None
+) -> DataFrame:
+    """The usage with ``since <= created_at < until``.
+
+    Of a table that is partitioned by date, only the days in that span are opened.
+    """
+    usage = _scan(spark, source, "credit_usage").where(F.col("created_at") >= since)
+    if until:
+        usage = usage.where(F.col("created_at") < until)
+    if USAGE_PARTITION in usage.columns:
+        last_day = until.astimezone(UTC).date() if until else date.max
+        usage = usage.where(F.col(USAGE_PARTITION).between(since.astimezone(UTC).date(), last_day))
+    return _declared(usage, CREDIT_USAGE)
 
 
 def read_as_stored(spark: SparkSession, source: Source, name: str) -> DataFrame:
@@ -61,8 +75,14 @@ def stream_table(spark: SparkSession, source: Source, name: str, **options: obje
     return reader.schema(schema).parquet(path).select(*schema.names)
 
 
+def _scan(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    if isinstance(source, Warehouse) and name in source.tables:
+        return read_as_stored(spark, source, name)
+    return spark.read.schema(SCHEMAS[name]).parquet(_path(source, name))
+
+
 def _declared(table: DataFrame, schema: StructType) -> DataFrame:
-    return table.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+    return table.selectExpr([f"CAST({c.name} AS {c.dataType.simpleString()})" for c in schema])
 
 
 def _path(source: Source, name: str) -> str:

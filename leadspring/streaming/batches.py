@@ -85,6 +85,8 @@ def unseen(rows: DataFrame, earlier: list[AppendTable], batch_no: int, record_id
     return fresh
 
 
-def log_first_arrivals(log: AppendTable, rows: DataFrame, batch_no: int, record_id: str) -> DataFrame:
+def log_first_arrivals(
+    log: AppendTable, rows: DataFrame, batch_no: int, record_id: str
+) -> DataFrame:
     """Add the ``unseen`` rows to ``log`` and return them."""
     return log.append(batch_no, unseen(rows, [log], batch_no, record_id))

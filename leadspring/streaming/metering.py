@@ -46,7 +46,7 @@ def stream_usage_feed_ingest(
             F.count_if(F.isnull("usage_id")).alias("bad_lines"),
             wide_micro_sum().alias("micro"),
         )
-        load_counts.add_up(batch_no, counts, ["good_lines", "bad_lines", "micro"])
+        load_counts.add_up(batch_no, counts)
 
     pace.run(pace.read(spark, source, "usage_feed"), folder, ingest)
     return with_credits(load_counts.read())
@@ -64,6 +64,7 @@ def stream_hourly_usage(
     A row is late by its own two times alone, so one row from the future cannot make others late.
     """
     folder = work_folder(spark, output, "hourly-usage")
+    folder.reserve_for(f"hourly usage that is late after {late_after_hours} hours")
     is_late = F.col("received_at") > shifted("created_at", late_after_hours * HOUR)
     # Only late rows are ever shown with their ids, and those are most of a row's bytes.
     ids = {name: F.when(is_late, F.col(name)) for name in ("workspace_id", "account_id")}
@@ -80,7 +81,7 @@ def stream_hourly_usage(
             wide_micro_sum(F.when(~is_late, F.col("micro_credits"))).alias("micro"),
             F.count_if(is_late).alias("late_actions"),
         )
-        hourly.add_up(batch_no, hours, ["actions", "micro", "late_actions"])
+        hourly.add_up(batch_no, hours)
 
     pace.run(stream, folder, meter)
     return with_credits(hourly.read())

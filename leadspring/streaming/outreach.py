@@ -81,7 +81,7 @@ class _Campaign:
         )
         (self._clock / batch_no).note_once(clock)
         changes = steps.groupBy(*USER).agg(F.sum("micro").alias("micro"))
-        self._totals.add_up(batch_no, changes, ["micro"])
+        self._totals.add_up(batch_no, changes)
 
         if batch_no > 0:
             in_play = union_all([steps, self._waiting(batch_no - 1)])
