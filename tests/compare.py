@@ -30,6 +30,11 @@ def records(rows: DataFrame | pa.Table) -> list[dict]:
     return _as_arrow(rows).to_pylist()
 
 
+def column(rows: DataFrame | pa.Table, name: str) -> list:
+    """One column's values, in the order of the rows."""
+    return _as_arrow(rows)[name].to_pylist()
+
+
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """Rows as tuples, in an order that depends only on their values."""
 

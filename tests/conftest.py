@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from leadspring.session import build_session
+from tests.awkward import awkward_tables
+from tests.tables import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +35,22 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sources(data_dir: Path, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
+    """Whole warehouses, by kind."""
+    return {
+        "realistic": str(data_dir / "sf0.01"),
+        "large": str(data_dir / "sf0.1"),
+        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1)),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
+
+
+@pytest.fixture(scope="session")
+def awkward(sources: dict[str, str]) -> str:
+    return sources["awkward"]
+
+
 @pytest.fixture
 def output(tmp_path: Path) -> str:
     return str(tmp_path / "output")

@@ -10,7 +10,9 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from leadspring.rules import DEFAULT_RULES, MICRO_PER_CREDIT
 from leadspring.sources.schemas import SCHEMAS
@@ -65,6 +67,12 @@ def change(workspace_id: str, plan_name: str | None, changed_at: datetime, **mor
     } | more
 
 
+def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    schema = StructType.fromDDL(columns)
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     """Write the given tables, and the others as empty ones."""
     assert tables.keys() <= SCHEMAS.keys()

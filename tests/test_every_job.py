@@ -11,9 +11,7 @@ import pytest
 
 from leadspring.expected_sql import has_expected_sql
 from leadspring.jobs import JOBS
-from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, final_plan
-from tests.tables import write_tables
 
 WAREHOUSES = ("realistic", "awkward", "empty")
 
@@ -23,15 +21,6 @@ class Outcome(NamedTuple):
     plan: str
 
 
-@pytest.fixture(scope="module")
-def sources(data_dir, tmp_path_factory) -> dict[str, str]:
-    return {
-        "realistic": str(data_dir / "sf0.01"),
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1)),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
-
-
 @pytest.fixture(scope="module")
 def outcomes(request, spark, sources) -> Iterator[dict[tuple[str, str], Future[Outcome]]]:
     """The selected jobs, run a few at a time because one small job leaves most cores idle."""
