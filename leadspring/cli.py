@@ -6,6 +6,7 @@ import argparse
 import inspect
 import json
 import logging
+import os
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
 
@@ -23,6 +24,8 @@ from leadspring.sources.schemas import SENT_LEADS
 from leadspring.sources.warehouse import Warehouse, read_table
 from leadspring.streaming.batches import Pace
 
+# A webhook's URL is often its only secret, which a command line would show to other users.
+WEBHOOK_VARIABLE = "LEADSPRING_WEBHOOK"
 _OPTIONAL_RULES = ("until", "lookback_days", "plan", "created_since", "excluded_email_parts")
 
 
@@ -46,10 +49,10 @@ def _open_ledger(arguments: argparse.Namespace) -> int:
 def _run(arguments: argparse.Namespace) -> int:
     spark = _session()
     receiver = None
-    if arguments.webhook:
-        receiver = Webhook(arguments.webhook, page_size=arguments.page_size)
-    elif arguments.outbox:
+    if arguments.outbox:
         receiver = Outbox(spark, arguments.outbox)
+    elif url := arguments.webhook or os.environ.get(WEBHOOK_VARIABLE):
+        receiver = Webhook(url, page_size=arguments.page_size)
     answer = run_on_demand(
         spark,
         _warehouse(arguments),
@@ -167,9 +170,9 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[source, rules], help="send and record new leads")
     run.add_argument("--ledger", required=True, help="folder of the ledger")
-    destination = run.add_mutually_exclusive_group(required=True)
+    destination = run.add_mutually_exclusive_group()
     destination.add_argument("--outbox", help="folder that gets one JSON batch per run")
-    destination.add_argument("--webhook", help="URL to which JSON arrays of leads are posted")
+    destination.add_argument("--webhook", help=f"URL to post to; default: ${WEBHOOK_VARIABLE}")
     run.add_argument("--page-size", type=int, default=Webhook.page_size, help="leads per request")
     run.add_argument("--retry-pause", type=float, default=300, help="seconds before a second try")
     run.set_defaults(command=_run)

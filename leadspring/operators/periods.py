@@ -53,8 +53,8 @@ def as_of_join(
     """Give each row the ``state`` that its key had at its ``time``, or null.
 
     ``states`` has one row per key and time. Most keys have a handful of states and take a plain
-    join. For a key with many, that join would be quadratic, so its rows and states are merged
-    into one timeline instead.
+    join. For a key with many, that join would be quadratic, so its states and the distinct times
+    of its rows are merged into one timeline instead.
     """
     states = materialize(states.select(key, time, state))
     crowded = states.groupBy(key).count().where(F.col("count") > direct_join_states)
@@ -93,6 +93,7 @@ def _merge_timelines(
     rows: DataFrame, states: DataFrame, key: str, time: str, state: str
 ) -> DataFrame:
     changes = states.select(key, time, F.struct(time, state).alias("_change"))
-    timeline = union_all([rows, changes])
+    timeline = union_all([shared(rows.select(key, time).distinct()), changes])
     filled = running(timeline, [key], time, {"_latest": Running(F.max, "_change")})
-    return filled.where("_change IS NULL").select(*rows.columns, f"_latest.{state}")
+    in_force = filled.where("_change IS NULL").select(key, time, f"_latest.{state}")
+    return skew_join(rows, in_force, [key, time])

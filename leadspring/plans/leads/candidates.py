@@ -6,6 +6,8 @@ rows before any account is filtered out, so staff and anonymous usage count towa
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +17,12 @@ from leadspring.operators.rows import shared
 from leadspring.plans.leads.crm import CRM_IDS, read_crm_records, with_crm_ids
 from leadspring.plans.leads.eligibility import (
     CONTACT_DETAILS,
+    WORKSPACE_DETAILS,
     eligible_accounts,
     eligible_workspaces,
 )
 from leadspring.plans.leads.usage import (
+    USER,
     heavy_workspaces,
     profile_measures,
     recent_usage,
@@ -52,29 +56,33 @@ def lead_columns(rules: OutreachRules) -> dict[str, str]:
 
 
 def qualifying_users(
-    users: DataFrame, workspaces: DataFrame, accounts: DataFrame, rules: OutreachRules
+    spark: SparkSession,
+    source: Source,
+    rules: OutreachRules,
+    details: tuple[str, ...] = (),
+    measures: Iterable[Column] = (),
 ) -> DataFrame:
-    """The ``user_totals`` that qualify, joined to the given eligible workspaces and accounts."""
-    users = shared(users)
+    """The users who pass every rule on usage and workspace; their accounts are yet to be tested.
+
+    Each has ``user_credits``, ``workspace_total_credits`` and any further ``measures``, and comes
+    once per variant of the workspace's ``details``.
+    """
+    users = shared(user_totals(recent_usage(spark, source, rules), *measures))
+    workspaces = eligible_workspaces(spark, source, rules, details)
     heavy = heavy_workspaces(users, "user_micro", rules).join(workspaces, "workspace_id")
-    heavy = heavy.withColumn("workspace_total_credits", to_credits("workspace_micro"))
     spending = users.where("account_id IS NOT NULL AND user_micro > 0")
-    return skew_join(skew_join(spending, heavy, "workspace_id"), accounts, "account_id")
+    credits = {
+        "user_credits": to_credits("user_micro"),
+        "workspace_total_credits": to_credits("workspace_micro"),
+    }
+    return skew_join(spending, heavy, "workspace_id").withColumns(credits)
 
 
 def candidate_users(spark: SparkSession, source: Source, rules: OutreachRules) -> DataFrame:
-    """Each qualifying user once, with ``user_credits`` and ``workspace_total_credits``."""
-    return qualifying_users(
-        user_totals(recent_usage(spark, source, rules)),
-        eligible_workspaces(spark, source, rules, details=()),
-        eligible_accounts(spark, source, rules, details=()),
-        rules,
-    ).select(
-        "workspace_id",
-        "account_id",
-        "workspace_total_credits",
-        to_credits("user_micro").alias("user_credits"),
-    )
+    """Each qualifying user with an eligible account, once."""
+    accounts = eligible_accounts(spark, source, rules, details=())
+    users = skew_join(qualifying_users(spark, source, rules), accounts, "account_id")
+    return users.select(*USER, "workspace_total_credits", "user_credits")
 
 
 def candidate_leads(spark: SparkSession, source: Source, rules: OutreachRules) -> DataFrame:
@@ -82,12 +90,8 @@ def candidate_leads(spark: SparkSession, source: Source, rules: OutreachRules) -
 
     A workspace or account with conflicting rows gives one lead per variant; exact copies do not.
     """
-    leads = qualifying_users(
-        user_totals(recent_usage(spark, source, rules), *profile_measures(rules).values()),
-        eligible_workspaces(spark, source, rules),
-        eligible_accounts(spark, source, rules),
-        rules,
-    )
+    users = qualifying_users(spark, source, rules, WORKSPACE_DETAILS, profile_measures(rules))
+    leads = skew_join(users, eligible_accounts(spark, source, rules), "account_id")
     return with_crm_ids(leads, read_crm_records(spark, source)).select(*lead_columns(rules))
 
 
@@ -107,12 +111,8 @@ def outreach_run_preview(
     spark: SparkSession, source: Source, rules: OutreachRules = DEFAULT_RULES
 ) -> DataFrame:
     """Count the leads that a run would send and skip, without delivering or writing anything."""
-    leads = qualifying_users(
-        user_totals(recent_usage(spark, source, rules)),
-        eligible_workspaces(spark, source, rules),
-        eligible_accounts(spark, source, rules),
-        rules,
-    )
+    users = qualifying_users(spark, source, rules, WORKSPACE_DETAILS)
+    leads = skew_join(users, eligible_accounts(spark, source, rules), "account_id")
     leads = flag_matches(leads, read_table(spark, source, "sent_leads"), "account_id", "was_sent")
     return leads.agg(
         F.count_if(~F.col("was_sent")).alias("sent"),

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadspring.functions.contacts import mailbox_key
-from leadspring.functions.credits import to_credits
-from leadspring.operators.joins import drop_matches
+from leadspring.operators.joins import drop_matches, skew_join
 from leadspring.operators.rows import first_per_key, not_null
 from leadspring.plans.leads.candidates import qualifying_users
 from leadspring.plans.leads.crm import read_crm_records
-from leadspring.plans.leads.eligibility import eligible_accounts, eligible_workspaces
-from leadspring.plans.leads.usage import USER, recent_usage, user_totals
+from leadspring.plans.leads.eligibility import eligible_accounts
+from leadspring.plans.leads.usage import USER
 from leadspring.rules import DEFAULT_RULES, OutreachRules
 from leadspring.sources.warehouse import Source
 
@@ -27,17 +26,12 @@ def crm_import_list(
     Mailboxes are compared without case, padding or tags, so importing the list adds no duplicate of
     a record that is merely spelt differently. The details are those of the heaviest user.
     """
-    candidates = qualifying_users(
-        user_totals(recent_usage(spark, source, rules)),
-        eligible_workspaces(spark, source, rules, details=()),
-        eligible_accounts(spark, source, rules, details=("email", *_NAMES)),
-        rules,
-    ).select(
-        mailbox_key().alias("mailbox"),
-        *USER,
-        *_NAMES,
-        to_credits("user_micro").alias("user_credits"),
-    )
-    heaviest = first_per_key(not_null(candidates, "mailbox"), ["mailbox"], [-F.col("user_credits")])
+    heaviest_first = [-F.col("user_credits")]
+    users = qualifying_users(spark, source, rules).select(*USER, "user_credits")
+    accounts = eligible_accounts(spark, source, rules, details=("email", *_NAMES))
+    candidates = skew_join(
+        accounts, first_per_key(users, ["account_id"], heaviest_first), "account_id"
+    ).select(mailbox_key().alias("mailbox"), *USER, *_NAMES, "user_credits")
+    heaviest = first_per_key(not_null(candidates, "mailbox"), ["mailbox"], heaviest_first)
     known = read_crm_records(spark, source).select(mailbox_key("email_key").alias("mailbox"))
     return drop_matches(heaviest, known, "mailbox")

@@ -42,6 +42,14 @@ def account_tests(rules: OutreachRules) -> dict[str, Column]:
     }
 
 
+def passing_accounts(
+    accounts: DataFrame, rules: OutreachRules, details: tuple[str, ...] = CONTACT_DETAILS
+) -> DataFrame:
+    """The distinct ids and ``details`` of the rows that pass ``account_tests``."""
+    passing = not_null(accounts, "account_id").where(reduce(and_, account_tests(rules).values()))
+    return passing.select("account_id", *details).distinct()
+
+
 def eligible_workspaces(
     spark: SparkSession,
     source: Source,
@@ -61,6 +69,4 @@ def eligible_accounts(
     details: tuple[str, ...] = CONTACT_DETAILS,
 ) -> DataFrame:
     """List the accounts that belong neither to staff nor to a test, each distinct row once."""
-    accounts = not_null(read_table(spark, source, "accounts"), "account_id")
-    passing = accounts.where(reduce(and_, account_tests(rules).values()))
-    return passing.select("account_id", *details).distinct()
+    return passing_accounts(read_table(spark, source, "accounts"), rules, details)

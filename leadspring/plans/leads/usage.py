@@ -46,21 +46,20 @@ def heavy_workspaces(rows: DataFrame, micro: str, rules: OutreachRules) -> DataF
     return workspace_totals(rows, micro).where(F.col("workspace_micro") > rules.limit)
 
 
-def profile_measures(rules: OutreachRules) -> dict[str, Column]:
-    """Credits and actions, over all usage and for each named capability, by column name."""
+def profile_measures(rules: OutreachRules) -> list[Column]:
+    """Credits and actions, over all usage and for each named capability."""
     measures = _credits_and_actions("user", F.lit(True))
     for name, prefix in rules.capabilities:
-        measures |= _credits_and_actions(prefix, F.col("capability") == name)
+        measures += _credits_and_actions(prefix, F.col("capability") == name)
     return measures
 
 
-def _credits_and_actions(prefix: str, counts: Column) -> dict[str, Column]:
+def _credits_and_actions(prefix: str, counts: Column) -> list[Column]:
     """Both measures are null, not 0, where no row counts."""
-    measures = {
-        f"{prefix}_credits": to_credits(F.sum(F.when(counts, F.col("micro_credits")))),
-        f"{prefix}_actions": F.sum(F.when(counts, 1)),
-    }
-    return {name: measure.alias(name) for name, measure in measures.items()}
+    return [
+        to_credits(F.sum(F.when(counts, F.col("micro_credits")))).alias(f"{prefix}_credits"),
+        F.sum(F.when(counts, 1)).alias(f"{prefix}_actions"),
+    ]
 
 
 def workspace_credit_totals(
@@ -112,6 +111,6 @@ def user_capability_pivot(
 ) -> DataFrame:
     """Build the wide usage profile of every active user, without threshold or eligibility."""
     is_other = F.col("capability").isNull() | ~is_named_capability(rules)
-    measures = profile_measures(rules) | _credits_and_actions("other", is_other)
+    measures = profile_measures(rules) + _credits_and_actions("other", is_other)
     usage = not_null(recent_usage(spark, source, rules), *USER)
-    return usage.groupBy(*USER).agg(*measures.values())
+    return usage.groupBy(*USER).agg(*measures)

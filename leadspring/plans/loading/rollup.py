@@ -11,7 +11,7 @@ from leadspring.operators.rows import not_null
 from leadspring.rules import DEFAULT_RULES, OutreachRules
 from leadspring.sources.folders import Folder
 from leadspring.sources.scratch import work_folder
-from leadspring.sources.tables import PartitionedTable
+from leadspring.sources.tables import DailyTable
 from leadspring.sources.warehouse import Source, read_table
 
 _KEYS = ("usage_date", "workspace_id", "account_id")
@@ -21,11 +21,11 @@ _COLUMNS = (
 )
 
 
-def daily_usage_table(folder: Folder) -> PartitionedTable:
-    return PartitionedTable(folder, _COLUMNS, "usage_date")
+def daily_usage_table(folder: Folder) -> DailyTable:
+    return DailyTable(folder, _COLUMNS, "usage_date")
 
 
-def apply_load(table: PartitionedTable, load_no: int, usage: DataFrame) -> None:
+def apply_load(table: DailyTable, load_no: int, usage: DataFrame) -> None:
     """Add one load of usage rows to the table, unless it has been added before.
 
     Only the dates that occur in the load are read and written again.
@@ -38,7 +38,7 @@ def apply_load(table: PartitionedTable, load_no: int, usage: DataFrame) -> None:
     if table.versions():
         # The calendar bounds this set, whatever the size of the load.
         dates = rows.agg(F.collect_set("usage_date")).first()[0]
-        rows = union_all([rows, table.read(before=load_no).where(F.col("usage_date").isin(dates))])
+        rows = union_all([rows, table.read(before=load_no, dates=dates)])
     days = rows.groupBy(*_KEYS).agg(
         F.sum("micro_credits").alias("micro_credits"),
         F.sum("actions").alias("actions"),

@@ -17,8 +17,8 @@ from leadspring.plans.leads.candidates import (
     not_yet_sent,
     qualifying_users,
 )
-from leadspring.plans.leads.eligibility import eligible_accounts, eligible_workspaces
-from leadspring.plans.leads.usage import USER, recent_usage, user_totals
+from leadspring.plans.leads.eligibility import eligible_accounts
+from leadspring.plans.leads.usage import USER
 from leadspring.plans.loading.changes import latest_changes
 from leadspring.plans.outreach.dispatch import WorkingCopy
 from leadspring.rules import DEFAULT_RULES, OutreachRules
@@ -32,12 +32,8 @@ def repeat_contacts_by_email(
     """Find new candidates whose address was already contacted under another account id."""
     ledger = read_table(spark, source, "sent_leads")
     email_key = trimmed_key("email").alias("email_key")
-    candidates = qualifying_users(
-        user_totals(recent_usage(spark, source, rules)),
-        eligible_workspaces(spark, source, rules, details=()),
-        eligible_accounts(spark, source, rules, details=("email",)),
-        rules,
-    )
+    accounts = eligible_accounts(spark, source, rules, details=("email",))
+    candidates = keep_matches(accounts, qualifying_users(spark, source, rules), "account_id")
     addresses = not_yet_sent(candidates.select("account_id", email_key).distinct(), ledger)
     contacted = ledger.groupBy(email_key).agg(
         F.count_distinct("account_id").alias("earlier_accounts"),

@@ -97,6 +97,7 @@ class Dispatcher:
     def _record(self, batch: Batch) -> None:
         rows = ledger_rows(batch.leads(), F.lit(batch.batch_id), F.lit(batch.accepted_at()))
         self.ledger.append(batch.batch_id, rows)
+        self.ledger.consolidate()
 
     def _attempt(self, step: str, action: Callable[[], Result]) -> Result:
         return attempt_twice(step, action, self.retry_pause)

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from leadspring.sources.folders import Folder
 from leadspring.sources.schemas import SENT_LEADS
 
+LOOSE_BATCHES = 200
+
 
 class Ledger:
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -58,6 +60,11 @@ class Ledger:
             if target.save_once(changed.select(*SENT_LEADS.names), note={"batches": batch_ids}):
                 return changed
 
+    def consolidate(self, from_batches: int = LOOSE_BATCHES) -> None:
+        """Fold the appended batches into a revision, once there are enough to slow reads down."""
+        if len(self._loose(self._newest_revision(), self.batch_ids())) >= from_batches:
+            self.revise(lambda rows: rows.hint("rebalance"))
+
     def _newest_revision(self) -> int:
         revisions = self._revisions.numbers()
         if not revisions:
@@ -66,7 +73,9 @@ class Ledger:
         return revisions[-1]
 
     def _read(self, revision: int, batch_ids: list[str]) -> DataFrame:
-        base = self._revisions / revision
-        included = set(base.read_note()["batches"])
-        later = [(self._batches / name).path for name in batch_ids if name not in included]
-        return self.folder.spark.read.schema(SENT_LEADS).parquet(base.path, *later)
+        folders = [self._revisions / revision, *self._loose(revision, batch_ids)]
+        return self.folder.spark.read.schema(SENT_LEADS).parquet(*(part.path for part in folders))
+
+    def _loose(self, revision: int, batch_ids: list[str]) -> list[Folder]:
+        included = set((self._revisions / revision).read_note()["batches"])
+        return [self._batches / name for name in batch_ids if name not in included]

@@ -6,6 +6,7 @@ single-machine session without that setting gets a temporary folder of its own.
 
 from __future__ import annotations
 
+import logging
 import re
 import tempfile
 from collections.abc import Iterator
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 
 from leadspring.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
 _scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
 
@@ -35,7 +38,9 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 def work_folder(spark: SparkSession, path: str | None, label: str) -> Folder:
     """The folder for a job's stored results: ``path``, or a new one in the shared folder."""
-    return Folder(spark, path) if path else shared_folder(spark) / f"{label}-{uuid4().hex}"
+    folder = Folder(spark, path) if path else shared_folder(spark) / f"{label}-{uuid4().hex}"
+    log.info("results are stored in %s", folder.path)
+    return folder
 
 
 @contextmanager

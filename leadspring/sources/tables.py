@@ -7,7 +7,8 @@ does nothing, and a table can be read as it was before any version. A step that
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,25 +72,28 @@ class AppendTable(_VersionedTable):
         return self._scan([self._folder_of(version) for version in self.versions(before)])
 
 
-class PartitionedTable(_VersionedTable):
-    """A table whose versions replace some partitions whole and leave the others as they are.
+class DailyTable(_VersionedTable):
+    """A table with a partition per date. A version replaces some dates and leaves the others.
 
     This is Spark's dynamic partition overwrite, except that a load's partitions appear at once.
     """
 
-    def __init__(self, folder: Folder, schema: StructType | str, partition: str) -> None:
+    def __init__(self, folder: Folder, schema: StructType | str, date_column: str) -> None:
         super().__init__(folder, schema)
-        self.partition = partition
+        self.date_column = date_column
 
     def replace(self, version: int, rows: DataFrame) -> bool:
-        """Replace the partitions that occur in ``rows``; false if the version has been written."""
-        rows = rows.to(self.schema).hint("rebalance", self.partition)
-        return self._is_due(version) and self._folder_of(version).save_once(rows, [self.partition])
+        """Replace the dates that occur in ``rows``; false if the version was written before."""
+        if not self._is_due(version):
+            return False
+        rows = rows.to(self.schema).hint("rebalance", self.date_column)
+        return self._folder_of(version).save_once(rows, [self.date_column])
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: int | None = None, dates: Iterable[date] | None = None) -> DataFrame:
         versions = map(self._folder_of, self.versions(before))
         newest = {name: version / name for version in versions for name in version.names()}
-        return self._scan(list(newest.values()))
+        wanted = newest if dates is None else (f"{self.date_column}={day}" for day in dates)
+        return self._scan([newest[name] for name in wanted if name in newest])
 
 
 class KeyedTable(_VersionedTable):

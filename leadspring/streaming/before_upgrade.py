@@ -50,10 +50,10 @@ def stream_usage_before_upgrade(
     result = KeyedTable(folder / "usage_before_upgrade", _RESULT, ["change_id"])
 
     def pair_up(rows: DataFrame, batch_no: int) -> None:
-        new_usage, new_changes = (
-            log_first_arrivals(log, not_null(rows, key).select(*log.schema.names), batch_no, key)
-            for log, key in ((usage_log, "usage_id"), (change_log, "change_id"))
-        )
+        # Usage is logged as it comes. Only the little that precedes a change is rid of its copies.
+        new_usage = usage_log.append(batch_no, not_null(rows, "usage_id"))
+        new_changes = not_null(rows, "change_id").select(*changes.columns)
+        new_changes = log_first_arrivals(change_log, new_changes, batch_no, "change_id")
         earlier = _with_lead_periods(change_log.read(before=batch_no), lead)
         touched = keep_matches(earlier, _with_period(new_usage, lead), "workspace_id", "period")
         time = F.unix_micros("changed_at")
@@ -71,13 +71,14 @@ def stream_usage_before_upgrade(
 
 
 def usage_before(changes: DataFrame, usage: DataFrame, lead: timedelta) -> DataFrame:
-    """Add to each change the totals of its workspace's usage in the ``lead`` before it.
+    """Add to each change the totals of its workspace's distinct actions in the ``lead`` before it.
 
     They are differences of running totals, so changes and usage rows are never paired up.
     """
     periods = _with_lead_periods(changes, lead)
     moments = shared(
         keep_matches(_with_period(usage, lead), periods, "workspace_id", "period")
+        .distinct()
         .groupBy("workspace_id", F.col("created_at").alias("moment"))
         .agg(
             F.count("*").alias("actions"),

@@ -10,14 +10,18 @@ from leadspring.operators.joins import keep_matches, skew_join, union_all
 from leadspring.operators.rows import first_per_key, not_null, shared
 from leadspring.operators.running import Running, running
 from leadspring.plans.leads.candidates import not_yet_sent
-from leadspring.plans.leads.eligibility import eligible_accounts, eligible_workspaces
+from leadspring.plans.leads.eligibility import (
+    CONTACT_DETAILS,
+    eligible_workspaces,
+    passing_accounts,
+)
 from leadspring.plans.leads.usage import USER, is_recent
 from leadspring.plans.outreach.dispatch import WorkingCopy
 from leadspring.rules import DEFAULT_RULES, OutreachRules
 from leadspring.sources.claims import Claims
 from leadspring.sources.scratch import materialize, materialize_measuring
 from leadspring.sources.tables import AppendTable, KeyedTable
-from leadspring.sources.warehouse import Source
+from leadspring.sources.warehouse import Source, read_table
 from leadspring.streaming.batches import CATCH_UP, Pace
 
 _TOTALS = "workspace_id string, account_id string, micro bigint"
@@ -86,15 +90,11 @@ class _Campaign:
         if batch_no > 0:
             in_play = union_all([steps, self._waiting(batch_no - 1)])
             opening = keep_matches(self._totals.read(before=batch_no), in_play, "workspace_id")
-            steps = union_all([steps, materialize(opening).withColumn("moment", before)])
+            steps = union_all([steps, opening.withColumn("moment", before)])
         workspaces = eligible_workspaces(self._spark, self._source, self._rules, details=())
-        accounts = eligible_accounts(self._spark, self._source, self._rules, details=())
-        found = first_qualifications(
-            keep_matches(steps, workspaces, "workspace_id"),
-            not_yet_sent(accounts, self._copy.ledger.read()),
-            self._rules,
-        )
-        found = self._qualified.append(batch_no, found)
+        steps = materialize(keep_matches(steps, workspaces, "workspace_id"))
+        unsent = not_yet_sent(self._eligible_among(steps, details=()), self._copy.ledger.read())
+        found = self._qualified.append(batch_no, first_qualifications(steps, unsent, self._rules))
         self._send(found.where(F.col("qualified_at") < self._reached(batch_no)))
 
     def send_waiting(self) -> None:
@@ -116,10 +116,15 @@ class _Campaign:
         return found.where(F.col("qualified_at") == self._reached(batch_no))
 
     def _send(self, users: DataFrame) -> None:
-        accounts = eligible_accounts(self._spark, self._source, self._rules)
-        leads = skew_join(users, accounts, "account_id")
-        earliest = first_per_key(leads, ["account_id"], ["qualified_at", "workspace_id"])
-        self._copy.send(earliest, self._run_id)
+        """Send each account for its earliest qualification, with one variant of its details."""
+        earliest = first_per_key(users, ["account_id"], ["qualified_at", "workspace_id"])
+        details = first_per_key(self._eligible_among(users, CONTACT_DETAILS), ["account_id"], [])
+        self._copy.send(earliest.join(details, "account_id"), self._run_id)
+
+    def _eligible_among(self, users: DataFrame, details: tuple[str, ...]) -> DataFrame:
+        """Narrowing the table first spares a small batch the shuffle of all accounts."""
+        accounts = read_table(self._spark, self._source, "accounts")
+        return passing_accounts(keep_matches(accounts, users, "account_id"), self._rules, details)
 
 
 def stream_outreach_run(

@@ -16,7 +16,7 @@ from leadspring.functions.times import MINUTE, period_no, shifted
 from leadspring.operators.joins import union_all
 from leadspring.operators.rows import not_null, shared
 from leadspring.plans.leads.usage import USER
-from leadspring.sources.scratch import materialize, work_folder
+from leadspring.sources.scratch import materialize_measuring, work_folder
 from leadspring.sources.tables import DELETED, AppendTable, KeyedTable
 from leadspring.sources.warehouse import Source
 from leadspring.streaming.batches import CATCH_UP, Pace, log_first_arrivals
@@ -46,7 +46,7 @@ def stream_usage_sessions(
     def extend(rows: DataFrame, batch_no: int) -> None:
         pieces = _pieces(log_first_arrivals(log, rows, batch_no, "usage_id"), gap)
         if sessions.versions(before=batch_no):
-            changes = _changes(materialize(pieces), sessions.read(before=batch_no), gap)
+            changes = _changes(pieces, sessions.read(before=batch_no), gap)
         else:
             changes = _united(_with_session_start(pieces, gap))
         sessions.merge(batch_no, changes)
@@ -70,11 +70,11 @@ def _pieces(actions: DataFrame, gap: timedelta) -> DataFrame:
 
 def _changes(pieces: DataFrame, stored: DataFrame, gap: timedelta) -> DataFrame:
     """The sessions that ``pieces`` begin or extend, and deletions of those that they swallow."""
-    reach = pieces.groupBy(*USER).agg(
-        shifted(F.min("started_at"), -gap).alias("since"),
-        shifted(F.max("ended_at"), gap).alias("until"),
-    )
-    nearby = stored.join(reach, list(USER)).where("ended_at >= since AND started_at <= until")
+    since, until = shifted(F.min("started_at"), -gap), shifted(F.max("ended_at"), gap)
+    pieces, batch = materialize_measuring(pieces, since=F.unix_micros(since))
+    reach = pieces.groupBy(*USER).agg(since.alias("since"), until.alias("until"))
+    recent = stored.where(F.col("ended_at") >= F.timestamp_micros(F.lit(batch["since"])))
+    nearby = recent.join(reach, list(USER)).where("ended_at >= since AND started_at <= until")
     nearby = nearby.select(*stored.columns, F.lit(True).alias("is_stored"))
     placed = shared(_with_session_start(union_all([pieces, nearby]), gap))
     swallowed = placed.where("is_stored AND started_at != session_start")

@@ -25,6 +25,11 @@ def duck(source: str | Path, statement: str) -> pa.Table:
         return db.sql(statement).to_arrow_table()
 
 
+def stated(source: str | Path, name: str) -> pa.Table:
+    """The result of the library's SQL statement ``name``."""
+    return duck(source, expected_sql(name))
+
+
 def records(rows: DataFrame | pa.Table) -> list[dict]:
     """Rows as dictionaries, with instants in UTC whatever the machine's zone."""
     return _as_arrow(rows).to_pylist()
@@ -59,7 +64,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def assert_matches_sql(result: DataFrame | pa.Table, name: str, source: str | Path) -> None:
     """Check names, types and rows against the SQL statement of job ``name``."""
-    actual, expected = _as_arrow(result), duck(source, expected_sql(name))
+    actual, expected = _as_arrow(result), stated(source, name)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(actual, expected)
 

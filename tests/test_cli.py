@@ -4,10 +4,9 @@ import json
 
 import pytest
 
-from leadspring.cli import main
-from leadspring.expected_sql import expected_sql
+from leadspring.cli import WEBHOOK_VARIABLE, main
 from leadspring.jobs import JOBS
-from tests.compare import assert_matches_sql, duck, records
+from tests.compare import assert_matches_sql, records, stated
 
 AS_OF = ("--as-of", "2026-05-18T11:00+02:00")
 
@@ -29,7 +28,7 @@ def test_a_scheduler_gets_counts_and_an_exit_code(command, awkward, tmp_path):
     assert code == 1 and "there is no ledger" in json.loads(answer)["error"]
 
     assert command("open-ledger", *ledger) == (0, '{"created": true}\n')
-    [counts] = records(duck(awkward, expected_sql("outreach_run_preview")))
+    [counts] = records(stated(awkward, "outreach_run_preview"))
     code, answer = command(*run)
     assert code == 0 and json.loads(answer).items() >= counts.items()
 
@@ -37,6 +36,12 @@ def test_a_scheduler_gets_counts_and_an_exit_code(command, awkward, tmp_path):
     assert f"|0|{counts['total']}|{counts['total']}|" in shown.replace(" ", "")
 
 
+def test_a_run_needs_a_destination(command, monkeypatch, output):
+    monkeypatch.delenv(WEBHOOK_VARIABLE, raising=False)
+    code, answer = command("run", "--ledger", output)
+    assert code == 1 and "no destination" in json.loads(answer)["error"]
+
+
 def test_a_job_saves_its_result(spark, command, awkward, output):
     command("job", "seat_overage", *AS_OF, "--save", output)
     assert_matches_sql(spark.read.parquet(output), "seat_overage", awkward)

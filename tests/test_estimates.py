@@ -7,7 +7,6 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from leadspring.expected_sql import expected_sql
 from leadspring.plans.estimates.sketches import (
     approx_active_accounts,
     approx_credit_percentiles,
@@ -16,7 +15,7 @@ from leadspring.plans.estimates.sketches import (
 )
 from leadspring.sources.schemas import CREDIT_USAGE
 from leadspring.sources.warehouse import Warehouse
-from tests.compare import column, duck, tuples
+from tests.compare import column, duck, records, stated, tuples
 from tests.tables import account, write_tables
 
 
@@ -26,39 +25,22 @@ def source(request, sources) -> str:
 
 
 def test_active_accounts_are_within_five_percent(spark, source, output):
-    exact = """
-        WITH days AS (
-            SELECT created_at::DATE AS day, capability, account_id, count(*) AS actions
-            FROM credit_usage
-            WHERE account_id IS NOT NULL AND capability IS NOT NULL AND created_at IS NOT NULL
-            GROUP BY ALL
-        )
-        SELECT last, capability, sum(actions) FILTER (day = last)::BIGINT,
-               count(*) FILTER (day = last), count(DISTINCT account_id)
-        FROM (SELECT DISTINCT day AS last, capability FROM days) JOIN days USING (capability)
-        WHERE day BETWEEN last - 6 AND last GROUP BY last, capability"""
     estimates = tuples(approx_active_accounts(spark, source, output))
-    for found, true in zip(estimates, tuples(duck(source, exact)), strict=True):
+    for found, true in zip(estimates, tuples(stated(source, "exact_active_accounts")), strict=True):
         assert found[:3] == true[:3]
         assert found[3:] == pytest.approx(true[3:], rel=0.05, abs=2)
 
     editors = spark.read.parquet(f"{output}/summaries").where("capability = 'edit'")
     [ever] = editors.agg(F.hll_sketch_estimate(F.hll_union_agg("summary"))).first()
-    exact = """SELECT count(DISTINCT account_id) FROM credit_usage
-        WHERE capability = 'edit' AND created_at IS NOT NULL"""
-    assert ever == pytest.approx(tuples(duck(source, exact))[0][0], rel=0.05)
+    actions = records(stated(source, "named_actions"))
+    true = {action["account_id"] for action in actions if action["capability"] == "edit"}
+    assert ever == pytest.approx(len(true), rel=0.05)
 
 
 def test_percentiles_are_within_half_a_percent_of_their_rank(spark, source):
-    exact = """
-        SELECT week, list(credits ORDER BY credits) FROM (
-            SELECT date_trunc('week', created_at)::DATE AS week,
-                   coalesce(sum(micro_credits), 0)::DOUBLE / 1e6 AS credits
-            FROM credit_usage WHERE workspace_id IS NOT NULL AND created_at IS NOT NULL
-            GROUP BY week, workspace_id
-        ) GROUP BY week"""
     estimates = tuples(approx_credit_percentiles(spark, source))
-    for found, (week, totals) in zip(estimates, tuples(duck(source, exact)), strict=True):
+    weeks = tuples(stated(source, "sorted_weekly_totals"))
+    for found, (week, totals) in zip(estimates, weeks, strict=True):
         size = len(totals)
         assert found[:3] == (week, size, sum(total > 60 for total in totals))
         for share, estimate in zip((0.5, 0.9, 0.99), found[3:], strict=True):
@@ -68,12 +50,8 @@ def test_percentiles_are_within_half_a_percent_of_their_rank(spark, source):
 
 
 def test_heavy_workspaces_are_all_found_and_light_ones_are_not(spark, source):
-    exact = f"""
-        SELECT capability, workspace_id, sum(count(*)) OVER (PARTITION BY capability)::BIGINT,
-               count(*)
-        FROM credit_usage SEMI JOIN ({expected_sql("named_capabilities")}) USING (capability)
-        WHERE workspace_id IS NOT NULL GROUP BY capability, workspace_id"""
-    true = {row[:2]: row[2:] for row in tuples(duck(source, exact))}
+    exact = stated(source, "workspace_actions_per_capability")
+    true = {row[:2]: row[2:] for row in tuples(exact)}
     found = {row[:2]: row[2:] for row in tuples(approx_heavy_workspaces(spark, source))}
     assert found.keys() >= {key for key, (total, own) in true.items() if own >= total / 100}
     for key, estimates in found.items():

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leadspring.operators.graphs import nearest_origins, page_rank, with_group_totals
 from leadspring.plans.networks.workspaces import account_influence
-from tests.compare import duck, tuples
+from tests.compare import stated, tuples
 from tests.tables import frame
 
 
@@ -56,9 +56,7 @@ def test_page_rank_keeps_a_tight_tolerance_on_a_lopsided_graph(spark):
 
 @pytest.mark.parametrize("warehouse", ["awkward", "realistic"])
 def test_account_influence_is_within_a_percent_of_the_fixed_point(spark, sources, warehouse):
-    weights = """SELECT account_id, workspace_id, count(DISTINCT usage_id) FROM credit_usage
-        WHERE account_id IS NOT NULL AND workspace_id IS NOT NULL GROUP BY ALL"""
-    edges = tuples(duck(sources[warehouse], weights))
+    edges = tuples(stated(sources[warehouse], "membership_weights"))
     scores = tuples(account_influence(spark, sources[warehouse]))
     assert [row[:2] for row in scores] == sorted(Counter(edge[0] for edge in edges).items())
     assert {id_: value for id_, _, value in scores} == pytest.approx(fixed_point(edges), rel=0.01)

@@ -7,10 +7,11 @@ from collections import Counter, defaultdict
 from datetime import UTC, datetime
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from leadspring.expected_sql import expected_sql
 from leadspring.functions.times import DAY, HOUR, MINUTE, WEEK
 from leadspring.plans.models.abuse import free_credit_abuse_detection
 from leadspring.plans.models.forecast import workspace_credit_forecast
@@ -18,13 +19,11 @@ from leadspring.plans.models.messaging import next_capability_recommendation, us
 from leadspring.plans.models.upgrades import outreach_uplift, upgrade_propensity
 from leadspring.rules import DEFAULT_RULES
 from leadspring.sources.warehouse import Warehouse, read_table
-from tests.compare import assert_same_rows, column, duck, records, tuples
+from tests.compare import assert_same_rows, column, records, stated, tuples
 from tests.tables import NOW, account, action, change, workspace, write_tables
 
 SCORED_AT = datetime(2026, 4, 27, tzinfo=UTC)
 RECOMMENDED_AT = datetime(2026, 5, 4, tzinfo=UTC)
-NAMED_USAGE = f"""credit_usage SEMI JOIN ({expected_sql("named_capabilities")}) USING (capability)
-    WHERE account_id IS NOT NULL"""
 
 
 def as_known_at(spark, source: str, time: datetime) -> Warehouse:
@@ -42,23 +41,8 @@ def area_under_curve(scores: np.ndarray, outcomes: np.ndarray) -> float:
 
 
 def test_propensity_covers_the_free_workspaces_and_ignores_the_future(spark, awkward):
-    exact = f"""
-        WITH free AS (
-            SELECT workspace_id, TIMESTAMPTZ '{SCORED_AT}' AS t FROM workspace_changes
-            WHERE changed_at < t
-            QUALIFY NOT is_deleted AND lower(plan_name) = 'basic' AND
-                rank() OVER (PARTITION BY workspace_id ORDER BY (changed_at, change_id) DESC) = 1
-        )
-        SELECT DISTINCT workspace_id,
-            (SELECT coalesce(sum(micro_credits), 0)::DOUBLE / 1e6 FROM credit_usage
-             WHERE workspace_id = free.workspace_id
-               AND created_at >= t - INTERVAL 28 DAY AND created_at < t),
-            EXISTS (FROM workspace_changes WHERE workspace_id = free.workspace_id
-               AND NOT is_deleted AND lower(plan_name) IN ('starter', 'team', 'enterprise')
-               AND changed_at >= t AND changed_at < t + INTERVAL 21 DAY)
-        FROM free"""
     scored = upgrade_propensity(spark, awkward)
-    assert_same_rows(scored.drop("score"), duck(awkward, exact))
+    assert_same_rows(scored.drop("score"), stated(awkward, "upgrade_outcomes"))
     blind = upgrade_propensity(spark, as_known_at(spark, awkward, SCORED_AT))
     scores = [dict(tuples(rows.select("workspace_id", "score"))) for rows in (scored, blind)]
     assert scores[0] == pytest.approx(scores[1])
@@ -73,14 +57,8 @@ def test_propensity_ranks_and_sizes_held_out_upgrades(spark, sources):
 
 
 def test_forecast_covers_the_active_workspaces_and_ignores_the_future(spark, awkward):
-    exact = f"""
-        SELECT workspace_id, coalesce(sum(micro_credits) FILTER (week = -1), 0)::DOUBLE / 1e6,
-               coalesce(sum(micro_credits) FILTER (week = 0), 0)::DOUBLE / 1e6
-        FROM (SELECT *, floor(epoch(created_at - '{NOW - WEEK}'::TIMESTAMPTZ) / 604800) AS week
-              FROM credit_usage WHERE workspace_id IS NOT NULL)
-        GROUP BY workspace_id HAVING bool_or(week BETWEEN -4 AND -1)"""
     rows = workspace_credit_forecast(spark, awkward)
-    assert_same_rows(rows.drop("forecast_credits"), duck(awkward, exact))
+    assert_same_rows(rows.drop("forecast_credits"), stated(awkward, "forecast_outcomes"))
     blind = workspace_credit_forecast(spark, as_known_at(spark, awkward, NOW - WEEK))
     forecasts = [dict(tuples(r.select("workspace_id", "forecast_credits"))) for r in (rows, blind)]
     assert forecasts[0] == pytest.approx(forecasts[1])
@@ -107,17 +85,21 @@ def least_spread(profiles: np.ndarray) -> float:
     return min(spreads)
 
 
-def capability_counts(source: str, condition: str = "true") -> dict[str, Counter]:
+def capability_counts(actions: pa.Table) -> dict[str, Counter]:
     counts = defaultdict(Counter)
-    actions = duck(source, f"SELECT account_id, capability FROM {NAMED_USAGE} AND {condition}")
-    for row in records(actions):
+    for row in records(actions.drop_columns("created_at")):
         counts[row["account_id"]][row["capability"]] += 1
     return counts
 
 
+def history_and_later(source: str) -> tuple[dict[str, Counter], dict[str, Counter]]:
+    actions, is_known = stated(source, "named_actions"), pc.field("created_at") < RECOMMENDED_AT
+    return capability_counts(actions.filter(is_known)), capability_counts(actions.filter(~is_known))
+
+
 @pytest.mark.parametrize("warehouse", ["awkward", "large"])
 def test_segments_are_settled_and_tight(spark, sources, warehouse):
-    counts = capability_counts(sources[warehouse])
+    counts = capability_counts(stated(sources[warehouse], "named_actions"))
     rows = usage_segments(spark, sources[warehouse]).toArrow().sort_by("account_id")
     active = sorted((id_, used.total()) for id_, used in counts.items() if used.total() >= 10)
     assert tuples(rows.select(["account_id", "actions"])) == active
@@ -134,8 +116,7 @@ def test_segments_are_settled_and_tight(spark, sources, warehouse):
 
 
 def test_recommendations_are_untried_capabilities_and_ignore_the_future(spark, awkward):
-    history = capability_counts(awkward, f"created_at < '{RECOMMENDED_AT}'")
-    later = capability_counts(awkward, f"created_at >= '{RECOMMENDED_AT}'")
+    history, later = history_and_later(awkward)
     rows, offers = next_capability_recommendation(spark, awkward), defaultdict(list)
     for account_id, choice_no, capability, adopted in tuples(rows):
         assert capability not in (*history[account_id], *offers[account_id])
@@ -147,8 +128,7 @@ def test_recommendations_are_untried_capabilities_and_ignore_the_future(spark, a
 
 
 def test_first_recommendation_is_adopted_more_often_than_the_most_popular(spark, sources):
-    history = capability_counts(sources["large"], f"created_at < '{RECOMMENDED_AT}'")
-    later = capability_counts(sources["large"], f"created_at >= '{RECOMMENDED_AT}'")
+    history, later = history_and_later(sources["large"])
     users = Counter(name for used in history.values() for name in used)
     popular = sorted(users, key=users.get, reverse=True)
     hits = sum(

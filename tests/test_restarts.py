@@ -9,7 +9,6 @@ from typing import NamedTuple
 import pyarrow as pa
 import pytest
 
-from leadspring.expected_sql import expected_sql
 from leadspring.jobs import JOBS
 from leadspring.plans.loading.rollup import apply_load, daily_usage_table
 from leadspring.plans.outreach.backfill import daily_run_backfill
@@ -17,7 +16,7 @@ from leadspring.plans.outreach.dispatch import WorkingCopy
 from leadspring.sources.folders import Folder
 from leadspring.sources.ledger import Ledger
 from leadspring.sources.warehouse import read_table
-from tests.compare import assert_matches_sql, assert_same_rows, column, duck, tuples
+from tests.compare import assert_matches_sql, assert_same_rows, column, stated, tuples
 from tests.outages import failing_storage
 from tests.tables import NOW, YESTERDAY, action, write_tables
 
@@ -68,7 +67,7 @@ def test_a_finished_job_writes_nothing_when_repeated(after, name):
 @pytest.mark.parametrize("name", ["daily_outreach_run", "undelivered_leads_redrive"])
 def test_each_lead_is_delivered_and_recorded_once(spark, awkward, after, name):
     copy = WorkingCopy.open(spark, awkward, after[name].output)
-    expected = duck(awkward, f"SELECT workspace_id, account_id FROM ({expected_sql(name)})")
+    expected = stated(awkward, name).select(["workspace_id", "account_id"])
     for went_out in (copy.outbox.read(), copy.ledger.read_batches()):
         assert_same_rows(went_out.select("workspace_id", "account_id"), expected)
     assert after[name].repeated.num_rows == 0
@@ -90,14 +89,14 @@ def test_backfill_leaves_a_ledger_and_refuses_other_settings(spark, awkward, aft
 
 def test_repair_adds_the_missing_rows_and_keeps_the_others(spark, awkward, after):
     ledger = Ledger(spark, f"{after['sent_ledger_repair'].output}/ledger").read()
-    expected = f"FROM sent_leads UNION ALL FROM ({expected_sql('sent_ledger_repair')})"
-    assert_same_rows(ledger, duck(awkward, expected))
+    restored = spark.createDataFrame(stated(awkward, "sent_ledger_repair"))
+    assert_same_rows(ledger, read_table(spark, awkward, "sent_leads").union(restored))
 
 
 def test_crm_refresh_stores_the_ids_and_keeps_all_other_columns(spark, awkward, after):
     done, ids = after["sent_ledger_crm_refresh"], ("sfdc_lead_id", "sfdc_contact_id")
     ledger = Ledger(spark, f"{done.output}/ledger").read()
-    expected = duck(awkward, expected_sql("sent_ledger_crm_refresh")).drop_columns("changed")
+    expected = stated(awkward, "sent_ledger_crm_refresh").drop_columns("changed")
     assert_same_rows(ledger.select(*expected.column_names), expected)
     assert_same_rows(ledger.drop(*ids), read_table(spark, awkward, "sent_leads").drop(*ids))
     assert not any(column(done.repeated, "changed"))
@@ -108,16 +107,14 @@ def test_crm_refresh_stores_the_ids_and_keeps_all_other_columns(spark, awkward,
     [("usage_feed_merge", "outcome", "unchanged"), ("workspace_snapshot_merge", "became_paid", 0)],
 )
 def test_a_merge_is_stored_and_changes_nothing_the_second_time(awkward, after, name, mark, nothing):
-    expected = duck(awkward, expected_sql(name))
+    expected = stated(awkward, name)
     assert_same_rows(after[name].repeated.drop_columns(mark), expected.drop_columns(mark))
     assert set(column(after[name].repeated, mark)) == {nothing}
 
 
 def test_feed_merge_quarantines_each_bad_line_once(spark, awkward, after):
     quarantine = spark.read.parquet(f"{after['usage_feed_merge'].output}/quarantine")
-    expected = f"""SELECT DISTINCT line_id, status, raw_line FROM usage_feed
-        JOIN ({expected_sql("usage_feed_normalize")}) USING (line_id) WHERE status != 'ok'"""
-    assert_same_rows(quarantine.select("line_id", "status", "raw_line"), duck(awkward, expected))
+    assert_same_rows(quarantine.drop("version"), stated(awkward, "rejected_feed_lines"))
 
 
 def test_a_load_writes_only_the_dates_that_it_touches(spark, tmp_path, output):

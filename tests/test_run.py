@@ -8,7 +8,6 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from leadspring.expected_sql import expected_sql
 from leadspring.plans.outreach import dispatch, run
 from leadspring.plans.outreach.audiences import holdout_arm, outreach_holdout
 from leadspring.plans.outreach.dispatch import WorkingCopy, attempt_twice
@@ -16,7 +15,7 @@ from leadspring.plans.outreach.drills import overlapping_runs_send_once
 from leadspring.plans.outreach.run import outreach_payload, run_on_demand, run_outreach
 from leadspring.rules import DEFAULT_RULES
 from leadspring.sources.receivers import Outbox
-from tests.compare import assert_same_rows, column, duck, records, tuples
+from tests.compare import assert_same_rows, column, records, stated, tuples
 from tests.tables import NOW, account, action, workspace, write_tables
 
 
@@ -141,7 +140,7 @@ def user(row: dict) -> tuple[str, str]:
 
 
 def new_leads(source: str) -> list[dict]:
-    return records(duck(source, expected_sql("daily_outreach_run")))
+    return records(stated(source, "daily_outreach_run"))
 
 
 @pytest.mark.parametrize("warehouse", ["awkward", "realistic"])

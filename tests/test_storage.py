@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -16,7 +16,7 @@ from leadspring.sources.folders import Folder
 from leadspring.sources.ledger import Ledger
 from leadspring.sources.schemas import SENT_LEADS
 from leadspring.sources.scratch import materialize, scratch_scope, shared_folder
-from leadspring.sources.tables import DELETED, AppendTable, KeyedTable, PartitionedTable
+from leadspring.sources.tables import DELETED, AppendTable, DailyTable, KeyedTable
 from tests.compare import column, tuples
 from tests.tables import frame
 
@@ -92,14 +92,15 @@ def test_an_appended_version_counts_once_and_reads_as_plain_parquet(spark, folde
     assert tuples(spark.read.parquet(folder.path)) == [("a", 1, 9), ("a", 2, 10)]
 
 
-def test_a_load_replaces_only_its_own_partitions(spark, folder):
-    table = PartitionedTable(folder, PAIRS, "key")
-    assert table.replace(0, frame(spark, PAIRS, [("a", 1), ("b", 2), ("b", 3), (None, 4)]))
-    assert table.replace(1, frame(spark, PAIRS, [("b", 5)]))
-    assert table.replace(2, frame(spark, PAIRS, []))
-    assert not table.replace(1, frame(spark, PAIRS, [("a", 6)]))
-    assert tuples(table.read()) == [(None, 4), ("a", 1), ("b", 5)]
-    assert table.read(before=1).count() == 4
+def test_a_load_replaces_only_its_own_dates(spark, folder):
+    columns, (first, second, third) = "day date, n bigint", (date(2026, 5, n) for n in (1, 2, 3))
+    table = DailyTable(folder, columns, "day")
+    assert table.replace(0, frame(spark, columns, [(first, 1), (second, 2), (second, 3)]))
+    assert table.replace(1, frame(spark, columns, [(second, 5)]))
+    assert table.replace(2, frame(spark, columns, []))
+    assert not table.replace(1, frame(spark, columns, [(first, 6)]))
+    assert tuples(table.read()) == [(first, 1), (second, 5)]
+    assert tuples(table.read(before=1, dates=[second, third])) == [(second, 2), (second, 3)]
 
 
 def test_keyed_table_follows_a_dictionary_through_snapshots(spark, folder):
@@ -142,6 +143,15 @@ def test_a_revision_keeps_a_batch_that_was_appended_meanwhile(spark, ledger):
     assert sorted(column(ledger.read(), "account_id")) == ["NEW", "OLD", "meanwhile"]
 
 
+def test_many_small_batches_are_folded_into_one_revision(spark, ledger):
+    for name in "abc":
+        assert (ledger.folder / "revisions").numbers() == [0]
+        ledger.append(name, sent(spark, name))
+        ledger.consolidate(from_batches=3)
+    assert len(ledger.read().inputFiles()) == 1
+    assert sorted(column(ledger.read(), "account_id")) == ["a", "b", "c", "old"]
+
+
 def test_the_slower_of_two_claims_is_lost(spark, ledger):
     faster, slower = Claims(ledger), Claims(ledger)
     faster.claim(sent(spark, "a"), "one run")

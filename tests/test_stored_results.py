@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pytest
 
-from leadspring.expected_sql import expected_sql
 from leadspring.jobs import JOBS
 from leadspring.plans.leads.candidates import lead_columns
 from leadspring.plans.ledger.posts import posted_leads_parse
@@ -12,7 +11,7 @@ from leadspring.plans.loading.feed import usage_feed_normalize
 from leadspring.plans.outreach.run import outreach_payload
 from leadspring.rules import DEFAULT_RULES
 from leadspring.sources.schemas import CREDIT_USAGE, schema_faults
-from tests.compare import assert_matches_sql, assert_same_rows, column, duck, tuples
+from tests.compare import assert_matches_sql, assert_same_rows, column, stated, tuples
 from tests.tables import NOW, write_tables
 
 
@@ -30,9 +29,7 @@ def test_feed_is_split_into_declared_usage_and_raw_rejects(spark, awkward, outpu
     usage = spark.read.parquet(f"{output}/normalized/usage")
     assert not schema_faults(CREDIT_USAGE, usage.schema)
     quarantine = spark.read.parquet(f"{output}/normalized/quarantine")
-    expected = f"""SELECT DISTINCT line_id, received_at, status, raw_line FROM usage_feed
-        JOIN ({expected_sql("usage_feed_normalize")}) USING (line_id) WHERE status != 'ok'"""
-    assert_same_rows(quarantine, duck(awkward, expected))
+    assert_same_rows(quarantine, stated(awkward, "rejected_feed_lines"))
 
 
 def test_a_posted_batch_parses_back_into_the_leads_that_were_sent(spark, awkward, tmp_path, output):

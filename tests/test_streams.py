@@ -19,7 +19,7 @@ from leadspring.streaming.metering import stream_hourly_usage, stream_trailing_w
 from leadspring.streaming.outreach import stream_outreach_run
 from leadspring.streaming.sessions import stream_usage_sessions
 from tests.awkward import awkward_tables
-from tests.compare import assert_matches_sql, assert_same_rows, column, duck, tuples
+from tests.compare import assert_matches_sql, assert_same_rows, column, duck, stated, tuples
 from tests.outages import failing_storage
 from tests.tables import NOW, account, action, arrive, workspace
 
@@ -92,9 +92,8 @@ def test_each_feed_line_is_stored_once_in_one_of_the_two_tables(spark, finished)
 
 def test_late_rows_are_set_aside_whole(spark, finished):
     done = finished["stream_hourly_usage"]
-    late = "SELECT DISTINCT * FROM credit_usage WHERE received_at > created_at + INTERVAL 24 HOUR"
     stored = spark.read.parquet(f"{done.output}/late").drop("version")
-    assert_same_rows(stored, duck(done.source, late))
+    assert_same_rows(stored, stated(done.source, "late_usage_rows"))
 
 
 def test_a_stream_does_not_continue_under_other_settings(spark, finished):
