@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadspring.functions import or_zero
-from leadspring.operators.joins import skew_join, union_all
+from leadspring.operators.joins import drop_matches, skew_join, union_all
 from leadspring.operators.rows import shared
 from leadspring.sources.scratch import materialize, materialize_counting, materialize_measuring
 
-_POINTER_JUMPS = 2
+_FURTHER_STEPS = 3
+_HOPS_PER_PRUNING = 8
 
 
 def with_group_totals(nodes: DataFrame, memberships: DataFrame, *totals: Column) -> DataFrame:
@@ -31,9 +32,8 @@ def with_group_totals(nodes: DataFrame, memberships: DataFrame, *totals: Column)
 def connected_components(memberships: DataFrame) -> DataFrame:
     """A ``label`` for each node that has a neighbour: one and the same member of its component.
 
-    In each pass every node merges into its neighbour of lowest random rank. That removes a constant
-    share of the nodes whatever the shape of the graph, so even a chain takes logarithmically many
-    passes (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    As in Borůvka's algorithm, each pass merges every node with a neighbour and goes on with the
+    smaller graph. A star is gone after one pass, and a chain after logarithmically many.
     """
     memberships = shared(memberships)
     hubs = memberships.groupBy("link").agg(F.min("node").alias("other"), F.count("*").alias("size"))
@@ -41,7 +41,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     edges, size = materialize_counting(_simple_edges(spokes))
     merges = []
     while size:
-        merges.append(materialize(_lowest_neighbours(edges, seed=len(merges))))
+        merges.append(materialize(_merge_labels(edges, seed=len(merges))))
         renamed = _renamed(_renamed(edges, "node", merges[-1]), "other", merges[-1])
         edges, size = materialize_counting(_simple_edges(renamed))
 
@@ -56,19 +56,18 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     return edges.where("node != other").select(*ends).distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("id"))
+def _merge_labels(edges: DataFrame, seed: int) -> DataFrame:
+    """Walk from each node to its neighbour of lowest random rank, and on from there.
 
-    offers = edges.select(
-        F.explode(F.array("node", "other")).alias("node"),
-        F.least(ranked("node"), ranked("other")).alias("offer"),
-    )
-    lowest = shared(offers.groupBy("node").agg(F.min("offer")["id"].alias("label")))
-    labels = lowest
-    for _ in range(_POINTER_JUMPS):
-        labels = _renamed(labels, "label", lowest)
-    return labels
+    Such a walk soon goes back and forth on one edge, whose smaller end becomes the label.
+    """
+    both_ways = F.array(F.struct("node", "other"), F.expr("struct(other AS node, node AS other)"))
+    lowest = F.min(F.struct(F.xxhash64(F.lit(seed), "other"), "other"))["other"]
+    steps = shared(edges.select(F.inline(both_ways)).groupBy("node").agg(lowest.alias("label")))
+    walks = steps
+    for _ in range(_FURTHER_STEPS):
+        walks = _renamed(walks.withColumn("before", F.col("label")), "label", steps)
+    return walks.select("node", F.least("before", "label").alias("label"))
 
 
 def _renamed(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -90,16 +89,21 @@ def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     def spread(offers: DataFrame, over: str, to: str) -> DataFrame:
         return skew_join(memberships, offers, over).groupBy(to).agg(F.min("origin").alias("origin"))
 
-    frontier, size = materialize_counting(origins.select("node", F.col("node").alias("origin")))
-    levels = [frontier]
+    frontier, size = materialize_counting(origins.selectExpr("node", "node AS origin", "0 AS hops"))
+    settled, levels, hops = [], [frontier], 0
     while size:
+        hops += 1
+        if hops % _HOPS_PER_PRUNING == 0:
+            # A long search ends in a few thin paths, which need not read the whole graph.
+            settled.append(materialize(union_all(levels[:-1])))
+            levels = [frontier]
+            memberships = materialize(drop_matches(memberships, settled[-1], "node"))
         links = materialize(spread(frontier, "node", "link"))
         # Without directions, a neighbour of this level can only be known from it or the one before.
-        known = union_all(levels[-2:])
-        reached = spread(links, "link", "node").join(known, "node", "left_anti")
-        frontier, size = materialize_counting(reached)
+        reached = spread(links, "link", "node").join(union_all(levels[-2:]), "node", "left_anti")
+        frontier, size = materialize_counting(reached.withColumn("hops", F.lit(hops)))
         levels.append(frontier)
-    return union_all(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
+    return union_all([*settled, *levels])
 
 
 def page_rank(memberships: DataFrame, damping: float, tolerance: float) -> DataFrame:

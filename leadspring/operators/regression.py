@@ -6,6 +6,7 @@ constant.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from leadspring.sources.scratch import materialize_measuring, scratch_scope
 
+log = logging.getLogger(__name__)
 Features = Mapping[str, Column]
 
 # The ridge penalty weighs as much as this many examples, so it fades as the data grow.
@@ -88,4 +90,6 @@ def _fit(estimator: Estimator, examples: DataFrame, features: Features) -> Linea
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     model = estimator.fit(assembler.transform(examples))
     weights = model.coefficients.toArray().tolist()
-    return LinearModel(model.intercept, dict(zip(features, weights, strict=True)))
+    fitted = LinearModel(model.intercept, dict(zip(features, weights, strict=True)))
+    log.info("fitted %s", fitted)
+    return fitted

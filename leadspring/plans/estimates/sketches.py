@@ -58,7 +58,11 @@ def approx_active_accounts(
 def approx_credit_percentiles(
     spark: SparkSession, source: Source, rules: OutreachRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Estimate the spread of weekly credits per workspace, to see where the threshold sits."""
+    """Estimate the spread of weekly credits per workspace, to see where the threshold sits.
+
+    The two counts are exact. A percentile is an actual workspace's total, whose rank is off by at
+    most 0.05% of the week's workspaces.
+    """
     estimates = F.percentile_approx("micro", list(_PERCENTILES.values()), _RANK_ACCURACY)
     return (
         not_null(read_table(spark, source, "credit_usage"), "workspace_id", "created_at")
@@ -108,7 +112,11 @@ def approx_heavy_workspaces(
 def approx_do_not_contact(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Publish the ledger's accounts as a Bloom filter, and screen all accounts against it."""
+    """Publish the ledger's accounts as a Bloom filter, and screen all accounts against it.
+
+    Other senders can honour the ledger without being given its people. At 2.5 bytes per account the
+    filter never misses one that was sent, and wrongly holds back about one other in 500.
+    """
     sent = not_null(read_table(spark, source, "sent_leads"), "account_id").select("account_id")
     summary = build_filter(sent, "account_id", capacity=sent.distinct().count())
     summary = (work_folder(spark, output, "do-not-contact") / "summary").save(summary)

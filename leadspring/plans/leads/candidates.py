@@ -103,14 +103,20 @@ def not_yet_sent(rows: DataFrame, ledger: DataFrame) -> DataFrame:
 def outreach_candidates(
     spark: SparkSession, source: Source, rules: OutreachRules = DEFAULT_RULES
 ) -> DataFrame:
-    """List every qualifying user as a full lead, best first, whether sent before or not."""
+    """List every qualifying user as a full lead, best first, whether sent before or not.
+
+    This is the dry run of the daily job: it delivers nothing and does not look at the ledger.
+    """
     return candidate_leads(spark, source, rules).orderBy(*lead_order())
 
 
 def outreach_run_preview(
     spark: SparkSession, source: Source, rules: OutreachRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Count the leads that a run would send and skip, without delivering or writing anything."""
+    """Count the leads that a run would send and skip, without delivering or writing anything.
+
+    Use it before changing a rule, as a batch that has gone out cannot be called back.
+    """
     users = qualifying_users(spark, source, rules, WORKSPACE_DETAILS)
     leads = skew_join(users, eligible_accounts(spark, source, rules), "account_id")
     leads = flag_matches(leads, read_table(spark, source, "sent_leads"), "account_id", "was_sent")

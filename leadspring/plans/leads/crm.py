@@ -51,7 +51,11 @@ def with_crm_ids(rows: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def first_crm_record_per_email(spark: SparkSession, source: Source) -> DataFrame:
-    """Reduce leads and contacts to the earliest record per address, counting what it stands for."""
+    """Reduce leads and contacts to the earliest record per address, counting what it stands for.
+
+    The kept record is the one that leads are linked to; where ``records`` is above 1, the CRM has
+    duplicates to merge into it.
+    """
     records = read_crm_records(spark, source).distinct()
     firsts = first_per_key(
         records, ["source", "email_key"], ["created_at"], F.count("*").alias("records")
@@ -60,7 +64,10 @@ def first_crm_record_per_email(spark: SparkSession, source: Source) -> DataFrame
 
 
 def account_crm_match(spark: SparkSession, source: Source) -> DataFrame:
-    """Attach CRM lead and contact ids to every address of every account, staff included."""
+    """Attach CRM lead and contact ids to every address of every account, staff included.
+
+    No account is lost for lack of a match, so the result also shows how many people the CRM covers.
+    """
     accounts = not_null(read_table(spark, source, "accounts"), "account_id")
     addresses = accounts.select("account_id", "email").distinct()
     return with_crm_ids(addresses, read_crm_records(spark, source))

@@ -56,7 +56,10 @@ def eligible_workspaces(
     rules: OutreachRules = DEFAULT_RULES,
     details: tuple[str, ...] = WORKSPACE_DETAILS,
 ) -> DataFrame:
-    """List the recent customer workspaces on the free plan, each distinct row once."""
+    """List the recent customer workspaces on the free plan, each distinct row once.
+
+    These are the workspaces that a run may approach, whatever their usage.
+    """
     workspaces = not_null(read_table(spark, source, "workspaces"), "workspace_id")
     passing = workspaces.where(reduce(and_, workspace_tests(rules).values()))
     return passing.select("workspace_id", *details).distinct()
@@ -68,5 +71,8 @@ def eligible_accounts(
     rules: OutreachRules = DEFAULT_RULES,
     details: tuple[str, ...] = CONTACT_DETAILS,
 ) -> DataFrame:
-    """List the accounts that belong neither to staff nor to a test, each distinct row once."""
+    """List the accounts that belong neither to staff nor to a test, each distinct row once.
+
+    These are the people whom a run may approach, whatever their usage.
+    """
     return passing_accounts(read_table(spark, source, "accounts"), rules, details)

@@ -13,7 +13,11 @@ from leadspring.sources.warehouse import Source, read_table
 
 
 def crm_near_matches(spark: SparkSession, source: Source) -> DataFrame:
-    """Propose leads for unmatched accounts whose address differs by padding, a tag or one typo."""
+    """Propose leads for unmatched accounts whose address differs by padding, a tag or one typo.
+
+    Every near pair is listed, for a person to confirm. The ``distance`` is 0 for the same mailbox
+    and 1 for one edit in the name before the ``@``.
+    """
 
     def addresses(table: str, owner: str) -> DataFrame:
         rows = not_null(read_table(spark, source, table), owner, "email")

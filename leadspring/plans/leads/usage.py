@@ -78,7 +78,11 @@ def workspace_credit_totals(
 def user_credit_totals(
     spark: SparkSession, source: Source, rules: OutreachRules = DEFAULT_RULES
 ) -> DataFrame:
-    """List the users with net usage in workspaces above the threshold, and their share of it."""
+    """List the users with net usage in workspaces above the threshold, and their share of it.
+
+    The share tells a workspace's main user from its occasional ones. Other users' refunds can lift
+    it above 1.
+    """
     usage = recent_usage(spark, source, rules)
     users = shared(user_totals(usage, F.count("*").alias("user_actions")))
     spending = not_null(users, "account_id").where("user_micro > 0")
@@ -94,7 +98,11 @@ def user_credit_totals(
 def capability_usage(
     spark: SparkSession, source: Source, rules: OutreachRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Break each workspace above the threshold down by account and exact capability."""
+    """Break each workspace above the threshold down by account and exact capability.
+
+    A missing account or capability is a group of its own, so a workspace's rows add up to its total
+    and explain how it passed.
+    """
     usage = not_null(recent_usage(spark, source, rules), "workspace_id")
     cells = shared(
         usage.groupBy(*USER, "capability").agg(
@@ -109,7 +117,11 @@ def capability_usage(
 def user_capability_pivot(
     spark: SparkSession, source: Source, rules: OutreachRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Build the wide usage profile of every active user, without threshold or eligibility."""
+    """Build the wide usage profile of every active user, without threshold or eligibility.
+
+    Rows of unnamed capabilities go to ``other``, so the action columns add up to ``user_actions``.
+    A capability that the user has not touched is null.
+    """
     is_other = F.col("capability").isNull() | ~is_named_capability(rules)
     measures = profile_measures(rules) + _credits_and_actions("other", is_other)
     usage = not_null(recent_usage(spark, source, rules), *USER)

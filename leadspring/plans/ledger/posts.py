@@ -101,7 +101,11 @@ def posted_leads_parse(
 
 
 def delivery_daily_health(spark: SparkSession, source: Source) -> DataFrame:
-    """Report per day how many batches were accepted at once, on retry, never, or not recorded."""
+    """Report per day how many batches were accepted at once, on retry, never, or not recorded.
+
+    A batch belongs to the UTC day of its first post. ``failed`` batches call for
+    ``undelivered_leads_redrive`` and ``unrecorded`` ones for ``sent_ledger_repair``.
+    """
     batches = (
         read_table(spark, source, "webhook_posts")
         .groupBy("batch_id")

@@ -49,7 +49,11 @@ def sent_ledger_repair(
     rules: OutreachRules = DEFAULT_RULES,
     output: str | None = None,
 ) -> DataFrame:
-    """Restore the ledger rows of leads that were delivered but never recorded."""
+    """Restore the ledger rows of leads that were delivered but never recorded.
+
+    Without them the next run would contact these people again. The rows come from the bodies of
+    accepted posts and are returned as added; a second repair adds nothing.
+    """
     ledger = WorkingCopy.open(spark, source, output).ledger
     return repair_ledger(ledger, read_table(spark, source, "webhook_posts"), rules)
 
@@ -60,7 +64,11 @@ def undelivered_leads_redrive(
     rules: OutreachRules = DEFAULT_RULES,
     output: str | None = None,
 ) -> DataFrame:
-    """Send the leads that never arrived as a new batch, even if they no longer qualify."""
+    """Send the leads that never arrived as a new batch, even if they no longer qualify.
+
+    Each account goes out as it was last posted, and enters the ledger only once the batch is
+    accepted. The result says which post that was and how many had failed.
+    """
     copy = WorkingCopy.open(spark, source, output)
     posts = read_table(spark, source, "webhook_posts")
     leads = materialize(undelivered_leads(posts, copy.ledger.read(), rules))

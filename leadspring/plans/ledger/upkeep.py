@@ -21,7 +21,10 @@ def sent_ledger_append(
     rules: OutreachRules = DEFAULT_RULES,
     output: str | None = None,
 ) -> DataFrame:
-    """Deliver and record the new leads, and return the ledger as the next run will read it."""
+    """Deliver and record the new leads, and return the ledger as the next run will read it.
+
+    Earlier rows stay as they are, and ``is_new`` marks those that this run has added.
+    """
     copy = WorkingCopy.open(spark, source, output)
     report = run_outreach(spark, source, rules, copy.ledger, copy.outbox)
     ledger = copy.ledger.read().drop("batch_id", "sent_at")
@@ -46,7 +49,11 @@ def compact_ledger(ledger: DataFrame) -> DataFrame:
 def sent_ledger_compaction(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Store a table with one row per sent account, which skips the same people as the ledger."""
+    """Store a table with one row per sent account, which skips the same people as the ledger.
+
+    It is the cheaper table for whoever only needs to know who was contacted, how often and when.
+    The ledger itself is left as it is.
+    """
     compacted = compact_ledger(read_table(spark, source, "sent_leads"))
     return (work_folder(spark, output, "compaction") / "sent_accounts").save(compacted)
 
@@ -66,7 +73,11 @@ def fill_crm_ids(ledger: DataFrame, records: DataFrame) -> DataFrame:
 def sent_ledger_crm_refresh(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Fill in the ledger's CRM ids for people who entered the CRM after they were sent."""
+    """Fill in the ledger's CRM ids for people who entered the CRM after they were sent.
+
+    That lets sales trace an old contact to its record. The result has one row per ledger row, and a
+    second refresh changes none.
+    """
     ledger = WorkingCopy.open(spark, source, output).ledger
     records = read_crm_records(spark, source)
     refreshed = ledger.revise(

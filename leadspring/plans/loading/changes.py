@@ -79,7 +79,11 @@ def workspace_snapshot_merge(
 def workspace_plan_history(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Store gap-free periods that say which plan each workspace had when."""
+    """Store gap-free periods that say which plan each workspace had when.
+
+    The workspace table knows only today's plan; reports on the past join to these periods instead.
+    A change of seats alone starts no period, and a workspace's last period has no end.
+    """
     states = plan_states(read_table(spark, source, "workspace_changes"))
     history = to_periods(states, "workspace_id", "changed_at", ["plan_name", "is_deleted"])
     return (work_folder(spark, output, "plan-history") / "plan_history").save(history)

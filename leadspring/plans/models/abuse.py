@@ -115,7 +115,11 @@ def free_credit_abuse_detection(
     suspect_from: float = 0.5,
     signals: Mapping[str, Signal] = SIGNALS,
 ) -> DataFrame:
-    """Score each user of free workspaces from 0 to 1 for abuse, with the reasons and measures."""
+    """Score each user of free workspaces from 0 to 1 for abuse, with the reasons and measures.
+
+    Bots and farms pass the threshold easily but will never pay, so those marked ``is_suspect`` are
+    best kept out of outreach.
+    """
     usage = read_table(spark, source, "credit_usage")
     measures = (
         free_volume(usage, read_table(spark, source, "workspaces"), rules)

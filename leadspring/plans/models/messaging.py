@@ -33,7 +33,11 @@ def usage_segments(
     segments: int = 5,
     fewest_actions: int = 10,
 ) -> DataFrame:
-    """Learn segments of accounts from their mix of named capabilities."""
+    """Learn segments of accounts from their mix of named capabilities.
+
+    Each segment can then get its own message. ``distance`` is that from the account's shares of
+    actions to the mean of its segment; accounts with under ``fewest_actions`` are left out.
+    """
     shares = [f"{prefix}_share" for _, prefix in rules.capabilities]
     profiles = (
         _named_usage(spark, source, rules)

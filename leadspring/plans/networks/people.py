@@ -20,7 +20,11 @@ def contact_details(accounts: DataFrame, address: Column) -> DataFrame:
 
 
 def account_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
-    """Group accounts into persons by shared addresses and phones, over chains of any length."""
+    """Group accounts into persons by shared addresses and phones, over chains of any length.
+
+    ``person_sent`` says whether any of the person's accounts is in the ledger, so that nobody is
+    contacted once per account. A person is named by their smallest account id.
+    """
     accounts = not_null(read_table(spark, source, "accounts"), "account_id")
     ledger = read_table(spark, source, "sent_leads")
     nodes = flag_matches(accounts.select("account_id").distinct(), ledger, "account_id", "sent")

@@ -20,7 +20,11 @@ _AS_GRAPH = {"workspace_id": "node", "account_id": "link"}
 def workspace_networks(
     spark: SparkSession, source: Source, rules: OutreachRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Group workspaces that share users, and mark groups that pass the threshold only together."""
+    """Group workspaces that share users, and mark groups that pass the threshold only together.
+
+    A team that spreads its work over several workspaces never shows up in the daily run. A group is
+    named by its smallest workspace id.
+    """
     users = materialize(
         not_null(read_table(spark, source, "credit_usage"), "workspace_id")
         .groupBy(*USER)
@@ -39,7 +43,10 @@ def workspace_networks(
 
 
 def hops_to_paid_workspace(spark: SparkSession, source: Source) -> DataFrame:
-    """Find each unpaid workspace's shortest chain of shared users to a paying one."""
+    """Find each unpaid workspace's shortest chain of shared users to a paying one.
+
+    The chain is a route for a warm introduction. Both values are null where there is no chain.
+    """
     usage = not_null(read_table(spark, source, "credit_usage"), "workspace_id")
     users = materialize(usage.select(*USER).distinct().withColumnsRenamed(_AS_GRAPH))
     paid = not_null(read_table(spark, source, "workspaces"), "workspace_id").where(is_paid_plan())
@@ -58,7 +65,11 @@ def hops_to_paid_workspace(spark: SparkSession, source: Source) -> DataFrame:
 def account_influence(
     spark: SparkSession, source: Source, damping: float = 0.85, tolerance: float = 0.01
 ) -> DataFrame:
-    """Score accounts by PageRank among workspaces and users, weighted by distinct actions."""
+    """Score accounts by PageRank among workspaces and users, weighted by distinct actions.
+
+    People who are active in many busy workspaces score highest, and are worth approaching first.
+    Every score is within the share ``tolerance`` of its exact value.
+    """
     actions = not_null(read_table(spark, source, "credit_usage"), *USER)
     weights = actions.groupBy("account_id", "workspace_id").agg(F.count_distinct("usage_id"))
     ranks = page_rank(weights.toDF("node", "link", "weight"), damping, tolerance)

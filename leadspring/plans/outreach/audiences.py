@@ -29,7 +29,10 @@ from leadspring.sources.warehouse import Source, read_table
 def repeat_contacts_by_email(
     spark: SparkSession, source: Source, rules: OutreachRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Find new candidates whose address was already contacted under another account id."""
+    """Find new candidates whose address was already contacted under another account id.
+
+    The ledger skips by account id alone, so these people would hear from the team a second time.
+    """
     ledger = read_table(spark, source, "sent_leads")
     email_key = trimmed_key("email").alias("email_key")
     accounts = eligible_accounts(spark, source, rules, details=("email",))
@@ -45,7 +48,10 @@ def repeat_contacts_by_email(
 def reengagement_candidates(
     spark: SparkSession, source: Source, rules: OutreachRules = DEFAULT_RULES, quiet_days: int = 21
 ) -> DataFrame:
-    """Find users who still qualify at least ``quiet_days`` after they were last contacted."""
+    """Find users who still qualify at least ``quiet_days`` after they were last contacted.
+
+    The daily run never returns to an account; these are the ones worth a second approach.
+    """
     rested = (
         read_table(spark, source, "sent_leads")
         .groupBy("account_id")
@@ -79,7 +85,11 @@ def capped_outreach_queue(
     capacity: int = 100,
     per_workspace: int = 3,
 ) -> DataFrame:
-    """Pick the best new contacts for a small team: each person once, a few per workspace."""
+    """Pick the best new contacts for a small team: each person once, a few per workspace.
+
+    In the order of the daily batch, each account keeps its best workspace, each workspace its best
+    ``per_workspace`` accounts, and the queue the first ``capacity`` of those.
+    """
     ledger = read_table(spark, source, "sent_leads")
     fresh = not_yet_sent(candidate_users(spark, source, rules), ledger)
     shortlist = _best_of_each(_best_of_each(fresh, "account_id", 1), "workspace_id", per_workspace)
@@ -107,7 +117,11 @@ def outreach_holdout(
     control_share: float = 0.1,
     salt: str = "holdout",
 ) -> DataFrame:
-    """Send the new leads except for a stable control group of workspaces, and store the arms."""
+    """Send the new leads except for a stable control group of workspaces, and store the arms.
+
+    Comparing the arms later shows what outreach achieves. Whole workspaces are held back, because
+    it is the workspace that upgrades. Change ``salt`` to draw a new group.
+    """
     copy = WorkingCopy.open(spark, source, output)
     stored = copy.folder / "assignments" / rules.run_id
     with scratch_scope(spark):

@@ -85,7 +85,10 @@ def overlapping_runs_send_once(
     output: str | None = None,
     manual_threshold: float = 250.5,
 ) -> DataFrame:
-    """Start a scheduled and a manual run together, and count how often each account went out."""
+    """Start a scheduled and a manual run together, and count how often each account went out.
+
+    Both counts must be 1 for every account. ``run_threshold`` names the run that got there first.
+    """
     copy = WorkingCopy.open(spark, source, output)
     runs = {"scheduled": rules, "manual": replace(rules, threshold=manual_threshold)}
     outboxes = {name: Outbox(spark, (copy.folder / f"outbox-{name}").path) for name in runs}

@@ -108,7 +108,11 @@ def daily_outreach_run(
     rules: OutreachRules = DEFAULT_RULES,
     output: str | None = None,
 ) -> DataFrame:
-    """Run the daily job on a working copy of the ledger, and return the leads it sent."""
+    """Run the daily job on a working copy of the ledger, and return the leads it sent.
+
+    The copy and the outbox lie in ``output``. Given the same folder day after day, the job skips
+    whom it has sent. ``run_outreach`` is the same job on any ledger and receiver.
+    """
     copy = WorkingCopy.open(spark, source, output)
     return run_outreach(spark, source, rules, copy.ledger, copy.outbox).leads.orderBy(*lead_order())
 
@@ -141,7 +145,11 @@ def outreach_payload(
     rules: OutreachRules = DEFAULT_RULES,
     output: str | None = None,
 ) -> DataFrame:
-    """Write the new leads to an outbox as one ordered JSON batch, leaving the ledger alone."""
+    """Write the new leads to an outbox as one ordered JSON batch, leaving the ledger alone.
+
+    The result is the batch as stored, for trying out a receiver: joined with commas in ``seq_no``
+    order, the payloads are the array that a webhook gets.
+    """
     outbox = Outbox(spark, work_folder(spark, output, "outbox").path)
     ledger = read_table(spark, source, "sent_leads")
     payloads = encode_batch(not_yet_sent(candidate_leads(spark, source, rules), ledger))

@@ -30,7 +30,10 @@ PROBED_TABLES = (
 def table_probe(
     spark: SparkSession, source: Source, names: Sequence[str] = PROBED_TABLES
 ) -> DataFrame:
-    """Count the rows of each table, reporting the error and going on where one cannot be read."""
+    """Count the rows of each table, reporting the error and going on where one cannot be read.
+
+    Run it after moving a table or changing access rights, to learn of all broken locations at once.
+    """
 
     def probe(name: str) -> dict:
         try:
@@ -96,7 +99,11 @@ def check_schemas(spark: SparkSession, source: Source, names: Sequence[str]) ->
 def source_quality_audit(
     spark: SparkSession, source: Source, rules: OutreachRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Check the inputs' schemas, then count the rows that would drop, double or misdate leads."""
+    """Check the inputs' schemas, then count the rows that would drop, double or misdate leads.
+
+    The result has one row per table and check, zero counts included. A table that differs from its
+    schema raises instead, as its counts would mean nothing.
+    """
     checks = row_checks(rules)
     check_schemas(spark, source, list(checks))
     reports = []
@@ -148,7 +155,10 @@ def conflicting_rows(table: DataFrame, key: str) -> DataFrame:
 
 
 def dimension_conflicts(spark: SparkSession, source: Source) -> DataFrame:
-    """List workspaces and accounts with conflicting rows, which go out once per variant."""
+    """List workspaces and accounts with conflicting rows, which go out once per variant.
+
+    Exact copies are no conflict. ``differing_columns`` names what has to be settled at the source.
+    """
     return union_all(
         conflicting_rows(read_table(spark, source, name), key).select(
             F.lit(name).alias("table_name"), "*"

@@ -26,7 +26,11 @@ from leadspring.sources.warehouse import Source, read_table, read_usage
 
 
 def orphan_usage(spark: SparkSession, source: Source) -> DataFrame:
-    """Find usage whose workspace or account is missing from its table, and so yields no lead."""
+    """Find usage whose workspace or account is missing from its table, and so yields no lead.
+
+    There is one row per missing id, with the credits behind it, so the costliest gaps can be closed
+    first.
+    """
     kinds, identity = ["workspace", "account"], ["id_kind", "missing_id"]
     used = (
         read_table(spark, source, "credit_usage")
@@ -110,7 +114,11 @@ def late_usage_misses(
 def repeated_usage_impact(
     spark: SparkSession, source: Source, rules: OutreachRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Show how far rows loaded twice inflate each workspace, and which pass only through them."""
+    """Show how far rows loaded twice inflate each workspace, and which pass only through them.
+
+    The daily run counts every row it finds. Only workspaces with a surplus copy in the look-back
+    are listed.
+    """
     actions = (
         not_null(recent_usage(spark, source, rules), "workspace_id")
         .groupBy("usage_id", "workspace_id", "micro_credits")

@@ -18,7 +18,11 @@ _LEVELS = ["both", "plan", "capability", "total"]
 
 
 def credits_by_plan_capability(spark: SparkSession, source: Source) -> DataFrame:
-    """Report usage by the plan in force at the time and by capability, with subtotals."""
+    """Report usage by the plan in force at the time and by capability, with subtotals.
+
+    This shows what free users cost, which today's plans would hide for all who have upgraded since.
+    ``grouped_by`` tells a subtotal from a group whose plan or capability is null.
+    """
     plans = plan_states(read_table(spark, source, "workspace_changes"))
     plans = plans.withColumnRenamed("changed_at", "created_at")
     usage = read_table(spark, source, "credit_usage")

@@ -24,7 +24,11 @@ from leadspring.sources.warehouse import Source, read_table
 def first_threshold_crossing(
     spark: SparkSession, source: Source, rules: OutreachRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Find when each workspace first exceeded the threshold within one look-back."""
+    """Find when each workspace first exceeded the threshold within one look-back.
+
+    The time from ``first_used_at`` to ``crossed_at`` says how fast free users become leads. Actions
+    of one instant count together, and later refunds undo nothing.
+    """
     usage = not_null(read_table(spark, source, "credit_usage"), "workspace_id", "created_at")
     usage = usage.withColumn("day", period_no("created_at", DAY))
     steps = shared(_steps_of(materialize(_suspect_days(usage, rules)), usage, rules))

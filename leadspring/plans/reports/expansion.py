@@ -17,7 +17,11 @@ from leadspring.sources.warehouse import Source, read_table
 def domain_usage_rollup(
     spark: SparkSession, source: Source, rules: OutreachRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Roll recent usage up by e-mail domain, to find companies spread over several workspaces."""
+    """Roll recent usage up by e-mail domain, to find companies spread over several workspaces.
+
+    Such a company may pass the threshold in none of them. ``top_account_id`` is the person to
+    approach, and ``sent_accounts`` says how many have been.
+    """
     members = read_table(spark, source, "accounts").select(
         "account_id", trimmed_key("domain").alias("domain_key")
     )
@@ -45,7 +49,11 @@ def domain_usage_rollup(
 def seat_overage(
     spark: SparkSession, source: Source, rules: OutreachRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Find customer workspaces with more recently active users than billable seats."""
+    """Find customer workspaces with more recently active users than billable seats.
+
+    They are leads for selling seats, on any plan. Of conflicting seat counts the greatest is
+    believed.
+    """
     seats = (
         read_table(spark, source, "workspaces")
         .where(~F.col("is_internal_workspace"))

@@ -113,7 +113,11 @@ def _audience_by_level(users: DataFrame, grid: DataFrame, keys: Sequence[str]) -
 def exclusion_reasons(
     spark: SparkSession, source: Source, rules: OutreachRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Explain for every active user why the daily run does or does not send them."""
+    """Explain for every active user why the daily run does or does not send them.
+
+    This answers "why was this customer never contacted?". The ``reason`` is the first rule that the
+    user fails, or ``send``.
+    """
     verdicts = user_verdicts(spark, source, rules)
     return verdicts.select(*USER, "reason", to_credits("user_micro").alias("user_credits"))
 
@@ -121,7 +125,10 @@ def exclusion_reasons(
 def candidate_funnel(
     spark: SparkSession, source: Source, rules: OutreachRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Count the users, workspaces, accounts and credits that survive each rule of the run."""
+    """Count the users, workspaces, accounts and credits that survive each rule of the run.
+
+    Each stage is part of the one before, so the largest drop shows which rule limits the audience.
+    """
     levels = dict(enumerate(STAGES.values(), start=1))
     level = F.coalesce(*(F.when(F.col("reason").isin(*ends), no) for no, ends in levels.items()))
     users = user_verdicts(spark, source, rules).withColumns(
@@ -145,7 +152,11 @@ def threshold_sweep(
     lookbacks: Iterable[int] = (1, 7, 14, 28),
     thresholds: Iterable[int] = (15, 30, 60, 120, 240, 480),
 ) -> DataFrame:
-    """Size the audience for a grid of look-backs and thresholds, from one scan of the usage."""
+    """Size the audience for a grid of look-backs and thresholds, from one scan of the usage.
+
+    ``new_accounts`` is the number of people that a run with those settings would add, which is what
+    has to fit the team's capacity.
+    """
     sums, thresholds = {days: f"micro_{days}" for days in lookbacks}, sorted(set(thresholds))
     usage = recent_usage(spark, source, replace(rules, lookback_days=max(sums)))
 

@@ -33,7 +33,11 @@ def first_contacts(ledger: DataFrame, key: str) -> DataFrame:
 
 
 def outreach_conversion(spark: SparkSession, source: Source, horizon_days: int = 14) -> DataFrame:
-    """Measure, per week of first contact, how many workspaces began paying within the horizon."""
+    """Measure, per week of first contact, how many workspaces began paying within the horizon.
+
+    Workspaces that had paid before the contact are left out of the rate. ``median_hours`` is the
+    exact median wait among those that converted.
+    """
     payments = (
         read_table(spark, source, "workspace_changes")
         .where(is_paid_change())

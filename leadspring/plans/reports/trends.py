@@ -78,7 +78,11 @@ def usage_spikes(
     baseline_days: int = 14,
     factor: int = 5,
 ) -> DataFrame:
-    """Flag days above the threshold on which a workspace used over ``factor`` times its mean."""
+    """Flag days above the threshold on which a workspace used over ``factor`` times its mean.
+
+    A spike is either a buying signal or a metering fault. The mean is over the ``baseline_days``
+    calendar days before, idle ones included, and must be above 0.
+    """
     before = Window.partitionBy("workspace_id").orderBy("day").rangeBetween(-baseline_days, -1)
     days = (
         not_null(read_table(spark, source, "credit_usage"), "workspace_id", "created_at")
@@ -101,7 +105,11 @@ def usage_spikes(
 def signup_cohort_retention(
     spark: SparkSession, source: Source, rules: OutreachRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Follow weekly cohorts of new workspaces: how many stay active or pass the threshold."""
+    """Follow weekly cohorts of new workspaces: how many stay active or pass the threshold.
+
+    A workspace's weeks are counted from its own creation, so cohorts can be compared at the same
+    age and show when outreach can expect to find them.
+    """
     starts = shared(
         not_null(read_table(spark, source, "workspaces"), "workspace_id")
         .where(~F.col("is_internal_workspace") & is_new_workspace(rules))

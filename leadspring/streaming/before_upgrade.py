@@ -38,7 +38,11 @@ def stream_usage_before_upgrade(
     pace: Pace = CATCH_UP,
     lead_hours: int = 24,
 ) -> DataFrame:
-    """Keep a table of paid-plan changes with the workspace's usage in the hours before each."""
+    """Keep a table of paid-plan changes with the workspace's usage in the hours before each.
+
+    It shows what tips people into paying. Either side may arrive first, and a change without usage
+    is listed with zeros.
+    """
     folder, lead = work_folder(spark, output, "before-upgrade"), lead_hours * HOUR
     folder.reserve_for(f"usage in the {lead_hours} hours before upgrades")
     usage = not_null(pace.read(spark, source, "credit_usage"), "workspace_id", "created_at")

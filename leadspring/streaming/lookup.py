@@ -14,7 +14,11 @@ from leadspring.streaming.batches import CATCH_UP, Pace
 def stream_crm_lookup(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each address's earliest lead and contact current, in whatever order records arrive."""
+    """Keep each address's earliest lead and contact current, in whatever order records arrive.
+
+    An earlier record that arrives later replaces the stored one, so the table always has the ids
+    that the daily run would attach.
+    """
     folder = work_folder(spark, output, "crm-lookup")
     leads, contacts = (pace.read(spark, source, name) for name in ("crm_leads", "crm_contacts"))
     earliest = crm_lookup(crm_records(leads, contacts))

@@ -31,7 +31,11 @@ def with_credits(rows: DataFrame) -> DataFrame:
 def stream_usage_feed_ingest(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Ingest each raw line once into a typed table or a quarantine, and count lines per hour."""
+    """Ingest each raw line once into a typed table or a quarantine, and count lines per hour.
+
+    The tables are ``usage`` and ``quarantine`` in ``output``. A rise in ``bad_lines`` is the first
+    sign that a producer has changed its format.
+    """
     folder = work_folder(spark, output, "feed-ingest")
     usage = AppendTable(folder / "usage", FED_USAGE)
     quarantine = AppendTable(folder / "quarantine", QUARANTINED_LINES)

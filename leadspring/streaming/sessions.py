@@ -35,7 +35,11 @@ def stream_usage_sessions(
     pace: Pace = CATCH_UP,
     gap_minutes: int = 30,
 ) -> DataFrame:
-    """Keep a table of each user's sessions: runs of actions at most ``gap_minutes`` apart."""
+    """Keep a table of each user's sessions: runs of actions at most ``gap_minutes`` apart.
+
+    Outreach can follow a heavy session while it is fresh. Sessions that are still open are included
+    and grow with later batches.
+    """
     folder, gap = work_folder(spark, output, "sessions"), gap_minutes * MINUTE
     folder.reserve_for(f"sessions with gaps of {gap_minutes} minutes")
     stream = not_null(pace.read(spark, source, "credit_usage"), *USER, "created_at")

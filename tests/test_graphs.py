@@ -40,10 +40,10 @@ def test_groups_span_long_chains_and_crowded_links(spark):
 
 
 def test_search_takes_the_nearest_origin_and_the_smaller_of_two(spark):
-    path = [(node, link) for link in range(8) for node in (link, link + 1)]
+    path = [(node, link) for link in range(18) for node in (link, link + 1)]
     memberships = frame(spark, "node int, link int", [*path, (20, 20), (21, 20)])
-    reached = nearest_origins(memberships, frame(spark, "node int", [(8,), (0,)]))
-    assert tuples(reached) == [(n, 0, n) if n <= 4 else (n, 8, 8 - n) for n in range(9)]
+    reached = nearest_origins(memberships, frame(spark, "node int", [(18,), (0,)]))
+    assert tuples(reached) == [(n, 0, n) if n <= 9 else (n, 18, 18 - n) for n in range(19)]
 
 
 def test_page_rank_keeps_a_tight_tolerance_on_a_lopsided_graph(spark):
