@@ -7,14 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadspring.operators.joins import (
-    drop_matches,
-    flag_matches,
-    keep_matches,
-    skew_join,
-    union_all,
-)
-from leadspring.operators.rows import shared
+from leadspring.operators.joins import drop_matches, keep_matches, salted_join, union_all
+from leadspring.operators.rows import not_null, shared
 from leadspring.operators.running import Running, running
 from leadspring.sources.scratch import materialize
 
@@ -42,58 +36,44 @@ def to_periods(states: DataFrame, key: str, time: str, state: Sequence[str]) ->
     return periods.select(key, "valid_from", "valid_to", *state)
 
 
-def as_of_join(
+def sums_by_state(
     rows: DataFrame,
     states: DataFrame,
     key: str,
     time: str,
     state: str,
+    measures: Sequence[str],
     direct_join_states: int = DIRECT_JOIN_STATES,
 ) -> DataFrame:
-    """Give each row the ``state`` that its key had at its ``time``, or null.
+    """Replace each row's ``time`` by the ``state`` that its key had then, and sum the ``measures``.
 
-    ``states`` has one row per key and time. Most keys have a handful of states and take a plain
-    join. For a key with many, that join would be quadratic, so its states and the distinct times
-    of its rows are merged into one timeline instead.
+    A group may come in several parts, for the caller to add up. ``states`` has one row per key and
+    time. Most keys have a handful of states and take a plain join. For a key with many, that join
+    would be quadratic, so its rows are summed per instant and merged into its states' timeline.
     """
     states = materialize(states.select(key, time, state))
     crowded = states.groupBy(key).count().where(F.col("count") > direct_join_states)
-    if crowded.isEmpty():
-        return _join_directly(rows, states, key, time, state)
-    crowded = materialize(crowded)
-    flagged = flag_matches(rows, crowded, key, "_is_crowded")
-    needs_timeline = F.col("_is_crowded") & F.isnotnull(time)
-    plain_rows = flagged.where(~needs_timeline).select(*rows.columns)
-    crowded_rows = materialize(flagged.where(needs_timeline).select(*rows.columns))
-    return union_all(
-        [
-            _join_directly(plain_rows, drop_matches(states, crowded, key), key, time, state),
-            _merge_timelines(crowded_rows, keep_matches(states, crowded, key), key, time, state),
-        ]
+    crowded = crowded.select(key, F.lit(True).alias("_is_crowded"))
+    has_crowded = not crowded.isEmpty()
+    periods = _periods(drop_matches(states, crowded, key) if has_crowded else states, key, time)
+    applies = F.expr(f"_is_crowded OR _start <= {time} AND (_end IS NULL OR {time} < _end)")
+    others = [name for name in rows.columns if name not in (time, *measures)]
+    parts = (
+        salted_join(rows, union_all([periods, crowded]), key, "left", applies)
+        .groupBy(*others, state, F.when(F.col("_is_crowded"), F.col(time)).alias(time))
+        .agg(*(F.sum(name).alias(name) for name in measures))
     )
+    if not has_crowded:
+        return parts.drop(time)
 
-
-def _join_directly(
-    rows: DataFrame, states: DataFrame, key: str, time: str, state: str
-) -> DataFrame:
-    periods = states.select(
-        key,
-        F.struct(
-            F.col(time).alias("start"),
-            F.lead(time).over(Window.partitionBy(key).orderBy(time)).alias("end"),
-        ).alias("_period"),
-        state,
-    )
-    start, end = F.col("_period.start"), F.col("_period.end")
-    in_period = (start <= F.col(time)) & (end.isNull() | (F.col(time) < end))
-    return skew_join(rows, periods, key, "left", in_period).drop("_period")
+    parts = materialize(parts)
+    changes = keep_matches(states, crowded, key).withColumn("_change", F.struct(time, state))
+    timeline = union_all([not_null(parts, time), changes])
+    filled = running(timeline, [key], time, {"_latest": Running(F.max, "_change")})
+    filled = filled.where("_change IS NULL").withColumn(state, F.col(f"_latest.{state}"))
+    return parts.where(F.isnull(time)).unionByName(filled.select(*parts.columns)).drop(time)
 
 
-def _merge_timelines(
-    rows: DataFrame, states: DataFrame, key: str, time: str, state: str
-) -> DataFrame:
-    changes = states.select(key, time, F.struct(time, state).alias("_change"))
-    timeline = union_all([shared(rows.select(key, time).distinct()), changes])
-    filled = running(timeline, [key], time, {"_latest": Running(F.max, "_change")})
-    in_force = filled.where("_change IS NULL").select(key, time, f"_latest.{state}")
-    return skew_join(rows, in_force, [key, time])
+def _periods(states: DataFrame, key: str, time: str) -> DataFrame:
+    end = F.lead(time).over(Window.partitionBy(key).orderBy(time))
+    return states.withColumn("_end", end).withColumnRenamed(time, "_start")

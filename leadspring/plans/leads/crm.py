@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadspring.functions.contacts import crm_key
-from leadspring.operators.joins import skew_join, union_all
+from leadspring.operators.joins import salted_join, skew_join, union_all
 from leadspring.operators.rows import first_per_key, not_null
 from leadspring.sources.warehouse import Source, read_table
 
@@ -44,10 +44,11 @@ def read_crm_records(spark: SparkSession, source: Source) -> DataFrame:
     return crm_records(*(read_table(spark, source, name) for name in ("crm_leads", "crm_contacts")))
 
 
-def with_crm_ids(rows: DataFrame, records: DataFrame) -> DataFrame:
+def with_crm_ids(rows: DataFrame, records: DataFrame, rows_repeat: bool = False) -> DataFrame:
     """Add the CRM ids of each row's ``email``. No row is lost or repeated."""
     keyed = rows.withColumn("email_key", crm_key())
-    return skew_join(keyed, crm_lookup(records), "email_key", "left").drop("email_key")
+    join = salted_join if rows_repeat else skew_join
+    return join(keyed, crm_lookup(records), "email_key", "left").drop("email_key")
 
 
 def first_crm_record_per_email(spark: SparkSession, source: Source) -> DataFrame:

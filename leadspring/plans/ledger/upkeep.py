@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadspring.operators.joins import flag_matches
 from leadspring.operators.rows import not_null
 from leadspring.plans.leads.crm import CRM_IDS, read_crm_records, with_crm_ids
 from leadspring.plans.outreach.dispatch import WorkingCopy
@@ -27,8 +26,8 @@ def sent_ledger_append(
     """
     copy = WorkingCopy.open(spark, source, output)
     report = run_outreach(spark, source, rules, copy.ledger, copy.outbox)
-    ledger = copy.ledger.read().drop("batch_id", "sent_at")
-    return flag_matches(ledger, report.leads, "account_id", "is_new")
+    is_new = F.isnotnull("batch_id") & F.col("batch_id").isin(list(report.batch_ids))
+    return copy.ledger.read().withColumn("is_new", is_new).drop("batch_id", "sent_at")
 
 
 def compact_ledger(ledger: DataFrame) -> DataFrame:
@@ -64,7 +63,7 @@ def fill_crm_ids(ledger: DataFrame, records: DataFrame) -> DataFrame:
     Ids that were sent stay as they were sent, even if the CRM would now give others.
     """
     as_sent = {name: f"_sent_{name}" for name in CRM_IDS}
-    matched = with_crm_ids(ledger.withColumnsRenamed(as_sent), records)
+    matched = with_crm_ids(ledger.withColumnsRenamed(as_sent), records, rows_repeat=True)
     filled = matched.withColumns({name: F.coalesce(sent, name) for name, sent in as_sent.items()})
     changed = F.array(*CRM_IDS) != F.array(*as_sent.values())
     return filled.select(*ledger.columns, changed.alias("changed"))

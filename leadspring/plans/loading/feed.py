@@ -67,7 +67,11 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
 def usage_feed_normalize(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Store the feed's good lines as typed usage, and its bad lines with the reason."""
+    """Store the feed's good lines as typed usage, and its bad lines with the reason.
+
+    A bad line never fails the job, and keeps its raw text in the quarantine so that it can be
+    mended and fed again. The result has one row per line.
+    """
     folder = work_folder(spark, output, "feed")
     with scratch_scope(spark):
         parsed = materialize(parse_lines(read_table(spark, source, "usage_feed").distinct()))

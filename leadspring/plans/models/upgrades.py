@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadspring.functions import or_zero
 from leadspring.functions.credits import log_credits, to_credits
 from leadspring.functions.times import DAY, micros, micros_between, period_no, period_start
-from leadspring.operators.joins import skew_join
+from leadspring.operators.joins import salted_join
 from leadspring.operators.regression import fit_log_odds, fit_log_rate
 from leadspring.plans.models.history import (
     MOMENT,
@@ -118,7 +118,7 @@ def _uplift_moments(
     )
     cutoffs = F.array_union(weekly, own)
     days = daily_usage(spark, source, origin, first_cutoff, 0)
-    changes = skew_join(read_table(spark, source, "workspace_changes"), customers, "workspace_id")
+    changes = salted_join(read_table(spark, source, "workspace_changes"), customers, "workspace_id")
     return (
         free_workspaces(changes, cutoffs, origin, rules)
         .join(usage_history(days.join(customers, "workspace_id"), cutoffs), MOMENT, "left")

@@ -32,12 +32,14 @@ class RunReport:
         sent: Those of them that were new and went out.
         resumed: Leads of unfinished earlier batches, which were completed first.
         leads: The rows behind ``sent`` and ``resumed``.
+        batch_ids: The batches in which those went out.
     """
 
     total: int
     sent: int
     resumed: int
     leads: DataFrame
+    batch_ids: tuple[str, ...]
 
     @property
     def skipped(self) -> int:
@@ -72,12 +74,14 @@ def run_outreach(
         )
         log.info("%d leads are above %s credits", total, rules.threshold)
         batch = dispatcher.send(candidates) if total else None
-    finished = [batch.leads() for batch in (*resumed, batch) if batch]
+    finished = [*resumed, batch] if batch else resumed
+    leads = union_all([no_rows(spark, candidates.schema), *(done.leads() for done in finished)])
     report = RunReport(
         total=total,
         sent=batch.size if batch else 0,
         resumed=sum(earlier.size for earlier in resumed),
-        leads=union_all([no_rows(spark, candidates.schema), *finished]).select(*candidates.columns),
+        leads=leads.select(*candidates.columns),
+        batch_ids=tuple(done.batch_id for done in finished),
     )
     log.info("run %s is done: %s", rules.run_id, report.counts())
     return report

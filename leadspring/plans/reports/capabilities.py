@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadspring.functions.credits import micro_sum, total_credits
+from leadspring.functions.credits import total_credits
 from leadspring.functions.product import capability_index, capability_name, is_named_capability
-from leadspring.operators.periods import as_of_join
+from leadspring.operators.periods import sums_by_state
 from leadspring.operators.rows import not_null
 from leadspring.plans.loading.changes import plan_states
 from leadspring.rules import DEFAULT_RULES, OutreachRules
@@ -25,12 +25,11 @@ def credits_by_plan_capability(spark: SparkSession, source: Source) -> DataFrame
     """
     plans = plan_states(read_table(spark, source, "workspace_changes"))
     plans = plans.withColumnRenamed("changed_at", "created_at")
-    usage = read_table(spark, source, "credit_usage")
-    usage = usage.select("workspace_id", "created_at", "capability", "micro_credits")
+    usage = read_table(spark, source, "credit_usage").selectExpr(
+        "workspace_id", "created_at", "capability", "micro_credits AS micro", "1 AS actions"
+    )
     return (
-        as_of_join(usage, plans, "workspace_id", "created_at", "plan_name")
-        .groupBy("workspace_id", "plan_name", "capability")
-        .agg(micro_sum().alias("micro"), F.count("*").alias("actions"))
+        sums_by_state(usage, plans, "workspace_id", "created_at", "plan_name", ["micro", "actions"])
         .cube("plan_name", "capability")
         .agg(
             F.get(F.lit(_LEVELS), F.grouping_id().cast("int")).alias("grouped_by"),

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from leadspring.functions import or_zero
 from leadspring.functions.credits import micro_sum, to_credits
 from leadspring.functions.times import DAY, MICROSECOND, period_no, shifted
-from leadspring.operators.joins import skew_join
-from leadspring.operators.rows import first_per_key, not_null, shared
+from leadspring.operators.joins import salted_join
+from leadspring.operators.rows import first_per_key, not_null
 from leadspring.operators.running import Running, running
 from leadspring.rules import DEFAULT_RULES, OutreachRules
 from leadspring.sources.scratch import materialize
@@ -31,7 +31,7 @@ def first_threshold_crossing(
     """
     usage = not_null(read_table(spark, source, "credit_usage"), "workspace_id", "created_at")
     usage = usage.withColumn("day", period_no("created_at", DAY))
-    steps = shared(_steps_of(materialize(_suspect_days(usage, rules)), usage, rules))
+    steps = materialize(_steps_of(materialize(_suspect_days(usage, rules)), usage, rules))
     so_far = {"micro": Running(F.sum, "micro"), "actions": Running(F.sum, "actions")}
     micro = F.col("opening_micro") + F.col("micro")
     crossings = (
@@ -90,7 +90,7 @@ def _steps_of(suspects: DataFrame, usage: DataFrame, rules: OutreachRules) -> Da
     leaves_at = shifted("created_at", rules.lookback + MICROSECOND)
     moment = F.when(enters, F.col("created_at")).otherwise(leaves_at)
     return (
-        skew_join(usage, suspects.withColumn("day", days), ["workspace_id", "day"])
+        salted_join(usage, suspects.withColumn("day", days), ["workspace_id", "day"])
         .groupBy(*suspects.columns, moment.alias("moment"))
         .agg(
             micro_sum(sign * F.col("micro_credits")).alias("micro"),

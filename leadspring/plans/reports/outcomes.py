@@ -20,7 +20,7 @@ from leadspring.functions.times import (
     period_no,
     utc_monday,
 )
-from leadspring.operators.joins import skew_join, union_all
+from leadspring.operators.joins import salted_join, union_all
 from leadspring.operators.rows import not_null, shared
 from leadspring.operators.running import exact_median
 from leadspring.rules import DEFAULT_RULES, METERED_SINCE, OutreachRules
@@ -89,7 +89,7 @@ def usage_around_outreach(
         .select(each_between("first", "last").alias("day_offset"), "count")
     )
     active = (
-        skew_join(read_usage(spark, source, metered_since, rules.as_of), contacts, "account_id")
+        salted_join(read_usage(spark, source, metered_since, rules.as_of), contacts, "account_id")
         .withColumn("day_offset", period_no("created_at", DAY, "contacted_at"))
         .where(F.col("day_offset").between(F.col("first"), F.col("last")))
         .groupBy("day_offset", "account_id")

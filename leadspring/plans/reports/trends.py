@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from leadspring.functions import each_between, or_zero
 from leadspring.functions.credits import micro_sum, to_credits
 from leadspring.functions.times import DAY, EPOCH, WEEK, as_utc, date_after, period_no, utc_monday
-from leadspring.operators.joins import skew_join
+from leadspring.operators.joins import salted_join
 from leadspring.operators.rows import not_null, shared
 from leadspring.plans.leads.eligibility import is_new_workspace
 from leadspring.plans.leads.usage import USER
@@ -120,7 +120,7 @@ def signup_cohort_retention(
     usage = read_usage(spark, source, datetime.combine(rules.created_since, time.min, UTC))
     week_no = period_no("created_at", WEEK, "started_at").cast("int")
     active = (
-        skew_join(usage, starts, "workspace_id")
+        salted_join(usage, starts, "workspace_id")
         .where("created_at >= started_at")
         .groupBy("workspace_id", "cohort_week", week_no.alias("week_no"))
         .agg(micro_sum().alias("micro"))

@@ -16,10 +16,10 @@ from leadspring.functions import or_zero
 from leadspring.functions.credits import micro_sum, to_credits
 from leadspring.functions.product import is_paid_change
 from leadspring.functions.times import HOUR, MICROSECOND, period_no, shifted
-from leadspring.operators.joins import keep_matches, skew_join, union_all
-from leadspring.operators.rows import not_null, shared
+from leadspring.operators.joins import keep_matches, salted_join, skew_join, union_all
+from leadspring.operators.rows import not_null
 from leadspring.operators.running import Running, running
-from leadspring.sources.scratch import materialize_measuring, work_folder
+from leadspring.sources.scratch import materialize, materialize_measuring, work_folder
 from leadspring.sources.tables import AppendTable, KeyedTable
 from leadspring.sources.warehouse import Source
 from leadspring.streaming.batches import CATCH_UP, Pace, log_first_arrivals
@@ -79,9 +79,9 @@ def usage_before(changes: DataFrame, usage: DataFrame, lead: timedelta) -> DataF
 
     They are differences of running totals, so changes and usage rows are never paired up.
     """
-    periods = _with_lead_periods(changes, lead)
-    moments = shared(
-        keep_matches(_with_period(usage, lead), periods, "workspace_id", "period")
+    periods = _with_lead_periods(changes, lead).select("workspace_id", "period").distinct()
+    moments = materialize(
+        salted_join(_with_period(usage, lead), periods, periods.columns)
         .distinct()
         .groupBy("workspace_id", F.col("created_at").alias("moment"))
         .agg(

@@ -55,3 +55,10 @@ def test_result_needs_no_cross_join_and_no_python_worker(name, outcomes):
     plan = outcomes[name, "realistic"].result().plan
     for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
         assert operator not in plan
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_result_scans_the_usage_at_most_once(name, outcomes, sources):
+    scans = outcomes[name, "realistic"].result().plan.count(f"{sources['realistic']}/credit_usage")
+    # The audit reads the ids apart from the other columns, so that it shuffles nothing else.
+    assert scans <= (2 if name == "source_quality_audit" else 1)

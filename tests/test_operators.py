@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 import statistics
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -13,11 +14,17 @@ from pyspark.sql import functions as F
 from leadspring.functions import floor_div
 from leadspring.functions.times import MINUTE
 from leadspring.operators.bloom import build_filter, screen
-from leadspring.operators.joins import drop_matches, flag_matches, keep_matches, skew_join
+from leadspring.operators.joins import (
+    drop_matches,
+    flag_matches,
+    keep_matches,
+    salted_join,
+    skew_join,
+)
 from leadspring.operators.kmeans import cluster_shares
 from leadspring.operators.near_text import one_edit_join
 from leadspring.operators.numbering import number_rows
-from leadspring.operators.periods import as_of_join, to_periods
+from leadspring.operators.periods import sums_by_state, to_periods
 from leadspring.operators.regression import fit_least_squares, fit_log_odds
 from leadspring.operators.rows import first_per_key, last_per_key, shared
 from leadspring.operators.running import Running, exact_median, running
@@ -62,6 +69,16 @@ def test_a_key_with_a_third_of_the_rows_is_joined_in_many_tasks(cluster, how):
     assert max(sizes) < size / 10
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_copies_of_one_row_are_joined_in_many_tasks_and_once_each(cluster, how):
+    cluster.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    rows = cluster.range(60_000, numPartitions=16).selectExpr("IF(id % 3 = 0, 0, id) AS key")
+    lookup = cluster.range(30_000).selectExpr("CAST(id AS int) AS key", "-id AS value")
+    joined = salted_join(rows, lookup, "key", how)
+    assert_same_rows(joined, rows.join(lookup, "key", how))
+    assert max(column(joined.groupBy(F.spark_partition_id()).count(), "count")) < 6000
+
+
 def test_a_shared_aggregate_scans_its_source_once(spark, awkward):
     usage = spark.read.parquet(f"{awkward}/credit_usage.parquet")
     sums = shared(usage.groupBy("account_id").agg(F.count("*").alias("n"), F.max("usage_id")))
@@ -131,7 +148,7 @@ def test_periods_merge_equal_states_with_null_equal_to_null(spark):
 
 
 @pytest.mark.parametrize("direct_join_states", [0, 5, 100])
-def test_as_of_join_gives_the_same_on_either_path(spark, direct_join_states):
+def test_sums_by_state_are_the_same_on_either_path(spark, direct_join_states):
     draw = random.Random(3)
     times = [NOW + step * 4 * MINUTE for step in range(40)]
     states = [
@@ -144,10 +161,16 @@ def test_as_of_join_gives_the_same_on_either_path(spark, direct_join_states):
     def state_at(key, time):
         return [None, *(state for k, at, state in states if k == key and time and at <= time)][-1]
 
-    columns = "key string, time timestamp, state string"
-    sides = frame(spark, "key string, time timestamp", rows), frame(spark, columns, states)
-    joined = as_of_join(*sides, "key", "time", "state", direct_join_states)
-    assert_same_rows(joined, frame(spark, columns, [(*row, state_at(*row)) for row in rows]))
+    expected = Counter()
+    for weight, (key, time) in enumerate(rows):
+        expected[key, state_at(key, time)] += weight
+    parts = sums_by_state(
+        frame(spark, "key string, time timestamp, n int", ((*r, n) for n, r in enumerate(rows))),
+        frame(spark, "key string, time timestamp, state string", states),
+        *("key", "time", "state", ["n"], direct_join_states),
+    )
+    totals = tuples(parts.groupBy("key", "state").sum("n"))
+    assert {(key, state): total for key, state, total in totals} == expected
 
 
 def edits(left: str, right: str) -> int:
