@@ -82,7 +82,11 @@ def _scan(spark: SparkSession, source: Source, name: str) -> DataFrame:
 
 
 def _declared(table: DataFrame, schema: StructType) -> DataFrame:
-    return table.selectExpr([f"CAST({c.name} AS {c.dataType.simpleString()})" for c in schema])
+    """A needless cast would leave an alias behind, which can keep Spark from reusing a shuffle."""
+    table = table.select(*schema.names)
+    retyped = (field for field in schema if table.schema[field.name].dataType != field.dataType)
+    casts = {field.name: F.col(field.name).cast(field.dataType) for field in retyped}
+    return table.withColumns(casts) if casts else table
 
 
 def _path(source: Source, name: str) -> str:

@@ -11,9 +11,16 @@ import pytest
 
 from leadspring.expected_sql import has_expected_sql
 from leadspring.jobs import JOBS
+from leadspring.sources.schemas import SCHEMAS
 from tests.compare import assert_matches_sql, final_plan
 
 WAREHOUSES = ("realistic", "awkward", "empty")
+# Jobs that read a table once for each of two different sets of columns.
+SCANNED_TWICE = {
+    "crm_near_matches": ["crm_leads"],
+    "repeat_contacts_by_email": ["sent_leads"],
+    "source_quality_audit": list(SCHEMAS),
+}
 
 
 class Outcome(NamedTuple):
@@ -23,10 +30,15 @@ class Outcome(NamedTuple):
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, sources) -> Iterator[dict[tuple[str, str], Future[Outcome]]]:
-    """The selected jobs, run a few at a time because one small job leaves most cores idle."""
+    """The selected jobs, run a few at a time because one small job leaves most cores idle.
+
+    The awkward tables are joined without broadcasts, as tables of real size would be.
+    """
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
     def run(name: str, warehouse: str) -> Outcome:
-        result = JOBS[name](spark, sources[warehouse])
+        result = JOBS[name](shuffling if warehouse == "awkward" else spark, sources[warehouse])
         return Outcome(result.toArrow(), final_plan(result))
 
     selected = (item for item in request.session.items if item.module is request.module)
@@ -58,7 +70,9 @@ def test_result_needs_no_cross_join_and_no_python_worker(name, outcomes):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_result_scans_the_usage_at_most_once(name, outcomes, sources):
-    scans = outcomes[name, "realistic"].result().plan.count(f"{sources['realistic']}/credit_usage")
-    # The audit reads the ids apart from the other columns, so that it shuffles nothing else.
-    assert scans <= (2 if name == "source_quality_audit" else 1)
+def test_branches_of_a_result_share_their_scans(name, outcomes, sources):
+    for warehouse in ("realistic", "awkward"):
+        plan = outcomes[name, warehouse].result().plan
+        for table in SCHEMAS:
+            scans = plan.count(f"{sources[warehouse]}/{table}.parquet")
+            assert scans <= 1 + (table in SCANNED_TWICE.get(name, ())), (warehouse, table)
