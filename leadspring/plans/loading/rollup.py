@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadspring.functions.times import DAY, utc_date
+from leadspring.functions.times import DAY, EPOCH, MICROSECOND, utc_date
 from leadspring.operators.joins import union_all
 from leadspring.operators.rows import not_null
 from leadspring.rules import DEFAULT_RULES, OutreachRules
@@ -25,26 +27,36 @@ def daily_usage_table(folder: Folder) -> DailyTable:
     return DailyTable(folder, _COLUMNS, "usage_date")
 
 
-def apply_load(table: DailyTable, load_no: int, usage: DataFrame) -> None:
-    """Add one load of usage rows to the table, unless it has been added before.
+def apply_load(table: DailyTable, usage: DataFrame, until: datetime | None = None) -> None:
+    """Add the rows received since the last load and before ``until``, or all that have come.
 
-    Only the dates that occur in the load are read and written again.
+    Only the dates that occur in the load are read and written again. The end of the load is stored
+    together with its rows, so a load that is applied a second time adds nothing.
     """
-    if table.has(load_no):
+    load_no = table.next_version()
+    since = datetime.fromisoformat(table.note(load_no - 1)["until"]) if load_no else None
+    if since and until and until <= since:
         return
     rows = not_null(usage, "workspace_id", "created_at").withColumns(
         {"usage_date": utc_date("created_at"), "actions": F.lit(1), "last_load": F.lit(load_no)}
     )
-    if table.versions():
-        # The calendar bounds this set, whatever the size of the load.
-        dates = rows.agg(F.collect_set("usage_date")).first()[0]
-        rows = union_all([rows, table.read(before=load_no, dates=dates)])
-    days = rows.groupBy(*_KEYS).agg(
-        F.sum("micro_credits").alias("micro_credits"),
-        F.sum("actions").alias("actions"),
-        F.max("last_load").alias("last_load"),
+    rows = rows.where(F.col("received_at") >= since) if since else rows
+    rows = rows.where(F.col("received_at") < until) if until else rows
+    # The calendar bounds the set of dates, whatever the size of the load.
+    dates, last = rows.agg(F.collect_set("usage_date"), F.unix_micros(F.max("received_at"))).first()
+    if not until and not dates:
+        return
+    until = until or EPOCH + (last + 1) * MICROSECOND
+    days = (
+        union_all([rows, table.read(before=load_no, dates=dates)])
+        .groupBy(*_KEYS)
+        .agg(
+            F.sum("micro_credits").alias("micro_credits"),
+            F.sum("actions").alias("actions"),
+            F.max("last_load").alias("last_load"),
+        )
     )
-    table.replace(load_no, days)
+    table.replace(load_no, days, note={"until": until.isoformat()})
 
 
 def daily_usage_rollup_refresh(
@@ -54,17 +66,14 @@ def daily_usage_rollup_refresh(
     output: str | None = None,
     daily_loads: int = 4,
 ) -> DataFrame:
-    """Build the daily usage table load by load, revising past days as late rows arrive.
+    """Bring the daily usage table up to date load by load, revising past days as late rows arrive.
 
-    Each of the last ``daily_loads`` UTC days of arrival is one load, the final one open-ended.
-    Load 0 holds everything that arrived before them.
+    Each of the last ``daily_loads`` UTC days of arrival is one load, the final one open-ended, and
+    what arrived before them is another. A later call on the same ``output`` adds only what is new.
     """
-    folder = work_folder(spark, output, "daily-usage")
-    cuts = [rules.midnight - days_ago * DAY for days_ago in reversed(range(daily_loads))]
-    folder.reserve_for(f"{daily_loads} daily loads up to {rules.as_of.date()}")
-    table = daily_usage_table(folder / "daily_usage")
+    table = daily_usage_table(work_folder(spark, output, "daily-usage") / "daily_usage")
     usage = read_table(spark, source, "credit_usage")
-    for load_no, (start, end) in enumerate(zip([None, *cuts], [*cuts, None], strict=True)):
-        load = usage.where(F.col("received_at") >= start) if start else usage
-        apply_load(table, load_no, load.where(F.col("received_at") < end) if end else load)
+    for days_ago in reversed(range(daily_loads)):
+        apply_load(table, usage, until=rules.midnight - days_ago * DAY)
+    apply_load(table, usage)
     return table.read()

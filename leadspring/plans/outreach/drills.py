@@ -6,11 +6,10 @@ that is to hold the ledger, to confirm that it keeps the guarantees the job reli
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from dataclasses import replace
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from leadspring.operators.joins import union_all
 from leadspring.plans.outreach.dispatch import WorkingCopy
 from leadspring.plans.outreach.run import run_outreach
 from leadspring.rules import DEFAULT_RULES, OutreachRules
+from leadspring.session import side_by_side
 from leadspring.sources.ledger import Ledger
 from leadspring.sources.receivers import Outbox, Receiver
 from leadspring.sources.warehouse import Source
@@ -92,16 +92,8 @@ def overlapping_runs_send_once(
     copy = WorkingCopy.open(spark, source, output)
     runs = {"scheduled": rules, "manual": replace(rules, threshold=manual_threshold)}
     outboxes = {name: Outbox(spark, (copy.folder / f"outbox-{name}").path) for name in runs}
-    with ThreadPoolExecutor(len(runs)) as pool:
-        starts = [
-            pool.submit(
-                inheritable_thread_target(spark)(run_outreach),
-                *(spark, source, runs[name], copy.ledger, outboxes[name]),
-            )
-            for name in runs
-        ]
-    for start in starts:
-        start.result()
+    start = partial(run_outreach, spark, source)
+    side_by_side(spark, [partial(start, runs[name], copy.ledger, outboxes[name]) for name in runs])
 
     deliveries = (
         outboxes[name]

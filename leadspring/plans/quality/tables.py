@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from leadspring.functions.product import is_named_capability
 from leadspring.operators.joins import union_all
 from leadspring.operators.rows import not_null
 from leadspring.rules import DEFAULT_RULES, OutreachRules
+from leadspring.session import side_by_side
 from leadspring.sources.literals import literal_rows
 from leadspring.sources.schemas import RECORD_IDS, SCHEMAS, schema_faults
 from leadspring.sources.warehouse import Source, read_as_stored, read_table
@@ -35,13 +37,14 @@ def table_probe(
     Run it after moving a table or changing access rights, to learn of all broken locations at once.
     """
 
-    def probe(name: str) -> dict:
+    def probe(probe_no: int, name: str) -> dict:
         try:
-            return {"ok": True, "cnt": read_as_stored(spark, source, name).count()}
+            outcome = {"ok": True, "cnt": read_as_stored(spark, source, name).count()}
         except Exception as error:
-            return {"ok": False, "error": _summary(error)}
+            outcome = {"ok": False, "error": _summary(error)}
+        return {"table_name": name, "probe_no": probe_no, **outcome}
 
-    rows = ({"table_name": name, "probe_no": no, **probe(name)} for no, name in enumerate(names, 1))
+    rows = side_by_side(spark, [partial(probe, no, name) for no, name in enumerate(names, start=1)])
     columns = "table_name string, probe_no int, ok boolean, cnt bigint, error string"
     return literal_rows(spark, rows, columns)
 

@@ -38,6 +38,9 @@ class _VersionedTable:
     def next_version(self) -> int:
         return max(self.versions(), default=-1) + 1
 
+    def note(self, version: int) -> dict:
+        return self._folder_of(version).read_note()
+
     def _folder_of(self, version: int) -> Folder:
         return self.folder / f"{_VERSION}={version}"
 
@@ -82,12 +85,12 @@ class DailyTable(_VersionedTable):
         super().__init__(folder, schema)
         self.date_column = date_column
 
-    def replace(self, version: int, rows: DataFrame) -> bool:
+    def replace(self, version: int, rows: DataFrame, note: dict | None = None) -> bool:
         """Replace the dates that occur in ``rows``; false if the version was written before."""
         if not self._is_due(version):
             return False
         rows = rows.to(self.schema).hint("rebalance", self.date_column)
-        return self._folder_of(version).save_once(rows, [self.date_column])
+        return self._folder_of(version).save_once(rows, [self.date_column], note)
 
     def read(self, before: int | None = None, dates: Iterable[date] | None = None) -> DataFrame:
         versions = map(self._folder_of, self.versions(before))
@@ -156,7 +159,7 @@ class KeyedTable(_VersionedTable):
         chain: list[int] = []
         for version in reversed(self.versions(before)):
             chain.insert(0, version)
-            if self._folder_of(version).read_note()["snapshot"]:
+            if self.note(version)["snapshot"]:
                 break
         return chain
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadspring.functions.credits import micro_sum, to_credits, wide_micro_sum
-from leadspring.functions.times import HOUR, micros, shifted, utc_hour
+from leadspring.functions.times import HOUR, shifted, utc_hour
 from leadspring.operators.rows import not_null
 from leadspring.plans.loading.feed import bad_lines, good_lines, parse_lines
 from leadspring.rules import DEFAULT_RULES, OutreachRules
@@ -97,13 +97,14 @@ def stream_trailing_week_alerts(
     rules: OutreachRules = DEFAULT_RULES,
     output: str | None = None,
     pace: Pace = CATCH_UP,
+    run_hour: int = 9,
 ) -> DataFrame:
     """Keep a table of the workspaces above the threshold in each day's look-back.
 
-    Windows end at the run's time of day. An alert that a refund undoes is withdrawn.
+    Windows end every day at ``run_hour`` UTC. An alert that a refund undoes is withdrawn.
     """
     folder = work_folder(spark, output, "week-alerts")
-    time_of_day = f"{micros(rules.as_of - rules.midnight)} microseconds"
+    time_of_day = f"{run_hour} hours"
     folder.reserve_for(f"{rules.threshold} credits in {rules.lookback_days} days to {time_of_day}")
     window = F.window("created_at", f"{rules.lookback_days} days", "1 day", time_of_day)
     windows = (

@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
 import pytest
 
+from leadspring.functions.times import DAY, MICROSECOND
 from leadspring.jobs import JOBS
-from leadspring.plans.loading.rollup import apply_load, daily_usage_table
+from leadspring.plans.loading.rollup import daily_usage_rollup_refresh
 from leadspring.plans.outreach.backfill import daily_run_backfill
 from leadspring.plans.outreach.dispatch import WorkingCopy
+from leadspring.rules import DEFAULT_RULES
 from leadspring.sources.folders import Folder
 from leadspring.sources.ledger import Ledger
 from leadspring.sources.warehouse import read_table
 from tests.compare import assert_matches_sql, assert_same_rows, column, stated, tuples
 from tests.outages import failing_storage
-from tests.tables import NOW, YESTERDAY, action, write_tables
+from tests.tables import NOW, YESTERDAY, action, arrive
 
 RESTARTABLE = (
     "daily_outreach_run",
@@ -117,11 +120,15 @@ def test_feed_merge_quarantines_each_bad_line_once(spark, awkward, after):
     assert_same_rows(quarantine.drop("version"), stated(awkward, "rejected_feed_lines"))
 
 
-def test_a_load_writes_only_the_dates_that_it_touches(spark, tmp_path, output):
-    table = daily_usage_table(Folder(spark, output))
-    loads = [[action("w", "a", 1), action("w", "a", 2, created_at=NOW)], [action("w", "a", 4)]]
-    for load_no, rows in enumerate(loads):
-        source = write_tables(tmp_path / str(load_no), credit_usage=rows)
-        apply_load(table, load_no, read_table(spark, source, "credit_usage"))
-    assert (table.folder / "version=1").names() == [f"usage_date={YESTERDAY.date()}"]
-    assert [row[3:] for row in tuples(table.read())] == [(5_000_000, 2, 1), (2_000_000, 1, 0)]
+def test_the_next_days_refresh_writes_only_the_dates_that_it_touches(spark, tmp_path, output):
+    def refresh(as_of):
+        rules = replace(DEFAULT_RULES, as_of=as_of)
+        rows = daily_usage_rollup_refresh(spark, str(tmp_path), rules, output, daily_loads=0)
+        return [row[3:] for row in tuples(rows)]
+
+    arrive(tmp_path, "credit_usage", [action("w", "a", 1), action("w", "a", 2, created_at=NOW)])
+    assert refresh(NOW) == [(1_000_000, 1, 0), (2_000_000, 1, 0)]
+    arrive(tmp_path, "credit_usage", [action("w", "a", 4, received_at=NOW + MICROSECOND)])
+    assert refresh(NOW + DAY) == [(5_000_000, 2, 1), (2_000_000, 1, 0)]
+    written = Folder(spark, f"{output}/daily_usage/version=1").names()
+    assert written == [f"usage_date={YESTERDAY.date()}"]
