@@ -37,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _open_ledger(arguments: argparse.Namespace) -> int:
-    spark = _session()
+    spark = _session(arguments)
     if arguments.empty:
         rows = no_rows(spark, SENT_LEADS)
     else:
@@ -47,7 +47,7 @@ def _open_ledger(arguments: argparse.Namespace) -> int:
 
 
 def _run(arguments: argparse.Namespace) -> int:
-    spark = _session()
+    spark = _session(arguments)
     receiver = None
     if arguments.outbox:
         receiver = Outbox(spark, arguments.outbox)
@@ -80,7 +80,7 @@ def _job(arguments: argparse.Namespace) -> int:
     if unknown := sorted(options.keys() - accepted.keys()):
         raise SystemExit(f"{arguments.name} takes no {', '.join(unknown)}")
 
-    spark = _session()
+    spark = _session(arguments)
     ledger = {"sent_leads": Ledger(spark, arguments.ledger).read()} if arguments.ledger else {}
     result = job(spark, _warehouse(arguments, **ledger), **options)
     if arguments.save:
@@ -98,8 +98,8 @@ def _list_jobs(_: argparse.Namespace) -> int:
     return 0
 
 
-def _session() -> SparkSession:
-    return SparkSession.getActiveSession() or build_session()
+def _session(arguments: argparse.Namespace) -> SparkSession:
+    return SparkSession.getActiveSession() or build_session(arguments.master, dict(arguments.conf))
 
 
 def _warehouse(arguments: argparse.Namespace, **tables: object) -> Warehouse:
@@ -124,6 +124,12 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _assignments(form: str, meaning: str) -> dict:
+    """The settings of an option that collects any number of ``NAME=VALUE`` pairs."""
+    described = {"metavar": form, "help": f"{meaning}; may be repeated"}
+    return {"type": _assignment, "action": "append", "default": [], **described}
+
+
 def _comma_separated(text: str) -> tuple[str, ...]:
     return tuple(part for part in text.split(",") if part)
 
@@ -132,14 +138,10 @@ def _source_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     add = options.add_argument_group("tables").add_argument
     add("--source", help="folder that holds <table>.parquet")
-    add(
-        "--table",
-        type=_assignment,
-        action="append",
-        default=[],
-        metavar="NAME=CATALOG_TABLE",
-        help="read this table from the catalog instead; may be repeated",
-    )
+    add("--table", **_assignments("NAME=CATALOG_TABLE", "read this table from the catalog instead"))
+    add = options.add_argument_group("Spark").add_argument
+    add("--master", help="the cluster; default: that of Spark's own configuration")
+    add("--conf", **_assignments("KEY=VALUE", "a Spark setting"))
     return options
 
 
@@ -185,14 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--rows", type=int, default=20, help="rows to show")
     job.add_argument("--files-per-batch", type=int, help="for streams; default: all that arrived")
     job.add_argument("--every", help="for streams: keep running, e.g. '10 minutes'")
-    job.add_argument(
-        "--set",
-        type=_assignment,
-        action="append",
-        default=[],
-        metavar="NAME=JSON",
-        help="another argument of the job; may be repeated",
-    )
+    job.add_argument("--set", **_assignments("NAME=JSON", "another argument of the job"))
     job.set_defaults(command=_job)
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadspring.functions.product import is_free_plan
-from leadspring.operators.rows import not_null
+from leadspring.operators.rows import last_per_key, not_null
 from leadspring.rules import DEFAULT_RULES, OutreachRules
 from leadspring.sources.warehouse import Source, read_table
 
@@ -50,6 +50,11 @@ def passing_accounts(
     return passing.select("account_id", *details).distinct()
 
 
+def one_row_per_account(accounts: DataFrame) -> DataFrame:
+    """Settle conflicting rows by taking the last in column order, which prefers filled values."""
+    return last_per_key(accounts, ["account_id"], order=[])
+
+
 def eligible_workspaces(
     spark: SparkSession,
     source: Source,

@@ -15,7 +15,11 @@ from leadspring.functions.times import DAY, first_period_from, period_no, period
 from leadspring.operators.joins import skew_join
 from leadspring.operators.rows import not_null, shared
 from leadspring.plans.leads.candidates import not_yet_sent
-from leadspring.plans.leads.eligibility import eligible_accounts, eligible_workspaces
+from leadspring.plans.leads.eligibility import (
+    eligible_accounts,
+    eligible_workspaces,
+    one_row_per_account,
+)
 from leadspring.plans.leads.usage import USER
 from leadspring.plans.outreach.payload import ledger_rows
 from leadspring.rules import DEFAULT_RULES, OutreachRules
@@ -100,7 +104,8 @@ def daily_run_backfill(
     """Replay the last ``runs`` daily runs into a new ledger, and return whom each one sent.
 
     Progress is stored every ``runs_per_step`` runs. After a stop, the same call on the same
-    ``output`` continues with the first unfinished step.
+    ``output`` continues with the first unfinished step. The ledger gets today's contact details;
+    ``sent_ledger_crm_refresh`` on the same folder adds the CRM ids.
     """
     folder = work_folder(spark, output, "backfill")
     folder.reserve_for(f"{runs} runs up to {rules.run_id}, {runs_per_step} at a time")
@@ -117,8 +122,8 @@ def daily_run_backfill(
                 sent.append(step, replay_runs(usage, workspaces, unsent, rules, span))
 
     history = sent.read().withColumn("run_date", utc_date("run_at"))
+    people = one_row_per_account(eligible_accounts(spark, source, rules))
     batch_id = F.concat(F.lit("backfill-"), "run_date")
-    Ledger(spark, (folder / "ledger").path).start_from(
-        ledger_rows(history, batch_id, F.col("run_at"))
-    )
+    rows = ledger_rows(skew_join(history, people, "account_id"), batch_id, F.col("run_at"))
+    Ledger(spark, (folder / "ledger").path).start_from(rows)
     return history.select("run_date", *USER, "user_credits", "workspace_total_credits")

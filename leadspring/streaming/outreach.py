@@ -13,6 +13,7 @@ from leadspring.plans.leads.candidates import not_yet_sent
 from leadspring.plans.leads.eligibility import (
     CONTACT_DETAILS,
     eligible_workspaces,
+    one_row_per_account,
     passing_accounts,
 )
 from leadspring.plans.leads.usage import USER, is_recent
@@ -118,7 +119,7 @@ class _Campaign:
     def _send(self, users: DataFrame) -> None:
         """Send each account for its earliest qualification, with one variant of its details."""
         earliest = first_per_key(users, ["account_id"], ["qualified_at", "workspace_id"])
-        details = first_per_key(self._eligible_among(users, CONTACT_DETAILS), ["account_id"], [])
+        details = one_row_per_account(self._eligible_among(users, CONTACT_DETAILS))
         self._copy.send(earliest.join(details, "account_id"), self._run_id)
 
     def _eligible_among(self, users: DataFrame, details: tuple[str, ...]) -> DataFrame:

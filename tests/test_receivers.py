@@ -10,6 +10,7 @@ from email.message import Message
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from leadspring.sources.receivers import Outbox, Webhook, post_json
 from tests.compare import column
@@ -48,6 +49,19 @@ def test_webhook_gets_ordered_pages_under_stable_keys(payloads, tmp_path, page_s
     assert [lead for request in requests for lead in json.loads(request.read_bytes())] == LEADS
 
 
+def test_a_retried_task_repeats_its_pages_unchanged(payloads, tmp_path):
+    def keep_then_die(url, body, headers, timeout):
+        attempt = TaskContext.get().attemptNumber()
+        (tmp_path / f"{headers['Idempotency-Key']}.{attempt}").write_bytes(body)
+        if attempt == 0:
+            raise OSError("the executor is gone")
+
+    Webhook(URL, page_size=4, connections=1, post=keep_then_die).deliver("batch", payloads)
+    requests = {request.name: request.read_bytes() for request in tmp_path.iterdir()}
+    assert sorted(requests) == ["batch:1.0", "batch:1.1", "batch:2.1"]
+    assert requests["batch:1.0"] == requests["batch:1.1"]
+
+
 def test_a_refused_page_fails_the_delivery(payloads):
     def refuse(url, body, headers, timeout):
         raise OSError("no room")

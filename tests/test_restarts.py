@@ -86,6 +86,7 @@ def test_backfill_leaves_a_ledger_and_refuses_other_settings(spark, awkward, aft
     ledger = Ledger(spark, f"{done.output}/ledger").read()
     sent = done.repeated.select(["workspace_id", "account_id", "user_credits"])
     assert_same_rows(ledger.select("workspace_id", "account_id", "total_credits"), sent)
+    assert None not in column(ledger, "email")
     with pytest.raises(ValueError, match="is in use"):
         daily_run_backfill(spark, awkward, output=done.output, runs_per_step=7)
 
