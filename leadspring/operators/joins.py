@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MOST_SALTED_KEYS = 1000
-_SALTS_PER_SHARE = 4
+_FEWEST_BUCKETS = 256
 
 
 def skew_join(
@@ -20,7 +19,7 @@ def skew_join(
     how: str = "inner",
     condition: Column | None = None,
 ) -> DataFrame:
-    """An inner or left join on ``keys`` and ``condition``, where a key may be most of ``rows``.
+    """An inner, left, semi or anti join on ``keys`` that may be hot in ``rows``.
 
     Adaptive execution splits a hot partition only if both sides come straight from their own
     shuffle and no later step relies on the join's partitioning. That fails in the commonest case,
@@ -47,32 +46,26 @@ def salted_join(
 ) -> DataFrame:
     """``skew_join`` for unaggregated rows, a third of which may be copies of a single one.
 
-    Adaptive execution judges a partition by its compressed size, and copies compress to almost
-    nothing. So one pass over the keys finds the frequent ones first. Their rows are dealt out over
-    several salts, and only their rows of ``lookup`` are repeated for each salt.
+    Adaptive execution goes by a partition's compressed size, and copies compress to almost nothing.
+    So one pass over the keys first counts the rows per hash bucket. A bucket with n times its share
+    is dealt out over n salts, and its part of ``lookup`` is repeated n times. That at most doubles
+    an evenly spread lookup.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    fingerprint = F.xxhash64(*(F.col(key).cast("string") for key in keys))
-    frequent = _salts_of_frequent(rows, fingerprint)
-    if not frequent:
+    buckets = max(_FEWEST_BUCKETS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    bucket = F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in keys)), buckets).cast("int")
+    sizes = Counter(dict(rows.groupBy(bucket).count().collect()))
+    share = max(1, sizes.total() // buckets)
+    salts_by_bucket = [max(1, sizes[number] // share) for number in range(buckets)]
+    if max(salts_by_bucket) == 1:
         return skew_join(rows, lookup, keys, how, condition)
-    by_key = F.map_from_arrays(F.lit(list(frequent)), F.lit(list(frequent.values())))
-    salts = F.when(fingerprint.isin(*frequent), by_key[fingerprint]).otherwise(1)
+    salts = F.from_json(F.lit(str(salts_by_bucket)), "array<int>")[bucket]
     # Unlike a random number, a row's partition is the same when a lost task is run again.
     dealt = rows.withColumn("_salt", F.spark_partition_id() % salts)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return skew_join(dealt, repeated, [*keys, "_salt"], how, condition).drop("_salt")
 
 
-def _salts_of_frequent(rows: DataFrame, value: Column) -> dict[int, int]:
-    """For each value with more than one shuffle partition's share of the rows, its salts."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    most_frequent = F.call_function("approx_top_k", value, F.lit(_MOST_SALTED_KEYS))
-    size, counts = rows.agg(F.count("*"), most_frequent).first()
-    loads = {item: count * partitions / size for item, count in counts}
-    return {item: math.ceil(load * _SALTS_PER_SHARE) for item, load in loads.items() if load > 1}
-
-
 def keep_matches(rows: DataFrame, lookup: DataFrame, *keys: str) -> DataFrame:
     """The rows whose key occurs in ``lookup``. Null keys match nothing."""
     return skew_join(rows, _keys_of(lookup, keys), keys, "left_semi")

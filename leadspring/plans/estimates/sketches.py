@@ -20,6 +20,8 @@ from leadspring.sources.warehouse import Source, read_table
 _LOG_REGISTERS = 14
 # Percentiles are off by at most one part in this many of the ranks.
 _RANK_ACCURACY = 2000
+# Sketches are merged in this many groups first, so that no task gets one from every input split.
+_MERGE_GROUPS = 512
 _PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -87,17 +89,17 @@ def approx_heavy_workspaces(
     no heavy workspace and admits none with under half of it.
     """
     reported = 0.75 * share
-    top = F.call_function(
-        "approx_top_k",
-        F.col("workspace_id"),
-        F.lit(math.ceil(2 / share)),
-        F.lit(math.ceil(40 / share)),
-    )
+    tracked, listed = F.lit(math.ceil(40 / share)), F.lit(math.ceil(2 / share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("workspace_id"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    top = F.call_function("approx_top_k_estimate", merged, listed)
     return (
         not_null(read_table(spark, source, "credit_usage"), "workspace_id")
         .where(is_named_capability(rules))
+        .groupBy("capability", F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(F.count("*").alias("actions"), sketch.alias("sketch"))
         .groupBy("capability")
-        .agg(F.count("*").alias("capability_actions"), top.alias("top"))
+        .agg(F.sum("actions").alias("capability_actions"), top.alias("top"))
         .select("capability", "capability_actions", F.inline("top"))
         .where(F.col("count") >= F.col("capability_actions") * reported)
         .select(

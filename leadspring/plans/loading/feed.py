@@ -25,7 +25,7 @@ _TYPED_FIELDS = {"usage_id": whole_number, "micro_credits": whole_number, "creat
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Judge each line of the feed; no line can make this fail.
+    """Check each line of the feed; no line can make this fail.
 
     ``status`` is ``ok`` or names the first rule broken. Good lines get the typed usage fields and
     lose their ``raw_line``; bad lines keep it, and their fields are null. Numbers and times may

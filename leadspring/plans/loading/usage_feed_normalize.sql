@@ -9,7 +9,7 @@ WITH objects AS (
            coalesce(doc ->> '$.micro_credits.value', doc ->> '$.micro_credits') AS cost_text,
            coalesce(doc ->> '$.created_at.value', doc ->> '$.created_at') AS time_text
     FROM objects
-), judged AS (
+), checked AS (
     SELECT line_id,
            CASE WHEN regexp_full_match(id_text, '[+-]?[0-9]+')
                 THEN try_cast(id_text AS BIGINT) END AS usage_id,
@@ -27,6 +27,6 @@ WITH objects AS (
                 ELSE 'ok' END AS status
     FROM texts
 )
-SELECT line_id, status, * EXCLUDE (line_id, status) FROM judged WHERE status = 'ok'
+SELECT line_id, status, * EXCLUDE (line_id, status) FROM checked WHERE status = 'ok'
 UNION ALL BY NAME
-SELECT line_id, status FROM judged WHERE status != 'ok'
+SELECT line_id, status FROM checked WHERE status != 'ok'

@@ -76,7 +76,7 @@ def timing_measures(usage: DataFrame) -> DataFrame:
     # Variance over mean of the active minutes per hour: 0 for a timer, above 1 for people.
     dispersion = F.sum("squares") / F.sum(minutes) - F.sum(minutes) / F.sum("hours")
     has_enough = F.sum("hours") >= _FEWEST_HOURS_FOR_REGULARITY
-    # Lone actions hours apart also vary little, so only sustained activity is judged.
+    # Lone actions hours apart also vary little, so only sustained activity is rated.
     is_sustained = F.sum("hours") / F.count("*") >= _FEWEST_HOURS_FOR_REGULARITY / 2
     regularity = F.when(has_enough & is_sustained, F.greatest(1 - dispersion, F.lit(0.0)))
     return days.groupBy("account_id").agg(

@@ -72,7 +72,7 @@ def usage_arrival_delays(spark: SparkSession, source: Source) -> DataFrame:
 def late_usage_misses(
     spark: SparkSession, source: Source, rules: OutreachRules = DEFAULT_RULES, runs: int = 56
 ) -> DataFrame:
-    """Find the past runs that misjudged a workspace because some usage had not arrived yet.
+    """Find the past runs that got a workspace wrong because some usage had not arrived yet.
 
     Runs are numbered in days from the run in the rules; a row's ``day`` is the last run before it.
     """
@@ -90,7 +90,7 @@ def late_usage_misses(
         F.greatest(day + 1, F.lit(first_run)), F.least(day + rules.lookback_days, F.lit(0))
     )
     is_late = F.col("run") < F.col("seen_from")
-    judged = (
+    totals = (
         cells.repartition("workspace_id")
         .withColumn("run", covering_runs)
         .groupBy("workspace_id", "run")
@@ -101,7 +101,7 @@ def late_usage_misses(
         )
     )
     should_pass = F.col("final") > rules.limit
-    return judged.where(should_pass != (F.col("seen") > rules.limit)).select(
+    return totals.where(should_pass != (F.col("seen") > rules.limit)).select(
         date_after(rules.as_of, "run").alias("run_date"),
         "workspace_id",
         F.when(should_pass, "missed").otherwise("wrongly_passed").alias("verdict"),

@@ -46,8 +46,8 @@ def user_verdicts(spark: SparkSession, source: Source, rules: OutreachRules) ->
     accounts = _best_row(accounts, "account", account_tests(rules))
     accounts = flag_matches(accounts, ledger, "account_id", "sent")
 
-    judged = skew_join(not_null(users, "account_id"), workspaces, "workspace_id")
-    judged = skew_join(judged, accounts, "account_id", "left")
+    tested = skew_join(not_null(users, "account_id"), workspaces, "workspace_id")
+    tested = skew_join(tested, accounts, "account_id", "left")
     reason = F.coalesce(
         _unless(F.col("workspace_micro") > rules.limit, "below_threshold"),
         _unless(F.col("user_micro") > 0, "no_net_usage"),
@@ -57,7 +57,7 @@ def user_verdicts(spark: SparkSession, source: Source, rules: OutreachRules) ->
         "account_failure",
         F.when(F.col("sent"), "already_sent").otherwise("send"),
     )
-    return judged.select(*USER, reason.alias("reason"), "user_micro")
+    return tested.select(*USER, reason.alias("reason"), "user_micro")
 
 
 def _unless(test: Column, value: str | int) -> Column:

@@ -20,7 +20,7 @@ def candidate_turnover(
 ) -> DataFrame:
     """List the users who entered or left the candidates since the run ``days_ago``, and why.
 
-    The earlier run is judged on the usage that had arrived by then. The ``cause`` is ``workspace``
+    The earlier run sees only the usage that had arrived by then. The ``cause`` is ``workspace``
     if the workspace crossed the threshold in between, and ``user`` if only the user's own usage
     made the difference.
     """

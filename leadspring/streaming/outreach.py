@@ -65,7 +65,7 @@ class _Campaign:
     """The state of one continuous run: users' totals, who qualified, and how far time has come.
 
     Rows received at one instant count together but may be split over two batches. Whoever
-    qualifies at a batch's last instant therefore waits, and is judged again with the next batch.
+    qualifies at a batch's last instant therefore waits, and is tested again with the next batch.
     """
 
     def __init__(self, source: Source, rules: OutreachRules, copy: WorkingCopy) -> None:
