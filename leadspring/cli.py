@@ -10,7 +10,7 @@ import os
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from leadspring.jobs import JOBS, SUBJECTS, purpose
 from leadspring.plans.outreach.run import run_on_demand
@@ -21,6 +21,7 @@ from leadspring.sources.ledger import Ledger
 from leadspring.sources.literals import no_rows
 from leadspring.sources.receivers import Outbox, Webhook
 from leadspring.sources.schemas import SENT_LEADS
+from leadspring.sources.tables import read_stored
 from leadspring.sources.warehouse import Warehouse, read_table
 from leadspring.streaming.batches import Pace
 
@@ -82,11 +83,18 @@ def _job(arguments: argparse.Namespace) -> int:
 
     spark = _session(arguments)
     ledger = {"sent_leads": Ledger(spark, arguments.ledger).read()} if arguments.ledger else {}
-    result = job(spark, _warehouse(arguments, **ledger), **options)
+    return _hand_over(job(spark, _warehouse(arguments, **ledger), **options), arguments)
+
+
+def _show(arguments: argparse.Namespace) -> int:
+    return _hand_over(read_stored(_session(arguments), arguments.path), arguments)
+
+
+def _hand_over(rows: DataFrame, arguments: argparse.Namespace) -> int:
     if arguments.save:
-        Folder(spark, arguments.save).save(result)
+        Folder(rows.sparkSession, arguments.save).save(rows)
     else:
-        result.show(arguments.rows, truncate=40)
+        rows.show(arguments.rows, truncate=40)
     return 0
 
 
@@ -135,10 +143,23 @@ def _comma_separated(text: str) -> tuple[str, ...]:
 
 
 def _source_options() -> argparse.ArgumentParser:
-    options = argparse.ArgumentParser(add_help=False)
+    options = argparse.ArgumentParser(add_help=False, parents=[_spark_options()])
     add = options.add_argument_group("tables").add_argument
     add("--source", help="folder that holds <table>.parquet")
     add("--table", **_assignments("NAME=CATALOG_TABLE", "read this table from the catalog instead"))
+    return options
+
+
+def _result_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    add = options.add_argument_group("result").add_argument
+    add("--save", help="write the result to this new folder instead of showing it")
+    add("--rows", type=int, default=20, help="rows to show")
+    return options
+
+
+def _spark_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
     add = options.add_argument_group("Spark").add_argument
     add("--master", help="the cluster; default: that of Spark's own configuration")
     add("--conf", **_assignments("KEY=VALUE", "a Spark setting"))
@@ -163,7 +184,7 @@ def _parser() -> argparse.ArgumentParser:
         prog="leadspring", description="Turn metered product usage into outreach leads."
     )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    source, rules = _source_options(), _rule_options()
+    source, rules, result = _source_options(), _rule_options(), _result_options()
 
     opening = commands.add_parser("open-ledger", parents=[source], help="create the ledger, once")
     opening.add_argument("--ledger", required=True, help="folder for the ledger")
@@ -179,16 +200,18 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--retry-pause", type=float, default=300, help="seconds before a second try")
     run.set_defaults(command=_run)
 
-    job = commands.add_parser("job", parents=[source, rules], help="run any job by name")
+    job = commands.add_parser("job", parents=[source, rules, result], help="run any job by name")
     job.add_argument("name", choices=JOBS, metavar="NAME", help="see the command jobs")
     job.add_argument("--ledger", help="read sent_leads from this ledger")
     job.add_argument("--output", help="folder for the tables that the job keeps")
-    job.add_argument("--save", help="write the result to this new folder instead of showing it")
-    job.add_argument("--rows", type=int, default=20, help="rows to show")
     job.add_argument("--files-per-batch", type=int, help="for streams; default: all that arrived")
     job.add_argument("--every", help="for streams: keep running, e.g. '10 minutes'")
     job.add_argument("--set", **_assignments("NAME=JSON", "another argument of the job"))
     job.set_defaults(command=_job)
 
+    show = commands.add_parser("show", parents=[_spark_options(), result], help="read a kept table")
+    show.add_argument("path", help="a table within the output folder of a job")
+    show.set_defaults(command=_show)
+
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
     return parser

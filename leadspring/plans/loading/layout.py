@@ -12,6 +12,9 @@ from leadspring.sources.schemas import USAGE_PARTITION
 from leadspring.sources.scratch import work_folder
 from leadspring.sources.warehouse import Source, read_table
 
+# Rebalancing alone goes by compressed size, and would leave many copies of one row in one task.
+_SALTS_PER_DAY = 16
+
 
 def usage_partition_by_date(
     spark: SparkSession, source: Source, output: str | None = None
@@ -25,7 +28,9 @@ def usage_partition_by_date(
     by_date = (
         read_table(spark, source, "credit_usage")
         .withColumn(USAGE_PARTITION, utc_date("created_at"))
-        .hint("rebalance", USAGE_PARTITION)
+        .withColumn("salt", F.spark_partition_id() % _SALTS_PER_DAY)
+        .hint("rebalance", USAGE_PARTITION, "salt")
+        .drop("salt")
         .sortWithinPartitions(USAGE_PARTITION, *USER)
     )
     table = work_folder(spark, output, "usage-by-date") / "credit_usage.parquet"

@@ -19,8 +19,9 @@ from leadspring.functions.contacts import mailbox_key
 from leadspring.functions.credits import micro_sum, to_credits
 from leadspring.functions.product import is_free_plan
 from leadspring.functions.times import DAY, HOUR, MINUTE, period_no
-from leadspring.operators.joins import keep_matches, skew_join
-from leadspring.operators.rows import not_null, shared
+from leadspring.operators.graphs import with_group_totals
+from leadspring.operators.joins import keep_matches
+from leadspring.operators.rows import not_null
 from leadspring.plans.leads.usage import user_totals
 from leadspring.plans.networks.people import contact_details
 from leadspring.rules import DEFAULT_RULES, OutreachRules
@@ -46,7 +47,7 @@ SIGNALS = {
     "clockwork": Signal("regularity", ordinary=0.5, blatant=0.9, weight=0.7),
     "extreme_volume": Signal("volume_deviation", ordinary=2, blatant=4, weight=0.4),
     "many_free_workspaces": Signal("free_workspaces", ordinary=4, blatant=12, weight=0.6),
-    "shared_contact": Signal("lookalike_accounts", ordinary=1, blatant=6, weight=0.7),
+    "shared_contact": Signal("linked_accounts", ordinary=1, blatant=6, weight=0.7),
 }
 _FEWEST_HOURS_FOR_REGULARITY = 12
 
@@ -86,12 +87,14 @@ def timing_measures(usage: DataFrame) -> DataFrame:
     )
 
 
-def lookalike_counts(accounts: DataFrame) -> DataFrame:
-    """The most other accounts with which an account shares one mailbox or phone."""
-    details = shared(contact_details(accounts, mailbox_key()))
-    holders = details.groupBy("link").count().where("count > 1")
-    others = (F.max("count") - 1).alias("lookalike_accounts")
-    return skew_join(details, holders, "link").groupBy("account_id").agg(others)
+def linked_account_counts(accounts: DataFrame) -> DataFrame:
+    """The number of other accounts that each reaches through shared mailboxes and phones.
+
+    Following chains catches a farm that never uses one detail for more than two accounts.
+    """
+    nodes = not_null(accounts, "account_id").select("account_id").distinct().toDF("node")
+    details = contact_details(accounts, mailbox_key()).toDF("node", "link")
+    return with_group_totals(nodes, details, F.count("*") - 1).toDF("account_id", "linked_accounts")
 
 
 def free_volume(usage: DataFrame, workspaces: DataFrame, rules: OutreachRules) -> DataFrame:
@@ -124,7 +127,7 @@ def free_credit_abuse_detection(
     measures = (
         free_volume(usage, read_table(spark, source, "workspaces"), rules)
         .join(timing_measures(usage), "account_id", "left")
-        .join(lookalike_counts(read_table(spark, source, "accounts")), "account_id", "left")
+        .join(linked_account_counts(read_table(spark, source, "accounts")), "account_id", "left")
         .fillna(0)
     )
     strengths = {name: signal.strength() for name, signal in signals.items()}

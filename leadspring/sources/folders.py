@@ -136,6 +136,9 @@ class Folder:
         finally:
             stream.close()
 
+    def has_note(self) -> bool:
+        return (self / _NOTE).exists()
+
     def read_note(self) -> dict:
         stream = self._fs.open((self / _NOTE)._location)
         try:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
@@ -90,14 +90,24 @@ class DailyTable(_VersionedTable):
         if not self._is_due(version):
             return False
         rows = rows.to(self.schema).hint("rebalance", self.date_column)
+        note = {"schema": self.schema.jsonValue(), "date_column": self.date_column, **(note or {})}
         return self._folder_of(version).save_once(rows, [self.date_column], note)
 
     def read(self, before: int | None = None, dates: Iterable[date] | None = None) -> DataFrame:
-        versions = map(self._folder_of, self.versions(before))
-        newest = {name: version / name for version in versions for name in version.names()}
+        newest = {partition.name: partition for partition in self._partitions(before)}
         wanted = newest if dates is None else (f"{self.date_column}={day}" for day in dates)
         return self._scan([newest[name] for name in wanted if name in newest])
 
+    def obsolete_paths(self) -> list[str]:
+        """Partitions that a later version has replaced; a retention job may remove them."""
+        partitions = self._partitions()
+        newest = {partition.name: partition for partition in partitions}
+        return [old.path for old in partitions if old is not newest[old.name]]
+
+    def _partitions(self, before: int | None = None) -> list[Folder]:
+        versions = map(self._folder_of, self.versions(before))
+        return [version / name for version in versions for name in version.names()]
+
 
 class KeyedTable(_VersionedTable):
     """A table with one row per key, whose versions hold only the rows that changed.
@@ -131,7 +141,8 @@ class KeyedTable(_VersionedTable):
         is_snapshot = not 0 < len(chain) < self.snapshot_every
         if is_snapshot:
             rows = self._apply(self._resolve(chain), materialize(rows) if chain else rows)
-        return self._folder_of(version).save_once(rows, note={"snapshot": is_snapshot})
+        note = {"schema": self.schema.jsonValue(), "keys": self.keys, "snapshot": is_snapshot}
+        return self._folder_of(version).save_once(rows, note=note)
 
     def merge_next(self, version: int, changes: DataFrame) -> None:
         """``merge`` for a writer that took ``next_version``, which fails if another was faster."""
@@ -182,3 +193,16 @@ class KeyedTable(_VersionedTable):
         twins = others.select(*(F.col(key).alias(f"_other_{key}") for key in self.keys))
         same_key = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in self.keys]
         return rows.join(twins, same_key, how)
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any table that a job keeps, also while that job is running."""
+    folder = Folder(spark, path)
+    versions = [folder / name for name in folder.names() if name.startswith(f"{_VERSION}=")]
+    if not versions or not versions[0].has_note():
+        return spark.read.parquet(path)
+    note = versions[0].read_note()
+    schema = StructType.fromJson(note["schema"])
+    if "keys" in note:
+        return KeyedTable(folder, schema, note["keys"]).read()
+    return DailyTable(folder, schema, note["date_column"]).read()

@@ -54,6 +54,16 @@ def test_a_job_takes_its_own_arguments_and_no_others(spark, command, output):
         command("job", "seat_overage", "--set", "capacity=2")
 
 
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [("stream_crm_lookup", "lookup"), ("sent_ledger_compaction", "sent_accounts")],
+)
+def test_a_kept_table_can_be_read_without_its_job(spark, command, awkward, tmp_path, name, table):
+    command("job", name, "--output", tmp_path)
+    main(["show", f"{tmp_path}/{table}", "--save", f"{tmp_path}/export"])
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/export"), name, awkward)
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     lines = [line.split() for line in capsys.readouterr().out.splitlines() if line[0] == " "]

@@ -172,12 +172,15 @@ def test_abuse_score_tells_bots_and_farms_from_a_heavy_user(spark, tmp_path):
     usage = [action("w0", id_, 5, created_at=time) for id_ in times for time in times[id_]]
     usage += [action("w0", id_, 5) for id_ in (*farm, *casual, None)] * 2
     usage += [action(id_, "hopper", None, created_at=None) for id_ in free]
+    chained = [
+        account(id_, email=f"Box{no // 2}+{id_}@firm.example", phone=f"555-01{(no + 1) // 2}")
+        for no, id_ in enumerate(farm)
+    ]
     source = write_tables(
         tmp_path,
         credit_usage=[*usage, action("paid", "customer", 5)],
         workspaces=[*map(workspace, free), workspace("paid", plan_name="team")],
-        accounts=[account(id_, email=f"One+{id_}@firm.example") for id_ in farm]
-        + [account(id_, phone="000-000-0000") for id_ in casual],
+        accounts=chained + [account(id_, phone="000-000-0000") for id_ in casual],
     )
     scores = {row["account_id"]: row for row in records(free_credit_abuse_detection(spark, source))}
     assert scores.keys() == {*times, *farm, *casual, "hopper"}

@@ -16,7 +16,7 @@ from leadspring.sources.folders import Folder
 from leadspring.sources.ledger import Ledger
 from leadspring.sources.schemas import SENT_LEADS
 from leadspring.sources.scratch import materialize, scratch_scope, shared_folder
-from leadspring.sources.tables import DELETED, AppendTable, DailyTable, KeyedTable
+from leadspring.sources.tables import DELETED, AppendTable, DailyTable, KeyedTable, read_stored
 from tests.compare import column, tuples
 from tests.tables import frame
 
@@ -101,6 +101,8 @@ def test_a_load_replaces_only_its_own_dates(spark, folder):
     assert not table.replace(1, frame(spark, columns, [(first, 6)]))
     assert tuples(table.read()) == [(first, 1), (second, 5)]
     assert tuples(table.read(before=1, dates=[second, third])) == [(second, 2), (second, 3)]
+    assert tuples(read_stored(spark, folder.path)) == [(first, 1), (second, 5)]
+    assert table.obsolete_paths() == [f"{folder.path}/version=0/day={second}"]
 
 
 def test_keyed_table_follows_a_dictionary_through_snapshots(spark, folder):
@@ -121,7 +123,7 @@ def test_totals_add_up_once_per_version_and_never_out_of_order(spark, folder):
     table.add_up(0, frame(spark, PAIRS, [("a", 1), ("b", 7), (None, None)]))
     for _ in range(2):
         table.add_up(2, frame(spark, PAIRS, [("a", 2), (None, 3)]))
-    assert tuples(table.read()) == [(None, 3), ("a", 3), ("b", 7)]
+    assert tuples(read_stored(spark, folder.path)) == [(None, 3), ("a", 3), ("b", 7)]
     with pytest.raises(ValueError, match="already past"):
         table.add_up(1, frame(spark, PAIRS, [("a", 2)]))
 
