@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,12 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def sql_text(text: str) -> str:
+    """``text`` as a string literal of Spark SQL, safe from variable substitution too."""
+    escaped = re.sub(r"['\\{]", r"\\\g<0>", text)
+    return f"'{escaped}'"
+
+
 def or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(value, F.lit(0))
 

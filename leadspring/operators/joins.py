@@ -28,7 +28,7 @@ def skew_join(
     broadcast.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    spread = F.hash(F.col(keys[0]).cast("string"))
+    spread = F.expr(f"hash(CAST({keys[0]} AS string))")
     twins = {key: f"_lookup_{key}" for key in ("_spread", *keys)}
     left = rows.withColumn("_spread", spread)
     right = lookup.withColumn("_spread", spread).withColumnsRenamed(twins)

@@ -92,7 +92,7 @@ def candidate_leads(spark: SparkSession, source: Source, rules: OutreachRules) -
     """
     users = qualifying_users(spark, source, rules, WORKSPACE_DETAILS, profile_measures(rules))
     leads = skew_join(users, eligible_accounts(spark, source, rules), "account_id")
-    return with_crm_ids(leads, read_crm_records(spark, source)).select(*lead_columns(rules))
+    return with_crm_ids(leads, read_crm_records(spark, source)).selectExpr(*lead_columns(rules))
 
 
 def not_yet_sent(rows: DataFrame, ledger: DataFrame) -> DataFrame:

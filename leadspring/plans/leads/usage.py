@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadspring.functions import sql_text
 from leadspring.functions.credits import to_credits
-from leadspring.functions.product import is_named_capability
 from leadspring.operators.joins import skew_join
 from leadspring.operators.rows import not_null, shared
-from leadspring.rules import DEFAULT_RULES, OutreachRules
+from leadspring.rules import DEFAULT_RULES, MICRO_PER_CREDIT, OutreachRules
 from leadspring.sources.warehouse import Source, read_usage
 
 USER = ("workspace_id", "account_id")
@@ -48,17 +48,18 @@ def heavy_workspaces(rows: DataFrame, micro: str, rules: OutreachRules) -> DataF
 
 def profile_measures(rules: OutreachRules) -> list[Column]:
     """Credits and actions, over all usage and for each named capability."""
-    measures = _credits_and_actions("user", F.lit(True))
+    measures = _credits_and_actions("user", "true")
     for name, prefix in rules.capabilities:
-        measures += _credits_and_actions(prefix, F.col("capability") == name)
+        measures += _credits_and_actions(prefix, f"capability = {sql_text(name)}")
     return measures
 
 
-def _credits_and_actions(prefix: str, counts: Column) -> list[Column]:
-    """Both measures are null, not 0, where no row counts."""
+def _credits_and_actions(prefix: str, counts: str) -> list[Column]:
+    """Both measures are null, not 0, where no row meets the SQL condition ``counts``."""
+    micro = f"sum(IF({counts}, micro_credits, NULL))"
     return [
-        to_credits(F.sum(F.when(counts, F.col("micro_credits")))).alias(f"{prefix}_credits"),
-        F.sum(F.when(counts, 1)).alias(f"{prefix}_actions"),
+        F.expr(f"{micro} / {MICRO_PER_CREDIT}D AS {prefix}_credits"),
+        F.expr(f"sum(IF({counts}, 1, NULL)) AS {prefix}_actions"),
     ]
 
 
@@ -122,7 +123,8 @@ def user_capability_pivot(
     Rows of unnamed capabilities go to ``other``, so the action columns add up to ``user_actions``.
     A capability that the user has not touched is null.
     """
-    is_other = F.col("capability").isNull() | ~is_named_capability(rules)
+    named = ", ".join(map(sql_text, rules.capability_names))
+    is_other = f"capability IS NULL OR capability NOT IN ({named})"
     measures = profile_measures(rules) + _credits_and_actions("other", is_other)
     usage = not_null(recent_usage(spark, source, rules), *USER)
     return usage.groupBy(*USER).agg(*measures)

@@ -23,7 +23,7 @@ def encode_batch(leads: DataFrame) -> DataFrame:
 
     The payload itself breaks ties, so a batch is numbered alike each time it is encoded.
     """
-    payload = F.to_json(F.struct(*leads.columns), _JSON_OPTIONS).alias("payload")
+    payload = F.to_json(F.struct("*"), _JSON_OPTIONS).alias("payload")
     numbered = number_rows(
         leads.select(*_ORDER_COLUMNS, payload), [*lead_order(), "payload"], "seq_no"
     )

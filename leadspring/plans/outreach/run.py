@@ -80,7 +80,7 @@ def run_outreach(
         total=total,
         sent=batch.size if batch else 0,
         resumed=sum(earlier.size for earlier in resumed),
-        leads=leads.select(*candidates.columns),
+        leads=leads,
         batch_ids=tuple(done.batch_id for done in finished),
     )
     log.info("run %s is done: %s", rules.run_id, report.counts())

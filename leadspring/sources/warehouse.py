@@ -83,10 +83,13 @@ def _scan(spark: SparkSession, source: Source, name: str) -> DataFrame:
 
 def _declared(table: DataFrame, schema: StructType) -> DataFrame:
     """A needless cast would leave an alias behind, which can keep Spark from reusing a shuffle."""
-    table = table.select(*schema.names)
-    retyped = (field for field in schema if table.schema[field.name].dataType != field.dataType)
-    casts = {field.name: F.col(field.name).cast(field.dataType) for field in retyped}
-    return table.withColumns(casts) if casts else table
+    if table.schema == schema:
+        return table
+    stored = dict(table.dtypes)
+    declared = ((field.name, field.dataType.simpleString()) for field in schema)
+    return table.selectExpr(
+        [name if stored.get(name) == kind else f"CAST({name} AS {kind})" for name, kind in declared]
+    )
 
 
 def _path(source: Source, name: str) -> str:

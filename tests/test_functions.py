@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import UTC, date, datetime
 
-from leadspring.functions import each_between, floor_div
+from leadspring.functions import each_between, floor_div, sql_text
 from leadspring.functions.contacts import crm_key, mailbox_key, phone_key, trimmed_key
 from leadspring.functions.credits import to_credits, total_credits
 from leadspring.functions.strict_json import (
@@ -65,6 +65,11 @@ def test_grand_totals_may_outgrow_64_bits(spark):
     assert rows.agg(total_credits()).first()[0] == 2**64 / 1e6
 
 
+def test_any_text_survives_as_a_sql_literal(spark):
+    texts = ["", "it's", "back\\", "\\'; --", "${env:HOME}", "é\n\\u0041%_"]
+    assert list(spark.range(1).selectExpr(*map(sql_text, texts)).first()) == texts
+
+
 def test_floor_div_is_exact_and_goes_down(spark):
     cases = {number: number // 7 for number in (-8, -7, -1, 0, 6, 7, 2**62 + 5)}
     assert_maps(spark, floor_div("x", 7), cases, "long")
