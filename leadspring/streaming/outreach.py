@@ -12,9 +12,9 @@ from leadspring.operators.running import Running, running
 from leadspring.plans.leads.candidates import not_yet_sent
 from leadspring.plans.leads.eligibility import (
     CONTACT_DETAILS,
+    eligible_accounts,
     eligible_workspaces,
     one_row_per_account,
-    passing_accounts,
 )
 from leadspring.plans.leads.usage import USER, is_recent
 from leadspring.plans.outreach.dispatch import WorkingCopy
@@ -22,7 +22,7 @@ from leadspring.rules import DEFAULT_RULES, OutreachRules
 from leadspring.sources.claims import Claims
 from leadspring.sources.scratch import materialize, materialize_measuring
 from leadspring.sources.tables import AppendTable, KeyedTable
-from leadspring.sources.warehouse import Source, read_table
+from leadspring.sources.warehouse import Source
 from leadspring.streaming.batches import CATCH_UP, Pace
 
 _TOTALS = "workspace_id string, account_id string, micro bigint"
@@ -123,9 +123,9 @@ class _Campaign:
         self._copy.send(earliest.join(details, "account_id"), self._run_id)
 
     def _eligible_among(self, users: DataFrame, details: tuple[str, ...]) -> DataFrame:
-        """Narrowing the table first spares a small batch the shuffle of all accounts."""
-        accounts = read_table(self._spark, self._source, "accounts")
-        return passing_accounts(keep_matches(accounts, users, "account_id"), self._rules, details)
+        """Where ``users`` is small, Spark applies this join before it shuffles the accounts."""
+        accounts = eligible_accounts(self._spark, self._source, self._rules, details)
+        return keep_matches(accounts, users, "account_id")
 
 
 def stream_outreach_run(
@@ -138,7 +138,8 @@ def stream_outreach_run(
 ) -> DataFrame:
     """Send each new account once, as soon as arriving usage qualifies it, and return all sent.
 
-    Usage counts from the start of the rules' look-back. Unset ``input_is_complete`` if a later
+    Usage counts from the start of the rules' look-back. The same rules continue a stopped run;
+    other rules start to count afresh, on the same ledger. Unset ``input_is_complete`` if a later
     call may bring more rows with the last ``received_at`` of this one.
     """
     campaign = _Campaign(source, rules, WorkingCopy.open(spark, source, output))
