@@ -65,6 +65,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         posts.posted_leads_parse,
         posts.delivery_daily_health,
         posts.duplicate_deliveries,
+        posts.ledger_batch_reconciliation,
     ),
     "Loading": (
         feed.usage_feed_normalize,

@@ -154,3 +154,27 @@ def duplicate_deliveries(
     was_known = F.col("recorded_at") < F.col("last_accepted_at")
     cause = F.when(was_known, "ledger_ignored").otherwise("not_recorded").alias("cause")
     return repeated.join(recorded, "account_id", "left").select(*repeated.columns, cause)
+
+
+def ledger_batch_reconciliation(
+    spark: SparkSession, source: Source, rules: OutreachRules = DEFAULT_RULES
+) -> DataFrame:
+    """List the batches for which the ledger does not have as many rows as the receiver accepted.
+
+    A ``short`` or ``unrecorded`` batch lets its people be contacted again, and a ``surplus`` one
+    inflates every count of contacts. An ``unconfirmed`` one has no readable accepted post.
+    """
+    posts = read_table(spark, source, "webhook_posts").where(is_accepted())
+    accepted = posted_leads(posts, rules, fields=[]).groupBy("batch_id", "post_id").count()
+    accepted = accepted.groupBy("batch_id").agg(F.max("count").alias("accepted_leads"))
+    ledger = not_null(read_table(spark, source, "sent_leads"), "batch_id")
+    recorded = ledger.groupBy("batch_id").agg(F.count("*").alias("ledger_rows"))
+    leads, rows = F.col("accepted_leads"), F.col("ledger_rows")
+    fault = (
+        F.when(leads == 0, "unconfirmed")
+        .when(rows == 0, "unrecorded")
+        .when(rows < leads, "short")
+        .otherwise("surplus")
+    )
+    batches = accepted.join(recorded, "batch_id", "full").fillna(0)
+    return batches.where(leads != rows).withColumn("fault", fault)
