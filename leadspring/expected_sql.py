@@ -2,7 +2,8 @@
 
 A job whose result can be stated in SQL has a file ``<job>.sql`` beside its module. The statement
 is written for DuckDB, for the default rules and for clarity rather than scale; the tests hold each
-job to it. Within a statement, ``{{name}}`` stands for the statement in ``name.sql``.
+job to it. Other files state shared steps, or the exact values that an estimate is measured against.
+Within a statement, ``{{name}}`` stands for the statement in ``name.sql``.
 """
 
 from __future__ import annotations

@@ -31,7 +31,8 @@ def apply_load(table: DailyTable, usage: DataFrame, until: datetime | None = Non
     """Add the rows received since the last load and before ``until``, or all that have come.
 
     Only the dates that occur in the load are read and written again. The end of the load is stored
-    together with its rows, so a load that is applied a second time adds nothing.
+    together with its rows, so a load that is applied a second time adds nothing. This relies on
+    ``received_at``: a row that turns up after the load for its time has run is not counted.
     """
     load_no = table.next_version()
     since = datetime.fromisoformat(table.note(load_no - 1)["until"]) if load_no else None
