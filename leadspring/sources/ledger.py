@@ -26,6 +26,9 @@ class Ledger:
         self._revisions = self.folder / "revisions"
         self._batches = self.folder / "batches"
 
+    def exists(self) -> bool:
+        return bool(self._revisions.numbers())
+
     def start_from(self, rows: DataFrame) -> bool:
         """Open the ledger with a copy of ``rows``; false, with no change, if it is open already."""
         return (self._revisions / 0).save_once(rows.select(*SENT_LEADS.names), note={"batches": []})

@@ -16,6 +16,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from leadspring.operators.rows import last_per_key, shared
 from leadspring.sources.folders import Folder
+from leadspring.sources.ledger import Ledger
 from leadspring.sources.literals import no_rows
 from leadspring.sources.scratch import materialize
 
@@ -196,8 +197,10 @@ class KeyedTable(_VersionedTable):
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of any table that a job keeps, also while that job is running."""
-    folder = Folder(spark, path)
+    """The current rows of a ledger or any table that a job keeps, also while that job runs."""
+    folder, ledger = Folder(spark, path), Ledger(spark, path)
+    if ledger.exists():
+        return ledger.read()
     versions = [folder / name for name in folder.names() if name.startswith(f"{_VERSION}=")]
     if not versions or not versions[0].has_note():
         return spark.read.parquet(path)

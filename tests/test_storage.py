@@ -143,6 +143,7 @@ def test_a_revision_keeps_a_batch_that_was_appended_meanwhile(spark, ledger):
     ledger.revise(shout)
     assert not ledger.append("first", sent(spark, "new"))
     assert sorted(column(ledger.read(), "account_id")) == ["NEW", "OLD", "meanwhile"]
+    assert tuples(read_stored(spark, ledger.folder.path)) == tuples(ledger.read())
 
 
 def test_many_small_batches_are_folded_into_one_revision(spark, ledger):
