@@ -10,18 +10,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from leadspring.expected_sql import expected_sql
-from leadspring.sources.schemas import SCHEMAS
 
 
 def duck(source: str | Path, statement: str) -> pa.Table:
     """Run ``statement`` with the tables in ``source`` as views."""
     with duckdb.connect() as db:
         db.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(source) / f"{name}.parquet"
-            if path.exists():
+        for path in Path(source).glob("*.parquet"):
+            if path.stem in statement:
                 files = path / "*.parquet" if path.is_dir() else path
-                db.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+                db.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return db.sql(statement).to_arrow_table()
 
 
