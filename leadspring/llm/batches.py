@@ -32,3 +32,8 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
 def each_value(values: pa.Array) -> Iterator:
     """The values as Python objects, of which only one at a time is made."""
     return (value.as_py() for value in values)
+
+
+def leading_bytes(data: bytes) -> np.ndarray:
+    """For each position, the eight bytes from there on as one number; zeros follow the last."""
+    return np.ndarray(len(data), ">u8", data + bytes(8), strides=(1,))

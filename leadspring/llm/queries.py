@@ -6,20 +6,31 @@ These reports have a row per document and no texts; the operators themselves ret
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadspring.llm.decontamination import mark_contaminated
 from leadspring.llm.documents import text_bytes
 from leadspring.llm.exact_dedup import mark_exact_duplicates
+from leadspring.llm.lm_scoring import fit_unigrams, score_texts
 from leadspring.llm.mixing import Mixture, plan_mix
+from leadspring.llm.ppm import fit_ppm
+from leadspring.llm.quality import fit_quality
 from leadspring.llm.sharding import assign_shards, stored_size
 from leadspring.llm.simhash import SimHash, mark_near_duplicates
+from leadspring.llm.substring_dedup import remove_repeated_passages
+from leadspring.llm.toxicity import ToxicityModel, fit_toxicity
 from leadspring.sources.warehouse import Source, read_as_stored
 
 MIXTURE = Mixture(weights=(5, 2, 1), share=1.0, max_epochs=3)
 SIMHASH = SimHash(shingle_words=4, radius=4)
 SHARDS = 8
+PASSAGE_BYTES = 200
+GOOD_FROM, TOXIC_FROM = 0.3, 0.5
+# One document in so many is held out from the classifiers, and from the language models.
+LABEL_FOLDS, TEXT_FOLDS = 5, 10
 
 
 def benchmark_contamination(spark: SparkSession, source: Source) -> DataFrame:
@@ -62,5 +73,68 @@ def near_duplicates(spark: SparkSession, source: Source) -> DataFrame:
     return marked.select("doc_id", digits, "component_id", "kept")
 
 
+def repeated_passages(spark: SparkSession, source: Source) -> DataFrame:
+    """Say how much of each document goes when all passages that occur twice are removed."""
+    cut = remove_repeated_passages(_texts(spark, source), PASSAGE_BYTES)
+    n_bytes = F.length(text_bytes()).cast("long")
+    return cut.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, source: Source) -> DataFrame:
+    """Score each document's chance of being good, by how well it compresses like good text."""
+    docs = _texts(spark, source)
+    model = fit_quality(docs, _training_labels(spark, source, "quality"))
+    return _predictions(docs, model.score(F.col("text")), GOOD_FROM)
+
+
+def toxicity_scores(spark: SparkSession, source: Source) -> DataFrame:
+    """Score each document's chance of being toxic, by its worst window of words."""
+    score = toxicity_model(spark, source).score(F.col("text"))
+    return _predictions(_texts(spark, source), score, TOXIC_FROM)
+
+
+def toxicity_model(spark: SparkSession, source: Source) -> ToxicityModel:
+    return fit_toxicity(_texts(spark, source), _training_labels(spark, source, "toxic"))
+
+
+def language_model_scores(spark: SparkSession, source: Source) -> DataFrame:
+    """Give each document its log probability under a PPM model, and under word frequencies."""
+    docs = _texts(spark, source).withColumn("held_out", _is_held_out(TEXT_FOLDS))
+    training = docs.where("NOT held_out")
+    words = fit_unigrams(training)
+    return score_texts(docs, words=words, ppm=fit_ppm(training)).select(
+        "doc_id",
+        "held_out",
+        "words.n_tokens",
+        "words.n_known",
+        F.lit(words.total).cast("long").alias("train_tokens"),
+        F.col("words.log10_p").alias("base_score"),
+        F.col("ppm.log10_p").alias("score"),
+        (-F.col("ppm.log10_p") / F.col("ppm.n_tokens") / math.log10(2)).alias("bits_per_byte"),
+    )
+
+
+def _is_held_out(folds: int) -> Column:
+    """A document without an id is not held out."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(0)
+
+
+def _training_labels(spark: SparkSession, source: Source, label: str) -> DataFrame:
+    labels = read_as_stored(spark, source, "labels").where(~_is_held_out(LABEL_FOLDS))
+    return labels.select("doc_id", F.col(label).alias("label"))
+
+
+def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    held_out = _is_held_out(LABEL_FOLDS).alias("held_out")
+    scored = docs.select("doc_id", held_out, score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
 def _texts(spark: SparkSession, source: Source) -> DataFrame:
     return read_as_stored(spark, source, "documents").select("doc_id", "text")
