@@ -21,6 +21,16 @@ _WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 _ISO_TIME = r"\A\d{4}-\d\d-\d\d[Tt]\d\d:\d\d(:\d\d([.,]\d+)?)?([Zz]|[+-]\d\d(:?\d\d)?)\z"
 _THROUGH_MINUTES = len("2000-01-01T00:00")
 
+# The parser gives up on a number of over 1,000 digits and on a name of over 50,000 characters.
+_LONG_DIGITS, _LONG_NAME = 300, 50_000
+_STRING_CHARACTER = r'[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4}'
+# The groups are what stays: a long name's quotes, any other string, and a number's first digits.
+_TOKENS_TO_SHORTEN = (
+    rf'(")(?:{_STRING_CHARACTER}){{{_LONG_NAME},}}+(")(?=\s*+:)'
+    r'|("(?:[^"\\]++|\\.)*+"?)'
+    rf"|(\d{{{_LONG_DIGITS}}})\d++"
+)
+
 
 def json_object(text: ColumnOrName, fields: Sequence[str]) -> Column:
     """A struct of ``fields`` as strings, or null unless ``text`` is exactly one JSON object."""
@@ -37,10 +47,14 @@ def json_objects(text: ColumnOrName, fields: Sequence[str]) -> Column:
     return _parse_sealed(text, f"array<{_struct(fields)}>", "[%s]", seal_after_objects)
 
 
-def unwrapped(value: ColumnOrName) -> Column:
-    """The text inside a ``{"value": ...}`` wrapper; anything else is returned as it is."""
+def unwrapped(text: ColumnOrName, field: str, value: ColumnOrName) -> Column:
+    """The ``value`` of a field of ``text``, or what it wraps if it is an object with a ``value``.
+
+    Only ``text`` can tell such an object from a string that merely looks like one.
+    """
     value = as_column(value)
-    return F.coalesce(F.when(value.startswith("{"), F.get_json_object(value, "$.value")), value)
+    wrapped = F.get_json_object(_within_limits(text), f"$.{field}.value")
+    return F.coalesce(F.when(value.startswith("{"), wrapped), value)
 
 
 def whole_number(text: ColumnOrName) -> Column:
@@ -58,6 +72,15 @@ def iso_instant(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_ISO_TIME), F.translate(full, "tz,", "TZ.").try_cast("timestamp"))
 
 
+def _within_limits(text: ColumnOrName) -> Column:
+    """``text`` with huge numbers and names cut short, which leaves it as valid as it was."""
+    text = as_column(text)
+    size = F.octet_length(text)
+    has_long_number = (size > _LONG_DIGITS) & text.rlike(rf"\d{{{_LONG_DIGITS}}}")
+    shortened = F.regexp_replace(text, _TOKENS_TO_SHORTEN, "$1$2$3$4")
+    return F.when((size > _LONG_NAME) | has_long_number, shortened).otherwise(text)
+
+
 def _struct(fields: Sequence[str]) -> str:
     return f"struct<{', '.join(f'{name}: string' for name in (*fields, _SEAL))}>"
 
@@ -67,7 +90,8 @@ def _parse_sealed(
 ) -> Column:
     seal = F.xxhash64(text).cast("string")
     before, after = wrapping.split("%s")
-    sealed = F.concat(F.lit("["), text, F.lit(f',{before}{{"{_SEAL}":'), seal, F.lit(f"}}{after}]"))
+    closing = F.lit(f',{before}{{"{_SEAL}":'), seal, F.lit(f"}}{after}]")
+    sealed = F.concat(F.lit("["), _within_limits(text), *closing)
 
     def first_if_sealed(pair: Column) -> Column:
         return F.when((F.size(pair) == 2) & (find_seal(pair)[_SEAL] == seal), F.get(pair, 0))

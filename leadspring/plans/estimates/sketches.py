@@ -14,6 +14,7 @@ from leadspring.operators.bloom import build_filter, screen
 from leadspring.operators.rows import not_null
 from leadspring.rules import DEFAULT_RULES, OutreachRules
 from leadspring.sources.scratch import work_folder
+from leadspring.sources.tables import renew
 from leadspring.sources.warehouse import Source, read_table
 
 # 2 ** 14 registers give a standard error of 0.8% in at most 16 kB per summary.
@@ -46,7 +47,7 @@ def approx_active_accounts(
     Any other range of dates is ``hll_sketch_estimate(hll_union_agg(summary))`` over the same table.
     """
     summaries = daily_account_summaries(read_table(spark, source, "credit_usage"))
-    summaries = (work_folder(spark, output, "active-accounts") / "summaries").save(summaries)
+    summaries = renew(work_folder(spark, output, "active-accounts") / "summaries", summaries)
     week = Window.partitionBy("capability").orderBy(F.unix_date("usage_date")).rangeBetween(-6, 0)
     return summaries.select(
         "usage_date",
@@ -121,6 +122,6 @@ def approx_do_not_contact(
     """
     sent = not_null(read_table(spark, source, "sent_leads"), "account_id").select("account_id")
     summary = build_filter(sent, "account_id", capacity=sent.distinct().count())
-    summary = (work_folder(spark, output, "do-not-contact") / "summary").save(summary)
+    summary = renew(work_folder(spark, output, "do-not-contact") / "summary", summary)
     accounts = not_null(read_table(spark, source, "accounts"), "account_id")
     return screen(accounts.select("account_id").distinct(), "account_id", summary, "maybe_sent")

@@ -15,5 +15,7 @@ SELECT *,
        CASE WHEN EXISTS (
            FROM sent_leads
            WHERE sent_leads.account_id = repeated.account_id AND sent_at < last_accepted_at
-       ) THEN 'ledger_ignored' ELSE 'not_recorded' END AS cause
+       ) THEN 'ledger_ignored' WHEN EXISTS (
+           FROM sent_leads WHERE sent_leads.account_id = repeated.account_id AND sent_at IS NULL
+       ) THEN 'undated_record' ELSE 'not_recorded' END AS cause
 FROM repeated

@@ -17,12 +17,16 @@ from leadspring.operators.joins import flag_matches
 from leadspring.operators.rows import not_null
 from leadspring.plans.leads.candidates import lead_columns
 from leadspring.rules import DEFAULT_RULES, OutreachRules
-from leadspring.sources.scratch import materialize, scratch_scope, work_folder
+from leadspring.sources.schemas import SENT_LEADS
+from leadspring.sources.scratch import work_folder
+from leadspring.sources.tables import renew
 from leadspring.sources.warehouse import Source, read_table
 
 POST_COLUMNS = ("post_id", "batch_id", "posted_at", "http_status")
 # The order in which occurrences of a lead were posted.
 POSTING_ORDER = ("posted_at", "post_id", "item_no")
+# The fields of a lead that go into its row of the ledger.
+LEDGER_FIELDS = ("user_credits", *sorted(lead_columns(DEFAULT_RULES).keys() & SENT_LEADS.names))
 
 _OLD_NAMES = {"user_credits": "total_credits", "user_actions": "total_actions"}
 _OLD_ONLY = ("workspace_creator_account_id", "sfdc_account_id", "sfdc_account_name", "crm_status")
@@ -35,11 +39,19 @@ def is_accepted() -> Column:
 
 def posted_leads(posts: DataFrame, rules: OutreachRules, fields: Sequence[str]) -> DataFrame:
     """One row per lead of each readable post, with ``item_no`` and the typed ``fields``."""
-    return _leads_and_rejects(posts, rules, fields).where("item_no IS NOT NULL").drop("body")
+    # Copies of a post are dropped after parsing, so that no readable body is shuffled.
+    return leads_in_bodies(posts.select(*POST_COLUMNS, "body"), fields, rules).distinct()
+
+
+def leads_in_bodies(
+    bodies: DataFrame, fields: Sequence[str], rules: OutreachRules = DEFAULT_RULES
+) -> DataFrame:
+    """Replace each readable ``body`` by a row per lead, with ``item_no`` and typed ``fields``."""
+    return _leads_and_rejects(bodies, rules, fields).where("item_no IS NOT NULL").drop("body")
 
 
 def _leads_and_rejects(posts: DataFrame, rules: OutreachRules, fields: Sequence[str]) -> DataFrame:
-    """As ``posted_leads``, plus a row with the ``body`` and no ``item_no`` per unreadable post."""
+    """As ``leads_in_bodies``, plus a row with the ``body`` and no ``item_no`` per other post."""
     types = lead_columns(rules) | dict.fromkeys(_OLD_ONLY, "string")
 
     def field(name: str) -> Column:
@@ -49,17 +61,14 @@ def _leads_and_rejects(posts: DataFrame, rules: OutreachRules, fields: Sequence[
             text = F.regexp_replace(text, r"\.0+\z", "")
         return text.try_cast(types[name]).alias(name)
 
-    parsed = posts.distinct().withColumn(
-        "leads", json_objects("body", [*fields, *_OLD_NAMES.values()])
-    )
+    parsed = posts.withColumn("leads", json_objects("body", [*fields, *_OLD_NAMES.values()]))
     return (
         parsed.withColumn("is_readable", F.col("leads").isNotNull())
         .withColumn("body", F.when(~F.col("is_readable"), F.col("body")))
         .select("*", F.posexplode_outer("leads").alias("place", "lead"))
         .where("place IS NOT NULL OR NOT is_readable")
         .select(
-            *POST_COLUMNS,
-            "body",
+            *posts.columns,
             (F.col("place") + 1).alias("item_no"),
             F.col("lead.total_credits").isNotNull().alias("is_old_format"),
             *map(field, fields),
@@ -75,17 +84,14 @@ def posted_leads_parse(
 ) -> DataFrame:
     """Store the posted leads of both formats as one table, and quarantine unreadable bodies.
 
-    The table ``leads`` has every field; the result shows the ones that identify and size a lead.
+    The table ``posted`` has the partitions ``kind=lead``, with all fields, and ``kind=quarantine``.
+    The result shows the fields that identify and size a lead.
     """
-    folder = work_folder(spark, output, "posted-leads")
-    posts = read_table(spark, source, "webhook_posts")
-    with scratch_scope(spark):
-        items = materialize(_leads_and_rejects(posts, rules, [*lead_columns(rules), *_OLD_ONLY]))
-        leads, _ = (folder / "posted").save_together(
-            leads=items.where("item_no IS NOT NULL").drop("body"),
-            quarantine=items.where("item_no IS NULL").select(*POST_COLUMNS, "body"),
-        )
-    return leads.select(
+    posts = read_table(spark, source, "webhook_posts").select(*POST_COLUMNS, "body")
+    items = _leads_and_rejects(posts, rules, [*lead_columns(rules), *_OLD_ONLY]).distinct()
+    items = items.withColumn("kind", F.when(F.isnull("item_no"), "quarantine").otherwise("lead"))
+    stored = renew(work_folder(spark, output, "posted-leads") / "posted", items, ["kind"])
+    return stored.where("kind = 'lead'").select(
         "post_id",
         "item_no",
         "is_old_format",
@@ -134,7 +140,8 @@ def duplicate_deliveries(
     """Find the accounts that the receiver accepted in more than one batch, and the likely cause.
 
     The ``cause`` is ``ledger_ignored`` if the ledger held the account before its last batch was
-    accepted, and ``not_recorded`` if it did not.
+    accepted, and ``not_recorded`` if it did not. It is ``undated_record`` where a ledger row
+    without a time leaves that open.
     """
     posts = read_table(spark, source, "webhook_posts").where(is_accepted())
     repeated = (
@@ -150,9 +157,15 @@ def duplicate_deliveries(
         .where("batches > 1")
     )
     ledger = read_table(spark, source, "sent_leads")
-    recorded = ledger.groupBy("account_id").agg(F.min("sent_at").alias("recorded_at"))
-    was_known = F.col("recorded_at") < F.col("last_accepted_at")
-    cause = F.when(was_known, "ledger_ignored").otherwise("not_recorded").alias("cause")
+    recorded = ledger.groupBy("account_id").agg(
+        F.min("sent_at").alias("recorded_at"), F.bool_or(F.isnull("sent_at")).alias("is_undated")
+    )
+    cause = (
+        F.when(F.col("recorded_at") < F.col("last_accepted_at"), "ledger_ignored")
+        .when(F.col("is_undated"), "undated_record")
+        .otherwise("not_recorded")
+        .alias("cause")
+    )
     return repeated.join(recorded, "account_id", "left").select(*repeated.columns, cause)
 
 

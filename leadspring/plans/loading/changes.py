@@ -12,7 +12,7 @@ from leadspring.operators.rows import first_per_key, last_per_key, not_null
 from leadspring.rules import DEFAULT_RULES, OutreachRules
 from leadspring.sources.schemas import WORKSPACES
 from leadspring.sources.scratch import materialize_counting, work_folder
-from leadspring.sources.tables import DELETED, KeyedTable
+from leadspring.sources.tables import DELETED, KeyedTable, renew
 from leadspring.sources.warehouse import Source, read_table
 
 _LOGGED = ("plan_name", "billable_accounts")
@@ -86,4 +86,4 @@ def workspace_plan_history(
     """
     states = plan_states(read_table(spark, source, "workspace_changes"))
     history = to_periods(states, "workspace_id", "changed_at", ["plan_name", "is_deleted"])
-    return (work_folder(spark, output, "plan-history") / "plan_history").save(history)
+    return renew(work_folder(spark, output, "plan-history") / "plan_history", history)

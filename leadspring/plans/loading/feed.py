@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadspring.functions.strict_json import iso_instant, json_object, unwrapped, whole_number
+from leadspring.functions.times import EPOCH, utc_date
 from leadspring.operators.joins import drop_matches, union_all
 from leadspring.operators.rows import last_per_key
-from leadspring.sources.schemas import CREDIT_USAGE, FED_USAGE, QUARANTINED_LINES
-from leadspring.sources.scratch import (
-    materialize,
-    materialize_counting,
-    scratch_scope,
-    work_folder,
-)
-from leadspring.sources.tables import AppendTable, KeyedTable
+from leadspring.sources.schemas import CREDIT_USAGE, FED_USAGE, QUARANTINED_LINES, USAGE_PARTITION
+from leadspring.sources.scratch import materialize_counting, materialize_measuring, work_folder
+from leadspring.sources.tables import DELETED, AppendTable, KeyedTable, renew
 from leadspring.sources.warehouse import Source, read_table
 
 USAGE_VALUES = ("workspace_id", "account_id", "capability", "micro_credits", "created_at")
@@ -33,7 +29,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     objects = lines.withColumn("object", json_object("raw_line", USAGE_FIELDS))
     texts = objects.withColumns(
-        {f"{name}_text": unwrapped(f"object.{name}") for name in _TYPED_FIELDS}
+        {f"{name}_text": unwrapped("raw_line", name, f"object.{name}") for name in _TYPED_FIELDS}
     )
     typed = texts.withColumns(
         {name: F.col(f"object.{name}") for name in USAGE_FIELDS}
@@ -70,16 +66,13 @@ def usage_feed_normalize(
     """Store the feed's good lines as typed usage, and its bad lines with the reason.
 
     A bad line never fails the job, and keeps its raw text in the quarantine so that it can be
-    mended and fed again. The result has one row per line.
+    mended and fed again. They are the partitions ``kind=usage`` and ``kind=quarantine`` of the
+    table ``normalized``. The result has one row per line.
     """
-    folder = work_folder(spark, output, "feed")
-    with scratch_scope(spark):
-        parsed = materialize(parse_lines(read_table(spark, source, "usage_feed").distinct()))
-        good, bad = (folder / "normalized").save_together(
-            usage=good_lines(parsed), quarantine=bad_lines(parsed)
-        )
-    lines = union_all([good.withColumn("status", F.lit("ok")), bad])
-    return lines.select("line_id", "status", *USAGE_FIELDS)
+    kind = F.when(F.col("status") == "ok", "usage").otherwise("quarantine")
+    lines = parse_lines(read_table(spark, source, "usage_feed")).distinct().withColumn("kind", kind)
+    stored = renew(work_folder(spark, output, "feed") / "normalized", lines, ["kind"])
+    return stored.select("line_id", "status", *USAGE_FIELDS)
 
 
 def usage_upserts(usage: DataFrame, lines: DataFrame) -> DataFrame:
@@ -101,6 +94,7 @@ def usage_upserts(usage: DataFrame, lines: DataFrame) -> DataFrame:
             *USAGE_FIELDS,
             F.coalesce("stored_at", "fed_at").alias("received_at"),
             F.when(F.isnull("stored"), "inserted").otherwise("updated").alias("outcome"),
+            F.col("stored.created_at").alias("was_created_at"),
         )
     )
 
@@ -108,23 +102,42 @@ def usage_upserts(usage: DataFrame, lines: DataFrame) -> DataFrame:
 def usage_feed_merge(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Upsert the feed into a working copy of the usage table, and return the merged table.
 
-    The copy is made once. Each later merge into the same ``output`` writes only the rows that it
-    changes, and ``outcome`` tells what this merge did to each row.
+    The copy is made once, with a partition per day, so ``output`` is a source of which the daily
+    run opens eight days. Each later merge into it writes only the rows that it changes, and
+    ``outcome`` tells what this merge did to each row.
     """
+    usage, feed = (read_table(spark, source, name) for name in ("credit_usage", "usage_feed"))
     folder = work_folder(spark, output, "usage-merge")
-    table = KeyedTable(folder / "usage", CREDIT_USAGE, ["usage_id"])
+    by_day = USAGE_PARTITION, _filed_under("created_at")
+    table = KeyedTable(folder / "credit_usage", CREDIT_USAGE, ["usage_id"], by_day)
     quarantine = AppendTable(folder / "quarantine", QUARANTINED_LINES)
-    table.merge(0, read_table(spark, source, "credit_usage").distinct())
+    table.merge(0, usage.distinct())
 
-    parsed = materialize(parse_lines(read_table(spark, source, "usage_feed").distinct()))
+    parsed, ids = materialize_measuring(
+        parse_lines(feed).distinct(), least=F.min("usage_id"), greatest=F.max("usage_id")
+    )
     rejects = drop_matches(bad_lines(parsed), quarantine.read(), "line_id")
     if not rejects.isEmpty():
         quarantine.append(quarantine.next_version(), rejects)
     version = table.next_version()
     stored = table.read(before=version)
-    upserts, size = materialize_counting(usage_upserts(stored, good_lines(parsed)))
+    in_range = stored.where(F.col("usage_id").between(ids["least"], ids["greatest"]))
+    upserts, size = materialize_counting(usage_upserts(in_range, good_lines(parsed)))
+    updates = upserts.where("outcome = 'updated'")
     if size:
-        table.merge_next(version, upserts)
-    kept = stored.join(upserts.where("outcome = 'updated'"), "usage_id", "left_anti")
+        changes = [upserts.withColumn(DELETED, F.lit(False)), _leaving_their_day(updates)]
+        table.merge_next(version, union_all(changes))
+    kept = stored.join(updates, "usage_id", "left_anti")
     merged = union_all([kept.withColumn("outcome", F.lit("unchanged")), upserts])
     return merged.select(*USAGE_FIELDS, "outcome")
+
+
+def _filed_under(time: str) -> Column:
+    """The day of a row's partition. Rows without a time lie in that of 1970-01-01."""
+    return F.coalesce(utc_date(time), F.lit(EPOCH.date()))
+
+
+def _leaving_their_day(updates: DataFrame) -> DataFrame:
+    """Deletions, from the day that it was filed under, of each row that moves to another."""
+    moved = updates.where(_filed_under("created_at") != _filed_under("was_created_at"))
+    return moved.selectExpr("usage_id", "was_created_at AS created_at", f"true AS {DELETED}")

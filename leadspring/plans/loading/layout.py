@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from leadspring.functions.credits import total_credits
 from leadspring.functions.times import utc_date
 from leadspring.plans.leads.usage import USER
-from leadspring.sources.schemas import USAGE_PARTITION
-from leadspring.sources.scratch import work_folder
+from leadspring.sources.schemas import CREDIT_USAGE, USAGE_PARTITION
+from leadspring.sources.scratch import materialize, work_folder
+from leadspring.sources.tables import DailyTable
 from leadspring.sources.warehouse import Source, read_table
 
 # Rebalancing alone goes by compressed size, and would leave many copies of one row in one task.
@@ -19,23 +20,40 @@ _SALTS_PER_DAY = 16
 def usage_partition_by_date(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Copy the usage table into one partition per day, and return each day's totals.
+    """Keep a copy of the usage table with one partition per day, and return each day's totals.
 
-    With the copy as its source, the daily run opens eight days instead of the whole history. Every
-    row is kept; those without a time form a partition of their own. A busy day is split over as
-    many files as it needs, and each file is sorted by user, which makes it smaller.
+    With ``output`` as its source, the daily run opens eight days instead of the whole history.
+    Every row is kept; those without a time form a partition of their own. A later call writes only
+    the days whose checksum has changed. A busy day is split over as many files as it needs, and
+    each file is sorted by user, which makes it smaller.
     """
-    by_date = (
-        read_table(spark, source, "credit_usage")
-        .withColumn(USAGE_PARTITION, utc_date("created_at"))
-        .withColumn("salt", F.spark_partition_id() % _SALTS_PER_DAY)
+    usage = read_table(spark, source, "credit_usage")
+    usage = usage.withColumn(USAGE_PARTITION, utc_date("created_at"))
+    folder = work_folder(spark, output, "usage-by-date") / "credit_usage"
+    table = DailyTable(folder, usage.schema, USAGE_PARTITION)
+    row_hash = F.xxhash64(*(F.xxhash64(name) for name in CREDIT_USAGE.names))
+    days = materialize(
+        usage.groupBy(F.col(USAGE_PARTITION).alias("usage_date")).agg(
+            F.count("*").alias("actions"),
+            total_credits().alias("credits"),
+            F.sum(row_hash.cast("decimal(28, 0)")).cast("string").alias("checksum"),
+        )
+    )
+    # The calendar bounds the days, whatever the size of the table.
+    checksums = dict(days.select(F.col("usage_date").cast("string"), "checksum").collect())
+    version, stored = table.next_version(), dict(table.last_note().get("checksums", []))
+    changed = {day for day, _ in checksums.items() ^ stored.items()}
+    if changed or not version:
+        is_changed = F.col(USAGE_PARTITION).cast("string").isin(list(changed - {None}))
+        rows = usage.where(F.when(F.isnull(USAGE_PARTITION), None in changed).otherwise(is_changed))
+        table.replace(version, changed, _in_files(rows), {"checksums": list(checksums.items())})
+    return days.drop("checksum")
+
+
+def _in_files(usage: DataFrame) -> DataFrame:
+    return (
+        usage.withColumn("salt", F.spark_partition_id() % _SALTS_PER_DAY)
         .hint("rebalance", USAGE_PARTITION, "salt")
         .drop("salt")
         .sortWithinPartitions(USAGE_PARTITION, *USER)
     )
-    table = work_folder(spark, output, "usage-by-date") / "credit_usage.parquet"
-    return (
-        table.save(by_date, [USAGE_PARTITION])
-        .groupBy(F.col(USAGE_PARTITION).alias("usage_date"))
-        .agg(F.count("*").alias("actions"), total_credits().alias("credits"))
-    )

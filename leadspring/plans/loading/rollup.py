@@ -12,11 +12,12 @@ from leadspring.operators.joins import union_all
 from leadspring.operators.rows import not_null
 from leadspring.rules import DEFAULT_RULES, OutreachRules
 from leadspring.sources.folders import Folder
-from leadspring.sources.scratch import work_folder
+from leadspring.sources.scratch import materialize, work_folder
 from leadspring.sources.tables import DailyTable
 from leadspring.sources.warehouse import Source, read_table
 
 _KEYS = ("usage_date", "workspace_id", "account_id")
+_MEASURES = ("micro_credits", "actions")
 _COLUMNS = (
     "usage_date date, workspace_id string, account_id string, "
     "micro_credits bigint, actions bigint, last_load int"
@@ -28,36 +29,66 @@ def daily_usage_table(folder: Folder) -> DailyTable:
 
 
 def apply_load(table: DailyTable, usage: DataFrame, until: datetime | None = None) -> None:
-    """Add the rows received since the last load and before ``until``, or all that have come.
+    """Add all rows received before ``until``, or all that have come, which the table still lacks.
 
     Only the dates that occur in the load are read and written again. The end of the load is stored
-    together with its rows, so a load that is applied a second time adds nothing. This relies on
-    ``received_at``: a row that turns up after the load for its time has run is not counted.
+    together with its rows, so a load that is applied a second time adds nothing. So is the number
+    of usage rows before that end. If it has changed by the next load, rows have landed behind the
+    end, and those are found by comparing the table with the usage.
     """
-    load_no = table.next_version()
-    since = datetime.fromisoformat(table.note(load_no - 1)["until"]) if load_no else None
+    load_no, note = table.next_version(), table.last_note()
+    since = datetime.fromisoformat(note["until"]) if note else None
     if since and until and until <= since:
         return
-    rows = not_null(usage, "workspace_id", "created_at").withColumns(
-        {"usage_date": utc_date("created_at"), "actions": F.lit(1), "last_load": F.lit(load_no)}
-    )
-    rows = rows.where(F.col("received_at") >= since) if since else rows
-    rows = rows.where(F.col("received_at") < until) if until else rows
+    usage_date = F.when(F.isnotnull("workspace_id"), utc_date("created_at"))
+    usage = usage.withColumn("usage_date", usage_date)
+    is_new = F.col("received_at") >= since if since else F.lit(True)
+    is_due = F.col("received_at") < until if until else F.lit(True)
     # The calendar bounds the set of dates, whatever the size of the load.
-    dates, last = rows.agg(F.collect_set("usage_date"), F.unix_micros(F.max("received_at"))).first()
-    if not until and not dates:
+    arrivals = usage.where(is_new).agg(
+        F.collect_set(F.when(is_due, F.col("usage_date"))),
+        F.unix_micros(F.max("received_at")),
+        F.count("*"),
+        F.count_if(is_due),
+    )
+    dates, last, new_rows, due_rows = arrivals.first()
+    # Parquet answers a plain count from its footers, so no earlier row is read for this.
+    earlier_rows = usage.count() - new_rows if since else 0
+    additions = [_actions(usage.where(is_new & is_due))]
+    if since and earlier_rows != note["rows"]:
+        additions.append(materialize(_stragglers(usage.where(~is_new), table.read(load_no))))
+        dates += additions[-1].agg(F.collect_set("usage_date")).first()[0]
+    elif not until and not new_rows:
         return
-    until = until or EPOCH + (last + 1) * MICROSECOND
+
+    until = until or (EPOCH + (last + 1) * MICROSECOND if new_rows else since)
+    load = union_all(additions).withColumn("last_load", F.lit(load_no))
     days = (
-        union_all([rows, table.read(before=load_no, dates=dates)])
+        union_all([load, table.read(before=load_no, dates=dates)])
         .groupBy(*_KEYS)
         .agg(
             F.sum("micro_credits").alias("micro_credits"),
             F.sum("actions").alias("actions"),
             F.max("last_load").alias("last_load"),
         )
+        .hint("rebalance", "usage_date")
     )
-    table.replace(load_no, days, note={"until": until.isoformat()})
+    reached = {"until": until.isoformat(), "rows": earlier_rows + due_rows}
+    table.replace(load_no, dates, days, reached)
+
+
+def _actions(usage: DataFrame) -> DataFrame:
+    return not_null(usage, "usage_date").select(*_KEYS, "micro_credits", F.lit(1).alias("actions"))
+
+
+def _stragglers(usage: DataFrame, stored: DataFrame) -> DataFrame:
+    """What ``usage`` holds beyond the ``stored`` totals. Dates that agree are not shuffled."""
+    taken_back = stored.select(*_KEYS, *(F.negate(name).alias(name) for name in _MEASURES))
+    balance = union_all([_actions(usage), taken_back])
+    sums = [F.sum(name).alias(name) for name in _MEASURES]
+    short = balance.groupBy("usage_date").agg(*sums).where("actions > 0").select("usage_date")
+    on_short_dates = balance.where(F.col("usage_date").isin([day for [day] in short.collect()]))
+    return on_short_dates.groupBy(*_KEYS).agg(*sums).where("actions > 0")
 
 
 def daily_usage_rollup_refresh(

@@ -15,8 +15,8 @@ from leadspring.operators.rows import not_null
 from leadspring.rules import DEFAULT_RULES, OutreachRules
 from leadspring.session import side_by_side
 from leadspring.sources.literals import literal_rows
-from leadspring.sources.schemas import RECORD_IDS, SCHEMAS, schema_faults
-from leadspring.sources.warehouse import Source, read_as_stored, read_table
+from leadspring.sources.schemas import RECORD_IDS
+from leadspring.sources.warehouse import Source, open_tables, read_as_stored, read_table
 
 # The leads may be kept under either of two names, so both are tried.
 PROBED_TABLES = (
@@ -88,17 +88,6 @@ def row_checks(rules: OutreachRules) -> dict[str, dict[str, Column]]:
     }
 
 
-def check_schemas(spark: SparkSession, source: Source, names: Sequence[str]) -> None:
-    """Raise if a table lacks a declared column or holds it with another type."""
-    faults = [
-        f"{name}.{fault}"
-        for name in names
-        for fault in schema_faults(SCHEMAS[name], read_as_stored(spark, source, name).schema)
-    ]
-    if faults:
-        raise ValueError(f"the tables differ from their declared schemas: {'; '.join(faults)}")
-
-
 def source_quality_audit(
     spark: SparkSession, source: Source, rules: OutreachRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -108,7 +97,7 @@ def source_quality_audit(
     schema raises instead, as its counts would mean nothing.
     """
     checks = row_checks(rules)
-    check_schemas(spark, source, list(checks))
+    source = open_tables(spark, source, list(checks))
     reports = []
     for name, table_checks in checks.items():
         table = read_table(spark, source, name)

@@ -46,11 +46,22 @@ class Folder:
     def is_file(self) -> bool:
         return self._fs.isFile(self._location)
 
+    def size(self) -> int:
+        """The bytes of all files below this folder."""
+        return self._fs.getContentSummary(self._location).getLength()
+
+    def qualified_path(self) -> str:
+        """The path with its file system, the same however it was spelt."""
+        return self._fs.makeQualified(self._location).toString()
+
     def names(self) -> list[str]:
         """The published entries of this folder, sorted."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._location))
+        # Joined inside the JVM, any number of entries costs the same few calls into it.
+        paths = self._hadoop("fs.FileUtil").stat2Paths(self._fs.listStatus(self._location))
+        listed = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listed.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def numbers(self) -> list[int]:
@@ -81,15 +92,6 @@ class Folder:
             raise FileExistsError(f"{self.path} already exists")
         return self.read(rows.schema).select(*rows.columns)
 
-    def save_together(self, **tables: DataFrame) -> list[DataFrame]:
-        """``save`` for several tables, which appear as subfolders all at once."""
-        with self.draft() as draft:
-            for name, rows in tables.items():
-                rows.write.parquet((draft / name).path)
-            if not self.publish(draft):
-                raise FileExistsError(f"{self.path} already exists")
-        return [(self / name).read(rows.schema) for name, rows in tables.items()]
-
     def save_once(
         self, rows: DataFrame, partition_by: Sequence[str] = (), note: dict | None = None
     ) -> bool:
@@ -162,13 +164,16 @@ class Folder:
         finally:
             self._fs.delete(folder._location, True)
 
+    def _hadoop(self, name: str) -> Any:
+        return getattr(self.spark._jvm, f"org.apache.hadoop.{name}")
+
     @property
     def _parent(self) -> Folder:
         return Folder(self.spark, self._location.getParent().toString() or ".")
 
     @cached_property
     def _location(self) -> Any:
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._hadoop("fs.Path")(self.path)
 
     @cached_property
     def _fs(self) -> Any:

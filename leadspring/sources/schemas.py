@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -80,6 +82,8 @@ WORKSPACE_CHANGES = _table(
     is_deleted=BooleanType(),
     changed_at=INSTANT,
 )
+HOLDOUT_ARMS = _table(assignment_id=LONG, workspace_id=TEXT, arm=TEXT, assigned_at=INSTANT)
+ABUSE_REVIEWS = _table(review_id=LONG, account_id=TEXT, verdict=TEXT, reviewed_at=INSTANT)
 
 # The usage table may be partitioned by this further column: the UTC date of ``created_at``.
 USAGE_PARTITION = "created_utc_date"
@@ -98,6 +102,8 @@ SCHEMAS = {
     "webhook_posts": WEBHOOK_POSTS,
     "usage_feed": USAGE_FEED,
     "workspace_changes": WORKSPACE_CHANGES,
+    "holdout_arms": HOLDOUT_ARMS,
+    "abuse_reviews": ABUSE_REVIEWS,
 }
 
 # Tables in which rows with the same value in this column are exact copies of each other.
@@ -108,17 +114,40 @@ RECORD_IDS = {
     "webhook_posts": "post_id",
     "usage_feed": "line_id",
     "workspace_changes": "change_id",
+    "holdout_arms": "assignment_id",
+    "abuse_reviews": "review_id",
+}
+
+_NARROWER_TYPES = {
+    "bigint": ("tinyint", "smallint", "int"),
+    "int": ("tinyint", "smallint"),
+    "double": ("float",),
 }
 
 
-def schema_faults(declared: StructType, stored: StructType) -> list[str]:
-    """The declared columns that ``stored`` lacks or holds with another type."""
-    found = {field.name: field.dataType for field in stored}
+class ColumnFault(NamedTuple):
+    column: str
+    problem: str
+
+
+class SchemaMismatch(ValueError):
+    """A stored table lacks declared columns, or holds them with other types."""
+
+    def __init__(self, table: str, faults: list[ColumnFault]) -> None:
+        super().__init__(table, faults)
+        self.table, self.faults = table, faults
+
+    def __str__(self) -> str:
+        return "; ".join(f"{self.table}.{column} is {problem}" for column, problem in self.faults)
+
+
+def schema_faults(declared: StructType, stored: StructType) -> list[ColumnFault]:
+    """The declared columns that ``stored`` lacks, or holds with a type that cannot be widened."""
+    found = {field.name.lower(): field.dataType.simpleString() for field in stored}
     faults = []
     for field in declared:
-        if field.name not in found:
-            faults.append(f"{field.name} is missing")
-        elif found[field.name] != field.dataType:
-            kinds = found[field.name].simpleString(), field.dataType.simpleString()
-            faults.append(f"{field.name} is {kinds[0]} instead of {kinds[1]}")
+        kind, wanted = found.get(field.name), field.dataType.simpleString()
+        if kind not in (wanted, "void", *_NARROWER_TYPES.get(wanted, ())):
+            problem = f"{kind} instead of {wanted}" if kind else "missing"
+            faults.append(ColumnFault(field.name, problem))
     return faults

@@ -8,21 +8,22 @@ does nothing, and a table can be read as it was before any version. A step that
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from leadspring.operators.rows import last_per_key, shared
 from leadspring.sources.folders import Folder
 from leadspring.sources.ledger import Ledger
 from leadspring.sources.literals import no_rows
-from leadspring.sources.scratch import materialize
 
 DELETED = "_deleted"
 _VERSION = "version"
 
+# For each partition's folder name, the versions that hold its rows, oldest first, with their bytes.
+Pieces = dict[str, list[list[int]]]
+
 
 class _VersionedTable:
     def __init__(self, folder: Folder, schema: StructType | str) -> None:
@@ -39,19 +40,14 @@ class _VersionedTable:
     def next_version(self) -> int:
         return max(self.versions(), default=-1) + 1
 
-    def note(self, version: int) -> dict:
-        return self._folder_of(version).read_note()
+    def last_note(self, before: int | None = None) -> dict:
+        """The note of the newest version; empty if there is none."""
+        earlier = [before - 1] if before and self.has(before - 1) else self.versions(before)
+        return self._folder_of(earlier[-1]).read_note() if earlier else {}
 
     def _folder_of(self, version: int) -> Folder:
         return self.folder / f"{_VERSION}={version}"
 
-    def _is_due(self, version: int) -> bool:
-        """Whether a version that builds on the earlier ones has yet to be written."""
-        versions = self.versions()
-        if version not in versions and version < max(versions, default=-1):
-            raise ValueError(f"{self.folder.path} is already past version {version}")
-        return version not in versions
-
     def _scan(self, folders: Sequence[Folder], schema: StructType | None = None) -> DataFrame:
         """One scan of some subfolders, with the columns that their names spell out."""
         schema = schema or self.schema
@@ -67,67 +63,125 @@ class AppendTable(_VersionedTable):
     def append(self, version: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` unless the version exists, and return what the version holds."""
         self._folder_of(version).save_once(rows.to(self.schema))
-        return self.read_version(version)
-
-    def read_version(self, version: int) -> DataFrame:
         return self._scan([self._folder_of(version)])
 
     def read(self, before: int | None = None) -> DataFrame:
         return self._scan([self._folder_of(version) for version in self.versions(before)])
 
 
-class DailyTable(_VersionedTable):
-    """A table with a partition per date. A version replaces some dates and leaves the others.
+class SnapshotTable(_VersionedTable):
+    """A table that each version replaces whole."""
 
-    This is Spark's dynamic partition overwrite, except that a load's partitions appear at once.
-    """
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Publish ``rows`` as the next version, and read them back."""
+        note = {"schema": self.schema.jsonValue()}
+        while True:
+            target = self._folder_of(self.next_version())
+            if target.save_once(rows, partition_by, note):
+                return self._scan([target])
 
-    def __init__(self, folder: Folder, schema: StructType | str, date_column: str) -> None:
+    def read(self) -> DataFrame:
+        return self._scan([self._folder_of(version) for version in self.versions()[-1:]])
+
+    def obsolete_paths(self) -> list[str]:
+        return [self._folder_of(version).path for version in self.versions()[:-1]]
+
+
+def renew(folder: Folder, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Make ``rows`` the content of the ``SnapshotTable`` in ``folder``, and read them back."""
+    return SnapshotTable(folder, rows.schema).replace(rows, partition_by)
+
+
+class _PartitionedTable(_VersionedTable):
+    """Each version's note lists the pieces that make up the table, so no read goes through all."""
+
+    def __init__(self, folder: Folder, schema: StructType | str, partition: str) -> None:
         super().__init__(folder, schema)
-        self.date_column = date_column
+        self.partition = partition
 
-    def replace(self, version: int, rows: DataFrame, note: dict | None = None) -> bool:
-        """Replace the dates that occur in ``rows``; false if the version was written before."""
-        if not self._is_due(version):
+    def obsolete_paths(self) -> list[str]:
+        """Pieces that no read or repeated step needs; a retention job may remove them."""
+        versions = self.versions()
+        states = self._pieces(), self._pieces(before=max(versions, default=0))
+        needed = {folder.path for pieces in states for folder in self._folders(pieces)}
+        folders = map(self._folder_of, versions)
+        stored = ((folder / name).path for folder in folders for name in folder.names())
+        return [path for path in stored if path not in needed]
+
+    def _is_due(self, version: int) -> bool:
+        """Whether a version that builds on the earlier ones has yet to be written."""
+        if self.has(version):
             return False
-        rows = rows.to(self.schema).hint("rebalance", self.date_column)
-        note = {"schema": self.schema.jsonValue(), "date_column": self.date_column, **(note or {})}
-        return self._folder_of(version).save_once(rows, [self.date_column], note)
+        if version < self.next_version():
+            raise ValueError(f"{self.folder.path} is already past version {version}")
+        return True
 
-    def read(self, before: int | None = None, dates: Iterable[date] | None = None) -> DataFrame:
-        newest = {partition.name: partition for partition in self._partitions(before)}
-        wanted = newest if dates is None else (f"{self.date_column}={day}" for day in dates)
-        return self._scan([newest[name] for name in wanted if name in newest])
+    def _pieces(self, before: int | None = None, partitions: Iterable | None = None) -> Pieces:
+        pieces = self.last_note(before).get("pieces", {})
+        names = pieces if partitions is None else map(self._name_of, partitions)
+        return {name: pieces[name] for name in names if name in pieces}
 
-    def obsolete_paths(self) -> list[str]:
-        """Partitions that a later version has replaced; a retention job may remove them."""
-        partitions = self._partitions()
-        newest = {partition.name: partition for partition in partitions}
-        return [old.path for old in partitions if old is not newest[old.name]]
+    def _name_of(self, value: object) -> str:
+        return f"{self.partition}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+
+    def _folders(self, pieces: Pieces, which: slice = slice(None)) -> list[Folder]:
+        named = ((version, name) for name, own in pieces.items() for version, _ in own[which])
+        return [self._folder_of(version) / name for version, name in named]
+
+    def _publish(self, version: int, rows: DataFrame, kept: Pieces, note: dict) -> bool:
+        """Make the table consist of ``rows`` on top of the pieces that are ``kept``."""
+        target = self._folder_of(version)
+        with target.draft() as draft:
+            rows.write.partitionBy(self.partition).parquet(draft.path)
+            sizes = {name: (draft / name).size() for name in draft.names()}
+            grown = {name: [*kept.get(name, []), [version, size]] for name, size in sizes.items()}
+            layout = {"schema": self.schema.jsonValue(), "partition": self.partition}
+            draft.write_note({**layout, "pieces": kept | grown, **note})
+            return target.publish(draft)
+
+
+class DailyTable(_PartitionedTable):
+    """A table with a partition per date. A version replaces some dates and leaves the others.
 
-    def _partitions(self, before: int | None = None) -> list[Folder]:
-        versions = map(self._folder_of, self.versions(before))
-        return [version / name for version in versions for name in version.names()]
+    This is Spark's dynamic partition overwrite, except that a load's partitions appear at once.
+    """
+
+    def replace(
+        self, version: int, dates: Iterable, rows: DataFrame, note: dict | None = None
+    ) -> bool:
+        """Make ``rows`` all that ``dates`` hold; false if the version was written before."""
+        replaced = set(map(self._name_of, dates))
+        kept = {name: own for name, own in self._pieces(version).items() if name not in replaced}
+        return self._is_due(version) and self._publish(version, rows, kept, note or {})
 
+    def read(self, before: int | None = None, dates: Iterable | None = None) -> DataFrame:
+        return self._scan(self._folders(self._pieces(before, dates)))
 
-class KeyedTable(_VersionedTable):
+
+class KeyedTable(_PartitionedTable):
     """A table with one row per key, whose versions hold only the rows that changed.
 
-    A merge costs as much as its changes. Every ``snapshot_every`` versions the whole table is
-    written instead, which bounds the work of a read and makes all earlier versions obsolete.
+    A merge adds one piece to each partition that it touches. Once a partition has ``most_pieces``,
+    the next merge folds its newest ones together, and leaves alone those that are far larger. A
+    read so opens a bounded number of pieces, and old rows are seldom written again.
+
+    ``partition_by`` names a value that is derived from the row and never null, such as its date.
+    Keys are unique within it. Without keys the table is a log, to which a merge only adds.
     """
 
     def __init__(
         self,
         folder: Folder,
         schema: StructType | str,
-        keys: Sequence[str],
-        snapshot_every: int = 16,
+        keys: Sequence[str] = (),
+        partition_by: tuple[str, Column] | None = None,
+        most_pieces: int = 12,
     ) -> None:
-        super().__init__(folder, schema)
-        self.keys = list(keys)
-        self.snapshot_every = snapshot_every
-        self._change_schema = StructType([*self.schema, StructField(DELETED, BooleanType())])
+        name, self._partition_value = partition_by or ("part", F.lit(0))
+        super().__init__(folder, schema, name)
+        self.keys, self.most_pieces = list(keys), most_pieces
+        self._is_partitioned = partition_by is not None
+        self._piece_schema = self._as_piece(no_rows(folder.spark, self.schema), 0).schema
 
     def merge(self, version: int, changes: DataFrame) -> bool:
         """Upsert ``changes``, one row per key; rows whose ``DELETED`` is true remove their key.
@@ -136,64 +190,76 @@ class KeyedTable(_VersionedTable):
         """
         if not self._is_due(version):
             return False
-        if DELETED not in changes.columns:
-            changes = changes.withColumn(DELETED, F.lit(False))
-        rows, chain = changes.to(self._change_schema), self._chain(version)
-        is_snapshot = not 0 < len(chain) < self.snapshot_every
-        if is_snapshot:
-            rows = self._apply(self._resolve(chain), materialize(rows) if chain else rows)
-        note = {"schema": self.schema.jsonValue(), "keys": self.keys, "snapshot": is_snapshot}
-        return self._folder_of(version).save_once(rows, note=note)
+        kept, folded = {}, {}
+        for name, own in self._pieces(before=version).items():
+            stay = self._pieces_to_keep([size for _, size in own])
+            kept[name], folded[name] = own[:stay], own[stay:]
+        rows = self._as_piece(changes, version)
+        if folders := self._folders(folded):
+            rows = self._newest(rows.unionByName(self._scan(folders, self._piece_schema)))
+        if self._is_partitioned:
+            rows = rows.hint("rebalance", self.partition)
+        elif folders:
+            # Files that each hold one range of the first column let a lookup skip the others.
+            rows = rows.repartitionByRange(self.schema.names[0])
+        kind = self._piece_schema[self.partition].dataType.simpleString()
+        note = {"keys": self.keys, "partition_type": kind if self._is_partitioned else None}
+        return self._publish(version, rows.drop(_VERSION), kept, note)
 
     def merge_next(self, version: int, changes: DataFrame) -> None:
         """``merge`` for a writer that took ``next_version``, which fails if another was faster."""
         if not self.merge(version, changes):
             raise RuntimeError(f"another job has changed {self.folder.path}; run this one again")
 
-    def add_up(self, version: int, totals: DataFrame) -> bool:
-        """``merge`` that adds the values in ``totals`` to those stored under the same key."""
+    def add_up(self, version: int, totals: DataFrame, partitions: Iterable | None = None) -> bool:
+        """``merge`` that adds ``totals``, which lie in ``partitions``, to the stored values."""
         totals = shared(totals)
-        stored = self._match(self.read(before=version), totals, "left_semi")
+        stored = _match(self.read(version, partitions), totals, self.keys, "left_semi")
         sums = (F.sum(name).alias(name) for name in self.schema.names if name not in self.keys)
         return self.merge(version, totals.unionByName(stored).groupBy(self.keys).agg(*sums))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        return self._resolve(self._chain(before))
-
-    def obsolete_paths(self) -> list[str]:
-        """Versions that no read or repeated step needs; a retention job may remove them."""
-        versions = self.versions()
-        needed = self._chain(versions[-1]) if versions else []
-        return [self._folder_of(old).path for old in versions if needed and old < needed[0]]
-
-    def _chain(self, before: int | None) -> list[int]:
-        """The newest snapshot and the versions after it."""
-        chain: list[int] = []
-        for version in reversed(self.versions(before)):
-            chain.insert(0, version)
-            if self.note(version)["snapshot"]:
-                break
-        return chain
-
-    def _resolve(self, chain: list[int]) -> DataFrame:
-        folders = [self._folder_of(version) for version in chain]
-        snapshot, later = self._scan(folders[:1]), folders[1:]
-        if not later:
-            return snapshot
-        changes = self._scan(later, StructType([*self._change_schema]).add(_VERSION, "long"))
-        if len(later) > 1:
-            changes = last_per_key(changes, self.keys, [_VERSION])
-        return self._apply(snapshot, changes)
-
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        upserts = changes.where(~F.col(DELETED)).select(*self.schema.names)
-        return self._match(rows, changes, "left_anti").unionByName(upserts)
-
-    def _match(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        """A semi or anti join on the keys, in which null equals null."""
-        twins = others.select(*(F.col(key).alias(f"_other_{key}") for key in self.keys))
-        same_key = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in self.keys]
-        return rows.join(twins, same_key, how)
+    def read(self, before: int | None = None, partitions: Iterable | None = None) -> DataFrame:
+        return self.read_partitioned(before, partitions).drop(self.partition)
+
+    def read_partitioned(
+        self, before: int | None = None, partitions: Iterable | None = None
+    ) -> DataFrame:
+        """``read`` with the partition as a column, on which a filter spares opening the others."""
+        pieces = self._pieces(before, partitions)
+        rows = self._scan(self._folders(pieces, slice(1)), self._piece_schema)
+        if later := self._folders(pieces, slice(1, None)):
+            changes = self._newest(self._scan(later, self._piece_schema))
+            if self.keys:
+                rows = _match(rows, changes, self.keys, "left_anti", within=[self.partition])
+            rows = rows.unionByName(changes)
+        return rows.where(~F.col(DELETED)).select(*self.schema.names, self.partition)
+
+    def _pieces_to_keep(self, sizes: list[int]) -> int:
+        if len(sizes) < self.most_pieces:
+            return len(sizes)
+        outgrown = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        return next(outgrown, len(sizes) - 2)
+
+    def _as_piece(self, changes: DataFrame, version: int) -> DataFrame:
+        deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
+        return changes.select(
+            *(F.col(field.name).cast(field.dataType) for field in self.schema),
+            deleted.alias(DELETED),
+            F.lit(version).cast("long").alias(_VERSION),
+            self._partition_value.alias(self.partition),
+        )
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, [self.partition, *self.keys], [_VERSION]) if self.keys else rows
+
+
+def _match(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """A semi or anti join in which null keys are equal. Filters on ``within`` reach both sides."""
+    twins = others.select(*(F.col(key).alias(f"_other_{key}") for key in (*keys, *within)))
+    same = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys]
+    return rows.join(twins, same + [F.col(key) == F.col(f"_other_{key}") for key in within], how)
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
@@ -206,6 +272,11 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.parquet(path)
     note = versions[0].read_note()
     schema = StructType.fromJson(note["schema"])
-    if "keys" in note:
+    if "partition" not in note:
+        return SnapshotTable(folder, schema).read()
+    if "keys" not in note:
+        return DailyTable(folder, schema, note["partition"]).read()
+    if not note["partition_type"]:
         return KeyedTable(folder, schema, note["keys"]).read()
-    return DailyTable(folder, schema, note["date_column"]).read()
+    partition_by = note["partition"], F.lit(None).cast(note["partition_type"])
+    return KeyedTable(folder, schema, note["keys"], partition_by).read_partitioned()

@@ -1,17 +1,32 @@
-"""Read the warehouse tables by name."""
+"""Read the warehouse tables by name.
+
+Every read compares the stored columns with the declared ones, and raises ``SchemaMismatch``. Spark
+alone would fill a renamed column with nulls, and a run would then contact everybody, or nobody.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
+from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from leadspring.session import side_by_side
 from leadspring.sources.folders import Folder
-from leadspring.sources.schemas import CREDIT_USAGE, SCHEMAS, USAGE_PARTITION
+from leadspring.sources.literals import no_rows
+from leadspring.sources.schemas import (
+    CREDIT_USAGE,
+    SCHEMAS,
+    USAGE_PARTITION,
+    SchemaMismatch,
+    schema_faults,
+)
+from leadspring.sources.tables import read_stored
 
 
 @dataclass(frozen=True)
@@ -19,7 +34,8 @@ class Warehouse:
     """Where the tables are, for when one folder of Parquet files does not describe it.
 
     Attributes:
-        folder: Holds ``<name>.parquet`` for every table that is not listed in ``tables``.
+        folder: Holds every table that is not listed in ``tables``: as ``<name>.parquet``, or as
+            ``<name>`` if a job of this library keeps it.
         tables: Catalog table names or ready DataFrames, by table name.
     """
 
@@ -31,11 +47,25 @@ class Warehouse:
 Source = str | Warehouse
 
 
+def open_tables(spark: SparkSession, source: Source, names: Sequence[str]) -> Warehouse:
+    """Find and check some tables side by side. The source that is returned has them ready."""
+    source = source if isinstance(source, Warehouse) else Warehouse(source)
+    opened = side_by_side(spark, [partial(_scan, spark, source, name) for name in names])
+    return Warehouse(source.folder, {**source.tables, **dict(zip(names, opened, strict=True))})
+
+
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """The table with its declared columns and types."""
     return _declared(_scan(spark, source, name), SCHEMAS[name])
 
 
+def has_table(spark: SparkSession, source: Source, name: str) -> bool:
+    """Whether the source has a table that a job can do without."""
+    source = source if isinstance(source, Warehouse) else Warehouse(source)
+    in_folder = source.folder is not None and Folder(spark, _path(source, name)).exists()
+    return name in source.tables or in_folder
+
+
 def read_usage(
     spark: SparkSession, source: Source, since: datetime, until: datetime | None = None
 ) -> DataFrame:
@@ -57,12 +87,17 @@ def read_as_stored(spark: SparkSession, source: Source, name: str) -> DataFrame:
     if isinstance(source, Warehouse) and name in source.tables:
         table = source.tables[name]
         return spark.table(table) if isinstance(table, str) else table
-    return spark.read.parquet(_path(source, name))
+    path = _path(source, name)
+    kept = Folder(spark, path.removesuffix(".parquet"))
+    if kept.exists() and not Folder(spark, path).exists():
+        return read_stored(spark, kept.path)
+    return spark.read.parquet(path)
 
 
 def stream_table(spark: SparkSession, source: Source, name: str, **options: object) -> DataFrame:
     """The table as a stream of its files: those that are there, then those that arrive."""
     schema = SCHEMAS[name]
+    _scan(spark, source, name)
     # By default, a file that is moved into place with an old modification time would be ignored.
     reader = spark.readStream.options(maxFileAge="36500d", **options)
     if isinstance(source, Warehouse) and name in source.tables:
@@ -76,9 +111,16 @@ def stream_table(spark: SparkSession, source: Source, name: str, **options: obje
 
 
 def _scan(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    if isinstance(source, Warehouse) and name in source.tables:
-        return read_as_stored(spark, source, name)
-    return spark.read.schema(SCHEMAS[name]).parquet(_path(source, name))
+    try:
+        table = read_as_stored(spark, source, name)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        # The table's folder is there, but no file has arrived yet.
+        return no_rows(spark, SCHEMAS[name])
+    if faults := schema_faults(SCHEMAS[name], table.schema):
+        raise SchemaMismatch(name, faults)
+    return table
 
 
 def _declared(table: DataFrame, schema: StructType) -> DataFrame:

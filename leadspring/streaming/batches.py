@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadspring.functions.times import utc_monday
 from leadspring.sources.folders import Folder
-from leadspring.sources.scratch import scratch_scope
-from leadspring.sources.tables import AppendTable, KeyedTable
+from leadspring.sources.scratch import materialize, scratch_scope
+from leadspring.sources.tables import KeyedTable
 from leadspring.sources.warehouse import Source, stream_table
 
 Step = Callable[[DataFrame, int], None]
@@ -67,26 +68,25 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def unseen(rows: DataFrame, earlier: list[AppendTable], batch_no: int, record_id: str) -> DataFrame:
-    """One copy of each row whose id no earlier batch has put into one of the tables.
+def by_week(time: str) -> tuple[str, Column]:
+    """Partitions under which a batch leaves alone the weeks that it has no rows for."""
+    return "week", utc_monday(time)
+
+
+def first_arrivals(rows: DataFrame, folder: Folder, batch_no: int, record_id: str) -> DataFrame:
+    """One copy of each row whose id no earlier batch has had. The ids are logged in ``folder``.
 
     A streaming ``dropDuplicates`` would keep every id in executor state for ever, and send all
-    copies of a row to one task. Here copies collapse before the shuffle, and the tables' file
+    copies of a row to one task. Here copies collapse before the shuffle, and the log's file
     statistics confine the lookup to the batch's range of ids.
     """
-    fresh = rows.distinct()
-    if not any(table.versions(before=batch_no) for table in earlier):
-        return fresh
-    in_range = F.col(record_id).between(*rows.agg(F.min(record_id), F.max(record_id)).first())
-    ids = rows.select(record_id).distinct()
-    for table in earlier:
-        known = table.read(before=batch_no).where(in_range).select(record_id)
-        fresh = fresh.join(known.join(ids, record_id, "left_semi"), record_id, "left_anti")
+    ids, fresh = rows.select(record_id), rows.distinct()
+    seen = KeyedTable(folder / f"seen_{record_id}s", ids.schema)
+    if batch_no:
+        in_range = F.col(record_id).between(*ids.agg(F.min(record_id), F.max(record_id)).first())
+        known = seen.read(before=batch_no).where(in_range)
+        repeats = known.join(ids.distinct(), record_id, "left_semi")
+        fresh = fresh.join(repeats, record_id, "left_anti")
+    fresh = materialize(fresh)
+    seen.merge(batch_no, fresh)
     return fresh
-
-
-def log_first_arrivals(
-    log: AppendTable, rows: DataFrame, batch_no: int, record_id: str
-) -> DataFrame:
-    """Add the ``unseen`` rows to ``log`` and return them."""
-    return log.append(batch_no, unseen(rows, [log], batch_no, record_id))

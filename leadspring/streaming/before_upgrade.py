@@ -1,13 +1,13 @@
 """What workspaces do just before they start paying.
 
 A stream-to-stream join cannot do this: it reports a change without usage only after a watermark,
-and holds a workspace's rows in one task. Both sides are logged instead, and each batch works out
+and holds a workspace's rows in one task. Both sides are stored instead, and each batch works out
 afresh the changes that it brings or whose usage it adds to.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from leadspring.functions import or_zero
 from leadspring.functions.credits import micro_sum, to_credits
 from leadspring.functions.product import is_paid_change
-from leadspring.functions.times import HOUR, MICROSECOND, period_no, shifted
+from leadspring.functions.times import HOUR, MICROSECOND, WEEK, period_no, shifted, utc_monday
 from leadspring.operators.joins import keep_matches, salted_join, skew_join, union_all
 from leadspring.operators.rows import not_null
 from leadspring.operators.running import Running, running
-from leadspring.sources.scratch import materialize, materialize_measuring, work_folder
-from leadspring.sources.tables import AppendTable, KeyedTable
+from leadspring.sources.scratch import materialize, work_folder
+from leadspring.sources.tables import KeyedTable
 from leadspring.sources.warehouse import Source
-from leadspring.streaming.batches import CATCH_UP, Pace, log_first_arrivals
+from leadspring.streaming.batches import CATCH_UP, Pace, by_week
 
 _RESULT = (
     "change_id bigint, workspace_id string, changed_at timestamp, actions bigint, "
@@ -49,25 +49,21 @@ def stream_usage_before_upgrade(
     usage = usage.drop("account_id", "received_at")
     changes = pace.read(spark, source, "workspace_changes").where(is_paid_change())
     changes = changes.select("change_id", *_INSTANT)
-    usage_log = AppendTable(folder / "usage", usage.schema)
-    change_log = AppendTable(folder / "changes", changes.schema)
-    result = KeyedTable(folder / "usage_before_upgrade", _RESULT, ["change_id"])
+    usage_log = KeyedTable(folder / "usage", usage.schema, partition_by=by_week("created_at"))
+    results = folder / "usage_before_upgrade"
+    result = KeyedTable(results, _RESULT, ["change_id"], by_week("changed_at"))
 
     def pair_up(rows: DataFrame, batch_no: int) -> None:
         # Usage is logged as it comes. Only the little that precedes a change is rid of its copies.
-        new_usage = usage_log.append(batch_no, not_null(rows, "usage_id"))
-        new_changes = not_null(rows, "change_id").select(*changes.columns)
-        new_changes = log_first_arrivals(change_log, new_changes, batch_no, "change_id")
-        earlier = _with_lead_periods(change_log.read(before=batch_no), lead)
-        touched = keep_matches(earlier, _with_period(new_usage, lead), "workspace_id", "period")
-        time = F.unix_micros("changed_at")
-        affected, span = materialize_measuring(
-            union_all([new_changes, touched.drop("period").distinct()]),
-            first=F.min(time),
-            last=F.max(time),
-        )
-        first, last = (F.timestamp_micros(F.lit(span[end])) for end in ("first", "last"))
-        spanned = usage_log.read().where(F.col("created_at").between(shifted(first, -lead), last))
+        new_usage = not_null(rows, "usage_id")
+        usage_log.merge(batch_no, new_usage)
+        affected = [not_null(rows, "change_id")]
+        if batch_no:
+            known = result.read(batch_no, _weeks_within(new_usage, "created_at", lead))
+            known, periods = _with_lead_periods(known, lead), _with_period(new_usage, lead)
+            affected.append(keep_matches(known, periods, "workspace_id", "period"))
+        affected = materialize(union_all(affected).select(*changes.columns).distinct())
+        spanned = usage_log.read(batch_no + 1, _weeks_within(affected, "changed_at", -lead))
         result.merge(batch_no, usage_before(affected, spanned, lead))
 
     pace.run(union_all([usage, changes]), folder, pair_up)
@@ -114,6 +110,17 @@ def usage_before(changes: DataFrame, usage: DataFrame, lead: timedelta) -> DataF
     return skew_join(changes, totals, _INSTANT)
 
 
+def _weeks_within(rows: DataFrame, time: str, reach: timedelta) -> list[date]:
+    """The weeks from each row's ``time`` to ``reach`` after it; the calendar bounds them."""
+    ends = utc_monday(time), utc_monday(shifted(time, reach))
+    spans = rows.select(F.least(*ends).alias("first"), F.greatest(*ends).alias("last")).distinct()
+    return [
+        first + week * WEEK
+        for first, last in spans.collect()
+        for week in range((last - first) // WEEK + 1)
+    ]
+
+
 def _with_period(usage: DataFrame, lead: timedelta) -> DataFrame:
     return usage.withColumn("period", period_no("created_at", lead))
 

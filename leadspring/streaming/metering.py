@@ -11,10 +11,10 @@ from leadspring.operators.rows import not_null
 from leadspring.plans.loading.feed import bad_lines, good_lines, parse_lines
 from leadspring.rules import DEFAULT_RULES, OutreachRules
 from leadspring.sources.schemas import CREDIT_USAGE, FED_USAGE, QUARANTINED_LINES
-from leadspring.sources.scratch import materialize, work_folder
+from leadspring.sources.scratch import work_folder
 from leadspring.sources.tables import DELETED, AppendTable, KeyedTable
 from leadspring.sources.warehouse import Source
-from leadspring.streaming.batches import CATCH_UP, Pace, log_first_arrivals, unseen
+from leadspring.streaming.batches import CATCH_UP, Pace, by_week, first_arrivals
 
 _LOAD_COUNTS = "hour_start timestamp, good_lines bigint, bad_lines bigint, micro decimal(38, 0)"
 _HOURLY_USAGE = (
@@ -42,7 +42,7 @@ def stream_usage_feed_ingest(
     load_counts = KeyedTable(folder / "load_counts", _LOAD_COUNTS, ["hour_start"])
 
     def ingest(lines: DataFrame, batch_no: int) -> None:
-        parsed = materialize(parse_lines(unseen(lines, [usage, quarantine], batch_no, "line_id")))
+        parsed = first_arrivals(parse_lines(lines), folder, batch_no, "line_id")
         usage.append(batch_no, good_lines(parsed))
         quarantine.append(batch_no, bad_lines(parsed))
         counts = parsed.groupBy(utc_hour("received_at").alias("hour_start")).agg(
@@ -73,12 +73,11 @@ def stream_hourly_usage(
     # Only late rows are ever shown with their ids, and those are most of a row's bytes.
     ids = {name: F.when(is_late, F.col(name)) for name in ("workspace_id", "account_id")}
     stream = not_null(pace.read(spark, source, "credit_usage"), "created_at").withColumns(ids)
-    metered = AppendTable(folder / "metered", CREDIT_USAGE)
     late = AppendTable(folder / "late", CREDIT_USAGE)
     hourly = KeyedTable(folder / "hourly", _HOURLY_USAGE, ["hour_start", "capability"])
 
     def meter(rows: DataFrame, batch_no: int) -> None:
-        actions = log_first_arrivals(metered, rows, batch_no, "usage_id")
+        actions = first_arrivals(rows, folder, batch_no, "usage_id")
         late.append(batch_no, actions.where(is_late))
         hours = actions.groupBy(utc_hour("created_at").alias("hour_start"), "capability").agg(
             F.count_if(~is_late).alias("actions"),
@@ -126,7 +125,7 @@ def stream_trailing_week_alerts(
             (F.col("micro") <= rules.limit).alias(DELETED),
         )
     )
-    keys = ["workspace_id", "window_end"]
-    alerts = KeyedTable(folder / "alerts", windows.drop(DELETED).schema, keys)
+    schema, keys = windows.drop(DELETED).schema, ["workspace_id", "window_end"]
+    alerts = KeyedTable(folder / "alerts", schema, keys, by_week("window_end"))
     pace.keep_current(windows, folder, alerts)
     return alerts.read()

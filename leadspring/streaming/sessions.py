@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadspring.functions.credits import micro_sum
-from leadspring.functions.times import MINUTE, period_no, shifted
+from leadspring.functions.times import MINUTE, period_no, shifted, utc_monday
 from leadspring.operators.joins import union_all
 from leadspring.operators.rows import not_null, shared
 from leadspring.plans.leads.usage import USER
 from leadspring.sources.scratch import materialize_measuring, work_folder
-from leadspring.sources.tables import DELETED, AppendTable, KeyedTable
+from leadspring.sources.tables import DELETED, KeyedTable
 from leadspring.sources.warehouse import Source
-from leadspring.streaming.batches import CATCH_UP, Pace, log_first_arrivals
+from leadspring.streaming.batches import CATCH_UP, Pace, by_week, first_arrivals
 from leadspring.streaming.metering import with_credits
 
 _SESSIONS = (
@@ -44,13 +44,12 @@ def stream_usage_sessions(
     folder.reserve_for(f"sessions with gaps of {gap_minutes} minutes")
     stream = not_null(pace.read(spark, source, "credit_usage"), *USER, "created_at")
     stream = stream.select("usage_id", *USER, "created_at", "micro_credits")
-    log = AppendTable(folder / "actions", stream.schema)
-    sessions = KeyedTable(folder / "sessions", _SESSIONS, [*USER, "started_at"])
+    sessions = KeyedTable(folder / "sessions", _SESSIONS, [*USER, "ended_at"], by_week("ended_at"))
 
     def extend(rows: DataFrame, batch_no: int) -> None:
-        pieces = _pieces(log_first_arrivals(log, rows, batch_no, "usage_id"), gap)
-        if sessions.versions(before=batch_no):
-            changes = _changes(pieces, sessions.read(before=batch_no), gap)
+        pieces = _pieces(first_arrivals(rows, folder, batch_no, "usage_id"), gap)
+        if batch_no:
+            changes = _changes(pieces, sessions.read_partitioned(before=batch_no), gap)
         else:
             changes = _united(_with_session_start(pieces, gap))
         sessions.merge(batch_no, changes)
@@ -73,19 +72,22 @@ def _pieces(actions: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def _changes(pieces: DataFrame, stored: DataFrame, gap: timedelta) -> DataFrame:
-    """The sessions that ``pieces`` begin or extend, and deletions of those that they swallow."""
+    """The sessions that ``pieces`` begin or extend, and deletions of those that end later now."""
     since, until = shifted(F.min("started_at"), -gap), shifted(F.max("ended_at"), gap)
     pieces, batch = materialize_measuring(pieces, since=F.unix_micros(since))
     reach = pieces.groupBy(*USER).agg(since.alias("since"), until.alias("until"))
-    recent = stored.where(F.col("ended_at") >= F.timestamp_micros(F.lit(batch["since"])))
+    earliest = F.timestamp_micros(F.lit(batch["since"]))
+    recent = stored.where((F.col("week") >= utc_monday(earliest)) & (F.col("ended_at") >= earliest))
     nearby = recent.join(reach, list(USER)).where("ended_at >= since AND started_at <= until")
     nearby = nearby.select(*stored.columns, F.lit(True).alias("is_stored"))
-    placed = shared(_with_session_start(union_all([pieces, nearby]), gap))
-    swallowed = placed.where("is_stored AND started_at != session_start")
+    session_end = F.max("ended_at").over(Window.partitionBy(*USER, "session_start"))
+    placed = _with_session_start(union_all([pieces, nearby]), gap)
+    placed = shared(placed.withColumn("session_end", session_end))
+    outgrown = placed.where("is_stored AND ended_at != session_end")
     return union_all(
         [
             _united(placed).withColumn(DELETED, F.lit(False)),
-            swallowed.select(*USER, "started_at", F.lit(True).alias(DELETED)),
+            outgrown.select(*USER, "ended_at", F.lit(True).alias(DELETED)),
         ]
     )
 

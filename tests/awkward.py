@@ -143,6 +143,14 @@ class _Maker(random.Random):
             "changed_at": self.moment(),
         }
 
+    def assignment(self, assignment_id: int) -> dict:
+        return {
+            "assignment_id": assignment_id,
+            "workspace_id": self.maybe(self.choice(_WORKSPACES)),
+            "arm": self.choice(["send", "control"] * 4 + ["Send", "pending", None]),
+            "assigned_at": self.moment() - timedelta(14),
+        }
+
     def with_copies(self, rows: list[dict]) -> list[dict]:
         rows = rows + self.choices(rows, k=len(rows) // 5)
         return self.sample(rows, len(rows))
@@ -174,4 +182,5 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "workspace_changes": [make.change(number) for number in range(140)],
     }
     planted = _contacted_three_weeks_ago()
-    return {name: make.with_copies(rows + planted.get(name, [])) for name, rows in tables.items()}
+    tables = {name: make.with_copies(rows + planted.get(name, [])) for name, rows in tables.items()}
+    return tables | {"holdout_arms": make.with_copies([make.assignment(no) for no in range(40)])}

@@ -15,6 +15,7 @@ from leadspring.plans.estimates.sketches import (
 )
 from leadspring.sources.schemas import CREDIT_USAGE
 from leadspring.sources.warehouse import Warehouse
+from leadspring.sources.tables import read_stored
 from tests.compare import column, duck, records, stated, tuples
 from tests.tables import account, write_tables
 
@@ -30,7 +31,7 @@ def test_active_accounts_are_within_five_percent(spark, source, output):
         assert found[:3] == true[:3]
         assert found[3:] == pytest.approx(true[3:], rel=0.05, abs=2)
 
-    editors = spark.read.parquet(f"{output}/summaries").where("capability = 'edit'")
+    editors = read_stored(spark, f"{output}/summaries").where("capability = 'edit'")
     [ever] = editors.agg(F.hll_sketch_estimate(F.hll_union_agg("summary"))).first()
     actions = records(stated(source, "named_actions"))
     true = {action["account_id"] for action in actions if action["capability"] == "edit"}
@@ -77,7 +78,7 @@ def test_do_not_contact_summary_is_small_and_misses_nobody(spark, source, output
     assert all(maybe for id_, maybe in answers if id_ in sent)
     others = [maybe for id_, maybe in answers if id_ not in sent]
     assert sum(others) <= 0.01 * len(others) + 5
-    shards = column(spark.read.parquet(f"{output}/summary"), "words")
+    shards = column(read_stored(spark, f"{output}/summary"), "words")
     assert 8 * sum(map(len, shards)) <= 4 * len(sent) + 1024
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import UTC, date, datetime
 
 from leadspring.functions import each_between, floor_div, sql_text
@@ -96,8 +97,19 @@ def test_json_objects_takes_exactly_one_array_of_objects(spark):
 
 
 def test_unwrapped_opens_only_a_value_wrapper(spark):
-    cases = {'{"value":"12"}': "12", "12": "12", '{"other":1}': '{"other":1}', None: None}
-    assert_maps(spark, unwrapped("x"), cases)
+    cases = {'{"value":"12"}': "12", "12": "12", '{"other":1}': '{"other":1}', "null": None}
+    cases |= {json.dumps(text): text for text in ('{"value":"7"}', '{"value":"7"} junk')}
+    lines = {f'{{"a":{value}}}': expected for value, expected in cases.items()}
+    assert_maps(spark, unwrapped("x", "a", json_object("x", ["a"])["a"]), lines)
+
+
+def test_huge_numbers_and_names_neither_spoil_nor_mend_an_object(spark):
+    digits, name = "9" * 1200, "n" * 60_000
+    good = [f'"b": {digits}', f'"b": [-{digits}.{digits}e{digits}]', f'"{name}\\"": {{}}']
+    bad = [f'"b": 0{digits}', f'"{name}\\x": 1', f'"{name}\n": 1', f'"{name}']
+    cases = dict.fromkeys(good, digits) | dict.fromkeys(bad)
+    lines = {f'{{{field}, "a": "{digits}"}}': value for field, value in cases.items()}
+    assert_maps(spark, json_object("x", ["a"])["a"], lines)
 
 
 def test_whole_number_covers_64_bits_and_nothing_else(spark):

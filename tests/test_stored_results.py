@@ -1,4 +1,4 @@
-"""What the jobs that write a table once leave in their folder."""
+"""What the jobs that write a whole table leave in their folder."""
 
 from __future__ import annotations
 
@@ -10,10 +10,20 @@ from leadspring.plans.ledger.posts import posted_leads_parse
 from leadspring.plans.loading.feed import usage_feed_normalize
 from leadspring.plans.outreach.run import outreach_payload
 from leadspring.rules import DEFAULT_RULES
-from leadspring.sources.schemas import CREDIT_USAGE, schema_faults
+from leadspring.sources.schemas import CREDIT_USAGE, QUARANTINED_LINES, schema_faults
+from leadspring.sources.tables import read_stored
 from tests.compare import assert_matches_sql, assert_same_rows, column, stated, tuples
 from tests.tables import NOW, write_tables
 
+RENEWED_TABLES = {
+    "usage_feed_normalize": "normalized",
+    "posted_leads_parse": "posted",
+    "sent_ledger_compaction": "sent_accounts",
+    "workspace_plan_history": "plan_history",
+    "approx_active_accounts": "summaries",
+    "approx_do_not_contact": "summary",
+}
+
 
 @pytest.mark.parametrize(
     ("name", "table"),
@@ -21,15 +31,41 @@ from tests.tables import NOW, write_tables
 )
 def test_the_result_is_stored(spark, awkward, output, name, table):
     JOBS[name](spark, awkward, output=output)
-    assert_matches_sql(spark.read.parquet(f"{output}/{table}"), name, awkward)
+    assert_matches_sql(read_stored(spark, f"{output}/{table}"), name, awkward)
+
+
+@pytest.mark.parametrize(("name", "table"), RENEWED_TABLES.items())
+def test_a_later_call_renews_the_table_in_place(spark, sources, output, name, table):
+    JOBS[name](spark, sources["empty"], output=output)
+    before = read_stored(spark, f"{output}/{table}").toArrow()
+    result = JOBS[name](spark, sources["awkward"], output=output)
+    assert read_stored(spark, f"{output}/{table}").toArrow() != before
+    assert_same_rows(JOBS[name](spark, sources["awkward"], output=output), result)
 
 
 def test_feed_is_split_into_declared_usage_and_raw_rejects(spark, awkward, output):
     usage_feed_normalize(spark, awkward, output)
-    usage = spark.read.parquet(f"{output}/normalized/usage")
+    usage = spark.read.parquet(f"{output}/normalized/version=0/kind=usage")
     assert not schema_faults(CREDIT_USAGE, usage.schema)
-    quarantine = spark.read.parquet(f"{output}/normalized/quarantine")
-    assert_same_rows(quarantine, stated(awkward, "rejected_feed_lines"))
+    quarantine = read_stored(spark, f"{output}/normalized").where("kind = 'quarantine'")
+    assert_same_rows(quarantine.to(QUARANTINED_LINES), stated(awkward, "rejected_feed_lines"))
+
+
+def test_rare_feed_lines_get_the_status_of_the_rule_that_they_break(spark, tmp_path):
+    # The broken values are made up for the test.
+    fields = {
+        '"micro_credits": "{\\"value\\":\\"7\\"} junk"': ("bad_credits", None),
+        f'"micro_credits": {"9" * 1200}': ("bad_credits", None),
+        f'"extra": {"9" * 1200}, "micro_credits": {{"value": "7"}}': ("ok", 7),
+        f'"{"n" * 60_000}": 1, "micro_credits": {{"value": "8"}}': ("ok", 8),
+    }
+    lines = [
+        {"line_id": no, "received_at": NOW, "raw_line": f'{{"usage_id": 1, {text}}}'}
+        for no, text in enumerate(fields)
+    ]
+    rows = usage_feed_normalize(spark, write_tables(tmp_path, usage_feed=lines))
+    found = tuples(rows.select("line_id", "status", "micro_credits"))
+    assert [row[1:] for row in found] == list(fields.values())
 
 
 def test_a_posted_batch_parses_back_into_the_leads_that_were_sent(spark, awkward, tmp_path, output):
@@ -41,7 +77,8 @@ def test_a_posted_batch_parses_back_into_the_leads_that_were_sent(spark, awkward
         for no, text in enumerate(bodies)
     ]
     posted_leads_parse(spark, write_tables(tmp_path, webhook_posts=posts * 2), output=output)
-    leads = spark.read.parquet(f"{output}/posted/leads").select(*lead_columns(DEFAULT_RULES))
+    stored = read_stored(spark, f"{output}/posted")
+    leads = stored.where("kind = 'lead'").select(*lead_columns(DEFAULT_RULES))
     assert_matches_sql(leads, "daily_outreach_run", awkward)
-    quarantine = spark.read.parquet(f"{output}/posted/quarantine")
+    quarantine = stored.where("kind = 'quarantine'")
     assert tuples(quarantine.select("post_id", "body")) == [(2, body[:-1]), (3, None)]

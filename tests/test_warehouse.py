@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import timedelta, timezone
+from datetime import date, timedelta, timezone
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from leadspring.plans.leads.candidates import outreach_candidates
+from leadspring.plans.loading.feed import usage_feed_merge
 from leadspring.plans.loading.layout import usage_partition_by_date
 from leadspring.plans.quality.tables import PROBED_TABLES, source_quality_audit, table_probe
 from leadspring.sources.warehouse import Warehouse, read_table, read_usage
 from tests.compare import assert_matches_sql, assert_same_rows, duck, records, tuples
-from tests.tables import NOW, account, write_tables
+from tests.tables import NOW, account, action, arrive, write_tables
 
 
 def test_tables_may_come_from_the_catalog_or_as_frames(spark, awkward):
@@ -29,19 +30,44 @@ def test_a_table_without_a_location_is_named_in_the_error(spark):
         read_table(spark, Warehouse(), "accounts")
 
 
+def ruin_days_outside(output: str, first: str, last: str) -> None:
+    files = Path(output, "credit_usage").glob("*/*=*/*.parquet")
+    others = [file for file in files if not first <= file.parent.name.partition("=")[2] <= last]
+    assert others
+    for file in others:
+        file.write_text("deliberately ruined by the test")
+
+
 def test_usage_by_date_keeps_every_row_and_spares_reading_other_days(spark, awkward, output):
     usage_partition_by_date(spark, awkward, output)
     assert_same_rows(*(read_table(spark, source, "credit_usage") for source in (output, awkward)))
 
-    for day in Path(output, "credit_usage.parquet").glob("*=*"):
-        if not "2026-05-11" <= day.name.partition("=")[2] <= "2026-05-18":
-            for file in day.glob("*.parquet"):
-                file.write_text("deliberately ruined by the test")
+    ruin_days_outside(output, "2026-05-11", "2026-05-18")
     until = NOW.astimezone(timezone(timedelta(hours=-11)))
     week = until - timedelta(days=7), until
     assert_same_rows(*(read_usage(spark, source, *week) for source in (output, awkward)))
 
 
+def test_usage_by_date_writes_only_the_days_that_changed(spark, tmp_path, output):
+    arrive(tmp_path, "credit_usage", [action("w", "a", 1), action("w", "a", 2, created_at=NOW)])
+    usage_partition_by_date(spark, str(tmp_path), output)
+    arrive(tmp_path, "credit_usage", [action("w", "b", 4, created_at=NOW)])
+    for _ in range(2):
+        days = usage_partition_by_date(spark, str(tmp_path), output)
+    assert tuples(days) == [(date(2026, 5, 17), 1, 1.0), (date(2026, 5, 18), 2, 6.0)]
+    written = {path.relative_to(output).as_posix() for path in Path(output).glob("*/*=[!0]/*=*")}
+    assert written == {"credit_usage/version=1/created_utc_date=2026-05-18"}
+    assert read_table(spark, output, "credit_usage").count() == 3
+
+
+def test_merged_usage_is_a_source_whose_other_days_are_not_read(spark, awkward, output):
+    merged = usage_feed_merge(spark, awkward, output).drop("outcome")
+    week = NOW - timedelta(days=7), NOW
+    expected = merged.where((merged.created_at >= week[0]) & (merged.created_at < NOW)).toArrow()
+    ruin_days_outside(output, "2026-05-11", "2026-05-18")
+    assert_same_rows(read_usage(spark, output, *week).drop("received_at"), expected)
+
+
 def test_probe_counts_every_row_and_goes_on_after_a_missing_table(spark, awkward):
     probes = records(table_probe(spark, awkward))
     assert [(p["probe_no"], p["table_name"]) for p in probes] == list(enumerate(PROBED_TABLES, 1))
