@@ -13,6 +13,7 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from leadspring.jobs import JOBS, SUBJECTS, purpose
+from leadspring.plans.outreach.forward import forward_outbox
 from leadspring.plans.outreach.run import run_on_demand
 from leadspring.rules import OutreachRules, parse_threshold
 from leadspring.session import build_session
@@ -49,11 +50,7 @@ def _open_ledger(arguments: argparse.Namespace) -> int:
 
 def _run(arguments: argparse.Namespace) -> int:
     spark = _session(arguments)
-    receiver = None
-    if arguments.outbox:
-        receiver = Outbox(spark, arguments.outbox)
-    elif url := arguments.webhook or os.environ.get(WEBHOOK_VARIABLE):
-        receiver = Webhook(url, page_size=arguments.page_size)
+    receiver = Outbox(spark, arguments.outbox) if arguments.outbox else _webhook(arguments)
     answer = run_on_demand(
         spark,
         _warehouse(arguments),
@@ -67,6 +64,16 @@ def _run(arguments: argparse.Namespace) -> int:
     return 0 if answer["success"] else 1
 
 
+def _forward(arguments: argparse.Namespace) -> int:
+    webhook = _required_webhook(arguments)
+    spark, pause = _session(arguments), timedelta(seconds=arguments.retry_pause)
+    outbox, ledger = Outbox(spark, arguments.outbox), Ledger(spark, arguments.ledger)
+    batches = forward_outbox(outbox, ledger, webhook, webhook.page_size, pause)
+    states = dict(batches.groupBy("state").count().collect())
+    print(json.dumps(states))
+    return 1 if "waiting" in states else 0
+
+
 def _job(arguments: argparse.Namespace) -> int:
     job = JOBS[arguments.name]
     accepted = inspect.signature(job).parameters
@@ -78,6 +85,8 @@ def _job(arguments: argparse.Namespace) -> int:
     options |= {name: json.loads(value) for name, value in arguments.set}
     if arguments.output:
         options["output"] = arguments.output
+    if arguments.webhook is not None:
+        options["receiver"] = _required_webhook(arguments)
     if unknown := sorted(options.keys() - accepted.keys()):
         raise SystemExit(f"{arguments.name} takes no {', '.join(unknown)}")
 
@@ -106,6 +115,17 @@ def _list_jobs(_: argparse.Namespace) -> int:
     return 0
 
 
+def _webhook(arguments: argparse.Namespace) -> Webhook | None:
+    url = arguments.webhook or os.environ.get(WEBHOOK_VARIABLE)
+    return Webhook(url, arguments.page_size, name=arguments.webhook_name) if url else None
+
+
+def _required_webhook(arguments: argparse.Namespace) -> Webhook:
+    if not (webhook := _webhook(arguments)):
+        raise SystemExit(f"give --webhook a URL, or set {WEBHOOK_VARIABLE}")
+    return webhook
+
+
 def _session(arguments: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(arguments.master, dict(arguments.conf))
 
@@ -195,11 +215,15 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--ledger", required=True, help="folder of the ledger")
     destination = run.add_mutually_exclusive_group()
     destination.add_argument("--outbox", help="folder that gets one JSON batch per run")
-    destination.add_argument("--webhook", help=f"URL to post to; default: ${WEBHOOK_VARIABLE}")
-    run.add_argument("--page-size", type=int, default=Webhook.page_size, help="leads per request")
-    run.add_argument("--retry-pause", type=float, default=300, help="seconds before a second try")
     run.set_defaults(command=_run)
 
+    forward = commands.add_parser("forward", parents=[_spark_options()], help="post an outbox")
+    forward.add_argument("--outbox", required=True, help="folder whose waiting batches are posted")
+    forward.add_argument("--ledger", required=True, help="folder of the ledger")
+    forward.set_defaults(command=_forward)
+    for command in (run, forward):
+        command.add_argument("--retry-pause", type=float, default=300, help="seconds between tries")
+
     job = commands.add_parser("job", parents=[source, rules, result], help="run any job by name")
     job.add_argument("name", choices=JOBS, metavar="NAME", help="see the command jobs")
     job.add_argument("--ledger", help="read sent_leads from this ledger")
@@ -209,6 +233,13 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--set", **_assignments("NAME=JSON", "another argument of the job"))
     job.set_defaults(command=_job)
 
+    for options in (destination, forward, job):
+        meaning = f"post the leads to this URL; default: ${WEBHOOK_VARIABLE}"
+        options.add_argument("--webhook", nargs="?", const="", metavar="URL", help=meaning)
+    for add in (command.add_argument for command in (run, forward, job)):
+        add("--webhook-name", help="a lasting name for a webhook whose URL may change")
+        add("--page-size", type=int, default=Webhook.page_size, help="leads per request")
+
     show = commands.add_parser("show", parents=[_spark_options(), result], help="read a kept table")
     show.add_argument("path", help="a table within the output folder of a job")
     show.set_defaults(command=_show)

@@ -1,4 +1,9 @@
-"""Gap-free row numbers over a whole table."""
+"""Gap-free row numbers over a whole table, without moving it into a single task.
+
+Each sorted partition numbers its own rows and adds the sizes of the partitions before it; only
+those sizes are collected. The sorted rows must be stored first, because a recomputed sort could
+draw other partition boundaries.
+"""
 
 from __future__ import annotations
 
@@ -11,20 +16,28 @@ from pyspark.sql import functions as F
 from leadspring.functions import ColumnOrName
 from leadspring.sources.scratch import pin
 
+PLACE = "_place"
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
 
 
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Sort ``rows`` and number them from 1, without moving them into a single task.
-
-    Each sorted partition numbers its own rows and adds the sizes of the partitions before it; only
-    those sizes are collected. The sort is checkpointed first, because a recomputed one could draw
-    other partition boundaries.
-    """
-    placed = pin(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
-    partition = F.shiftright("_place", _PLACE_BITS).cast("int")
-    sizes = dict(placed.groupBy(partition).count().collect())
-    firsts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=1)
-    number = F.get(F.lit(list(firsts)), partition) + F.col("_place") % 2**_PLACE_BITS
-    return placed.select(number.alias(name), *rows.columns)
+    """Sort ``rows`` and number them from 1."""
+    placed = pin(with_places(rows.orderBy(*order)))
+    return number_from(placed, first_numbers(placed), name)
+
+
+def with_places(sorted_rows: DataFrame) -> DataFrame:
+    return sorted_rows.withColumn(PLACE, F.monotonically_increasing_id())
+
+
+def first_numbers(stored: DataFrame) -> list[int]:
+    """The number that each partition starts with, and the number after the last row."""
+    sizes = dict(stored.groupBy(F.shiftright(PLACE, _PLACE_BITS)).count().collect())
+    partitions = range(max(sizes, default=-1) + 1)
+    return list(accumulate((sizes.get(partition, 0) for partition in partitions), initial=1))
+
+
+def number_from(stored: DataFrame, firsts: Sequence[int], name: str) -> DataFrame:
+    first = F.get(F.lit(list(firsts)), F.shiftright(PLACE, _PLACE_BITS).cast("int"))
+    return stored.select((first + F.col(PLACE) % 2**_PLACE_BITS).alias(name), "*").drop(PLACE)

@@ -12,24 +12,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadspring.functions.credits import to_credits
-from leadspring.operators.joins import drop_matches, flag_matches, skew_join
+from leadspring.operators.joins import drop_matches, flag_matches, skew_join, union_all
 from leadspring.operators.rows import shared
 from leadspring.plans.leads.crm import CRM_IDS, read_crm_records, with_crm_ids
 from leadspring.plans.leads.eligibility import (
     CONTACT_DETAILS,
     WORKSPACE_DETAILS,
     eligible_accounts,
-    eligible_workspaces,
-)
-from leadspring.plans.leads.usage import (
-    USER,
-    heavy_workspaces,
-    profile_measures,
-    recent_usage,
-    user_totals,
+    passing_workspace_rows,
 )
+from leadspring.plans.leads.usage import USER, profile_measures, recent_usage, user_totals
 from leadspring.rules import DEFAULT_RULES, OutreachRules
-from leadspring.sources.warehouse import Source, read_table
+from leadspring.sources.warehouse import Source, open_tables, read_table
+
+LEAD_TABLES = ("credit_usage", "workspaces", "accounts", "crm_leads", "crm_contacts")
 
 
 def lead_order() -> list[Column]:
@@ -68,8 +64,16 @@ def qualifying_users(
     once per variant of the workspace's ``details``.
     """
     users = shared(user_totals(recent_usage(spark, source, rules), *measures))
-    workspaces = eligible_workspaces(spark, source, rules, details)
-    heavy = heavy_workspaces(users, "user_micro", rules).join(workspaces, "workspace_id")
+    variant = F.struct("workspace_id", *details).alias("variant")
+    variants = passing_workspace_rows(spark, source, rules).select("workspace_id", variant)
+    # One shuffle sums each workspace, drops the copies of its row, and brings the two together.
+    heavy = (
+        union_all([users.select("workspace_id", "user_micro"), variants])
+        .groupBy("workspace_id")
+        .agg(F.sum("user_micro").alias("workspace_micro"), F.collect_set("variant").alias("rows"))
+        .where(F.col("workspace_micro") > rules.limit)
+        .select("workspace_micro", F.inline("rows"))
+    )
     spending = users.where("account_id IS NOT NULL AND user_micro > 0")
     credits = {
         "user_credits": to_credits("user_micro"),
@@ -90,6 +94,7 @@ def candidate_leads(spark: SparkSession, source: Source, rules: OutreachRules) -
 
     A workspace or account with conflicting rows gives one lead per variant; exact copies do not.
     """
+    source = open_tables(spark, source, LEAD_TABLES)
     users = qualifying_users(spark, source, rules, WORKSPACE_DETAILS, profile_measures(rules))
     leads = skew_join(users, eligible_accounts(spark, source, rules), "account_id")
     return with_crm_ids(leads, read_crm_records(spark, source)).selectExpr(*lead_columns(rules))

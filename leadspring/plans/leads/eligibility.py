@@ -47,6 +47,11 @@ def one_row_per_account(accounts: DataFrame) -> DataFrame:
     return last_per_key(accounts, ["account_id"], order=[])
 
 
+def passing_workspace_rows(spark: SparkSession, source: Source, rules: OutreachRules) -> DataFrame:
+    workspaces = not_null(read_table(spark, source, "workspaces"), "workspace_id")
+    return workspaces.where(reduce(and_, workspace_tests(rules).values()))
+
+
 def eligible_workspaces(
     spark: SparkSession,
     source: Source,
@@ -57,9 +62,7 @@ def eligible_workspaces(
 
     These are the workspaces that a run may approach, whatever their usage.
     """
-    workspaces = not_null(read_table(spark, source, "workspaces"), "workspace_id")
-    passing = workspaces.where(reduce(and_, workspace_tests(rules).values()))
-    return passing.select("workspace_id", *details).distinct()
+    return passing_workspace_rows(spark, source, rules).select("workspace_id", *details).distinct()
 
 
 def eligible_accounts(

@@ -10,21 +10,20 @@ from pyspark.sql import functions as F
 from leadspring.operators.joins import union_all
 from leadspring.operators.rows import first_per_key, last_per_key, not_null
 from leadspring.plans.leads.candidates import lead_columns, not_yet_sent
-from leadspring.plans.ledger.posts import POSTING_ORDER, is_accepted, posted_leads
+from leadspring.plans.ledger.posts import LEDGER_FIELDS, POSTING_ORDER, is_accepted, posted_leads
 from leadspring.plans.outreach.dispatch import WorkingCopy
 from leadspring.plans.outreach.payload import ledger_rows
 from leadspring.rules import DEFAULT_RULES, OutreachRules
 from leadspring.sources.ledger import Ledger
-from leadspring.sources.schemas import SENT_LEADS
+from leadspring.sources.receivers import Receiver
 from leadspring.sources.scratch import materialize, materialize_counting
 from leadspring.sources.warehouse import Source, read_table
 
 
 def repair_ledger(ledger: Ledger, posts: DataFrame, rules: OutreachRules) -> DataFrame:
     """Append the accepted leads that ``ledger`` lacks, each as first posted, and return them."""
-    fields = [name for name in lead_columns(rules) if name in (*SENT_LEADS.names, "user_credits")]
-    accepted = not_null(posted_leads(posts.where(is_accepted()), rules, fields), "account_id")
-    unrecorded = not_yet_sent(accepted, ledger.read())
+    accepted = posted_leads(posts.where(is_accepted()), rules, LEDGER_FIELDS)
+    unrecorded = not_yet_sent(not_null(accepted, "account_id"), ledger.read())
     firsts = first_per_key(unrecorded, ["account_id", "workspace_id"], POSTING_ORDER)
     rows, size = materialize_counting(ledger_rows(firsts, F.col("batch_id"), F.col("posted_at")))
     if size:
@@ -63,16 +62,17 @@ def undelivered_leads_redrive(
     source: Source,
     rules: OutreachRules = DEFAULT_RULES,
     output: str | None = None,
+    receiver: Receiver | None = None,
 ) -> DataFrame:
     """Send the leads that never arrived as a new batch, even if they no longer qualify.
 
     Each account goes out as it was last posted, and enters the ledger only once the batch is
     accepted. The result says which post that was and how many had failed.
     """
-    copy = WorkingCopy.open(spark, source, output)
     posts = read_table(spark, source, "webhook_posts")
+    copy = WorkingCopy.open(spark, source, output)
     leads = materialize(undelivered_leads(posts, copy.ledger.read(), rules))
-    copy.send(leads.select(*lead_columns(rules)), f"redrive-{rules.run_id}")
+    copy.send(leads.select(*lead_columns(rules)), f"redrive-{rules.run_id}", receiver)
     return leads.select(
         "account_id",
         "workspace_id",

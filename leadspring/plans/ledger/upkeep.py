@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from leadspring.operators.rows import not_null
 from leadspring.plans.leads.crm import CRM_IDS, read_crm_records, with_crm_ids
 from leadspring.plans.outreach.dispatch import WorkingCopy
-from leadspring.plans.outreach.run import run_outreach
+from leadspring.plans.outreach.run import prepare_run, run_outreach
 from leadspring.rules import DEFAULT_RULES, OutreachRules
+from leadspring.sources.receivers import Receiver
 from leadspring.sources.scratch import materialize, work_folder
+from leadspring.sources.tables import renew
 from leadspring.sources.warehouse import Source, read_table
 
 
@@ -19,13 +21,14 @@ def sent_ledger_append(
     source: Source,
     rules: OutreachRules = DEFAULT_RULES,
     output: str | None = None,
+    receiver: Receiver | None = None,
 ) -> DataFrame:
     """Deliver and record the new leads, and return the ledger as the next run will read it.
 
     Earlier rows stay as they are, and ``is_new`` marks those that this run has added.
     """
-    copy = WorkingCopy.open(spark, source, output)
-    report = run_outreach(spark, source, rules, copy.ledger, copy.outbox)
+    source, copy = prepare_run(spark, source, output)
+    report = run_outreach(spark, source, rules, copy.ledger, receiver or copy.outbox)
     is_new = F.isnotnull("batch_id") & F.col("batch_id").isin(list(report.batch_ids))
     return copy.ledger.read().withColumn("is_new", is_new).drop("batch_id", "sent_at")
 
@@ -54,7 +57,7 @@ def sent_ledger_compaction(
     The ledger itself is left as it is.
     """
     compacted = compact_ledger(read_table(spark, source, "sent_leads"))
-    return (work_folder(spark, output, "compaction") / "sent_accounts").save(compacted)
+    return renew(work_folder(spark, output, "compaction") / "sent_accounts", compacted)
 
 
 def fill_crm_ids(ledger: DataFrame, records: DataFrame) -> DataFrame:

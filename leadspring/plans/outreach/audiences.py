@@ -20,8 +20,9 @@ from leadspring.plans.leads.candidates import (
 from leadspring.plans.leads.eligibility import eligible_accounts
 from leadspring.plans.leads.usage import USER
 from leadspring.plans.loading.changes import latest_changes
-from leadspring.plans.outreach.dispatch import WorkingCopy
+from leadspring.plans.outreach.run import prepare_run
 from leadspring.rules import DEFAULT_RULES, OutreachRules
+from leadspring.sources.receivers import Receiver
 from leadspring.sources.scratch import materialize, scratch_scope
 from leadspring.sources.warehouse import Source, read_table
 
@@ -116,19 +117,20 @@ def outreach_holdout(
     output: str | None = None,
     control_share: float = 0.1,
     salt: str = "holdout",
+    receiver: Receiver | None = None,
 ) -> DataFrame:
     """Send the new leads except for a stable control group of workspaces, and store the arms.
 
     Comparing the arms later shows what outreach achieves. Whole workspaces are held back, because
-    it is the workspace that upgrades. Change ``salt`` to draw a new group.
+    it is the workspace that upgrades. The arms lie in ``holdouts`` within the ledger, and every
+    sender skips the control group while they do. Change ``salt`` to draw a new group.
     """
-    copy = WorkingCopy.open(spark, source, output)
-    stored = copy.folder / "assignments" / rules.run_id
+    source, copy = prepare_run(spark, source, output)
+    stored = copy.ledger.holdouts / rules.run_id
     with scratch_scope(spark):
         leads = materialize(not_yet_sent(candidate_leads(spark, source, rules), copy.ledger.read()))
         arms = leads.select(*USER, holdout_arm(control_share, salt).alias("arm")).distinct()
         stored.save_once(arms)
         assignment = stored.read(arms.schema)
-        to_send = keep_matches(leads, assignment.where("arm = 'send'"), *USER)
-        copy.send(to_send, f"holdout-{rules.run_id}")
+        copy.send(keep_matches(leads, assignment, *USER), f"holdout-{rules.run_id}", receiver)
     return assignment

@@ -12,19 +12,24 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
-from typing import TypeVar
+from functools import partial
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadspring.operators.joins import union_all
-from leadspring.plans.leads.candidates import not_yet_sent
+from leadspring.operators.joins import flag_matches, union_all
+from leadspring.operators.numbering import with_places
+from leadspring.operators.rows import not_null
+from leadspring.plans.leads.candidates import lead_order
 from leadspring.plans.outreach.payload import encode_batch, ledger_rows
-from leadspring.sources.claims import Batch, ClaimLost, Claims
+from leadspring.session import side_by_side
+from leadspring.sources.claims import Batch, ClaimLost, Claims, Holder, Receipts
 from leadspring.sources.folders import Folder
 from leadspring.sources.ledger import Ledger
 from leadspring.sources.receivers import Outbox, Receiver
-from leadspring.sources.scratch import work_folder
+from leadspring.sources.schemas import SchemaMismatch
+from leadspring.sources.scratch import observed, work_folder
 from leadspring.sources.warehouse import Source, read_table
 
 log = logging.getLogger(__name__)
@@ -32,75 +37,138 @@ Result = TypeVar("Result")
 
 
 def attempt_twice(step: str, action: Callable[[], Result], pause: timedelta) -> Result:
-    """Run ``action``; if it fails, pause and run it once more, letting that error through."""
+    """Run ``action``; if it fails, pause and run it once more, letting that error through.
+
+    A table with the wrong columns is no passing fault, and ends the run at once.
+    """
     try:
         return action()
+    except SchemaMismatch:
+        raise
     except Exception as error:
         log.warning("%s failed and will be tried again in %s: %s", step, pause, error)
     time.sleep(pause.total_seconds())
     return action()
 
 
-@dataclass(frozen=True)
-class Dispatcher:
-    """Sends leads on behalf of one run. All starts of the same run must share a ``run_id``."""
+class Counts(NamedTuple):
+    """What is known before a delivery: the accounts in the ledger, and the fate of the leads."""
+
+    sent_accounts: int
+    skipped: int
+    net_new: int
 
-    ledger: Ledger
-    receiver: Receiver
-    run_id: str
-    retry_pause: timedelta = timedelta(0)
-
-    def resume(self) -> list[Batch]:
-        """Finish the batches that this run left open, or that another run has abandoned."""
-        resumed = []
-        for batch in self._attempt("ledger read", lambda: Claims(self.ledger).unfinished):
-            if batch.take_over(self.run_id):
-                log.info("resuming batch %s of %d leads", batch.batch_id, batch.size)
-                self._finish(batch)
-                resumed.append(batch)
-        return resumed
 
-    def send(self, leads: DataFrame) -> Batch | None:
-        """Send those of ``leads`` whose account is new; if none is, nothing is written."""
-        batch = self._attempt("ledger read", lambda: self._claim(leads))
+class Dispatch(NamedTuple):
+    """The earlier batches that a sender completed, its counts, and its own batch if it had one."""
+
+    resumed: list[Batch]
+    counts: Counts
+    batch: Batch | None
+
+
+class Dispatcher:
+    """Sends leads on behalf of one start of a run. All starts of a run must share a ``run_id``."""
+
+    def __init__(
+        self,
+        ledger: Ledger,
+        receiver: Receiver,
+        run_id: str,
+        retry_pause: timedelta = timedelta(0),
+        lease: timedelta | None = None,
+    ) -> None:
+        self._ledger, self._receiver, self._retry_pause = ledger, receiver, retry_pause
+        self._holder = Holder(run_id, receiver.destination, lease)
+
+    def send(
+        self, leads: DataFrame, before_delivery: Callable[[Counts], None] | None = None
+    ) -> Dispatch:
+        """Finish the batches that were left open for this receiver, then send the new leads.
+
+        An open batch that fails again does not hold up the new leads; its error is raised after
+        they have gone out. If no lead is new, nothing is written.
+        """
+        resumed, errors = self._resume()
+        batch, counts = self._attempt("claim", lambda: self._claim(leads))
+        log.info("%d accounts were sent before; %d leads are skipped and %d are new", *counts)
+        if before_delivery:
+            before_delivery(counts)
         if batch:
             self._finish(batch)
-        return batch
-
-    def _claim(self, leads: DataFrame) -> Batch | None:
+        if errors:
+            raise errors[0]
+        return Dispatch(resumed, counts, batch)
+
+    def _resume(self) -> tuple[list[Batch], list[Exception]]:
+        resumed, errors = [], []
+        for batch in self._attempt("ledger read", lambda: Claims(self._ledger).unfinished):
+            if not batch.take_over(self._holder):
+                log.info("batch %s is left to a sender for %s", batch.batch_id, batch.destination)
+            elif batch.batch_id not in self._ledger.batch_ids():
+                log.info("resuming batch %s of %d leads", batch.batch_id, batch.size)
+                try:
+                    self._finish(batch)
+                    resumed.append(batch)
+                except Exception as error:
+                    errors.append(error)
+        return resumed, errors
+
+    def _claim(self, leads: DataFrame) -> tuple[Batch | None, Counts]:
         while True:
-            claims = Claims(self.ledger)
-            for batch in claims.unfinished:
-                # An attempt that ended in an error may still have published its claim.
-                if batch.claimed_by == self.run_id and batch.take_over(self.run_id):
-                    return batch
-            holders = [self.ledger.read(), *(batch.leads() for batch in claims.unfinished)]
-            taken = union_all(rows.select("account_id") for rows in holders)
+            claims = Claims(self._ledger)
+            sent = not_null(self._ledger.read(), "account_id").select("account_id")
             try:
-                return claims.claim(not_yet_sent(leads, taken), self.run_id)
+                steps = partial(self._claim_new, leads, claims, sent), sent.distinct().count
+                (batch, total), sent_accounts = side_by_side(leads.sparkSession, steps)
             except ClaimLost:
                 log.info("another run claimed leads first; looking again")
+                continue
+            net_new = batch.size if batch else 0
+            return batch, Counts(sent_accounts, total - net_new, net_new)
+
+    def _claim_new(
+        self, leads: DataFrame, claims: Claims, sent: DataFrame
+    ) -> tuple[Batch | None, int]:
+        """The batch and the number of all leads, from the one pass that stores the claim."""
+        for batch in claims.unfinished:
+            # An attempt that ended in an error may still have published its claim.
+            if batch.is_held_by(self._holder):
+                return batch, leads.count()
+        claimed = (batch.leads().select("account_id") for batch in claims.unfinished)
+        flagged = flag_matches(leads, union_all([sent, *claimed]), "account_id", "_is_taken")
+        held_out = self._ledger.held_out_workspaces()
+        flagged = flag_matches(flagged, held_out, "workspace_id", "_is_held")
+        # Below the sort, the rows would be counted again while it samples them.
+        counted, observation = observed(flagged.orderBy(*lead_order()), total=F.count("*"))
+        new = counted.where("NOT (_is_taken OR _is_held)").select(*leads.columns)
+        return claims.claim(with_places(new), self._holder), observation.get["total"]
 
     def _finish(self, batch: Batch) -> None:
         try:
-            self._attempt("delivery", lambda: self._deliver(batch))
-            self._attempt("ledger write", lambda: self._record(batch))
+            with batch.kept_by(self._holder):
+                self._attempt("delivery", lambda: self._deliver(batch))
+                self._attempt("ledger write", lambda: self._record(batch))
         except Exception:
-            batch.give_up(self.run_id)
+            batch.give_up(self._holder)
             raise
 
     def _deliver(self, batch: Batch) -> None:
-        if batch.accepted_at() is None:
-            self.receiver.deliver(batch.batch_id, encode_batch(batch.leads()))
-            batch.mark_accepted()
+        if batch.accepted_at() is not None:
+            return
+        if not batch.is_held_by(self._holder):
+            raise ClaimLost(batch.folder.path)
+        payloads = encode_batch(batch.numbered_leads())
+        self._receiver.deliver(batch.batch_id, payloads, Receipts(batch, self._holder))
+        batch.mark_accepted()
 
     def _record(self, batch: Batch) -> None:
         rows = ledger_rows(batch.leads(), F.lit(batch.batch_id), F.lit(batch.accepted_at()))
-        self.ledger.append(batch.batch_id, rows)
-        self.ledger.consolidate()
+        self._ledger.append(batch.batch_id, rows)
+        self._ledger.consolidate()
 
     def _attempt(self, step: str, action: Callable[[], Result]) -> Result:
-        return attempt_twice(step, action, self.retry_pause)
+        return attempt_twice(step, action, self._retry_pause)
 
 
 @dataclass(frozen=True)
@@ -116,11 +184,10 @@ class WorkingCopy:
         """Continue with the copy in ``output``, making it first if there is none."""
         folder = work_folder(spark, output, "outreach")
         ledger = Ledger(spark, (folder / "ledger").path)
-        ledger.start_from(read_table(spark, source, "sent_leads"))
+        if not ledger.exists():
+            ledger.start_from(read_table(spark, source, "sent_leads"))
         return cls(folder, ledger, Outbox(spark, (folder / "outbox").path))
 
-    def send(self, leads: DataFrame, run_id: str) -> Batch | None:
-        """Finish what earlier starts of ``run_id`` left, then send the new ones of ``leads``."""
-        dispatcher = Dispatcher(self.ledger, self.outbox, run_id)
-        dispatcher.resume()
-        return dispatcher.send(leads)
+    def send(self, leads: DataFrame, run_id: str, receiver: Receiver | None = None) -> Dispatch:
+        """``Dispatcher.send`` on this ledger, to ``receiver`` or else to the outbox."""
+        return Dispatcher(self.ledger, receiver or self.outbox, run_id).send(leads)

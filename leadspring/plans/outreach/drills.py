@@ -8,16 +8,17 @@ from __future__ import annotations
 
 from contextlib import suppress
 from dataclasses import replace
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadspring.operators.joins import union_all
-from leadspring.plans.outreach.dispatch import WorkingCopy
-from leadspring.plans.outreach.run import run_outreach
+from leadspring.plans.outreach.run import prepare_run, run_outreach
 from leadspring.rules import DEFAULT_RULES, OutreachRules
 from leadspring.session import side_by_side
+from leadspring.sources.claims import Receipts
 from leadspring.sources.ledger import Ledger
 from leadspring.sources.receivers import Outbox, Receiver
 from leadspring.sources.warehouse import Source
@@ -32,7 +33,12 @@ class Stopped(BaseException):
 
 
 class RefusingReceiver:
-    def deliver(self, batch_id: str, payloads: DataFrame) -> None:
+    """Stands in for a receiver that is down."""
+
+    def __init__(self, receiver: Receiver) -> None:
+        self.destination = receiver.destination
+
+    def deliver(self, batch_id: str, payloads: DataFrame, receipts: Receipts) -> None:
         raise Refused(f"batch {batch_id} was refused as part of a drill")
 
 
@@ -40,10 +46,10 @@ class StopAfterDelivery:
     """Passes a batch on, then stops the run before it can take note of that."""
 
     def __init__(self, receiver: Receiver) -> None:
-        self._receiver = receiver
+        self._receiver, self.destination = receiver, receiver.destination
 
-    def deliver(self, batch_id: str, payloads: DataFrame) -> None:
-        self._receiver.deliver(batch_id, payloads)
+    def deliver(self, batch_id: str, payloads: DataFrame, receipts: Receipts) -> None:
+        self._receiver.deliver(batch_id, payloads, receipts)
         raise Stopped
 
 
@@ -58,12 +64,14 @@ def outreach_run_restart(
     The first start is refused, the second stops between delivery and ledger write, the third
     completes and the fourth is a needless repeat. The starts share nothing but the folder.
     """
-    copy = WorkingCopy.open(spark, source, output)
+    source, copy = prepare_run(spark, source, output)
     receivers = (RefusingReceiver(), StopAfterDelivery(copy.outbox), copy.outbox, copy.outbox)
     stored = []
     for start_no, receiver in enumerate(receivers, start=1):
+        ledger = Ledger(spark, copy.ledger.folder.path)
         with suppress(Refused, Stopped):
-            run_outreach(spark, source, rules, Ledger(spark, copy.ledger.folder.path), receiver)
+            # Without a lease, the start after the stop need not wait for one to run out.
+            run_outreach(spark, source, rules, ledger, receiver, lease=timedelta(0))
         # Both reads fix their list of files now, and published files never change.
         held = copy.outbox.read().select("seq_no")
         recorded = copy.ledger.read().select("account_id", F.lit(True).alias("is_recorded"))
@@ -89,7 +97,7 @@ def overlapping_runs_send_once(
 
     Both counts must be 1 for every account. ``run_threshold`` names the run that got there first.
     """
-    copy = WorkingCopy.open(spark, source, output)
+    source, copy = prepare_run(spark, source, output)
     runs = {"scheduled": rules, "manual": replace(rules, threshold=manual_threshold)}
     outboxes = {name: Outbox(spark, (copy.folder / f"outbox-{name}").path) for name in runs}
     start = partial(run_outreach, spark, source)

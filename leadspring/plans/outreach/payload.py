@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadspring.operators.numbering import number_rows
-from leadspring.plans.leads.candidates import lead_order
 from leadspring.sources.schemas import SENT_LEADS
 
 _JSON_OPTIONS = {
@@ -15,19 +13,13 @@ _JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
-_ORDER_COLUMNS = ("workspace_total_credits", "user_credits", "workspace_id", "account_id")
 
 
-def encode_batch(leads: DataFrame) -> DataFrame:
-    """One JSON object per lead in ``payload``, nulls spelt out, with its place in ``seq_no``.
-
-    The payload itself breaks ties, so a batch is numbered alike each time it is encoded.
-    """
-    payload = F.to_json(F.struct("*"), _JSON_OPTIONS).alias("payload")
-    numbered = number_rows(
-        leads.select(*_ORDER_COLUMNS, payload), [*lead_order(), "payload"], "seq_no"
-    )
-    return numbered.select("seq_no", "payload")
+def encode_batch(numbered_leads: DataFrame) -> DataFrame:
+    """Each lead's ``seq_no`` and ids, and its ``payload``: a JSON object with nulls spelt out."""
+    lead = F.struct(*numbered_leads.drop("seq_no").columns)
+    payload = F.to_json(lead, _JSON_OPTIONS).alias("payload")
+    return numbered_leads.select("seq_no", "workspace_id", "account_id", payload)
 
 
 def ledger_rows(leads: DataFrame, batch_id: Column, sent_at: Column) -> DataFrame:

@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadspring.operators.joins import union_all
-from leadspring.plans.leads.candidates import candidate_leads, lead_order, not_yet_sent
-from leadspring.plans.outreach.dispatch import Dispatcher, WorkingCopy, attempt_twice
+from leadspring.operators.numbering import number_rows
+from leadspring.plans.leads.candidates import LEAD_TABLES, candidate_leads, lead_order, not_yet_sent
+from leadspring.plans.outreach.dispatch import Counts, Dispatcher, WorkingCopy, attempt_twice
 from leadspring.plans.outreach.payload import encode_batch
 from leadspring.rules import DEFAULT_RULES, OutreachRules, parse_threshold
 from leadspring.sources.ledger import Ledger
 from leadspring.sources.literals import literal_rows, no_rows
 from leadspring.sources.receivers import Outbox, Receiver
-from leadspring.sources.scratch import materialize_counting, scratch_scope, work_folder
-from leadspring.sources.warehouse import Source, read_table
+from leadspring.sources.scratch import work_folder
+from leadspring.sources.warehouse import Source, open_tables, read_table
 
 log = logging.getLogger(__name__)
 
@@ -56,29 +58,28 @@ def run_outreach(
     ledger: Ledger,
     receiver: Receiver | None,
     retry_pause: timedelta = timedelta(0),
+    *,
+    before_delivery: Callable[[Counts], None] | None = None,
+    lease: timedelta | None = None,
 ) -> RunReport:
     """Run the job once. This is what a scheduler calls, and calls again after a failure.
 
-    A step that fails is tried once more after ``retry_pause``; a second failure ends the run with
-    that error. The ledger is written only after the receiver has accepted the batch.
+    A missing or retyped column ends the run before any write. Any other step that fails is tried
+    once more after ``retry_pause``; a second failure ends the run with that error. The counts are
+    logged, and given to ``before_delivery``, before the batch goes out. The ledger is written only
+    after the receiver has accepted it.
     """
     if receiver is None:
         raise ValueError("no destination is set for the leads")
-    dispatcher = Dispatcher(ledger, receiver, rules.run_id, retry_pause)
-    resumed = dispatcher.resume()
-    with scratch_scope(spark):
-        candidates, total = attempt_twice(
-            "lead query",
-            lambda: materialize_counting(candidate_leads(spark, source, rules)),
-            retry_pause,
-        )
-        log.info("%d leads are above %s credits", total, rules.threshold)
-        batch = dispatcher.send(candidates) if total else None
+    find_leads = partial(candidate_leads, spark, source, rules)
+    candidates = attempt_twice("lead query", find_leads, retry_pause)
+    dispatcher = Dispatcher(ledger, receiver, rules.run_id, retry_pause, lease)
+    resumed, counts, batch = dispatcher.send(candidates, before_delivery)
     finished = [*resumed, batch] if batch else resumed
     leads = union_all([no_rows(spark, candidates.schema), *(done.leads() for done in finished)])
     report = RunReport(
-        total=total,
-        sent=batch.size if batch else 0,
+        total=counts.skipped + counts.net_new,
+        sent=counts.net_new,
         resumed=sum(earlier.size for earlier in resumed),
         leads=leads,
         batch_ids=tuple(done.batch_id for done in finished),
@@ -87,6 +88,14 @@ def run_outreach(
     return report
 
 
+def prepare_run(
+    spark: SparkSession, source: Source, output: str | None
+) -> tuple[Source, WorkingCopy]:
+    """The run's tables, checked and ready, and only then the working copy in ``output``."""
+    source = open_tables(spark, source, LEAD_TABLES)
+    return source, WorkingCopy.open(spark, source, output)
+
+
 def run_on_demand(
     spark: SparkSession,
     source: Source,
@@ -96,13 +105,23 @@ def run_on_demand(
     threshold_text: str | None = None,
     retry_pause: timedelta = timedelta(0),
 ) -> dict:
-    """Run the job with a typed threshold, and answer with its counts or its error message."""
+    """Run the job with a typed threshold, and answer with its counts or its error message.
+
+    A run that fails in its delivery also answers with the counts that it had by then.
+    """
+    known = {}
+
+    def note(counts: Counts) -> None:
+        known.update(counts._asdict())
+
     try:
         rules = replace(rules, threshold=parse_threshold(threshold_text))
-        report = run_outreach(spark, source, rules, ledger, receiver, retry_pause)
+        report = run_outreach(
+            spark, source, rules, ledger, receiver, retry_pause, before_delivery=note
+        )
     except Exception as error:
         log.exception("the run failed")
-        return {"success": False, "error": str(error)}
+        return {"success": False, "error": str(error), **known}
     return {"success": True, "threshold": rules.threshold, **report.counts()}
 
 
@@ -111,14 +130,16 @@ def daily_outreach_run(
     source: Source,
     rules: OutreachRules = DEFAULT_RULES,
     output: str | None = None,
+    receiver: Receiver | None = None,
 ) -> DataFrame:
     """Run the daily job on a working copy of the ledger, and return the leads it sent.
 
-    The copy and the outbox lie in ``output``. Given the same folder day after day, the job skips
-    whom it has sent. ``run_outreach`` is the same job on any ledger and receiver.
+    The copy lies in ``output``, beside the outbox that is the default ``receiver``. Given the same
+    folder day after day, the job skips whom it has sent. ``run_outreach`` takes any ledger.
     """
-    copy = WorkingCopy.open(spark, source, output)
-    return run_outreach(spark, source, rules, copy.ledger, copy.outbox).leads.orderBy(*lead_order())
+    source, copy = prepare_run(spark, source, output)
+    report = run_outreach(spark, source, rules, copy.ledger, receiver or copy.outbox)
+    return report.leads.orderBy(*lead_order())
 
 
 def manual_run_summary(
@@ -127,15 +148,16 @@ def manual_run_summary(
     rules: OutreachRules = DEFAULT_RULES,
     output: str | None = None,
     thresholds: Sequence[str | None] = ("1e12", "250.5", "", None),
+    receiver: Receiver | None = None,
 ) -> DataFrame:
     """Run the job on demand once per threshold, on one working copy, and list the counts.
 
     Stepping the threshold down releases the heaviest workspaces first, a batch at a time.
     """
-    copy = WorkingCopy.open(spark, source, output)
+    source, copy = prepare_run(spark, source, output)
     answers = []
     for run_no, text in enumerate(thresholds, start=1):
-        answer = run_on_demand(spark, source, rules, copy.ledger, copy.outbox, text)
+        answer = run_on_demand(spark, source, rules, copy.ledger, receiver or copy.outbox, text)
         if not answer["success"]:
             raise RuntimeError(f"run {run_no} failed: {answer['error']}")
         answers.append({"run_no": run_no, **answer})
@@ -151,12 +173,13 @@ def outreach_payload(
 ) -> DataFrame:
     """Write the new leads to an outbox as one ordered JSON batch, leaving the ledger alone.
 
-    The result is the batch as stored, for trying out a receiver: joined with commas in ``seq_no``
-    order, the payloads are the array that a webhook gets.
+    The result is that batch, for trying out a receiver: joined with commas in ``seq_no`` order,
+    the payloads are the array that a webhook gets.
     """
     outbox = Outbox(spark, work_folder(spark, output, "outbox").path)
     ledger = read_table(spark, source, "sent_leads")
-    payloads = encode_batch(not_yet_sent(candidate_leads(spark, source, rules), ledger))
+    leads = not_yet_sent(candidate_leads(spark, source, rules), ledger)
+    payloads = encode_batch(number_rows(leads, lead_order(), "seq_no"))
     if not payloads.isEmpty():
         outbox.deliver(rules.run_id, payloads)
-    return outbox.read(rules.run_id).drop("batch_id").orderBy("seq_no")
+    return payloads

@@ -4,27 +4,55 @@ A run claims its leads by publishing them under the next free number. If another
 number first, the claim fails and the run looks again, now skipping the other run's accounts. That
 keeps overlapping runs apart without a lock.
 
-A claim holds the leads themselves, so a restart delivers exactly the batch that was cut off, under
-the same id, however the warehouse has changed since.
+A claim holds the leads themselves, in their order, and names their destination. A restart therefore
+delivers exactly the batch that was cut off, under the same id and to the same place, however the
+warehouse has changed since. One start at a time holds a claim, on a short lease that it renews.
 """
 
 from __future__ import annotations
 
+import logging
+import threading
 import time
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from leadspring.operators.numbering import PLACE, first_numbers, number_from
 from leadspring.sources.folders import Folder
 from leadspring.sources.ledger import Ledger
-from leadspring.sources.scratch import observed
 
-# After this long without finishing, a batch's holder is taken to have died.
-DEFAULT_LEASE = timedelta(hours=12)
+log = logging.getLogger(__name__)
+
+# After this long without a sign of life, a batch's holder is taken to have died.
+LEASE = timedelta(seconds=60)
+_RENEWALS_PER_LEASE = 4
+
+
+@dataclass(frozen=True)
+class Holder:
+    """One start of a run, which sends to one destination."""
+
+    run_id: str
+    destination: str
+    lease: timedelta | None = None
+    token: str = field(default_factory=lambda: uuid4().hex)
+
+    @property
+    def lease_seconds(self) -> float:
+        return (LEASE if self.lease is None else self.lease).total_seconds()
+
+    def terms(self) -> dict:
+        return {"token": self.token, "until": time.time() + self.lease_seconds}
+
+
+class ClaimLost(Exception):
+    """Another start has claimed a batch after this one had looked, or has taken it over."""
 
 
 @dataclass(frozen=True)
@@ -32,17 +60,26 @@ class Batch:
     folder: Folder
     batch_id: str
     claimed_by: str
-    size: int
+    destination: str
     schema: StructType
+    first_numbers: tuple[int, ...]
 
     @classmethod
     def open(cls, folder: Folder) -> Batch:
         note = folder.read_note()
-        schema = StructType.fromJson(note["schema"])
-        return cls(folder, note["batch_id"], note["run_id"], note["size"], schema)
+        schema, firsts = StructType.fromJson(note["schema"]), tuple(note["first_numbers"])
+        return cls(folder, note["batch_id"], note["run_id"], note["destination"], schema, firsts)
+
+    @property
+    def size(self) -> int:
+        return self.first_numbers[-1] - 1
 
     def leads(self) -> DataFrame:
-        return (self.folder / "leads").read(self.schema)
+        return (self.folder / "leads").read(self.schema).drop(PLACE)
+
+    def numbered_leads(self) -> DataFrame:
+        """The leads with their place, from 1, in ``seq_no``."""
+        return number_from((self.folder / "leads").read(self.schema), self.first_numbers, "seq_no")
 
     def accepted_at(self) -> datetime | None:
         """When the receiver accepted the batch, if it has."""
@@ -52,30 +89,88 @@ class Batch:
     def mark_accepted(self) -> None:
         (self.folder / "accepted").note_once({"at": time.time()})
 
-    def take_over(self, run_id: str, lease: timedelta = DEFAULT_LEASE) -> bool:
-        """Become the batch's holder, unless another run may still be working on it."""
-        turn, holder = self._holder()
-        expired = time.time() - holder["since"] >= lease.total_seconds()
-        is_free = holder["run_id"] in (None, run_id) or expired
-        return is_free and self._hand_to(run_id, turn + 1)
-
-    def give_up(self, run_id: str) -> None:
-        """Let the next run, whichever it is, finish the batch."""
-        turn, holder = self._holder()
-        if holder["run_id"] == run_id:
-            self._hand_to(None, turn + 1)
-
-    def _holder(self) -> tuple[int, dict]:
+    def is_held_by(self, holder: Holder) -> bool:
+        return self._terms()[1]["token"] == holder.token
+
+    def take_over(self, holder: Holder) -> bool:
+        """Become the holder, if the batch is for the same destination and nobody is working on it.
+
+        A start of the run that claimed it waits to see whether the lease is renewed or runs out, so
+        that a restart right after a crash still completes the batch.
+        """
+        if holder.destination != self.destination:
+            return False
+        turn, terms = self._terms()
+        while holder.run_id == self.claimed_by and time.time() < terms["until"]:
+            time.sleep(min(1.0, max(0.0, terms["until"] - time.time())))
+            if self._terms()[0] != turn:
+                turn, terms = self._terms()
+                break
+        return time.time() >= terms["until"] and self._hand_on(turn, holder.terms())
+
+    def renew(self, holder: Holder) -> bool:
+        turn, terms = self._terms()
+        return terms["token"] == holder.token and self._hand_on(turn, holder.terms())
+
+    def give_up(self, holder: Holder) -> None:
+        """Let the next start for this destination, whichever it is, finish the batch."""
+        turn, terms = self._terms()
+        if terms["token"] == holder.token:
+            self._hand_on(turn, {"token": None, "until": 0})
+
+    @contextmanager
+    def kept_by(self, holder: Holder) -> Iterator[None]:
+        """Renew the lease in the background for as long as the block runs."""
+        done = threading.Event()
+
+        def keep_renewing() -> None:
+            pause = holder.lease_seconds / _RENEWALS_PER_LEASE
+            while pause and not done.wait(pause):
+                try:
+                    self.renew(holder)
+                except Exception as error:
+                    log.warning("could not renew the lease on batch %s: %s", self.batch_id, error)
+
+        renewer = threading.Thread(target=keep_renewing, daemon=True)
+        renewer.start()
+        try:
+            yield
+        finally:
+            done.set()
+            renewer.join()
+
+    def _terms(self) -> tuple[int, dict]:
         holders = self.folder / "holders"
         turn = max(holders.numbers(), default=0)
         return turn, (holders / turn if turn else self.folder).read_note()
 
-    def _hand_to(self, run_id: str | None, turn: int) -> bool:
-        return (self.folder / "holders" / turn).note_once({"run_id": run_id, "since": time.time()})
+    def _hand_on(self, turn: int, terms: dict) -> bool:
+        """Of a renewal and a take-over that follow the same turn, exactly one succeeds."""
+        return (self.folder / "holders" / (turn + 1)).note_once(terms)
 
 
-class ClaimLost(Exception):
-    """Another run claimed a batch after this one had looked."""
+@dataclass(frozen=True)
+class Receipts:
+    """The pages of a batch that its receiver has accepted so far, over all tries."""
+
+    batch: Batch
+    holder: Holder
+
+    def page_size(self, proposed: int) -> int:
+        """The size of the batch's pages, which stays what its first delivery proposed."""
+        paging = self.batch.folder / "paging"
+        paging.note_once({"page_size": proposed})
+        return paging.read_note()["page_size"]
+
+    def pages(self) -> set[int]:
+        folder = self.batch.folder / "receipts"
+        return {page for name in folder.names() for page in (folder / name).read_note()["pages"]}
+
+    def add(self, pages: Iterable[int]) -> None:
+        """Note ``pages`` as accepted, and raise if this start must not post any more."""
+        (self.batch.folder / "receipts" / uuid4().hex).note_once({"pages": sorted(pages)})
+        if not self.batch.is_held_by(self.holder):
+            raise ClaimLost(self.batch.folder.path)
 
 
 class Claims:
@@ -100,21 +195,22 @@ class Claims:
         own = [f"{batch.folder.name}/leads" for batch in batches if batch.claimed_by == run_id]
         return self._folder.read_entries(own, schema)
 
-    def claim(self, leads: DataFrame, run_id: str) -> Batch | None:
-        """Reserve ``leads`` as the next batch; without any leads nothing is stored."""
+    def claim(self, placed_leads: DataFrame, holder: Holder) -> Batch | None:
+        """Reserve leads, sorted ``with_places``, as the next batch. None are not stored."""
         target = self._folder / self._next
         with target.draft() as draft:
-            counted, observation = observed(leads, size=F.count("*"))
-            counted.write.parquet((draft / "leads").path)
-            if observation.get["size"] == 0:
+            placed_leads.write.parquet((draft / "leads").path)
+            firsts = first_numbers((draft / "leads").read(placed_leads.schema))
+            if firsts[-1] == 1:
                 return None
             draft.write_note(
                 {
                     "batch_id": f"{self._next}-{uuid4()}",
-                    "size": observation.get["size"],
-                    "schema": leads.schema.jsonValue(),
-                    "run_id": run_id,
-                    "since": time.time(),
+                    "first_numbers": firsts,
+                    "schema": placed_leads.schema.jsonValue(),
+                    "run_id": holder.run_id,
+                    "destination": holder.destination,
+                    **holder.terms(),
                 }
             )
             if not target.publish(draft):

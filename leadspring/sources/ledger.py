@@ -3,6 +3,7 @@
     revisions/<n>/     the whole ledger at one time, with a note of the batches it includes
     batches/<id>/      the rows of one delivered batch
     claims/<n>/        batches on their way to the receiver, see ``claims``
+    holdouts/<run>/    the arms of a holdout; no run sends to its control workspaces
 
 The ledger is the newest revision plus the batches that it does not include. Appends touch no
 shared file, so concurrent runs cannot lose each other's rows.
@@ -13,11 +14,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from leadspring.sources.folders import Folder
-from leadspring.sources.schemas import SENT_LEADS
+from leadspring.sources.schemas import HOLDOUT_ARMS, SENT_LEADS
 
 LOOSE_BATCHES = 200
+_ARMS = StructType([HOLDOUT_ARMS["workspace_id"], HOLDOUT_ARMS["arm"]])
 
 
 class Ledger:
@@ -25,6 +28,7 @@ class Ledger:
         self.folder = Folder(spark, path)
         self._revisions = self.folder / "revisions"
         self._batches = self.folder / "batches"
+        self.holdouts = self.folder / "holdouts"
 
     def exists(self) -> bool:
         return bool(self._revisions.numbers())
@@ -68,6 +72,26 @@ class Ledger:
         if len(self._loose(self._newest_revision(), self.batch_ids())) >= from_batches:
             self.revise(lambda rows: rows.hint("rebalance"))
 
+    def held_out_workspaces(self) -> DataFrame:
+        """The control workspaces of all holdouts. Moving a holdout's folder away ends it."""
+        arms = self.holdouts.read_entries(self.holdouts.names(), _ARMS)
+        return arms.where("arm = 'control'").select("workspace_id")
+
+    def obsolete_paths(self) -> list[str]:
+        """The earlier revisions, and the batches and claims whose rows the newest one has taken in.
+
+        A retention job may remove the Parquet files below them, and must leave the rest.
+        """
+        *earlier, newest = self._revisions.numbers()
+        included = (self._revisions / newest).read_note()["batches"]
+        numbers = (batch_id.partition("-")[0] for batch_id in included)
+        folders = [
+            *(self._revisions / revision for revision in earlier),
+            *(self._batches / batch_id for batch_id in included),
+            *(self.folder / "claims" / int(number) for number in numbers if number.isdigit()),
+        ]
+        return [folder.path for folder in folders]
+
     def _newest_revision(self) -> int:
         revisions = self._revisions.numbers()
         if not revisions:

@@ -2,30 +2,53 @@
 
 from __future__ import annotations
 
+import hashlib
+import math
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadspring.operators.joins import skew_join
+from leadspring.sources.claims import Receipts
 from leadspring.sources.folders import Folder
 from leadspring.sources.literals import literal_rows
+from leadspring.sources.tables import AppendTable
+
+# Receipts are stored after so many pages per connection, which bounds what a killed run repeats.
+_PAGES_PER_RECEIPT = 8
 
 
 class Receiver(Protocol):
-    def deliver(self, batch_id: str, payloads: DataFrame) -> None:
-        """Hand over one batch, or raise if it is not accepted.
+    @property
+    def destination(self) -> str:
+        """A lasting name. A batch that was meant for one destination never goes to another."""
+
+    def deliver(self, batch_id: str, payloads: DataFrame, receipts: Receipts) -> None:
+        """Hand over one batch, or raise if it is not accepted in full.
 
         ``payloads`` has one JSON object per lead in ``payload`` and its place, from 1, in
-        ``seq_no``. After a failure the same batch comes again under the same id.
+        ``seq_no``. After a failure the same batch comes again under the same id, and with the
+        ``receipts`` that earlier tries have added.
+        """
+
+
+class Endpoint(Protocol):
+    def post_each(self, pages: DataFrame, attempt: int) -> DataFrame:
+        """Post each ``body``, which is ``page`` of the ``pages`` of ``batch_id``.
+
+        The result has the ``batch_id``, the ``page`` and the ``refusal``, null if it was accepted.
+        Computing it is what posts, so it must be computed once.
         """
 
 
 class Outbox:
-    """A folder with one subfolder of JSON lines per batch.
+    """A folder with one subfolder of JSON lines per batch, and a table of ready-made arrays.
 
     A line is ``{"seq_no":1,"lead":{...}}``. Files in name order hold the lines in ``seq_no``
     order, and a batch that is delivered again is stored once.
@@ -33,16 +56,26 @@ class Outbox:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.folder = Folder(spark, path)
+        self._queued = AppendTable(self.folder / "_queued", "batch_id string, body string")
 
-    def deliver(self, batch_id: str, payloads: DataFrame) -> None:
+    @property
+    def destination(self) -> str:
+        return self.folder.qualified_path()
+
+    def deliver(self, batch_id: str, payloads: DataFrame, receipts: Receipts | None = None) -> None:
         target = self.folder / batch_id
         if target.exists():
             return
-        lines = payloads.selectExpr("""concat('{"seq_no":', seq_no, ',"lead":', payload, '}')""")
+        line = """concat('{"seq_no":', seq_no, ',"lead":', payload, '}')"""
         with target.draft() as draft:
-            lines.write.text(draft.path)
+            payloads.orderBy("seq_no").selectExpr(line).write.text(draft.path)
             target.publish(draft)
 
+    def queue(self, bodies: DataFrame) -> None:
+        """Add batches that come as one ``body`` per ``batch_id``, unless they are there already."""
+        new = bodies.join(self._queued.read(), "batch_id", "left_anti")
+        self._queued.append(self._queued.next_version(), new)
+
     def batch_ids(self) -> list[str]:
         return self.folder.names()
 
@@ -62,6 +95,23 @@ class Outbox:
             F.regexp_extract("value", '(?s),"lead":(.*)}', 1).alias("payload"),
         ).select("batch_id", "line.seq_no", "line.lead.*", "payload")
 
+    def pages(self, page_size: int) -> DataFrame:
+        """All that it holds, as an ``Endpoint`` takes it. A queued body is one page, unchanged."""
+        queued = self._queued.read().withColumns({"page": F.lit(1), "pages": F.lit(1)})
+        leads = self.read()
+        counts = leads.groupBy("batch_id").agg(F.max(_page_of_lead(page_size)).alias("pages"))
+        return queued.unionByName(skew_join(_bodies(leads, page_size), counts, "batch_id"))
+
+
+def _page_of_lead(page_size: int) -> Column:
+    return F.expr(f"CAST((seq_no - 1) DIV {page_size} + 1 AS int)")
+
+
+def _bodies(payloads: DataFrame, page_size: int) -> DataFrame:
+    in_order = "sort_array(collect_list(struct(seq_no, payload))).payload"
+    pages = payloads.groupBy("batch_id", _page_of_lead(page_size).alias("page"))
+    return pages.agg(F.expr(f"concat('[', array_join({in_order}, ','), ']') AS body"))
+
 
 def post_json(url: str, body: bytes, headers: dict[str, str], timeout: float) -> None:
     """POST ``body``, raising unless the reply has a status from 200 to 299."""
@@ -85,9 +135,12 @@ class _NoRedirects(urllib.request.HTTPRedirectHandler):
 class Webhook:
     """An HTTP endpoint that takes JSON arrays of leads.
 
-    Executors post the batch in pages, at most ``connections`` at a time, so a batch that fits one
-    page is one request. A page always holds the same leads and carries ``<batch id>:<page>`` as
-    its ``Idempotency-Key``, by which the endpoint can drop what a retried task or run repeats.
+    Executors post a batch in pages, at most ``connections`` at a time, so a batch that fits one
+    page is one request. By the headers ``X-Batch-Id``, ``X-Page`` and ``X-Page-Count`` the endpoint
+    can restore the order. An accepted page gets a receipt and is not posted again. Only a lost
+    reply, executor or run can repeat one, which the endpoint can tell by its ``Idempotency-Key``.
+
+    Give it a ``name`` if its URL may change while a batch is waiting for it.
     """
 
     url: str
@@ -95,21 +148,58 @@ class Webhook:
     connections: int = 4
     timeout_seconds: float = 60.0
     post: Callable[[str, bytes, dict[str, str], float], None] = post_json
-
-    def deliver(self, batch_id: str, payloads: DataFrame) -> None:
+    name: str | None = None
+
+    @property
+    def destination(self) -> str:
+        # A URL is often a secret, and this is stored beside the ledger.
+        return self.name or f"webhook-{hashlib.sha256(self.url.encode()).hexdigest()[:16]}"
+
+    def deliver(self, batch_id: str, payloads: DataFrame, receipts: Receipts) -> None:
+        size = receipts.page_size(self.page_size)
+        count = math.ceil(payloads.count() / size)
+        waiting, refusals = sorted(set(range(1, count + 1)) - receipts.pages()), {}
+        step = self.connections * _PAGES_PER_RECEIPT
+        for start in range(0, len(waiting), step):
+            due = waiting[start : start + step]
+            in_range = F.col("seq_no").between((due[0] - 1) * size + 1, due[-1] * size)
+            leads = payloads.where(in_range & _page_of_lead(size).isin(due))
+            pages = _bodies(leads.withColumn("batch_id", F.lit(batch_id)), size)
+            answers = self.post_each(pages.withColumn("pages", F.lit(count))).collect()
+            refusals |= {answer.page: answer.refusal for answer in answers if answer.refusal}
+            if refusals.keys() >= set(due):
+                break
+            receipts.add(set(due) - refusals.keys())
+        if refusals:
+            page, reason = min(refusals.items())
+            raise OSError(f"page {page} of {count} of batch {batch_id} was refused: {reason}")
+
+    def post_each(self, pages: DataFrame, attempt: int = 1) -> DataFrame:
         url, post, timeout = self.url, self.post, self.timeout_seconds
 
-        def post_pages(pages: Iterable[Row]) -> None:
-            for page, body in pages:
-                key = f"{batch_id}:{page}"
-                headers = {"Content-Type": "application/json", "Idempotency-Key": key}
+        def refusal_of(batch_id: str, page: int, pages: int, body: str) -> str | None:
+            headers = {
+                "Content-Type": "application/json",
+                "Idempotency-Key": f"{batch_id}:{page}",
+                "X-Batch-Id": batch_id,
+                "X-Page": str(page),
+                "X-Page-Count": str(pages),
+            }
+            try:
                 post(url, body.encode(), headers, timeout)
-
-        in_order = "sort_array(collect_list(struct(seq_no, payload))).payload"
-        (
-            payloads.groupBy(F.expr(f"(seq_no - 1) DIV {self.page_size} + 1 AS page"))
-            .agg(F.expr(f"concat('[', array_join({in_order}, ','), ']') AS body"))
-            .repartition(self.connections, "page")
-            .sortWithinPartitions("page")
-            .foreachPartition(post_pages)
+            except Exception as error:
+                # A failed task would be run again, and repeat the pages before this one.
+                return f"{type(error).__name__}: {error}"
+            return None
+
+        def post_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                refusals = pa.array([refusal_of(**page) for page in batch.to_pylist()], pa.string())
+                yield batch.select(["batch_id", "page"]).append_column("refusal", refusals)
+
+        return (
+            pages.select("batch_id", "page", "pages", "body")
+            .repartition(self.connections, "batch_id", "page")
+            .sortWithinPartitions("batch_id", "page")
+            .mapInArrow(post_pages, "batch_id string, page int, refusal string")
         )

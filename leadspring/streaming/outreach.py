@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import logging
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leadspring.functions.credits import micro_sum, to_credits
+from leadspring.functions.times import EPOCH, MICROSECOND, utc_monday
 from leadspring.operators.joins import keep_matches, skew_join, union_all
 from leadspring.operators.rows import first_per_key, not_null, shared
 from leadspring.operators.running import Running, running
-from leadspring.plans.leads.candidates import not_yet_sent
 from leadspring.plans.leads.eligibility import (
-    CONTACT_DETAILS,
     eligible_accounts,
     eligible_workspaces,
     one_row_per_account,
@@ -20,11 +23,17 @@ from leadspring.plans.leads.usage import USER, is_recent
 from leadspring.plans.outreach.dispatch import WorkingCopy
 from leadspring.rules import DEFAULT_RULES, OutreachRules
 from leadspring.sources.claims import Claims
-from leadspring.sources.scratch import materialize, materialize_measuring
+from leadspring.sources.receivers import Receiver
+from leadspring.sources.scratch import materialize, materialize_measuring, scratch_scope
 from leadspring.sources.tables import AppendTable, KeyedTable
-from leadspring.sources.warehouse import Source
-from leadspring.streaming.batches import CATCH_UP, Pace
+from leadspring.sources.warehouse import Source, open_tables, read_table
+from leadspring.streaming.batches import CATCH_UP, Pace, by_week
+
+log = logging.getLogger(__name__)
 
+# A batch reads and adds to only those buckets of the totals that hold its workspaces.
+_BUCKETS = 16
+_STEPS = "workspace_id string, account_id string, moment timestamp, micro bigint, actions bigint"
 _TOTALS = "workspace_id string, account_id string, micro bigint"
 _QUALIFIED = (
     "account_id string, workspace_id string, qualified_at timestamp, "
@@ -62,70 +71,110 @@ def first_qualifications(steps: DataFrame, accounts: DataFrame, rules: OutreachR
 
 
 class _Campaign:
-    """The state of one continuous run: users' totals, who qualified, and how far time has come.
+    """The state of one continuous run: users' totals up to a horizon, and the steps beyond it.
 
-    Rows received at one instant count together but may be split over two batches. Whoever
-    qualifies at a batch's last instant therefore waits, and is tested again with the next batch.
+    Files may overlap in time, and the rows of one instant may lie in several. A batch therefore
+    decides only the instants before its horizon: the last one that has been read, or the first
+    that still has rows in an unread file. Later steps are staged for the batches to come.
     """
 
-    def __init__(self, source: Source, rules: OutreachRules, copy: WorkingCopy) -> None:
-        self._spark, self._source, self._rules, self._copy = copy.folder.spark, source, rules, copy
-        self._run_id = f"stream-{rules.run_id}"
+    def __init__(
+        self,
+        source: Source,
+        rules: OutreachRules,
+        pace: Pace,
+        copy: WorkingCopy,
+        receiver: Receiver | None,
+    ) -> None:
+        self._spark, self._source, self._rules, self._pace = copy.folder.spark, source, rules, pace
+        self._copy, self._receiver, self._run_id = copy, receiver, f"stream-{rules.run_id}"
         self.folder = copy.folder / self._run_id
-        self._totals = KeyedTable(self.folder / "totals", _TOTALS, USER)
-        self._qualified = AppendTable(self.folder / "qualified", _QUALIFIED)
-        self._clock = self.folder / "clock"
+        self._totals = KeyedTable(self.folder / "totals", _TOTALS, USER, ("bucket", _bucket()))
+        self._staged = KeyedTable(self.folder / "steps", _STEPS, partition_by=by_week("moment"))
+        self._overdue = AppendTable(self.folder / "overdue", _STEPS)
+        self._horizons = self.folder / "horizons"
 
     def advance(self, usage: DataFrame, batch_no: int) -> None:
-        before = self._reached(batch_no - 1)
-        # A row that arrives out of order counts from the moment at which it became known.
-        moment = F.greatest("received_at", before).alias("moment")
-        steps, clock = materialize_measuring(
-            usage.groupBy(*USER, moment).agg(micro_sum().alias("micro")),
-            micros=F.unix_micros(F.coalesce(F.max("moment"), before)),
-        )
-        (self._clock / batch_no).note_once(clock)
-        changes = steps.groupBy(*USER).agg(F.sum("micro").alias("micro"))
-        self._totals.add_up(batch_no, changes)
-
-        if batch_no > 0:
-            in_play = union_all([steps, self._waiting(batch_no - 1)])
-            opening = keep_matches(self._totals.read(before=batch_no), in_play, "workspace_id")
-            steps = union_all([steps, opening.withColumn("moment", before)])
+        decided = self._horizon(batch_no - 1)
+        steps, is_overdue = _steps_of(usage), F.col("moment") < decided
+        if batch_no and not steps.where(is_overdue).isEmpty():
+            self._overdue.append(batch_no, steps.where(is_overdue))
+            log.warning("usage came after its instant was decided: %s", self._overdue.folder.path)
+        # ``actions`` tells how many of an instant's own rows have been read.
+        moved = {"moment": F.greatest("moment", F.lit(decided))}
+        moved["actions"] = F.when(is_overdue, 0).otherwise(F.col("actions"))
+        self._staged.merge(batch_no, steps.withColumns(moved))
+        undecided = self._staged_from(decided, batch_no)
+        if not (self._horizons / batch_no).exists():
+            self._note_horizon(batch_no, undecided, decided)
+        is_due = F.col("moment") < self._horizon(batch_no)
+        due, buckets = _stored_with_buckets(undecided.where(is_due))
+        changes = due.groupBy(*USER).agg(F.sum("micro").alias("micro"))
+        self._totals.add_up(batch_no, changes, buckets)
+        self._send(due, self._totals.read(batch_no, buckets), decided)
+
+    def send_undecided(self) -> None:
+        """Take the input as complete, and send whom its last instant qualifies."""
+        if batch_nos := self._horizons.numbers():
+            horizon = self._horizon(batch_nos[-1])
+            last, buckets = _stored_with_buckets(self._staged_from(horizon, batch_nos[-1]))
+            self._send(last, self._totals.read(partitions=buckets), horizon)
+
+    def sent(self) -> DataFrame:
+        return Claims(self._copy.ledger).leads_of(self._run_id, StructType.fromDDL(_QUALIFIED))
+
+    def _horizon(self, batch_no: int) -> datetime:
+        micros = (self._horizons / batch_no).read_note()["micros"] if batch_no >= 0 else 0
+        return EPOCH + micros * MICROSECOND
+
+    def _note_horizon(self, batch_no: int, undecided: DataFrame, decided: datetime) -> None:
+        unread = [undecided.select("moment", F.negate("actions").alias("actions"))]
+        # Without a limit on its files, a batch leaves none unread.
+        if self._pace.files_per_batch:
+            present = _counting(read_table(self._spark, self._source, "credit_usage"), self._rules)
+            present = present.where(F.col("received_at") >= decided)
+            unread.append(present.selectExpr("received_at AS moment", "1 AS actions"))
+        moments = union_all(unread).groupBy("moment").agg(F.sum("actions").alias("unread"))
+        first_unread = F.min(F.when(F.col("unread") > 0, F.col("moment")))
+        horizon = F.coalesce(first_unread, F.max("moment"), F.lit(decided))
+        [micros] = moments.agg(F.unix_micros(horizon)).first()
+        (self._horizons / batch_no).note_once({"micros": micros})
+
+    def _staged_from(self, moment: datetime, batch_no: int) -> DataFrame:
+        staged = self._staged.read_partitioned(before=batch_no + 1)
+        recent = staged.where(F.col("week") >= utc_monday(F.lit(moment)))
+        return recent.where(F.col("moment") >= moment)
+
+    def _send(self, steps: DataFrame, totals: DataFrame, since: datetime) -> None:
+        """Send each account that ``steps`` qualify on top of the ``totals`` before ``since``."""
+        opening = keep_matches(totals, steps, "workspace_id").withColumn("moment", F.lit(since))
         workspaces = eligible_workspaces(self._spark, self._source, self._rules, details=())
+        steps = union_all([steps, opening]).select(*opening.columns)
         steps = materialize(keep_matches(steps, workspaces, "workspace_id"))
-        unsent = not_yet_sent(self._eligible_among(steps, details=()), self._copy.ledger.read())
-        found = self._qualified.append(batch_no, first_qualifications(steps, unsent, self._rules))
-        self._send(found.where(F.col("qualified_at") < self._reached(batch_no)))
+        # Where the steps are few, Spark applies this join before it shuffles the accounts.
+        accounts = eligible_accounts(self._spark, self._source, self._rules)
+        accounts = materialize(one_row_per_account(keep_matches(accounts, steps, "account_id")))
+        users = first_qualifications(steps, accounts, self._rules)
+        earliest = first_per_key(users, ["account_id"], ["qualified_at", "workspace_id"])
+        self._copy.send(earliest.join(accounts, "account_id"), self._run_id, self._receiver)
 
-    def send_waiting(self) -> None:
-        if batch_nos := self._qualified.versions():
-            waiting = self._waiting(batch_nos[-1])
-            if not waiting.isEmpty():
-                self._send(waiting)
 
-    def sent(self) -> DataFrame:
-        return Claims(self._copy.ledger).leads_of(self._run_id, self._qualified.schema)
+def _counting(usage: DataFrame, rules: OutreachRules) -> DataFrame:
+    return not_null(usage, "workspace_id").where(is_recent(rules))
 
-    def _reached(self, batch_no: int) -> Column:
-        """The last instant that the batches up to ``batch_no`` have seen, or null."""
-        micros = (self._clock / batch_no).read_note()["micros"] if batch_no >= 0 else None
-        return F.timestamp_micros(F.lit(micros))
 
-    def _waiting(self, batch_no: int) -> DataFrame:
-        found = self._qualified.read_version(batch_no)
-        return found.where(F.col("qualified_at") == self._reached(batch_no))
+def _steps_of(usage: DataFrame) -> DataFrame:
+    steps = usage.groupBy(*USER, F.col("received_at").alias("moment"))
+    return steps.agg(micro_sum().alias("micro"), F.count("*").alias("actions"))
 
-    def _send(self, users: DataFrame) -> None:
-        """Send each account for its earliest qualification, with one variant of its details."""
-        earliest = first_per_key(users, ["account_id"], ["qualified_at", "workspace_id"])
-        details = one_row_per_account(self._eligible_among(users, CONTACT_DETAILS))
-        self._copy.send(earliest.join(details, "account_id"), self._run_id)
 
-    def _eligible_among(self, users: DataFrame, details: tuple[str, ...]) -> DataFrame:
-        """Where ``users`` is small, Spark applies this join before it shuffles the accounts."""
-        accounts = eligible_accounts(self._spark, self._source, self._rules, details)
-        return keep_matches(accounts, users, "account_id")
+def _bucket() -> Column:
+    return F.pmod(F.hash("workspace_id"), _BUCKETS)
+
+
+def _stored_with_buckets(steps: DataFrame) -> tuple[DataFrame, list[int]]:
+    steps, measures = materialize_measuring(steps, buckets=F.collect_set(_bucket()))
+    return steps, measures["buckets"]
 
 
 def stream_outreach_run(
@@ -135,17 +184,22 @@ def stream_outreach_run(
     output: str | None = None,
     pace: Pace = CATCH_UP,
     input_is_complete: bool = True,
+    receiver: Receiver | None = None,
 ) -> DataFrame:
     """Send each new account once, as soon as arriving usage qualifies it, and return all sent.
 
-    Usage counts from the start of the rules' look-back. The same rules continue a stopped run;
-    other rules start to count afresh, on the same ledger. Unset ``input_is_complete`` if a later
-    call may bring more rows with the last ``received_at`` of this one.
+    Usage counts from the start of the rules' look-back, in the order of ``received_at`` however it
+    is spread over the files that are there. A row whose file lands only after its instant has been
+    decided is logged, listed in the table ``overdue``, and counted from the first open instant.
+
+    The same rules continue a stopped run; other rules start to count afresh, on the same ledger.
+    Unset ``input_is_complete`` if a later call may bring more rows with this one's last instant.
     """
-    campaign = _Campaign(source, rules, WorkingCopy.open(spark, source, output))
-    usage = not_null(pace.read(spark, source, "credit_usage"), "workspace_id")
-    usage = usage.where(is_recent(rules)).select(*USER, "received_at", "micro_credits")
-    pace.run(usage, campaign.folder, campaign.advance)
+    usage = _counting(pace.read(spark, source, "credit_usage"), rules)
+    open_tables(spark, source, ["workspaces", "accounts"])
+    campaign = _Campaign(source, rules, pace, WorkingCopy.open(spark, source, output), receiver)
+    pace.run(usage.select(*USER, "received_at", "micro_credits"), campaign.folder, campaign.advance)
     if input_is_complete:
-        campaign.send_waiting()
+        with scratch_scope(spark):
+            campaign.send_undecided()
     return campaign.sent()

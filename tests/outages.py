@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import timedelta
 from itertools import count
 from unittest.mock import patch
 
 from pyspark.sql import DataFrame
 
+from leadspring.sources import claims
 from leadspring.sources.folders import Folder
 
 
@@ -49,5 +51,7 @@ def failing_storage() -> Iterator[Outages]:
     def publish(target: Folder, draft: Folder) -> bool:
         return outages.guard(lambda: original(target, draft), target)
 
-    with patch.object(Folder, "publish", publish):
+    # A restart waits for the lease of the start that could not even give its batch up.
+    short_lease = patch.object(claims, "LEASE", timedelta(seconds=2))
+    with patch.object(Folder, "publish", publish), short_lease:
         yield outages

@@ -4,17 +4,28 @@ from __future__ import annotations
 
 import io
 import json
+import os
+import time
 import urllib.request
 import urllib.response
 from email.message import Message
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark import TaskContext
 
+from leadspring.operators.numbering import with_places
+from leadspring.plans.outreach.forward import forward_outbox
+from leadspring.plans.outreach.run import run_outreach
+from leadspring.rules import DEFAULT_RULES
+from leadspring.sources.claims import Claims, Holder, Receipts
+from leadspring.sources.ledger import Ledger
+from leadspring.sources.literals import no_rows
 from leadspring.sources.receivers import Outbox, Webhook, post_json
-from tests.compare import column
-from tests.tables import frame
+from leadspring.sources.schemas import SENT_LEADS
+from tests.compare import column, tuples
+from tests.tables import account, action, frame, workspace, write_tables
 
 URL = "http://receiver.invalid/leads"
 LEADS = [{"account_id": f"a{no}", "note": 'é\n,"lead":}\u2028'} for no in range(1, 8)]
@@ -36,38 +47,127 @@ def test_outbox_stores_a_repeated_batch_once_and_in_order(spark, payloads, outpu
     assert column(outbox.read().orderBy("seq_no"), "payload") == column(payloads, "payload")
 
 
-@pytest.mark.parametrize(("page_size", "pages"), [(7, 1), (3, 3)])
-def test_webhook_gets_ordered_pages_under_stable_keys(payloads, tmp_path, page_size, pages):
-    def keep(url, body, headers, timeout):
-        (tmp_path / headers["Idempotency-Key"]).write_bytes(body)
+@pytest.fixture
+def ledger(spark, output) -> Ledger:
+    ledger = Ledger(spark, f"{output}/ledger")
+    ledger.start_from(no_rows(spark, SENT_LEADS))
+    return ledger
+
+
+@pytest.fixture
+def new_receipts(spark, ledger):
+    holder = Holder("run", "webhook")
+    return lambda: Receipts(Claims(ledger).claim(with_places(spark.range(1)), holder), holder)
+
+
+class Wire:
+    """Stands in for the network: keeps each request in a folder, and refuses bodies on demand."""
+
+    def __init__(self, folder: Path) -> None:
+        self._folder = folder
+        self.refuse_bodies_with(None)
+
+        def post(url, body, headers, timeout):
+            unwanted = json.loads((folder / "unwanted").read_text())
+            accepted = unwanted is None or unwanted not in body.decode()
+            request = {**headers, "body": body.decode(), "accepted": accepted}
+            (folder / f"{time.time_ns()}-{uuid4()}.json").write_text(json.dumps(request))
+            if not accepted:
+                raise OSError("no room")
 
-    webhook = Webhook(URL, page_size, post=keep)
-    webhook.deliver("batch", payloads)
-    webhook.deliver("batch", payloads.repartition(5))
-    requests = sorted(tmp_path.iterdir())
-    assert [request.name for request in requests] == [f"batch:{n + 1}" for n in range(pages)]
-    assert [lead for request in requests for lead in json.loads(request.read_bytes())] == LEADS
+        self.post = post
 
+    def refuse_bodies_with(self, text: str | None) -> None:
+        (self._folder / "unwanted").write_text(json.dumps(text))
 
-def test_a_retried_task_repeats_its_pages_unchanged(payloads, tmp_path):
+    def requests(self, accepted: bool = True) -> list[dict]:
+        requests = (json.loads(file.read_text()) for file in sorted(self._folder.glob("*.json")))
+        return [request for request in requests if request["accepted"] == accepted]
+
+    def accounts(self) -> list[str]:
+        return sorted(lead["account_id"] for r in self.requests() for lead in json.loads(r["body"]))
+
+
+@pytest.fixture
+def wire(tmp_path) -> Wire:
+    return Wire(tmp_path)
+
+
+@pytest.mark.parametrize(("page_size", "pages"), [(7, 1), (3, 3)])
+def test_webhook_gets_numbered_pages_and_same_keys(payloads, wire, new_receipts, page_size, pages):
+    webhook = Webhook(URL, page_size, post=wire.post)
+    webhook.deliver("batch", payloads, new_receipts())
+    webhook.deliver("batch", payloads.repartition(5), new_receipts())
+    requests = sorted(wire.requests(), key=lambda request: request["X-Page"])
+    assert requests[::2] == requests[1::2]
+    assert [(r["Idempotency-Key"], r["X-Page"], r["X-Page-Count"]) for r in requests[::2]] == [
+        (f"batch:{page}", str(page), str(pages)) for page in range(1, pages + 1)
+    ]
+    assert [lead for request in requests[::2] for lead in json.loads(request["body"])] == LEADS
+
+
+def test_a_retried_task_repeats_its_pages_unchanged(payloads, tmp_path, new_receipts):
     def keep_then_die(url, body, headers, timeout):
         attempt = TaskContext.get().attemptNumber()
         (tmp_path / f"{headers['Idempotency-Key']}.{attempt}").write_bytes(body)
         if attempt == 0:
-            raise OSError("the executor is gone")
+            os._exit(1)
 
-    Webhook(URL, page_size=4, connections=1, post=keep_then_die).deliver("batch", payloads)
-    requests = {request.name: request.read_bytes() for request in tmp_path.iterdir()}
+    webhook = Webhook(URL, page_size=4, connections=1, post=keep_then_die)
+    webhook.deliver("batch", payloads, new_receipts())
+    requests = {request.name: request.read_bytes() for request in tmp_path.glob("batch:*")}
     assert sorted(requests) == ["batch:1.0", "batch:1.1", "batch:2.1"]
     assert requests["batch:1.0"] == requests["batch:1.1"]
 
 
-def test_a_refused_page_fails_the_delivery(payloads):
-    def refuse(url, body, headers, timeout):
-        raise OSError("no room")
-
-    with pytest.raises(Exception, match="no room"):
-        Webhook(URL, post=refuse).deliver("batch", payloads)
+def test_one_refused_page_repeats_no_other_and_holds_up_no_new_lead(spark, tmp_path, wire, ledger):
+    def start(people: int, page_size: int) -> None:
+        ids = [f"a{no:02d}" for no in range(people)]
+        source = write_tables(
+            tmp_path / f"tables-{people}-{page_size}",
+            credit_usage=[action("w", id_, 9) for id_ in ids],
+            workspaces=[workspace("w")],
+            accounts=map(account, ids),
+        )
+        webhook = Webhook(URL, page_size, connections=1, post=wire.post)
+        run_outreach(spark, source, DEFAULT_RULES, ledger, webhook)
+
+    everybody = [f"a{no:02d}" for no in range(12)]
+    wire.refuse_bodies_with("a03")
+    for people in (11, 12):
+        with pytest.raises(OSError, match="page 4 of 11 .* no room"):
+            start(people, page_size=1)
+    assert wire.accounts() == [id_ for id_ in everybody if id_ != "a03"]
+    assert len(wire.requests(accepted=False)) == 4
+    assert column(ledger.read(), "account_id") == ["a11"]
+
+    wire.refuse_bodies_with(None)
+    start(12, page_size=5)
+    assert wire.accounts() == sorted(column(ledger.read(), "account_id")) == everybody
+
+
+def test_forwarding_records_what_is_accepted_and_finishes_the_rest_later(
+    spark, payloads, output, wire, ledger
+):
+    outbox, webhook = Outbox(spark, f"{output}/outbox"), Webhook(URL, post=wire.post)
+    outbox.deliver("lines", payloads)
+    # The bodies are made up for the test.
+    ready = '[ {"account_id": "b", "user_credits": 7}, {"account_id": "b"} ]'
+    bodies = [("ready", ready), ("cut", ready[:-3]), ("none", "[]")]
+    for _ in range(2):
+        outbox.queue(frame(spark, "batch_id string, body string", bodies))
+
+    wire.refuse_bodies_with("a5")
+    unposted = [("cut", "unreadable", 0, 0), ("none", "empty", 0, 0)]
+    states = tuples(forward_outbox(outbox, ledger, webhook, page_size=3))
+    assert states == sorted([*unposted, ("lines", "waiting", 4, 0), ("ready", "recorded", 1, 2)])
+    wire.refuse_bodies_with(None)
+    states = tuples(forward_outbox(outbox, ledger, webhook, page_size=3))
+    assert states == sorted([*unposted, ("lines", "recorded", 1, 7), ("ready", "recorded", 0, 2)])
+
+    assert ready in (request["body"] for request in wire.requests())
+    assert wire.accounts() == sorted(column(ledger.read(), "account_id"))
+    assert column(ledger.read().dropna(subset="total_credits"), "total_credits") == [7.0]
 
 
 @pytest.mark.parametrize("status", [200, 299, 302, 404, 500])

@@ -5,16 +5,28 @@ from __future__ import annotations
 import json
 from dataclasses import replace
 from datetime import datetime, timedelta
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from leadspring.plans.ledger.recovery import undelivered_leads_redrive
 from leadspring.plans.outreach import dispatch, run
 from leadspring.plans.outreach.audiences import holdout_arm, outreach_holdout
 from leadspring.plans.outreach.dispatch import WorkingCopy, attempt_twice
 from leadspring.plans.outreach.drills import overlapping_runs_send_once
-from leadspring.plans.outreach.run import outreach_payload, run_on_demand, run_outreach
+from leadspring.plans.outreach.run import (
+    daily_outreach_run,
+    outreach_payload,
+    run_on_demand,
+    run_outreach,
+)
 from leadspring.rules import DEFAULT_RULES
+from leadspring.sources import claims
 from leadspring.sources.receivers import Outbox
+from leadspring.sources.schemas import SchemaMismatch
+from leadspring.streaming.outreach import stream_outreach_run
 from tests.compare import assert_same_rows, column, records, stated, tuples
 from tests.tables import NOW, account, action, workspace, write_tables
 
@@ -104,7 +116,7 @@ def test_a_refused_batch_is_finished_by_a_later_run_as_it_was(monkeypatch, start
         start()
     assert copy.ledger.batch_ids() == []
     assert start(as_of=NOW + timedelta(days=30)) == (0, 0, 0, 2)
-    assert [batch_id for batch_id, _ in deliveries] == copy.ledger.batch_ids() * 3
+    assert [batch_id for batch_id, *_ in deliveries] == copy.ledger.batch_ids() * 3
 
 
 def test_a_failed_ledger_write_causes_no_second_delivery(monkeypatch, start, copy):
@@ -130,9 +142,73 @@ def test_a_run_skips_what_another_is_just_delivering(monkeypatch, start, copy):
 
 def test_a_failed_manual_run_answers_with_its_error(spark, monkeypatch, source, copy):
     fail(monkeypatch, copy.outbox, "deliver", times=2)
-    for text, error in [("x", "the threshold must be a number, not 'x'"), ("", "deliver failed")]:
+    answers = {
+        "x": {"error": "the threshold must be a number, not 'x'"},
+        "": {"error": "deliver failed", "sent_accounts": 1, "skipped": 1, "net_new": 2},
+    }
+    for text, expected in answers.items():
         answer = run_on_demand(spark, source, DEFAULT_RULES, copy.ledger, copy.outbox, text)
-        assert answer == {"success": False, "error": error}
+        assert answer == {"success": False, **expected}
+
+
+def test_two_live_starts_of_one_run_deliver_once(monkeypatch, start, copy):
+    monkeypatch.setattr(claims, "LEASE", timedelta(seconds=8))
+    deliver, meanwhile = copy.outbox.deliver, []
+
+    def deliver_slowly(*arguments):
+        meanwhile.append(None)
+        if len(meanwhile) == 1:
+            meanwhile[0] = start()
+        deliver(*arguments)
+
+    monkeypatch.setattr(copy.outbox, "deliver", deliver_slowly)
+    assert start() == (2, 1, 3, 0)
+    assert meanwhile == [(0, 3, 3, 0)]
+
+
+def test_a_refused_batch_waits_for_its_own_receiver(spark, monkeypatch, source, copy, tmp_path):
+    elsewhere = Outbox(spark, str(tmp_path / "elsewhere"))
+    fail(monkeypatch, elsewhere, "deliver", times=2)
+    with pytest.raises(OSError, match="deliver failed"):
+        daily_outreach_run(spark, source, output=copy.folder.path, receiver=elsewhere)
+    undelivered_leads_redrive(spark, source, output=copy.folder.path)
+    assert copy.outbox.batch_ids() == copy.ledger.batch_ids() == []
+    daily_outreach_run(spark, source, output=copy.folder.path, receiver=elsewhere)
+    assert column(elsewhere.read(), "account_id") == ["new", "new"]
+
+
+@pytest.mark.parametrize("job", [outreach_holdout, undelivered_leads_redrive, stream_outreach_run])
+def test_every_sender_takes_a_receiver(spark, awkward, tmp_path, output, job):
+    elsewhere = Outbox(spark, str(tmp_path / "elsewhere"))
+    job(spark, awkward, output=output, receiver=elsewhere)
+    copy = WorkingCopy.open(spark, awkward, output)
+    assert elsewhere.batch_ids() == copy.ledger.batch_ids() != copy.outbox.batch_ids() == []
+
+
+@pytest.mark.parametrize("fault", ["missing", "array<int> instead of"])
+@pytest.mark.parametrize(
+    "place",
+    [
+        "credit_usage.micro_credits",
+        "workspaces.plan_name",
+        "accounts.email",
+        "crm_leads.lead_id",
+        "crm_contacts.created_at",
+        "sent_leads.account_id",
+    ],
+)
+def test_a_renamed_or_retyped_column_ends_the_run_before_any_write(
+    spark, source, output, place, fault
+):
+    name, altered = place.split(".")
+    table = pq.read_table(f"{source}/{name}.parquet")
+    lists = pa.nulls(len(table), pa.list_(pa.int32()))
+    table = table.drop_columns(altered).append_column("x" if fault == "missing" else altered, lists)
+    pq.write_table(table, f"{source}/{name}.parquet")
+    for job in (daily_outreach_run, stream_outreach_run)[: 1 if name.startswith("crm") else 2]:
+        with pytest.raises(SchemaMismatch, match=f"{place} is {fault}"):
+            job(spark, source, output=output)
+    assert not Path(output).exists()
 
 
 def user(row: dict) -> tuple[str, str]:
@@ -173,11 +249,12 @@ def test_overlapping_runs_send_each_new_account_once(spark, sources, warehouse):
     assert all(threshold == 60 or id_ in heavy for id_, *_, threshold in rows)
 
 
-def test_only_the_send_arm_is_delivered_and_recorded(spark, awkward, output):
+def test_only_the_send_arm_is_delivered_and_recorded_also_by_later_runs(spark, awkward, output):
     arms = outreach_holdout(spark, awkward, output=output, control_share=0.5)
     users = sorted(set(map(user, new_leads(awkward))))
     assert tuples(arms.drop("arm")) == users
     assert set(column(arms, "arm")) == {"control", "send"}
+    assert daily_outreach_run(spark, awkward, output=output).isEmpty()
     copy = WorkingCopy.open(spark, awkward, output)
     for went_out in (copy.outbox.read(), copy.ledger.read_batches()):
         sent = went_out.select("workspace_id", "account_id").distinct()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 from pathlib import Path
@@ -11,7 +12,8 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from leadspring.sources.claims import ClaimLost, Claims
+from leadspring.operators.numbering import with_places
+from leadspring.sources.claims import ClaimLost, Claims, Holder
 from leadspring.sources.folders import Folder
 from leadspring.sources.ledger import Ledger
 from leadspring.sources.schemas import SENT_LEADS
@@ -49,7 +51,7 @@ def test_a_saved_table_is_never_overwritten(spark, folder):
 def test_a_failed_write_leaves_nothing_behind(spark, folder, tmp_path):
     failing = spark.range(4).where(F.raise_error(F.lit("broken row")).cast("boolean"))
     with pytest.raises(Exception, match="broken row"):
-        folder.save_together(first=spark.range(2), second=failing)
+        folder.save(failing)
     assert not any(tmp_path.iterdir())
 
 
@@ -95,18 +97,20 @@ def test_an_appended_version_counts_once_and_reads_as_plain_parquet(spark, folde
 def test_a_load_replaces_only_its_own_dates(spark, folder):
     columns, (first, second, third) = "day date, n bigint", (date(2026, 5, n) for n in (1, 2, 3))
     table = DailyTable(folder, columns, "day")
-    assert table.replace(0, frame(spark, columns, [(first, 1), (second, 2), (second, 3)]))
-    assert table.replace(1, frame(spark, columns, [(second, 5)]))
-    assert table.replace(2, frame(spark, columns, []))
-    assert not table.replace(1, frame(spark, columns, [(first, 6)]))
+    rows = [(first, 1), (second, 2), (second, 3), (None, 4)]
+    assert table.replace(0, [first, second, None], frame(spark, columns, rows))
+    assert table.replace(1, [second], frame(spark, columns, [(second, 5)]))
+    assert table.replace(2, [None], frame(spark, columns, []))
+    assert not table.replace(1, [first], frame(spark, columns, [(first, 6)]))
+    assert tuples(table.read(before=2, dates=[None])) == [(None, 4)]
     assert tuples(table.read()) == [(first, 1), (second, 5)]
     assert tuples(table.read(before=1, dates=[second, third])) == [(second, 2), (second, 3)]
     assert tuples(read_stored(spark, folder.path)) == [(first, 1), (second, 5)]
     assert table.obsolete_paths() == [f"{folder.path}/version=0/day={second}"]
 
 
-def test_keyed_table_follows_a_dictionary_through_snapshots(spark, folder):
-    table, expected = KeyedTable(folder, PAIRS, ["key"], snapshot_every=3), {}
+def test_keyed_table_follows_a_dictionary_through_folds(spark, folder):
+    table, expected = KeyedTable(folder, PAIRS, ["key"], most_pieces=3), {}
     loads = [{"a": 1, None: 2, "c": 0}, {"a": 0, "b": 3}, {"a": 4, None: 5}, {"b": 0}, {None: 0}]
     for version, load in enumerate(loads):
         changes = frame(spark, PAIRS, load.items()).withColumn(DELETED, F.col("n") == 0)
@@ -115,7 +119,21 @@ def test_keyed_table_follows_a_dictionary_through_snapshots(spark, folder):
         assert dict(tuples(table.read(before=version))) == expected
         expected = {key: n for key, n in (expected | load).items() if n}
         assert sorted(tuples(table.read()), key=str) == sorted(expected.items(), key=str)
-    assert [Path(path).name for path in table.obsolete_paths()] == [f"version={n}" for n in "012"]
+    assert table.obsolete_paths() == [f"{folder.path}/version={n}/part=0" for n in "012"]
+
+
+@pytest.mark.parametrize("keys", [["n"], []], ids=["keyed", "log"])
+def test_small_merges_leave_old_rows_in_place_and_keep_the_files_few(spark, folder, keys):
+    table = KeyedTable(folder, PAIRS, keys, ("half", F.col("n") % 2), most_pieces=4)
+    table.merge(0, spark.range(50_000).selectExpr("sha1(string(id)) AS key", "id AS n"))
+    first_files = set(table.read().inputFiles())
+    for version in range(1, 20):
+        table.merge(version, frame(spark, PAIRS, [("new", 2 * version)]))
+        assert len(table.read().inputFiles()) <= 1 + 4
+    assert first_files < set(table.read().inputFiles())
+    assert set(table.read(partitions=[1]).inputFiles()) < first_files
+    rows = read_stored(spark, folder.path)
+    assert (rows.count(), rows.where("key = 'new'").count()) == (50_000 + 19 * (not keys), 19)
 
 
 def test_totals_add_up_once_per_version_and_never_out_of_order(spark, folder):
@@ -156,17 +174,22 @@ def test_many_small_batches_are_folded_into_one_revision(spark, ledger):
 
 
 def test_the_slower_of_two_claims_is_lost(spark, ledger):
-    faster, slower = Claims(ledger), Claims(ledger)
-    faster.claim(sent(spark, "a"), "one run")
+    faster, slower, leads = Claims(ledger), Claims(ledger), with_places(sent(spark, "a"))
+    faster.claim(leads, Holder("one run", "here"))
     with pytest.raises(ClaimLost):
-        slower.claim(sent(spark, "a"), "another run")
+        slower.claim(leads, Holder("another run", "here"))
 
 
 def test_a_batch_changes_hands_only_when_given_up_or_overdue(spark, ledger):
-    batch = Claims(ledger).claim(sent(spark, "a"), "first")
-    assert batch.take_over("first")
-    assert not batch.take_over("second")
-    batch.give_up("first")
-    assert batch.take_over("second")
-    assert not batch.take_over("first")
-    assert batch.take_over("third", lease=timedelta(0))
+    first, third = Holder("first", "here"), Holder("third", "here")
+    second = Holder("second", "here", lease=timedelta(seconds=2))
+    batch = Claims(ledger).claim(with_places(sent(spark, "a")), first)
+    assert batch.is_held_by(first) and not batch.take_over(second)
+    batch.give_up(first)
+    assert not batch.take_over(Holder("first", "elsewhere"))
+    assert batch.take_over(second)
+    with batch.kept_by(second):
+        time.sleep(2)
+        assert not batch.take_over(third) and not batch.take_over(first)
+    time.sleep(2)
+    assert batch.take_over(third) and not batch.renew(second)

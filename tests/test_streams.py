@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
@@ -11,9 +12,10 @@ from typing import NamedTuple
 import pyarrow as pa
 import pytest
 
-from leadspring.functions.times import MINUTE
+from leadspring.functions.times import MINUTE, WEEK
 from leadspring.jobs import JOBS
 from leadspring.plans.outreach.dispatch import WorkingCopy
+from leadspring.sources.tables import read_stored
 from leadspring.streaming.batches import Pace
 from leadspring.streaming.metering import stream_hourly_usage, stream_trailing_week_alerts
 from leadspring.streaming.outreach import stream_outreach_run
@@ -21,7 +23,7 @@ from leadspring.streaming.sessions import stream_usage_sessions
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, assert_same_rows, column, duck, stated, tuples
 from tests.outages import failing_storage
-from tests.tables import NOW, account, action, arrive, workspace
+from tests.tables import NOW, YESTERDAY, account, action, arrive, workspace
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 STANDING_TABLES = ("workspaces", "accounts", "sent_leads")
@@ -125,3 +127,44 @@ def test_rows_of_one_instant_count_together_even_in_two_batches(spark, tmp_path,
     assert tuples(sent.select("account_id", "workspace_total_credits")) == [("b", 61)]
     [payload] = column(WorkingCopy.open(spark, str(tmp_path), output).outbox.read(), "payload")
     assert json.loads(payload)["email"] == "b@firm.example"
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 2])
+def test_leads_do_not_depend_on_how_files_that_overlap_in_time_are_batched(
+    spark, tmp_path, files_per_batch
+):
+    tables, draw = awkward_tables(3), random.Random(3)
+    for name in STANDING_TABLES:
+        arrive(tmp_path, name, tables[name])
+    files = [[], [], []]
+    for row in tables["credit_usage"]:
+        # The last file has only late rows, so that the first two decide something without it.
+        draw.choice(files if row["received_at"] > YESTERDAY else files[:2]).append(row)
+    for rows in files:
+        arrive(tmp_path, "credit_usage", rows)
+    sent = stream_outreach_run(spark, str(tmp_path), pace=Pace(files_per_batch))
+    assert_matches_sql(sent, "stream_outreach_run", tmp_path)
+
+
+def test_a_row_behind_a_decided_instant_is_reported_and_counts(spark, tmp_path, output, caplog):
+    arrive(tmp_path, "workspaces", [workspace("w")])
+    arrive(tmp_path, "accounts", [account("a")])
+    arrive(tmp_path, "sent_leads", [])
+    for credits, received_at in [(60, NOW), (1, YESTERDAY)]:
+        arrive(tmp_path, "credit_usage", [action("w", "a", credits, received_at=received_at)])
+        sent = stream_outreach_run(spark, str(tmp_path), output=output)
+    assert tuples(sent) == [("a", "w", NOW, 61, 61)]
+    [overdue] = Path(output).glob("stream-*/overdue")
+    assert str(overdue) in caplog.text
+    assert column(spark.read.parquet(str(overdue)), "moment") == [YESTERDAY]
+
+
+def test_many_small_batches_leave_old_weeks_alone_and_open_few_files(spark, tmp_path, output):
+    arrive(tmp_path, "credit_usage", [action("w", "a", 1, created_at=NOW - 5 * WEEK)])
+    for step in range(17):
+        arrive(tmp_path, "credit_usage", [action("w", "a", 1, created_at=NOW + step * MINUTE)])
+    sessions = stream_usage_sessions(spark, str(tmp_path), output, Pace(files_per_batch=1))
+    assert sorted(column(sessions, "actions")) == [1, 17]
+    assert len(list(Path(output).glob("sessions/*/week=2026-04-13"))) == 1
+    for rows in (sessions, read_stored(spark, f"{output}/seen_usage_ids")):
+        assert len(rows.inputFiles()) <= 12
