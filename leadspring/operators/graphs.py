@@ -7,6 +7,7 @@ and lets the loop survive the loss of executors.
 
 from __future__ import annotations
 
+import itertools
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -14,11 +15,13 @@ from pyspark.sql import functions as F
 
 from leadspring.functions import or_zero
 from leadspring.operators.joins import drop_matches, skew_join, union_all
-from leadspring.operators.rows import shared
+from leadspring.operators.rows import not_null, shared
 from leadspring.sources.scratch import materialize, materialize_counting, materialize_measuring
 
 _FURTHER_STEPS = 3
-_HOPS_PER_PRUNING = 8
+_PLAIN_HOPS = 8
+# Bypassing a vertex with up to so many neighbours never adds to the number of edges.
+_THIN_DEGREE = 3
 
 
 def with_group_totals(nodes: DataFrame, memberships: DataFrame, *totals: Column) -> DataFrame:
@@ -79,8 +82,9 @@ def _renamed(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     """For each node that can reach one of ``origins``, the fewest ``hops`` and that ``origin``.
 
-    This is one breadth-first search from all origins at once, which runs until nothing new is
-    reached. Of equally near origins the smallest is taken.
+    This is one breadth-first search from all origins at once. A graph that is not exhausted after a
+    few hops has long thin parts, and there the search goes on with shortcuts, to any distance. Of
+    equally near origins the smallest is taken.
     """
     memberships = shared(memberships)
     bridges = memberships.groupBy("link").count().where("count > 1").select("link")
@@ -90,20 +94,67 @@ def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
         return skew_join(memberships, offers, over).groupBy(to).agg(F.min("origin").alias("origin"))
 
     frontier, size = materialize_counting(origins.selectExpr("node", "node AS origin", "0 AS hops"))
-    settled, levels, hops = [], [frontier], 0
-    while size:
-        hops += 1
-        if hops % _HOPS_PER_PRUNING == 0:
-            # A long search ends in a few thin paths, which need not read the whole graph.
-            settled.append(materialize(union_all(levels[:-1])))
-            levels = [frontier]
-            memberships = materialize(drop_matches(memberships, settled[-1], "node"))
-        links = materialize(spread(frontier, "node", "link"))
+    levels = [frontier]
+    while size and len(levels) <= _PLAIN_HOPS:
+        neighbours = spread(spread(frontier, "node", "link"), "link", "node")
         # Without directions, a neighbour of this level can only be known from it or the one before.
-        reached = spread(links, "link", "node").join(union_all(levels[-2:]), "node", "left_anti")
-        frontier, size = materialize_counting(reached.withColumn("hops", F.lit(hops)))
+        reached = neighbours.join(union_all(levels[-2:]), "node", "left_anti")
+        frontier, size = materialize_counting(reached.withColumn("hops", F.lit(len(levels))))
         levels.append(frontier)
-    return union_all([*settled, *levels])
+    if size:
+        beyond = drop_matches(memberships, union_all(levels[:-1]), "node")
+        levels[-1] = _search_with_shortcuts(beyond, frontier)
+    return union_all(levels)
+
+
+def _search_with_shortcuts(memberships: DataFrame, frontier: DataFrame) -> DataFrame:
+    """Bellman and Ford's search over nodes and links alike, while the graph contracts under it.
+
+    Each pass lets every ``vertex`` take the ``best`` that the ``other`` end of an edge offers, and
+    bypasses a third of the vertices on thin paths. A path of any length so takes logarithmically
+    many passes. Edges and labels are stored as one table, in which only labels have a ``best``.
+    """
+    blank = {side.name: F.lit(None).cast(side.dataType) for side in memberships.schema}
+    node = F.struct("node", blank["link"].alias("link"))
+    link = F.struct(blank["node"].alias("node"), "link")
+    ends = (F.struct(a.alias("vertex"), b.alias("other")) for a, b in ((node, link), (link, node)))
+    edges = materialize(memberships.select(F.inline(F.array(*ends)), F.lit(1).alias("steps")))
+    start = F.struct((2 * F.col("hops")).alias("steps"), "origin")
+    labels = frontier.select(node.alias("vertex"), start.alias("best"))
+    further = F.col("best").withField("steps", F.col("best.steps") + F.col("steps"))
+    for seed in itertools.count():
+        offers = skew_join(edges, labels.toDF("other", "best"), "other").withColumn("best", further)
+        options = union_all([offers, labels.withColumn("was", F.col("best"))]).groupBy("vertex")
+        state, found = materialize_measuring(
+            union_all([options.agg(*map(_least, ("best", "was"))), _with_bypasses(edges, seed)]),
+            better=F.count_if(F.expr("best IS DISTINCT FROM was")),
+        )
+        labels = not_null(state, "best").select("vertex", "best")
+        edges = not_null(state, "other").select("vertex", "other", "steps")
+        if not found["better"]:
+            hops = "CAST(best.steps DIV 2 AS int) AS hops"
+            return not_null(labels.selectExpr("vertex.node", "best.origin", hops), "node")
+
+
+def _with_bypasses(edges: DataFrame, seed: int) -> DataFrame:
+    """Lead the edges that end in some vertices of few neighbours on to those neighbours.
+
+    Of two adjacent vertices one at most is bypassed. It keeps its own edges, to get a label by.
+    """
+    rank, other_rank = (F.xxhash64(F.lit(seed), F.to_json(end)) for end in ("vertex", "other"))
+    is_bypassed = (F.count("*") <= _THIN_DEGREE) & (rank < F.min(other_rank))
+    bypassed = edges.groupBy("vertex").agg(is_bypassed.alias("is_bypassed")).where("is_bypassed")
+    onward = skew_join(edges, bypassed, "vertex", "left_semi").toDF("other", "next", "more")
+    led_on = skew_join(edges, onward, "other", "left").select(
+        "vertex",
+        F.coalesce("next", "other").alias("other"),
+        (F.col("steps") + or_zero("more")).alias("steps"),
+    )
+    return led_on.where("vertex != other").groupBy("vertex", "other").agg(_least("steps"))
+
+
+def _least(column: str) -> Column:
+    return F.min(column).alias(column)
 
 
 def page_rank(memberships: DataFrame, damping: float, tolerance: float) -> DataFrame:

@@ -43,18 +43,21 @@ def salted_join(
     keys: str | Sequence[str],
     how: str = "inner",
     condition: Column | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """``skew_join`` for unaggregated rows, a third of which may be copies of a single one.
 
     Adaptive execution goes by a partition's compressed size, and copies compress to almost nothing.
     So one pass over the keys first counts the rows per hash bucket. A bucket with n times its share
     is dealt out over n salts, and its part of ``lookup`` is repeated n times. That at most doubles
-    an evenly spread lookup.
+    an evenly spread lookup. Pass ``counts``, the keys with the ``count`` of their rows, if they are
+    at hand, to spare that pass.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     buckets = max(_FEWEST_BUCKETS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     bucket = F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in keys)), buckets).cast("int")
-    sizes = Counter(dict(rows.groupBy(bucket).count().collect()))
+    counts = rows.select(*keys, F.lit(1).alias("count")) if counts is None else counts
+    sizes = Counter(dict(counts.groupBy(bucket).sum("count").collect()))
     share = max(1, sizes.total() // buckets)
     salts_by_bucket = [max(1, sizes[number] // share) for number in range(buckets)]
     if max(salts_by_bucket) == 1:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadspring.operators.joins import skew_join
@@ -38,12 +38,28 @@ def one_edit_join(left: DataFrame, right: DataFrame, scope: str, text: str) -> D
 
 
 def _filings(rows: DataFrame, scope: str, text: str, fingerprint: str) -> DataFrame:
-    """One row per text and deleted place, counted from 1; place 0 is the whole text."""
+    """One row per text and deleted place, counted from 1; place 0 is the whole text.
+
+    A text is filed under the exclusive-or of one hash per character and place. Deleting a character
+    keeps the hashes before it and moves those after it up by a place, so two running values over
+    the characters give all filings.
+    """
     gap = f"{fingerprint}_gap"
-    rest = F.when(F.col(gap) == 0, F.col(text)).otherwise(F.overlay(text, F.lit(""), gap, 1))
+    characters = F.array_prepend(F.array_remove(F.split(text, ""), ""), F.lit(None).cast("string"))
+    in_place, moved_up = (
+        F.when(F.col(gap) > 0, F.xxhash64(F.col(gap) - shift, "_character")).otherwise(0)
+        for shift in (0, 1)
+    )
+    whole = Window.partitionBy(fingerprint, "_check")
+    so_far = whole.orderBy(gap).rowsBetween(Window.unboundedPreceding, 0)
+    deleted = F.bit_xor(in_place.bitwiseXOR(moved_up)).over(so_far).bitwiseXOR(in_place)
+    rest = F.when(F.col(gap) == 0, F.bit_xor(in_place).over(whole))
+    rest = rest.otherwise(deleted.bitwiseXOR(F.bit_xor(moved_up).over(whole)))
     return (
         rows.select(scope, text, fingerprint)
         .distinct()
-        .withColumn(gap, F.explode(F.sequence(F.lit(0), F.length(text))))
-        .select(F.xxhash64(scope, rest).alias("_filed_as"), gap, fingerprint)
+        .repartition(fingerprint)
+        .select(fingerprint, text, F.xxhash64(scope).alias("_scope"), F.hash(text).alias("_check"))
+        .select("*", F.posexplode(characters).alias(gap, "_character"))
+        .select(rest.bitwiseXOR(F.col("_scope")).alias("_filed_as"), gap, fingerprint)
     )

@@ -31,7 +31,7 @@ def first_threshold_crossing(
     """
     usage = not_null(read_table(spark, source, "credit_usage"), "workspace_id", "created_at")
     usage = usage.withColumn("day", period_no("created_at", DAY))
-    steps = materialize(_steps_of(materialize(_suspect_days(usage, rules)), usage, rules))
+    steps = materialize(_suspect_steps(usage, materialize(_daily_sums(usage)), rules))
     so_far = {"micro": Running(F.sum, "micro"), "actions": Running(F.sum, "actions")}
     micro = F.col("opening_micro") + F.col("micro")
     crossings = (
@@ -48,14 +48,17 @@ def first_threshold_crossing(
     return first_per_key(crossings, ["workspace_id"], ["crossed_at"])
 
 
-def _suspect_days(usage: DataFrame, rules: OutreachRules) -> DataFrame:
-    """The days that may hold the first crossing, with the trailing totals at their start."""
-    days = usage.groupBy("workspace_id", "day").agg(
+def _daily_sums(usage: DataFrame) -> DataFrame:
+    return usage.groupBy("workspace_id", "day").agg(
         micro_sum().alias("net"),
         micro_sum(F.greatest("micro_credits", F.lit(0))).alias("charged"),
         F.count("*").alias("actions"),
         F.min("created_at").alias("first_at"),
     )
+
+
+def _suspect_days(days: DataFrame, rules: OutreachRules) -> DataFrame:
+    """The days that may hold the first crossing, with the trailing totals at their start."""
     timeline = Window.partitionBy("workspace_id").orderBy("day")
 
     def earlier(measure: Column | str, last: int) -> Column:
@@ -81,16 +84,17 @@ def _suspect_days(usage: DataFrame, rules: OutreachRules) -> DataFrame:
     )
 
 
-def _steps_of(suspects: DataFrame, usage: DataFrame, rules: OutreachRules) -> DataFrame:
+def _suspect_steps(usage: DataFrame, days: DataFrame, rules: OutreachRules) -> DataFrame:
     """The change of the trailing totals at each ``moment`` of the suspect days."""
-    suspect_day = F.col("suspect_day")
-    days = F.explode(F.array(suspect_day, suspect_day - rules.lookback_days))
+    suspects, suspect_day = _suspect_days(days, rules), F.col("suspect_day")
+    needed = F.explode(F.array(suspect_day, suspect_day - rules.lookback_days))
+    keys, counts = ["workspace_id", "day"], days.withColumnRenamed("actions", "count")
     enters = F.col("day") == suspect_day
     sign = F.when(enters, 1).otherwise(-1)
     leaves_at = shifted("created_at", rules.lookback + MICROSECOND)
     moment = F.when(enters, F.col("created_at")).otherwise(leaves_at)
     return (
-        salted_join(usage, suspects.withColumn("day", days), ["workspace_id", "day"])
+        salted_join(usage, suspects.withColumn("day", needed), keys, counts=counts)
         .groupBy(*suspects.columns, moment.alias("moment"))
         .agg(
             micro_sum(sign * F.col("micro_credits")).alias("micro"),

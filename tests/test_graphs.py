@@ -2,9 +2,11 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from leadspring.operators.graphs import nearest_origins, page_rank, with_group_totals
@@ -46,6 +48,31 @@ def test_search_takes_the_nearest_origin_and_the_smaller_of_two(spark):
     assert tuples(reached) == [(n, 0, n) if n <= 9 else (n, 18, 18 - n) for n in range(19)]
 
 
+def test_a_long_thin_graph_takes_far_fewer_passes_than_hops(spark, monkeypatch):
+    draw = random.Random(2)
+    groups = [(node, node + 1) for node in range(600)]
+    groups += [(node, node + 1, 1000 + node) for node in draw.sample(range(600), 60)]
+    groups += [(node, node + 3) for node in draw.sample(range(590), 20)] + [range(2000, 2050)]
+    groups.append((290, *range(3000, 3050)))
+    expected, hops = {0: (0, 0), 600: (600, 0)}, 0
+    while offers := sorted(
+        (expected[known][0], node)
+        for group in groups
+        for known, node in permutations(group, 2)
+        if known in expected and node not in expected
+    ):
+        hops += 1
+        expected |= {node: (origin, hops) for origin, node in reversed(offers)}
+
+    writes, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *given: writes.append(write(*given)))
+    memberships = [(node, link) for link, group in enumerate(groups) for node in group]
+    origins = frame(spark, "node int", [(600,), (0,)])
+    reached = nearest_origins(frame(spark, "node int, link int", memberships), origins)
+    assert tuples(reached) == sorted((node, *nearest) for node, nearest in expected.items())
+    assert hops > 250 and len(writes) < hops / 8
+
+
 def test_page_rank_keeps_a_tight_tolerance_on_a_lopsided_graph(spark):
     edges = [(node, 0, 1) for node in range(300)] + [(0, link, 10**link) for link in range(1, 5)]
     edges += [(400, 4, 1), (400, 5, 1000), (500, 9, 3)]

@@ -191,6 +191,14 @@ def test_one_edit_join_finds_every_near_pair_within_a_scope(spark):
     )
 
 
+def test_one_edit_join_takes_very_long_texts(spark):
+    long = "".join(random.Random(7).choices("abé", k=300_000))
+    left = frame(spark, "scope string, text string, l int", [("", long, 1), ("", long[:9000], 2)])
+    others = [("", f"x{long}x", 1), ("", f"{long[:5000]}{long[5001:9000]}", 2)]
+    right = frame(spark, "scope string, text string, r int", others)
+    assert tuples(one_edit_join(left, right, "scope", "text")) == [(2, 2, 1)]
+
+
 def test_bloom_filter_of_several_shards_misses_nothing_and_admits_few(spark):
     ids = spark.range(60_000).select("id", F.col("id").cast("string").alias("name"))
     stored = build_filter(ids.where("id < 30000"), "name", capacity=30_000)
