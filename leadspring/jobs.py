@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from leadspring.plans.estimates import sketches
 from leadspring.plans.leads import candidates, crm, crm_gaps, eligibility, near_matches, usage
-from leadspring.plans.ledger import posts, recovery, upkeep
+from leadspring.plans.ledger import posts, purge, recovery, upkeep
 from leadspring.plans.loading import changes, feed, layout, rollup
 from leadspring.plans.models import abuse, forecast, messaging, upgrades
 from leadspring.plans.networks import people, workspaces
@@ -22,6 +22,7 @@ from leadspring.plans.reports import (
     funnel,
     outcomes,
     trends,
+    trial,
     turnover,
 )
 from leadspring.streaming import before_upgrade, lookup, metering, outreach, sessions
@@ -66,6 +67,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         posts.delivery_daily_health,
         posts.duplicate_deliveries,
         posts.ledger_batch_reconciliation,
+        purge.contact_data_purge,
     ),
     "Loading": (
         feed.usage_feed_normalize,
@@ -97,6 +99,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         expansion.seat_overage,
         outcomes.outreach_conversion,
         outcomes.usage_around_outreach,
+        trial.holdout_lift,
         capabilities.credits_by_plan_capability,
         capabilities.capability_co_usage,
     ),

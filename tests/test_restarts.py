@@ -24,6 +24,7 @@ from tests.outages import failing_storage
 from tests.tables import NOW, YESTERDAY, action, arrive
 
 RESTARTABLE = (
+    "contact_data_purge",
     "daily_outreach_run",
     "daily_run_backfill",
     "daily_usage_rollup_refresh",
@@ -133,3 +134,17 @@ def test_the_next_days_refresh_writes_only_the_dates_that_it_touches(spark, tmp_
     assert refresh(NOW + DAY) == [(5_000_000, 2, 1), (2_000_000, 1, 0)]
     written = Folder(spark, f"{output}/daily_usage/version=1").names()
     assert written == [f"usage_date={YESTERDAY.date()}"]
+
+
+def test_rows_that_land_behind_the_last_load_reach_the_daily_table(spark, tmp_path, output):
+    def refresh() -> list[tuple]:
+        rows = daily_usage_rollup_refresh(spark, str(tmp_path), output=output, daily_loads=0)
+        return [row[2:] for row in tuples(rows)]
+
+    arrive(tmp_path, "credit_usage", [action("w", "a", 1, received_at=NOW), action("w", "b", None)])
+    assert refresh() == [("a", 1_000_000, 1, 0), ("b", None, 1, 0)]
+    arrive(tmp_path, "credit_usage", [action("w", "a", 2, received_at=NOW)])
+    assert refresh() == [("a", 3_000_000, 2, 1), ("b", None, 1, 0)]
+    older, newer = action("w", "c", 8, created_at=NOW - 9 * DAY), action("w", "b", 4)
+    arrive(tmp_path, "credit_usage", [older, newer | {"received_at": NOW + DAY}])
+    assert refresh() == [("c", 8_000_000, 1, 2), ("a", 3_000_000, 2, 1), ("b", 4_000_000, 2, 2)]
