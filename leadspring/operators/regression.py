@@ -45,17 +45,26 @@ def fit_least_squares(examples: DataFrame, features: Features, label: Column) ->
         return _fit(_estimator("gaussian", seen["size"]), stored, features)
 
 
-def fit_log_odds(examples: DataFrame, features: Features, happened: Column) -> LinearModel:
+def fit_log_odds(
+    examples: DataFrame,
+    features: Features,
+    happened: Column,
+    prior_examples: float = _PRIOR_EXAMPLES,
+) -> LinearModel:
     """A model whose predictor is the log of the odds of ``happened``."""
     with scratch_scope(examples.sparkSession):
         stored, seen = _store(examples, features, happened)
         if not seen["varies"]:
             return LinearModel(math.log((seen["total"] + 0.5) / (seen["size"] - seen["total"] + 4)))
-        return _fit(_estimator("binomial", seen["size"]), stored, features)
+        return _fit(_estimator("binomial", seen["size"], prior_examples), stored, features)
 
 
 def fit_log_rate(
-    examples: DataFrame, features: Features, happened: Column, exposure: Column
+    examples: DataFrame,
+    features: Features,
+    happened: Column,
+    exposure: Column,
+    prior_examples: float = _PRIOR_EXAMPLES,
 ) -> LinearModel:
     """A model whose predictor is the log of the events per unit of ``exposure``."""
     with scratch_scope(examples.sparkSession):
@@ -63,7 +72,8 @@ def fit_log_rate(
         if not seen["varies"]:
             return LinearModel(math.log((seen["total"] + 0.5) / (seen["exposure"] + 4)))
         stored = stored.withColumn("offset", F.log("exposure"))
-        return _fit(_estimator("poisson", seen["size"]).setOffsetCol("offset"), stored, features)
+        estimator = _estimator("poisson", seen["size"], prior_examples).setOffsetCol("offset")
+        return _fit(estimator, stored, features)
 
 
 def _store(
@@ -82,8 +92,10 @@ def _store(
     return stored, {name: value or 0 for name, value in seen.items()}
 
 
-def _estimator(family: str, size: int) -> GeneralizedLinearRegression:
-    return GeneralizedLinearRegression(family=family, regParam=_PRIOR_EXAMPLES / size, tol=1e-4)
+def _estimator(
+    family: str, size: int, prior_examples: float = _PRIOR_EXAMPLES
+) -> GeneralizedLinearRegression:
+    return GeneralizedLinearRegression(family=family, regParam=prior_examples / size, tol=1e-4)
 
 
 def _fit(estimator: Estimator, examples: DataFrame, features: Features) -> LinearModel:

@@ -1,8 +1,9 @@
 """Accounts that look like bots, or like farms of free credits.
 
-There are no labelled cases to learn from, so the score is built from signals that a person can
-check. Each signal rises from 0 at a value that is still ordinary to its full weight at a blatant
-one. They combine like independent chances: one strong signal, or several weak ones, make a suspect.
+The score is built from signals that a person can check. Each rises from 0 at a value that is still
+ordinary to its full weight at a blatant one. Where staff have reviewed accounts, two more are
+learned from their verdicts, and find the quieter cases. All combine like independent chances: one
+strong signal, or several weak ones, make a suspect.
 """
 
 from __future__ import annotations
@@ -16,17 +17,18 @@ from pyspark.sql import functions as F
 
 from leadspring.functions import or_zero
 from leadspring.functions.contacts import mailbox_key
-from leadspring.functions.credits import micro_sum, to_credits
+from leadspring.functions.credits import log_credits, micro_sum, to_credits, wide_micro_sum
 from leadspring.functions.product import is_free_plan
-from leadspring.functions.times import DAY, HOUR, MINUTE, period_no
+from leadspring.functions.times import A_MONDAY, DAY, HOUR, MINUTE, WEEK, period_no
 from leadspring.operators.graphs import with_group_totals
 from leadspring.operators.joins import keep_matches
-from leadspring.operators.rows import not_null
+from leadspring.operators.regression import fit_log_odds
+from leadspring.operators.rows import last_per_key, not_null
 from leadspring.plans.leads.usage import user_totals
 from leadspring.plans.networks.people import contact_details
 from leadspring.rules import DEFAULT_RULES, OutreachRules
-from leadspring.sources.scratch import materialize_measuring
-from leadspring.sources.warehouse import Source, read_table
+from leadspring.sources.scratch import materialize, materialize_measuring
+from leadspring.sources.warehouse import Source, has_table, read_table
 
 
 class Signal(NamedTuple):
@@ -40,30 +42,35 @@ class Signal(NamedTuple):
         return F.least(F.greatest(position, F.lit(0.0)), F.lit(1.0)) * self.weight
 
 
-# Volume alone is what makes a good lead, so it can only add to other suspicions.
+# Volume alone is what makes a good lead, so it can only add to other suspicions. Shared contact
+# details alone are what an office has, so they count only by the free workspaces that they drain.
 SIGNALS = {
     "never_sleeps": Signal("longest_day_hours", ordinary=14, blatant=22, weight=0.6),
     "never_pauses": Signal("busiest_hour_minutes", ordinary=40, blatant=58, weight=0.4),
     "clockwork": Signal("regularity", ordinary=0.5, blatant=0.9, weight=0.7),
     "extreme_volume": Signal("volume_deviation", ordinary=2, blatant=4, weight=0.4),
     "many_free_workspaces": Signal("free_workspaces", ordinary=4, blatant=12, weight=0.6),
-    "shared_contact": Signal("linked_accounts", ordinary=1, blatant=6, weight=0.7),
+    "shared_contact": Signal("drained_workspaces", ordinary=2, blatant=7, weight=0.7),
 }
+_WORTH_NAMING = 0.1
 _FEWEST_HOURS_FOR_REGULARITY = 12
+_TIME_SHARES = ("night_share", "weekend_share", "off_hours_share")
 
 
 def timing_measures(usage: DataFrame) -> DataFrame:
-    """How long, how densely and how evenly each account works.
+    """When, in UTC, and how long, how densely and how evenly each account works.
 
     Activity is a set of minutes, kept as one bit mask per hour. Repeated rows do not change it,
     and the calendar bounds its size however many actions an account has.
     """
     minute = F.pmod(period_no("created_at", MINUTE), F.lit(60)).cast("int")
     mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), minute))
-    minutes = F.col("minutes")
+    minutes, hour_of_week = F.col("minutes"), F.pmod("hour", F.lit(WEEK // HOUR))
+    at_night, at_weekend = hour_of_week % 24 < 6, hour_of_week >= 5 * 24
+    times = dict(zip(_TIME_SHARES, (at_night, at_weekend, at_night | at_weekend), strict=True))
     days = (
         not_null(usage, "account_id", "created_at")
-        .groupBy("account_id", period_no("created_at", HOUR).alias("hour"))
+        .groupBy("account_id", period_no("created_at", HOUR, A_MONDAY).alias("hour"))
         .agg(F.bit_count(mask).alias("minutes"))
         .repartition("account_id")
         .groupBy("account_id", F.floor(F.col("hour") / (DAY / HOUR)))
@@ -72,6 +79,7 @@ def timing_measures(usage: DataFrame) -> DataFrame:
             F.max(minutes).alias("most"),
             F.sum(minutes).alias("minutes"),
             F.sum(minutes * minutes).alias("squares"),
+            *(F.sum(minutes * inside.cast("int")).alias(name) for name, inside in times.items()),
         )
     )
     # Variance over mean of the active minutes per hour: 0 for a timer, above 1 for people.
@@ -84,17 +92,27 @@ def timing_measures(usage: DataFrame) -> DataFrame:
         F.max("hours").alias("longest_day_hours"),
         F.max("most").alias("busiest_hour_minutes"),
         regularity.alias("regularity"),
+        F.sum(minutes).alias("active_minutes"),
+        *((F.sum(name) / F.sum(minutes)).alias(name) for name in _TIME_SHARES),
     )
 
 
-def linked_account_counts(accounts: DataFrame) -> DataFrame:
-    """The number of other accounts that each reaches through shared mailboxes and phones.
+def linked_measures(accounts: DataFrame, volumes: DataFrame, rules: OutreachRules) -> DataFrame:
+    """How many other accounts each reaches through shared mailboxes and phones, and their free use.
 
-    Following chains catches a farm that never uses one detail for more than two accounts.
+    Following chains catches a farm that never uses one detail for more than two accounts. An
+    account drains its main free workspace if its free credits exceed the threshold.
     """
-    nodes = not_null(accounts, "account_id").select("account_id").distinct().toDF("node")
-    details = contact_details(accounts, mailbox_key()).toDF("node", "link")
-    return with_group_totals(nodes, details, F.count("*") - 1).toDF("account_id", "linked_accounts")
+    nodes = not_null(accounts, "account_id").select("account_id").distinct()
+    drained = F.when(F.col("free_micro") > rules.limit, F.col("main_workspace"))
+    return with_group_totals(
+        nodes.join(volumes, "account_id", "left").withColumnRenamed("account_id", "node"),
+        contact_details(accounts, mailbox_key()).toDF("node", "link"),
+        (F.count("*") - 1).alias("linked_accounts"),
+        F.count("free_micro").alias("linked_free_users"),
+        to_credits(wide_micro_sum("free_micro")).alias("linked_credits"),
+        F.count_distinct(drained).alias("drained_workspaces"),
+    ).withColumnRenamed("node", "account_id")
 
 
 def free_volume(usage: DataFrame, workspaces: DataFrame, rules: OutreachRules) -> DataFrame:
@@ -103,14 +121,50 @@ def free_volume(usage: DataFrame, workspaces: DataFrame, rules: OutreachRules) -
     free = keep_matches(users, workspaces.where(is_free_plan(rules)), "workspace_id")
     volumes = free.groupBy("account_id").agg(
         F.count("*").alias("free_workspaces"),
-        to_credits(micro_sum("user_micro")).alias("free_credits"),
+        micro_sum("user_micro").alias("free_micro"),
+        F.max(F.struct("user_micro", "workspace_id"))["workspace_id"].alias("main_workspace"),
     )
-    volume = F.log1p(F.greatest("free_credits", F.lit(0.0)))
+    volume = log_credits("free_micro")
     volumes, usual = materialize_measuring(volumes, mean=F.avg(volume), spread=F.stddev(volume))
     deviation = (volume - F.lit(usual["mean"])) / max(usual["spread"] or 0.0, 1.0)
     return volumes.withColumn("volume_deviation", F.round(deviation, 6))
 
 
+def learned_signals(
+    measures: DataFrame, reviews: DataFrame, rules: OutreachRules
+) -> dict[str, Column]:
+    """The chance that staff would call an account a bot, and a farm, by each one's last verdict."""
+    is_decided = F.col("verdict").isin("bot", "farm", "cleared")
+    known = reviews.where(is_decided & (F.col("reviewed_at") < rules.as_of))
+    verdicts = last_per_key(known, ["account_id"], ["reviewed_at", "review_id"])
+    examples, signals = materialize(measures.join(verdicts, "account_id")), {}
+    for verdict, features in (("bot", _bot_features()), ("farm", _farm_features())):
+        model = fit_log_odds(examples, features, F.col("verdict") == verdict, prior_examples=1)
+        if model.weights:
+            signals[f"like_reviewed_{verdict}s"] = 1 / (1 + F.exp(-model.predictor(features)))
+    return signals
+
+
+def _bot_features() -> dict[str, Column]:
+    counts = "active_minutes", "longest_day_hours", "busiest_hour_minutes"
+    return {
+        **{name: F.log1p(name) for name in counts},
+        **{name: F.col(name) for name in (*_TIME_SHARES, "regularity")},
+        "minutes_squared": F.log1p("active_minutes") ** 2,
+    }
+
+
+def _farm_features() -> dict[str, Column]:
+    is_pooled = (F.col("linked_free_users") > 1).cast("int")
+    pooled = is_pooled * F.log1p(F.greatest("linked_credits", F.lit(0.0)))
+    counts = "linked_accounts", "linked_free_users", "drained_workspaces"
+    return {
+        **{name: F.log1p(name) for name in counts},
+        "is_pooled": is_pooled,
+        "pooled_credits": pooled,
+    }
+
+
 def free_credit_abuse_detection(
     spark: SparkSession,
     source: Source,
@@ -121,18 +175,23 @@ def free_credit_abuse_detection(
     """Score each user of free workspaces from 0 to 1 for abuse, with the reasons and measures.
 
     Bots and farms pass the threshold easily but will never pay, so those marked ``is_suspect`` are
-    best kept out of outreach.
+    best kept out of outreach. Only reviews from before the run are learned from.
     """
     usage = read_table(spark, source, "credit_usage")
-    measures = (
-        free_volume(usage, read_table(spark, source, "workspaces"), rules)
-        .join(timing_measures(usage), "account_id", "left")
-        .join(linked_account_counts(read_table(spark, source, "accounts")), "account_id", "left")
+    volumes = free_volume(usage, read_table(spark, source, "workspaces"), rules)
+    linked = linked_measures(read_table(spark, source, "accounts"), volumes, rules)
+    measures = materialize(
+        volumes.join(timing_measures(usage), "account_id", "left")
+        .join(linked, "account_id", "left")
+        .withColumn("free_credits", to_credits("free_micro"))
+        .drop("free_micro", "main_workspace")
         .fillna(0)
     )
     strengths = {name: signal.strength() for name, signal in signals.items()}
+    if has_table(spark, source, "abuse_reviews"):
+        strengths |= learned_signals(measures, read_table(spark, source, "abuse_reviews"), rules)
     score = 1 - math.prod(1 - strength for strength in strengths.values())
-    reasons = (F.when(strength > 0, name) for name, strength in strengths.items())
+    reasons = (F.when(strength >= _WORTH_NAMING, name) for name, strength in strengths.items())
     return measures.select(
         "account_id",
         score.alias("abuse_score"),

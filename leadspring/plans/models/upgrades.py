@@ -9,7 +9,7 @@ from leadspring.functions import or_zero
 from leadspring.functions.credits import log_credits, to_credits
 from leadspring.functions.times import DAY, micros, micros_between, period_no, period_start
 from leadspring.operators.joins import salted_join
-from leadspring.operators.regression import fit_log_odds, fit_log_rate
+from leadspring.operators.regression import LinearModel, fit_log_odds, fit_log_rate
 from leadspring.plans.models.history import (
     MOMENT,
     daily_usage,
@@ -18,9 +18,14 @@ from leadspring.plans.models.history import (
     usage_history,
 )
 from leadspring.plans.reports.outcomes import first_contacts
+from leadspring.plans.reports.trial import ARMS, trial_outcomes
 from leadspring.rules import DEFAULT_RULES, OutreachRules
-from leadspring.sources.scratch import materialize
-from leadspring.sources.warehouse import Source, read_table
+from leadspring.sources.scratch import materialize, materialize_measuring
+from leadspring.sources.warehouse import Source, has_table, read_table
+
+_SMALLEST_ARM = 100
+# A strong penalty would pass some of the effect of usage off as that of contact.
+_UPLIFT_PRIOR = 2
 
 
 def upgrade_propensity(
@@ -65,13 +70,59 @@ def outreach_uplift(
 ) -> DataFrame:
     """Estimate how much a contact now raises each free workspace's chance of paying soon.
 
-    One model of the daily upgrade rate learns from two kinds of spells: those that begin with a
-    workspace's first contact, and weekly ones without contact, which are cut off if one follows.
-    The chance is then worked out with and without contact. Contacts were not random, so this
-    corrects only for what the features show; where the effect itself matters, use a holdout.
+    One model of the daily upgrade rate gives the chance with and without contact. Its ``basis`` is
+    the randomised ``trial`` in ``holdout_arms``, if that has enough workspaces. Otherwise it is the
+    ``history`` of contacts, which were not random and are corrected only for what features show.
     """
+    model = _fit_on_trial(spark, source, rules, horizon_days)
+    moments = materialize(_uplift_moments(spark, source, rules, 0 if model else training_weeks))
+    basis = "trial" if model else "history"
+    model = model or _fit_on_history(moments, rules, horizon_days)
+
+    def chance(contacted: bool) -> Column:
+        return -F.expm1(-F.exp(model.predictor(_uplift_features(F.lit(contacted), rules))))
+
+    return moments.where("cutoff = 0").select(
+        "workspace_id",
+        F.isnotnull("contacted_at").alias("already_contacted"),
+        chance(True).alias("chance_if_contacted"),
+        chance(False).alias("chance_if_left_alone"),
+        (chance(True) - chance(False)).alias("uplift"),
+        F.lit(basis).alias("basis"),
+    )
+
+
+def _fit_on_trial(
+    spark: SparkSession, source: Source, rules: OutreachRules, horizon_days: int
+) -> LinearModel | None:
+    """Learn from each workspace as it was on the day of its assignment."""
+    if not has_table(spark, source, "holdout_arms"):
+        return None
+    origin, horizon = rules.as_of, micros(horizon_days * DAY)
+    day = period_no("assigned_at", DAY, origin).cast("int")
+    trial, seen = materialize_measuring(
+        trial_outcomes(spark, source, rules, horizon_days),
+        first_day=F.min(day),
+        smaller_arm=F.least(*(F.count_if(F.col("arm") == arm) for arm in ARMS)),
+    )
+    if seen["smaller_arm"] < _SMALLEST_ARM:
+        return None
+    days = daily_usage(spark, source, origin, seen["first_day"], 0).join(trial, "workspace_id")
+    changes = salted_join(read_table(spark, source, "workspace_changes"), trial, "workspace_id")
+    return fit_log_rate(
+        free_workspaces(changes, F.array(day), origin, rules)
+        .join(usage_history(days, F.array(day)), MOMENT, "left")
+        .join(trial, "workspace_id"),
+        _uplift_features(F.col("arm") == "send", rules),
+        happened=F.col("upgraded"),
+        exposure=F.least(micros_between("assigned_at", "paid_at"), F.lit(horizon)) / horizon,
+        prior_examples=_UPLIFT_PRIOR,
+    )
+
+
+def _fit_on_history(moments: DataFrame, rules: OutreachRules, horizon_days: int) -> LinearModel:
+    """Learn from spells that begin with a first contact, and from weekly ones that end at one."""
     origin = rules.as_of
-    moments = materialize(_uplift_moments(spark, source, rules, training_weeks))
     cutoff_at = period_start("cutoff", DAY, origin)
     was_contacted = period_no("contacted_at", DAY, origin).eqNullSafe(F.col("cutoff"))
     # The day of a contact also has a spell without one, if it is one of the weekly days.
@@ -80,23 +131,12 @@ def outreach_uplift(
     start = F.when(treated, F.col("contacted_at")).otherwise(cutoff_at)
     horizon_end = F.timestamp_micros(F.unix_micros(start) + micros(horizon_days * DAY))
     end = F.least("paid_at", horizon_end, F.lit(origin), F.when(~treated, F.col("contacted_at")))
-    spells = moments.withColumn("treated", F.explode(F.array_compact(kinds))).where(start < end)
-    model = fit_log_rate(
-        spells,
+    return fit_log_rate(
+        moments.withColumn("treated", F.explode(F.array_compact(kinds))).where(start < end),
         _uplift_features(treated, rules),
         happened=end.eqNullSafe(F.col("paid_at")),
         exposure=micros_between(start, end) / micros(horizon_days * DAY),
-    )
-
-    def chance(contacted: bool) -> Column:
-        return -F.expm1(-F.exp(model.predictor(_uplift_features(F.lit(contacted), rules))))
-
-    return moments.where("cutoff = 0").select(
-        "workspace_id",
-        F.isnotnull("contacted_at").alias("already_contacted"),
-        chance(True).alias("chance_if_contacted"),
-        chance(False).alias("chance_if_left_alone"),
-        (chance(True) - chance(False)).alias("uplift"),
+        prior_examples=_UPLIFT_PRIOR,
     )
 
 
@@ -127,10 +167,13 @@ def _uplift_moments(
 
 
 def _uplift_features(contacted: Column, rules: OutreachRules) -> dict[str, Column]:
-    """The effect of contact may vary with recent usage, measured from the threshold."""
+    """The effect of contact may vary with recent usage, and need not rise with it throughout."""
     beyond_threshold = log_credits("week_1_micro") - log_credits(F.lit(rules.limit))
-    return upgrade_features() | {
+    steps = {
+        "active": (or_zero("week_1_micro") > 0).cast("int"),
         "over_threshold": (beyond_threshold > 0).cast("int"),
-        "contacted": contacted.cast("int"),
-        "contacted_by_usage": contacted.cast("int") * beyond_threshold,
     }
+    effects = {"": F.lit(1), "_by_usage": beyond_threshold}
+    effects |= {f"_if_{name}": step for name, step in steps.items()}
+    by_contact = {f"contacted{name}": contacted.cast("int") * by for name, by in effects.items()}
+    return upgrade_features() | steps | by_contact

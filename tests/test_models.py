@@ -19,7 +19,7 @@ from leadspring.plans.models.messaging import next_capability_recommendation, us
 from leadspring.plans.models.upgrades import outreach_uplift, upgrade_propensity
 from leadspring.rules import DEFAULT_RULES
 from leadspring.sources.warehouse import Warehouse, read_table
-from tests.compare import assert_same_rows, column, records, stated, tuples
+from tests.compare import assert_same_rows, column, duck, records, stated, tuples
 from tests.tables import NOW, account, action, change, workspace, write_tables
 
 SCORED_AT = datetime(2026, 4, 27, tzinfo=UTC)
@@ -161,30 +161,78 @@ def test_uplift_finds_a_planted_effect_although_heavy_users_get_contacted(spark,
     assert numbers(rows, "uplift").mean() == pytest.approx(effect, abs=0.04)
 
 
-def test_abuse_score_tells_bots_and_farms_from_a_heavy_user(spark, tmp_path):
+@pytest.mark.parametrize("basis", ["trial", "history"])
+@pytest.mark.parametrize("responsive", [0, 1])
+def test_uplift_ranks_the_group_that_contact_moves_first(spark, tmp_path, basis, responsive):
+    draw, tables, start = random.Random(8), defaultdict(list), NOW - 2 * WEEK
+    for number in range(3000):
+        id_, group, is_contacted = f"w{number}", number % 2, draw.random() < 0.5
+        tables["workspaces"].append(workspace(id_))
+        tables["workspace_changes"].append(change(id_, "basic", NOW - 20 * WEEK))
+        times = (NOW - DAY - weeks * WEEK for weeks in range(7))
+        tables["credit_usage"] += [action(id_, "a", 5 + 95 * group, created_at=at) for at in times]
+        if basis == "trial":
+            entry = {"assignment_id": number, "workspace_id": id_, "assigned_at": start}
+            tables["holdout_arms"].append(entry | {"arm": "send" if is_contacted else "control"})
+        elif is_contacted:
+            tables["sent_leads"].append({"workspace_id": id_, "sent_at": start})
+        if draw.random() < 0.1 + 0.3 * is_contacted * (group == responsive):
+            paid_at = start + draw.random() * 2 * WEEK
+            tables["workspace_changes"].append(change(id_, "team", paid_at))
+    rows = outreach_uplift(spark, write_tables(tmp_path, **tables), training_weeks=2).toArrow()
+    assert set(column(rows, "basis")) == {basis}
+    moves = np.array([int(id_[1:]) % 2 == responsive for id_ in column(rows, "workspace_id")])
+    assert numbers(rows, "uplift")[moves] == pytest.approx(0.3, abs=0.07)
+    assert numbers(rows, "uplift")[~moves] == pytest.approx(0.0, abs=0.07)
+
+
+def test_abuse_score_tells_bots_and_farms_from_honest_people(spark, tmp_path):
     draw = random.Random(6)
     bursts = [NOW - days * DAY + draw.randrange(8) * HOUR for days in range(1, 15)]
     times = {
         "timer": [NOW - step * 10 * MINUTE for step in range(500)],
         "heavy": [start + draw.randrange(35) * MINUTE for start in bursts for _ in range(40)],
     }
-    farm, casual, free = ([f"{kind}{no}" for no in range(12)] for kind in ("farm", "casual", "w"))
+    farm, casual, tinkerer, office, free = (
+        [f"{kind}{no}" for no in range(12)] for kind in ("farm", "casual", "alias", "desk", "w")
+    )
     usage = [action("w0", id_, 5, created_at=time) for id_ in times for time in times[id_]]
-    usage += [action("w0", id_, 5) for id_ in (*farm, *casual, None)] * 2
+    usage += [action("w0", id_, 5) for id_ in (*casual, None)] * 2
+    usage += [action(own, id_, 70) for own, id_ in zip(free, farm)]
+    usage += [action(own, id_, 3) for own, id_ in zip(free, tinkerer)]
+    usage += [action("w1", id_, 70) for id_ in office]
     usage += [action(id_, "hopper", None, created_at=None) for id_ in free]
-    chained = [
+    accounts = [
         account(id_, email=f"Box{no // 2}+{id_}@firm.example", phone=f"555-01{(no + 1) // 2}")
         for no, id_ in enumerate(farm)
     ]
+    accounts += [account(id_, phone="000-000-0000") for id_ in casual]
+    accounts += [account(id_, email=f"tinkerer+{id_}@firm.example") for id_ in tinkerer]
+    accounts += [account(id_, phone="555-0199") for id_ in office]
     source = write_tables(
         tmp_path,
         credit_usage=[*usage, action("paid", "customer", 5)],
         workspaces=[*map(workspace, free), workspace("paid", plan_name="team")],
-        accounts=chained + [account(id_, phone="000-000-0000") for id_ in casual],
+        accounts=accounts,
     )
     scores = {row["account_id"]: row for row in records(free_credit_abuse_detection(spark, source))}
-    assert scores.keys() == {*times, *farm, *casual, "hopper"}
+    assert scores.keys() == {*times, *farm, *casual, *tinkerer, *office, "hopper"}
     assert {id_ for id_, row in scores.items() if row["is_suspect"]} == {"timer", "hopper", *farm}
     assert "clockwork" in scores["timer"]["reasons"]
     assert scores["farm0"]["reasons"] == "shared_contact"
-    assert scores["casual0"]["abuse_score"] == 0
+    assert [scores[id_]["abuse_score"] for id_ in ("casual0", "alias0", "desk0")] == [0, 0, 0]
+
+
+def test_abuse_score_foresees_the_verdicts_on_accounts_reviewed_after_the_run(spark, sources):
+    verdicts = duck(
+        sources["large"],
+        f"""SELECT account_id, last(verdict ORDER BY reviewed_at, review_id) != 'cleared'
+            FROM abuse_reviews WHERE verdict IN ('bot', 'farm', 'cleared')
+            GROUP BY ALL HAVING min(reviewed_at) >= '{NOW}'""",
+    )
+    verdicts, scores = dict(tuples(verdicts)), free_credit_abuse_detection(spark, sources["large"])
+    rows = pa.Table.from_pylist([row for row in records(scores) if row["account_id"] in verdicts])
+    abused = np.array([verdicts[id_] for id_ in column(rows, "account_id")])
+    suspected = numbers(rows, "is_suspect")
+    assert area_under_curve(numbers(rows, "abuse_score"), abused) > 0.85
+    assert abused[suspected].mean() > 0.8 and suspected[abused].mean() > 0.5
