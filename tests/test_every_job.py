@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from leadspring.expected_sql import has_expected_sql
 from leadspring.jobs import JOBS
@@ -21,11 +25,53 @@ SCANNED_TWICE = {
     "repeat_contacts_by_email": ["sent_leads"],
     "source_quality_audit": list(SCHEMAS),
 }
+# Jobs that go back to the usage for the part that an earlier pass has singled out.
+ACTIONS_ON_USAGE = {
+    "daily_run_backfill": 2,
+    "daily_usage_rollup_refresh": 14,
+    "first_threshold_crossing": 2,
+    "free_credit_abuse_detection": 2,
+    "outreach_uplift": 2,
+    "usage_partition_by_date": 2,
+    # These start the daily run several times.
+    "manual_run_summary": 4,
+    "outreach_run_restart": 4,
+    "overlapping_runs_send_once": 3,
+}
+JOB_SETTING = "leadspring.tests.job"
 
 
 class Outcome(NamedTuple):
+    """A job's rows, the plan that gave them, and the plans of all the job's actions."""
+
     rows: pa.Table
     plan: str
+    all_plans: list[str]
+
+
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[dict[str, list[str]]]:
+    """The plan of every write and collection, by the ``JOB_SETTING`` of its session.
+
+    The batches of a stream run in a copy of its session, so they are seen too.
+    """
+    plans, frame = defaultdict(list), type(spark.range(0))
+
+    def recording(owner: type, action: str):
+        original = getattr(owner, action)
+
+        def record(self, *arguments, **options):
+            rows = self._df if owner is DataFrameWriter else self
+            if job := rows.sparkSession.conf.get(JOB_SETTING, None):
+                plans[job].append(final_plan(rows))
+            return original(self, *arguments, **options)
+
+        return patch.object(owner, action, record)
+
+    with recording(DataFrameWriter, "parquet"), ExitStack() as stack:
+        for action in ("collect", "count", "isEmpty", "toArrow", "checkpoint"):
+            stack.enter_context(recording(frame, action))
+        yield plans
 
 
 @pytest.fixture(scope="module")
@@ -34,18 +80,22 @@ def outcomes(request, spark, sources) -> Iterator[dict[tuple[str, str], Future[O
 
     The awkward tables are joined without broadcasts, as tables of real size would be.
     """
-    shuffling = spark.newSession()
-    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
     def run(name: str, warehouse: str) -> Outcome:
-        result = JOBS[name](shuffling if warehouse == "awkward" else spark, sources[warehouse])
-        return Outcome(result.toArrow(), final_plan(result))
+        session = spark.newSession()
+        if warehouse == "awkward":
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        elif warehouse == "realistic":
+            session.conf.set(JOB_SETTING, name)
+        result = JOBS[name](session, sources[warehouse])
+        return Outcome(result.toArrow(), final_plan(result), plans[name])
 
     selected = (item for item in request.session.items if item.module is request.module)
     names = dict.fromkeys(item.callspec.params["name"] for item in selected)
-    pool = ThreadPoolExecutor(5)
-    yield {(name, kind): pool.submit(run, name, kind) for name in names for kind in WAREHOUSES}
-    pool.shutdown(cancel_futures=True)
+    with recorded_plans(spark) as plans:
+        pool = ThreadPoolExecutor(5)
+        yield {(name, kind): pool.submit(run, name, kind) for name in names for kind in WAREHOUSES}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("warehouse", WAREHOUSES)
@@ -63,10 +113,19 @@ def test_columns_do_not_depend_on_the_data(name, outcomes):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_result_needs_no_cross_join_and_no_python_worker(name, outcomes):
-    plan = outcomes[name, "realistic"].result().plan
-    for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
-        assert operator not in plan
+def test_no_action_needs_a_cross_join_or_a_python_worker(name, outcomes):
+    plans = "".join(outcomes[name, "realistic"].result().all_plans)
+    assert ".parquet" in plans
+    for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plans
+    assert ("ArrowEvalPython" in plans) == (name == "contact_data_purge")
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_one_action_reads_the_usage(name, outcomes, sources):
+    usage = f"{sources['realistic']}/credit_usage.parquet"
+    actions = sum(usage in plan for plan in outcomes[name, "realistic"].result().all_plans)
+    assert actions <= ACTIONS_ON_USAGE.get(name, 1)
 
 
 @pytest.mark.parametrize("name", JOBS)
