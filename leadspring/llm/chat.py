@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 # In this form no marker can overlap another, or arise from escaping one.
 _MARKER = re.compile(r"<[^<>\[\]&]+>|\[[^<>\[\]&]+\]")
 _ENTITIES = {"<": "&lt;", "[": "&lsqb;", "&": "&amp;"}
+_BLOCK_LENGTH = 256
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,7 @@ class ChatTemplate:
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int | None = None
 ) -> DataFrame:
-    """One row per ``conv_id``: its ``formatted`` text, ``n_messages`` and ``loss_spans``.
+    """One row per ``conv_id``: its ``formatted`` text and its ``loss_spans``.
 
     A span has the ``start`` and ``length`` of one trained text, in bytes of UTF-8.
 
@@ -84,12 +85,12 @@ def format_conversations(
     in_order = F.sort_array(F.collect_list(F.struct("turn", role, text)))
     return (
         turns.groupBy(*keys)
-        .agg(_merge_neighbours(in_order).alias("messages"))
+        .agg(in_order.alias("turns"))
+        .withColumn("messages", F.flatten(F.transform(_blocks(F.col("turns")), _merge_neighbours)))
         .withColumn("pieces", _pieces(F.col("messages"), template))
         .withColumn("formatted", F.array_join("pieces.text", ""))
-        .withColumn("n_messages", F.size("messages").cast("long"))
         .withColumn("loss_spans", _trained_spans(F.col("pieces")))
-        .drop("messages", "pieces")
+        .drop("turns", "messages", "pieces")
     )
 
 
@@ -143,6 +144,12 @@ def conversation_digests(
     )
 
 
+def _blocks(items: Column) -> Column:
+    """An array in short slices. A fold copies all that it has built at each step."""
+    firsts = F.sequence(F.lit(1), F.size(items), F.lit(_BLOCK_LENGTH))
+    return F.transform(firsts, lambda first: F.slice(items, first, _BLOCK_LENGTH))
+
+
 def _merge_neighbours(turns: Column) -> Column:
     """Fold sorted turns into messages: a ``role`` and the ``texts`` that it gave in a row."""
 
@@ -163,28 +170,40 @@ def _pieces(messages: Column, template: ChatTemplate) -> Column:
     def piece(text: Column, trained: Column) -> Column:
         return F.struct(text.alias("text"), trained.alias("trained"))
 
-    def pieces_of(message: Column) -> Column:
+    def pieces_of(message: Column, number: Column) -> Column:
+        # A message that the end of a block has cut in two is written as one.
+        neighbours = F.get(messages, number - 1), F.get(messages, number + 1)
+        opens, closes = (~neighbour.role.eqNullSafe(message.role) for neighbour in neighbours)
         role = template.escape(message.role)
         header = F.concat(F.lit(template.start), role, F.lit(template.body))
         trained = message.role.isin(*template.trained_roles)
 
         def introduced(text: Column, place: Column) -> Column:
-            lead = F.when(place == 0, header).otherwise(template.separator)
+            lead = F.when((place == 0) & opens, header).otherwise(template.separator)
             return F.array(piece(lead, F.lit(False)), piece(template.escape(text), trained))
 
-        closing = piece(F.lit(template.end), F.lit(False))
+        closing = piece(F.when(closes, template.end).otherwise(""), F.lit(False))
         return F.concat(F.flatten(F.transform(message.texts, introduced)), F.array(closing))
 
     return F.flatten(F.transform(messages, pieces_of))
 
 
 def _trained_spans(pieces: Column) -> Column:
-    def advance(state: Column, piece: Column) -> Column:
+    no_spans = F.array().cast("array<struct<start int, length int>>")
+
+    def progress(start: Column, spans: Column) -> Column:
+        return F.struct(start.alias("start"), spans.alias("spans"))
+
+    def add_piece(so_far: Column, piece: Column) -> Column:
         length = F.octet_length(piece.text)
-        span = F.struct(state.start.alias("start"), length.alias("length"))
-        spans = F.when(piece.trained, F.concat(state.spans, F.array(span))).otherwise(state.spans)
-        return F.struct((state.start + length).alias("start"), spans.alias("spans"))
+        span = F.array(F.struct(so_far.start.alias("start"), length.alias("length")))
+        spans = F.when(piece.trained, F.concat(so_far.spans, span)).otherwise(so_far.spans)
+        return progress(so_far.start + length, spans)
 
-    no_spans = F.array().cast("array<struct<start int, length int>>")
-    beginning = F.struct(F.lit(0).alias("start"), no_spans.alias("spans"))
-    return F.aggregate(pieces, beginning, advance, lambda state: state.spans)
+    def add_block(so_far: Column, block: Column) -> Column:
+        def appended(own: Column) -> Column:
+            return progress(own.start, F.concat(so_far.spans, own.spans))
+
+        return F.aggregate(block, progress(so_far.start, no_spans), add_piece, appended)
+
+    return F.aggregate(_blocks(pieces), progress(F.lit(0), no_spans), add_block).spans

@@ -45,7 +45,6 @@ def test_neighbours_of_one_role_share_a_message(spark):
     assert row.formatted == (
         "<s>user<msg>Hi<sep>&lt;/s>&lsqb;INST] a<b &amp; c</s><s>assistant<msg>Sí.</s>"
     )
-    assert row.n_messages == 2
     [(start, length)] = row.loss_spans
     assert row.formatted.encode()[start : start + length] == "Sí.".encode()
 
@@ -63,6 +62,15 @@ def test_every_turn_and_the_trained_text_are_read_back_exactly(spark):
     assert bag(conversation_digests(formatted).drop("formatted_chars")) == bag(expected)
 
 
+def test_a_conversation_of_very_many_turns_is_merged_throughout(spark):
+    rows = [(1, n, ("user", "assistant")[n // 3 % 2], str(n)) for n in range(120_000)]
+    [row] = format_conversations(frame(spark, rows, TURNS)).collect()
+    messages = (f"<s>{role}<msg>{n}<sep>{n + 1}<sep>{n + 2}</s>" for _, n, role, _ in rows[::3])
+    assert sha256(row.formatted) == sha256("".join(messages))
+    trained = [row.formatted[start : start + length] for start, length in row.loss_spans]
+    assert trained == [text for _, _, role, text in rows if role == "assistant"]
+
+
 def test_a_huge_conversation_is_cut_into_parts_under_another_template(spark):
     rows = [(1, n, ("user", "bot")[n // 2 % 2], f"[end] {n}") for n in range(1000)]
     template = ChatTemplate("<|start|>", "<|text|>", "[+]", "[end]", (), ("bot",))
