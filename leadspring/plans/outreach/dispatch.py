@@ -152,6 +152,8 @@ class Dispatcher:
         except Exception:
             batch.give_up(self._holder)
             raise
+        # Another start of this run may be waiting to see what becomes of the batch.
+        batch.give_up(self._holder)
 
     def _deliver(self, batch: Batch) -> None:
         if batch.accepted_at() is not None:

@@ -113,7 +113,7 @@ class Batch:
         return terms["token"] == holder.token and self._hand_on(turn, holder.terms())
 
     def give_up(self, holder: Holder) -> None:
-        """Let the next start for this destination, whichever it is, finish the batch."""
+        """End the lease, so that the next start for this destination can do what is left."""
         turn, terms = self._terms()
         if terms["token"] == holder.token:
             self._hand_on(turn, {"token": None, "until": 0})

@@ -64,6 +64,17 @@ class Folder:
         names = (path.rpartition("/")[2] for path in listed.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def newest_file(self) -> Folder | None:
+        """The file that following the most recently changed entries leads to, if there is one."""
+        entries = (
+            (status.getModificationTime(), status.getPath().getName())
+            for status in self._fs.globStatus((self / "[!_.]*")._location)
+        )
+        if (newest := max(entries, default=None)) is None:
+            return None
+        entry = self / newest[1]
+        return entry if entry.is_file() else entry.newest_file()
+
     def numbers(self) -> list[int]:
         """The published entries that are named by a number, in ascending order."""
         return [int(name) for name in self.names() if name.isdigit()]

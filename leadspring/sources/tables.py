@@ -117,7 +117,8 @@ class _PartitionedTable(_VersionedTable):
         return True
 
     def _pieces(self, before: int | None = None, partitions: Iterable | None = None) -> Pieces:
-        pieces = self.last_note(before).get("pieces", {})
+        note = self.last_note(before)
+        pieces = note["pieces"] if note else {}
         names = pieces if partitions is None else map(self._name_of, partitions)
         return {name: pieces[name] for name in names if name in pieces}
 

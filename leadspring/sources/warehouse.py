@@ -118,11 +118,21 @@ def _scan(spark: SparkSession, source: Source, name: str) -> DataFrame:
             raise
         # The table's folder is there, but no file has arrived yet.
         return no_rows(spark, SCHEMAS[name])
-    if faults := schema_faults(SCHEMAS[name], table.schema):
-        raise SchemaMismatch(name, faults)
+    for stored in (table, *_newest_part(spark, source, name)):
+        if faults := schema_faults(SCHEMAS[name], stored.schema):
+            raise SchemaMismatch(name, faults)
     return table
 
 
+def _newest_part(spark: SparkSession, source: Source, name: str) -> list[DataFrame]:
+    """Spark takes a folder's schema from its first file, but a change shows in the newest."""
+    if isinstance(source, Warehouse) and name in source.tables:
+        return []
+    folder = Folder(spark, _path(source, name))
+    newest = folder.newest_file()
+    return [spark.read.option("basePath", folder.path).parquet(newest.path)] if newest else []
+
+
 def _declared(table: DataFrame, schema: StructType) -> DataFrame:
     """A needless cast would leave an alias behind, which can keep Spark from reusing a shuffle."""
     if table.schema == schema:

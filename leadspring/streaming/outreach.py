@@ -110,8 +110,9 @@ class _Campaign:
         is_due = F.col("moment") < self._horizon(batch_no)
         due, buckets = _stored_with_buckets(undecided.where(is_due))
         changes = due.groupBy(*USER).agg(F.sum("micro").alias("micro"))
-        self._totals.add_up(batch_no, changes, buckets)
-        self._send(due, self._totals.read(batch_no, buckets), decided)
+        if buckets:
+            self._totals.add_up(batch_no, changes, buckets)
+            self._send(due, self._totals.read(batch_no, buckets), decided)
 
     def send_undecided(self) -> None:
         """Take the input as complete, and send whom its last instant qualifies."""

@@ -30,6 +30,16 @@ def test_a_table_without_a_location_is_named_in_the_error(spark):
         read_table(spark, Warehouse(), "accounts")
 
 
+def test_a_column_that_only_the_newest_file_lacks_is_noticed(spark, tmp_path):
+    (tmp_path / "accounts.parquet").mkdir()
+    assert read_table(spark, str(tmp_path), "accounts").isEmpty()
+    arrive(tmp_path, "accounts", [account("a")])
+    drifted = read_table(spark, str(tmp_path), "accounts").withColumnRenamed("email", "address")
+    drifted.write.mode("append").parquet(f"{tmp_path}/accounts.parquet")
+    with pytest.raises(ValueError, match="accounts.email is missing"):
+        read_table(spark, str(tmp_path), "accounts")
+
+
 def ruin_days_outside(output: str, first: str, last: str) -> None:
     files = Path(output, "credit_usage").glob("*/*=*/*.parquet")
     others = [file for file in files if not first <= file.parent.name.partition("=")[2] <= last]
