@@ -65,7 +65,8 @@ def outreach_run_restart(
     completes and the fourth is a needless repeat. The starts share nothing but the folder.
     """
     source, copy = prepare_run(spark, source, output)
-    receivers = (RefusingReceiver(), StopAfterDelivery(copy.outbox), copy.outbox, copy.outbox)
+    outbox = copy.outbox
+    receivers = (RefusingReceiver(outbox), StopAfterDelivery(outbox), outbox, outbox)
     stored = []
     for start_no, receiver in enumerate(receivers, start=1):
         ledger = Ledger(spark, copy.ledger.folder.path)

@@ -33,6 +33,10 @@ ACTIONS_ON_USAGE = {
     "free_credit_abuse_detection": 2,
     "outreach_uplift": 2,
     "usage_partition_by_date": 2,
+    # These first count the keys of a join, to salt it.
+    "credits_by_plan_capability": 2,
+    "signup_cohort_retention": 2,
+    "usage_around_outreach": 2,
     # These start the daily run several times.
     "manual_run_summary": 4,
     "outreach_run_restart": 4,
