@@ -10,7 +10,7 @@ exactly the turns that went in.
 
 A null text or role is empty. Turns are ordered by ``turn``, nulls first, then by role and text; a
 repeated row is a turn each time. Rows with a null ``conv_id`` form one conversation. Other columns
-are ignored.
+are ignored. No text is cut short, and no turns give no conversations.
 """
 
 from __future__ import annotations

@@ -7,7 +7,9 @@ All of this is Spark expressions.
 
 A null or empty text matches nothing, on either side, and an empty benchmark leaves every document
 clean. Items are told apart by id and text together, so null and repeated ids do no harm. The copies
-of a repeated document share its verdict.
+of a repeated document share its verdict. Of items that are covered equally well, the largest id is
+named. Texts count whole at any length, and no rows give no rows. Other columns stay as they are,
+unless an added one has their name.
 """
 
 from __future__ import annotations

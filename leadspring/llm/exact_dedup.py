@@ -9,6 +9,8 @@ fingerprint are hashed again with another base, so no result rests on the absenc
 
 Texts are compared as they are, and a null equals the empty text. Of equal texts the row with the
 largest id stays, where a null id is the smallest. A repeated row is a duplicate like any other.
+Texts count whole at any length, and no rows give no rows. Other columns stay as they are, unless an
+added one has their name.
 """
 
 from __future__ import annotations

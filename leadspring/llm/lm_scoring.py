@@ -6,7 +6,9 @@ are looked up by a join, in which none is frequent. Nothing is pruned, and no te
 
 A text's words are its runs of bytes other than ASCII white space, with A to Z in lower case, and
 its end counts as one more. A null text is empty, so it has just its end. A repeated row counts each
-time in training, and is scored each time. A model of an empty corpus is uniform.
+time in training, and is scored each time. A model of an empty corpus is uniform. Texts are scored
+whole at any length, and no rows give no rows. Other columns stay as they are, unless a model has
+their name.
 """
 
 from __future__ import annotations

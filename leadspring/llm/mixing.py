@@ -6,7 +6,9 @@ whole number that its stretch crosses. It so appears the expected number of time
 up. Documents are laid out by size, which keeps a source within about one document of its target.
 
 A null source is a source of its own, and a null text has size 0. A source without size or weight
-has target 0 and is left out. A repeated row counts, and is sampled, each time.
+has target 0 and is left out. A repeated row counts, and is sampled, each time. Documents of equal
+size are ordered by a hash. Texts count whole at any length, and no rows give no rows. Other columns
+stay as they are, unless an added one has their name.
 """
 
 from __future__ import annotations

@@ -7,7 +7,8 @@ is fitted on margins from dictionaries that have not seen the text: several pair
 each from another half of the sample. Scoring averages over all the pairs.
 
 A null text is empty and has margin 0. Without two examples of each label, every text scores the
-share of good labels. Each row is scored by its whole text, and by nothing else.
+share of good labels. Each row is scored by its whole text, and by nothing else. Equal texts score
+alike, other columns play no part, and no rows give no rows.
 """
 
 from __future__ import annotations

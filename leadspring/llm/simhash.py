@@ -6,7 +6,8 @@ the fingerprint is set if it is set in the XXH64 of more than half the shingles.
 
 A null or blank text has fingerprint 0 and links like any other. A group is named by its smallest
 id, and the row with that id stays; a null id counts only in a group that has no other. Of a
-repeated row one copy stays at most.
+repeated row one copy stays at most. Texts count whole at any length, and no rows give no rows.
+Other columns stay as they are, unless an added one has their name.
 """
 
 from __future__ import annotations

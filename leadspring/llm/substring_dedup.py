@@ -10,7 +10,10 @@ The suffix array is sparse: it has the anchors of ``leadspring.llm.anchors``, ab
 ninety. With the bytes before each anchor it still decides every window exactly.
 
 Texts are bytes of UTF-8, and a null is empty. A window never crosses documents. All occurrences go,
-those that overlap or lie in one document included, and so do the copies of a repeated row.
+those that overlap or lie in one document included, and so do the copies of a repeated row. Texts
+count whole at any length, and no rows give no rows. Other columns stay as they are, unless an added
+one has their name. The rows must be stored, so that a task that is run again gets them in the same
+order.
 """
 
 from __future__ import annotations

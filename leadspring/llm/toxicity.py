@@ -7,7 +7,8 @@ much surrounds them. Training has only the labels of whole texts: it pushes up t
 toxic text, and pushes down the worst and random windows of a clean one.
 
 A null or blank text is one window of padding and is scored like any other. Without examples of both
-labels nothing can be learned, and every text scores 0. Each row is scored by its text alone.
+labels nothing can be learned, and every text scores 0. Each row is scored by its text alone. Equal
+texts score alike, other columns play no part, and no rows give no rows.
 """
 
 from __future__ import annotations
