@@ -46,7 +46,8 @@ class Annotated:
     def __init__(self, rows: DataFrame, facts: DataFrame, key: Column) -> None:
         self._key, self._facts = (_unused_name(rows, name) for name in ("key", "facts"))
         packed = facts.select("key", F.struct(*facts.drop("key").columns))
-        keyed = rows.withColumn(self._key, key)
+        # A cast inside the join would keep ``occurrence`` from using the join's partitioning.
+        keyed = rows.withColumn(self._key, key.cast(facts.schema["key"].dataType))
         self._rows = keyed.join(packed.toDF(self._key, self._facts), self._key, "left")
 
     def __getitem__(self, fact: str) -> Column:

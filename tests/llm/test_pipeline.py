@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pytest
@@ -53,3 +54,12 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, corpus, monkeypa
 def test_no_documents_give_no_rows(spark, data_dir, name, stage):
     result = stage(spark, documents(spark, []), str(data_dir / "sf0.001"))
     assert result.isEmpty() and result.columns[:3] == ["doc_id", "text", "source"]
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:])
+def test_a_stage_shuffles_the_texts_once_at_most(spark, data_dir, name, stage):
+    session, corpus = spark.newSession(), str(data_dir / "sf0.001")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    result = stage(session, read_as_stored(session, corpus, "documents"), corpus)
+    plan = session._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\btext#", plan)) == 1
