@@ -24,6 +24,8 @@ from leadspring.sources.folders import Folder
 from leadspring.sources.scratch import materialize, materialize_counting
 
 _FIRST_LANE = -1
+# Groups are spread over so many lanes at least, as far as each keeps enough to even out its shards.
+_FEWEST_LANES, _ENOUGH_PER_SHARD = 256, 64
 
 
 def stored_size() -> Column:
@@ -42,7 +44,8 @@ def assign_shards(
 ) -> DataFrame:
     """Add each row's ``shard``, from 0, and its ``slot`` there, gapless from 0 in shuffled order.
 
-    Rows that repeat an id within a group, be it the null id, get neighbouring slots.
+    Rows that repeat an id within a group, be it the null id, get neighbouring slots. Groups of
+    equal size go in the order of a hash. Other columns stay, except those with these two names.
 
     Args:
         docs: The rows to place; none give none.
@@ -52,7 +55,7 @@ def assign_shards(
             the text, with null as empty. A group above a shard's share gets a shard to itself.
         leading_per_shard: So many groups per shard, at most, are scheduled ahead of all others.
             Only their sizes are collected.
-        lane_length: About so many groups are scheduled by one heap.
+        lane_length: At most about so many groups are scheduled by one heap.
     """
     if min(shards, leading_per_shard, lane_length) < 1:
         raise ValueError("shards, leading_per_shard and lane_length must be at least 1")
@@ -106,7 +109,8 @@ def _schedule_groups(groups: DataFrame, shards: int, leading: int, lane_length:
     sizes = [row.size for row in largest.collect()]
     cutoff = sizes[-1] if sizes else 0
     sizes = [size for size in sizes if size > cutoff]
-    lanes = max(1, math.ceil(count / lane_length))
+    spread = min(_FEWEST_LANES, count // (shards * _ENOUGH_PER_SHARD))
+    lanes = max(1, spread, math.ceil(count / lane_length))
     lane_loads = [0.0] * shards
     for size, shard in zip(sizes, least_loaded_first(sizes, [0] * shards)):
         lane_loads[shard] += size / lanes
