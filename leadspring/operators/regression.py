@@ -79,7 +79,11 @@ def fit_log_rate(
 def _store(
     examples: DataFrame, features: Features, label: Column, exposure: Column | None = None
 ) -> tuple[DataFrame, dict]:
-    """Compute the examples once, as the fit passes over them several times."""
+    """Compute the examples once, as the fit passes over them several times.
+
+    Features that never vary are left out. They would make the equations singular, and MLlib would
+    then fall back on a solver that stops well short of the solution.
+    """
     columns = {**features, "label": label, "exposure": F.lit(1) if exposure is None else exposure}
     numbers = examples.select(*(value.cast("double").alias(n) for n, value in columns.items()))
     stored, seen = materialize_measuring(
@@ -87,9 +91,12 @@ def _store(
         size=F.count("*"),
         total=F.sum("label"),
         exposure=F.sum("exposure"),
-        varies=F.min("label") < F.max("label"),
+        **{f"varies_{name}": F.min(name) < F.max(name) for name in ("label", *features)},
     )
-    return stored, {name: value or 0 for name, value in seen.items()}
+    constant = [name for name in features if not seen[f"varies_{name}"]]
+    varies = seen["varies_label"] and len(constant) < len(features)
+    totals = {name: seen[name] or 0 for name in ("size", "total", "exposure")}
+    return stored.drop(*constant), totals | {"varies": varies}
 
 
 def _estimator(
@@ -99,9 +106,10 @@ def _estimator(
 
 
 def _fit(estimator: Estimator, examples: DataFrame, features: Features) -> LinearModel:
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    names = [name for name in features if name in examples.columns]
+    assembler = VectorAssembler(inputCols=names, outputCol="features")
     model = estimator.fit(assembler.transform(examples))
-    weights = model.coefficients.toArray().tolist()
-    fitted = LinearModel(model.intercept, dict(zip(features, weights, strict=True)))
+    weights = dict(zip(names, model.coefficients.toArray().tolist(), strict=True))
+    fitted = LinearModel(model.intercept, dict.fromkeys(features, 0.0) | weights)
     log.info("fitted %s", fitted)
     return fitted
