@@ -119,7 +119,8 @@ def test_columns_do_not_depend_on_the_data(name, outcomes):
 @pytest.mark.parametrize("name", JOBS)
 def test_no_action_needs_a_cross_join_or_a_python_worker(name, outcomes):
     plans = "".join(outcomes[name, "realistic"].result().all_plans)
-    assert ".parquet" in plans
+    # The action that reads the source must be among them. A stream's batch shows as an RDD.
+    assert ("ExistingRDD" if name.startswith("stream_") else ".parquet") in plans
     for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
         assert operator not in plans
     assert ("ArrowEvalPython" in plans) == (name == "contact_data_purge")
