@@ -100,10 +100,10 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
         windows = keep_matches(windows, index, "hash")
 
     alignment = ["key", "doc_id", "item", (F.col("start") - F.col("place")).alias("distance")]
-    # An alignment has no more windows than its item, however often a document repeats the item.
+    # An alignment has no more distinct windows than its item, however often a row is repeated.
     hit = F.struct("place", "entries", "was", "now")
     aligned = skew_join(windows, index, "hash").groupBy(*alignment)
-    aligned = aligned.agg(F.collect_list(hit).alias("hits"))
+    aligned = aligned.agg(F.collect_set(hit).alias("hits"))
     covered = aligned.select("key", "doc_id", "item", F.inline(_evidence(F.col("hits"))))
     places = covered.groupBy("key", "doc_id", "item", "place").agg(
         F.bool_or(~is_slot(F.col("entry")) | (F.col("was") == F.col("now"))).alias("unchanged")

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadspring.sources.scratch import materialize, pin
+
 WORD = r"[^\x20\x09-\x0D]+"
+# A key with more rows than this is a crowd, which is shared among tasks.
+_CROWD_ROWS = 10_000
+# Bounds the keys that are broadcast. Any further key has less than one in so many of all rows.
+_MOST_CROWDS = 50_000
 
 
 def text_or_empty() -> Column:
@@ -41,14 +47,26 @@ class Annotated:
     Operators decide on narrow tables, so that texts move once at most, in this join. ``facts`` has
     at most one row for each value of its column ``key``. Its other columns are reached by
     subscript, are null for rows without facts, and never clash with the columns of ``rows``.
+
+    Adaptive execution cannot split a hot key if ``occurrence`` follows the join. Operators that use
+    it pass ``counts``, each ``key`` with its ``repeats``, and crowded keys are joined in parts.
     """
 
-    def __init__(self, rows: DataFrame, facts: DataFrame, key: Column) -> None:
-        self._key, self._facts = (_unused_name(rows, name) for name in ("key", "facts"))
+    def __init__(
+        self, rows: DataFrame, facts: DataFrame, key: Column, counts: DataFrame | None = None
+    ) -> None:
+        self._helpers = [_unused_name(rows, name) for name in ("key", "facts", "part", "before")]
+        self._key, self._facts, part, before = self._helpers
         packed = facts.select("key", F.struct(*facts.drop("key").columns))
+        packed = packed.toDF(self._key, self._facts)
         # A cast inside the join would keep ``occurrence`` from using the join's partitioning.
         keyed = rows.withColumn(self._key, key.cast(facts.schema["key"].dataType))
-        self._rows = keyed.join(packed.toDF(self._key, self._facts), self._key, "left")
+        self._joined_on, self._before = [self._key], F.lit(0)
+        if counts is not None and (crowds := _crowded_keys(counts)) is not None:
+            keyed, parts = _split_crowds(keyed, crowds.toDF(self._key), part, before)
+            packed = packed.join(parts, self._key, "left").fillna(0, [part, before])
+            self._joined_on, self._before = [self._key, part], F.col(before)
+        self._rows = keyed.join(packed, self._joined_on, "left")
 
     def __getitem__(self, fact: str) -> Column:
         return F.col(self._facts)[fact]
@@ -56,7 +74,8 @@ class Annotated:
     @property
     def occurrence(self) -> Column:
         """Numbers the rows that share a key, from 0."""
-        return F.row_number().over(Window.partitionBy(self._key).orderBy(self._key)) - 1
+        together = Window.partitionBy(*self._joined_on).orderBy(*self._joined_on)
+        return self._before + F.row_number().over(together) - 1
 
     def add(self, *facts: str, **columns: Column) -> DataFrame:
         """The rows with the named facts and further columns."""
@@ -75,7 +94,30 @@ class Annotated:
         return self._without_helpers(decided.withColumn(self._key, each_copy))
 
     def _without_helpers(self, rows: DataFrame) -> DataFrame:
-        return rows.drop(self._key, self._facts)
+        return rows.drop(*self._helpers)
+
+
+def _crowded_keys(counts: DataFrame) -> DataFrame | None:
+    crowded = counts.where(F.col("repeats") > _CROWD_ROWS)
+    if not crowded.count():
+        return None
+    return materialize(crowded.orderBy(F.desc("repeats")).limit(_MOST_CROWDS).select("key"))
+
+
+def _split_crowds(
+    rows: DataFrame, crowds: DataFrame, part: str, before: str
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with their ``part``, and each part of a crowd with the number of rows ``before`` it.
+
+    Copies differ only in where they lie, so a part is what one partition holds of a crowd. Crowds
+    are checkpointed with their parts, because a second scan might cut the partitions elsewhere.
+    """
+    [key], crowds = crowds.columns, F.broadcast(crowds)
+    crowded = pin(rows.join(crowds, key, "semi").withColumn(part, F.spark_partition_id()))
+    others = rows.join(crowds, key, "anti").withColumn(part, F.lit(0))
+    earlier = F.sum("count").over(Window.partitionBy(key).orderBy(part)) - F.col("count")
+    parts = crowded.groupBy(key, part).count().select(key, part, earlier.alias(before))
+    return others.union(crowded), parts
 
 
 def _unused_name(rows: DataFrame, name: str) -> str:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from leadspring.llm.batches import each_value
 from leadspring.llm.documents import Annotated, identity, text_bytes
-from leadspring.operators.joins import drop_matches, keep_matches, skew_join, union_all
+from leadspring.operators.joins import drop_matches, keep_matches, salted_join, skew_join, union_all
 from leadspring.sources.scratch import materialize, materialize_counting
 
 # Powers are split into halves of so many bits, whose sums over a chunk fit into 64.
@@ -68,7 +68,7 @@ def mark_exact_duplicates(
     docs: DataFrame, settings: Fingerprinting = Fingerprinting()
 ) -> DataFrame:
     """Add the ``keep_id`` and ``group_size`` of each row's text, and whether it is ``kept``."""
-    rows = Annotated(docs, _duplicate_groups(docs, settings), identity())
+    rows = _with_groups(docs, settings)
     return rows.add("keep_id", "group_size", kept=_stays(rows))
 
 
@@ -76,7 +76,7 @@ def drop_exact_duplicates(
     docs: DataFrame, settings: Fingerprinting = Fingerprinting()
 ) -> DataFrame:
     """One row for each distinct text."""
-    rows = Annotated(docs, _duplicate_groups(docs, settings), identity())
+    rows = _with_groups(docs, settings)
     return rows.keep(_stays(rows))
 
 
@@ -84,7 +84,7 @@ def _stays(rows: Annotated) -> Column:
     return rows["leads"] & (rows.occurrence == 0)
 
 
-def _duplicate_groups(docs: DataFrame, settings: Fingerprinting) -> DataFrame:
+def _with_groups(docs: DataFrame, settings: Fingerprinting) -> Annotated:
     texts = pending = docs.select(identity().alias("key"), "doc_id", text_bytes().alias("text"))
     verified = []
     for attempt in count():
@@ -99,9 +99,10 @@ def _duplicate_groups(docs: DataFrame, settings: Fingerprinting) -> DataFrame:
     groups = prints.groupBy("fingerprint").agg(
         F.max(F.struct("doc_id", "key")).alias("leader"), F.sum("repeats").alias("group_size")
     )
-    return skew_join(prints, groups, "fingerprint").selectExpr(
+    facts = skew_join(prints, groups, "fingerprint").selectExpr(
         "key", "group_size", "leader.doc_id AS keep_id", "key = leader.key AS leads"
     )
+    return Annotated(docs, facts, identity(), prints)
 
 
 def _fingerprints(texts: DataFrame, settings: Fingerprinting, attempt: int) -> DataFrame:
@@ -114,7 +115,9 @@ def _fingerprints(texts: DataFrame, settings: Fingerprinting, attempt: int) -> D
             yield batch.drop_columns("chunk").append_column("term", pa.array(terms, pa.int64()))
 
     is_huge = F.length("text") > settings.chunk_bytes
-    spread = _chunks(texts.where(is_huge), settings).repartition("key", "offset")
+    # The partition that a chunk comes from keeps the copies of a repeated row apart.
+    huge = _chunks(texts.where(is_huge), settings).withColumn("origin", F.spark_partition_id())
+    spread = huge.repartition("key", "offset", "origin").drop("origin")
     chunks = _chunks(texts.where(~is_huge), settings).unionByName(spread)
     hashed_schema = chunks.drop("chunk").withColumn("term", F.lit(None).cast("long")).schema
     terms = chunks.mapInArrow(hash_chunks, hashed_schema)
@@ -136,7 +139,9 @@ def _collisions(texts: DataFrame, prints: DataFrame, settings: Fingerprinting) -
     """
     repeated = prints.groupBy("fingerprint").count().where("count > 1")
     suspects = keep_matches(prints, repeated, "fingerprint").select("key", "fingerprint")
-    chunks = _chunks(texts.join(suspects, "key").select("fingerprint", "text"), settings)
+    counts = prints.select("key", F.col("repeats").alias("count"))
+    suspected = salted_join(texts, suspects, "key", counts=counts)
+    chunks = _chunks(suspected.select("fingerprint", "text"), settings)
     differs = (F.min("chunk") != F.max("chunk")).alias("differs")
     compared = chunks.groupBy("fingerprint", "offset").agg(differs)
     return compared.where("differs").select("fingerprint")

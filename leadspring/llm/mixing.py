@@ -99,7 +99,7 @@ def _draw(docs: DataFrame, mixture: Mixture, size: Column | None) -> tuple[Annot
     )
     start = F.coalesce(F.col("before").cast("decimal(30, 12)"), F.lit(0)) + F.col("offset")
     kept = "key", "size", "source_size", "target", "expected"
-    drawn = Annotated(docs, laid_out.select(*kept, start.alias("start")), key)
+    drawn = Annotated(docs, laid_out.select(*kept, start.alias("start")), key, members)
     begin = drawn["start"] + drawn.occurrence * drawn["expected"]
     return drawn, (F.floor(begin + drawn["expected"]) - F.floor(begin)).cast("long")
 

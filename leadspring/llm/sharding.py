@@ -80,7 +80,7 @@ def assign_shards(
         bucket=hash_stripe(docs, lot),
         exclusive=True,
     )
-    rows = Annotated(docs, slots.select("key", "shard", "before"), key)
+    rows = Annotated(docs, slots.select("key", "shard", "before"), key, members)
     return rows.add("shard", slot=F.coalesce(rows["before"], F.lit(0)) + rows.occurrence)
 
 

@@ -70,13 +70,13 @@ class SimHash:
 
 def mark_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     """Add each row's ``fingerprint``, its group's ``component_id`` and whether it is ``kept``."""
-    rows = Annotated(docs, _components(docs, simhash), identity())
+    rows = _with_components(docs, simhash)
     return rows.add("fingerprint", "component_id", kept=_stays(rows))
 
 
 def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     """One row of each group."""
-    rows = Annotated(docs, _components(docs, simhash), identity())
+    rows = _with_components(docs, simhash)
     return rows.keep(_stays(rows))
 
 
@@ -84,7 +84,7 @@ def _stays(rows: Annotated) -> Column:
     return rows["leads"] & (rows.occurrence == 0)
 
 
-def _components(docs: DataFrame, simhash: SimHash) -> DataFrame:
+def _with_components(docs: DataFrame, simhash: SimHash) -> Annotated:
     """Only distinct fingerprints are compared and linked, so copies cost nothing there."""
 
     @F.arrow_udf("long")
@@ -92,11 +92,12 @@ def _components(docs: DataFrame, simhash: SimHash) -> DataFrame:
         return pa.array(map(simhash.fingerprint, each_value(texts)), pa.int64())
 
     prints = docs.select(identity().alias("key"), "doc_id", fingerprint(text_bytes()).alias("node"))
-    prints = materialize(prints.distinct())
+    prints = materialize(prints.groupBy(*prints.columns).agg(F.count("*").alias("repeats")))
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")
     nodes, size = materialize_counting(prints.groupBy("node").agg(F.min(rank).alias("first")))
     links = materialize(hamming_links(nodes.select("node"), size, simhash.radius, simhash.tiling))
     leaders = with_group_totals(nodes, links, F.min("first").alias("leader"))
-    return skew_join(prints, leaders, "node").selectExpr(
+    facts = skew_join(prints, leaders, "node").selectExpr(
         "key", "node AS fingerprint", "leader.doc_id AS component_id", "key = leader.key AS leads"
     )
+    return Annotated(docs, facts, identity(), prints)

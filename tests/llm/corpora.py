@@ -16,7 +16,7 @@ DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.s
 # Names that the operators use themselves, and some that are awkward to refer to.
 CLASHING_NAMES = """
     key _key _KEY_ _facts size copies group shard slot score kept fingerprint node repeats place
-    target hash words template contaminated _bucket _spread a.b
+    target hash words template contaminated _bucket _spread _part _before count a.b
 """.split()
 
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu zé".split()
