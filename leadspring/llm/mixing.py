@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadspring.llm.documents import Annotated, hash_stripe, identity, word_count
@@ -27,9 +27,10 @@ from leadspring.sources.literals import literal_rows
 from leadspring.sources.scratch import materialize
 
 # Expected copies are summed exactly, so that no result depends on the order of additions.
-_EXACT = "decimal(18, 12)"
+_EXACT, _EXACT_SUM = "decimal(18, 12)", "decimal(30, 12)"
 _OFFSET_STEPS = 10**9
 _CLASSES_PER_DOUBLING = 16
+_CLASS = "origin", "size_class"
 
 
 @dataclass(frozen=True)
@@ -82,28 +83,43 @@ def _draw(docs: DataFrame, mixture: Mixture, size: Column | None) -> tuple[Annot
     targets = _with_targets(materialize(_with_weights(sizes, mixture.weights)), mixture)
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0))
     offset = F.pmod(F.xxhash64(F.lit(mixture.seed), "origin"), _OFFSET_STEPS) / _OFFSET_STEPS
-    sources = materialize(
-        targets.withColumns({"expected": expected.cast(_EXACT), "offset": offset.cast(_EXACT)})
-    )
+    sources = targets.withColumns({"expected": expected.cast(_EXACT), "start": offset.cast(_EXACT)})
 
-    size_class = _size_class(F.col("size")).alias("size_class")
+    classed = members.withColumn("size_class", _size_class(F.col("size")))
     lot = F.xxhash64(F.lit(mixture.seed), "key")
-    place = F.struct(size_class, lot.alias("lot"), "key")
+    placed = classed.withColumn("place", F.struct(lot.alias("lot"), "key"))
     laid_out = running(
-        skew_join(members, sources, "origin").withColumn("place", place),
-        ["origin"],
+        skew_join(placed, materialize(_class_starts(classed, sources)), _CLASS),
+        _CLASS,
         "place",
-        {"before": Running(F.sum, F.col("expected") * F.col("repeats").cast("decimal(12, 0)"))},
-        bucket=F.struct(size_class, hash_stripe(docs, lot).alias("stripe")),
+        {"before": Running(F.sum, _stretch())},
+        bucket=hash_stripe(docs, lot),
         exclusive=True,
     )
-    start = F.coalesce(F.col("before").cast("decimal(30, 12)"), F.lit(0)) + F.col("offset")
+    start = F.coalesce(F.col("before").cast(_EXACT_SUM), F.lit(0)) + F.col("start")
     kept = "key", "size", "source_size", "target", "expected"
     drawn = Annotated(docs, laid_out.select(*kept, start.alias("start")), key, members)
     begin = drawn["start"] + drawn.occurrence * drawn["expected"]
     return drawn, (F.floor(begin + drawn["expected"]) - F.floor(begin)).cast("long")
 
 
+def _class_starts(classed: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each size class with the facts of its source, and the ``start`` of its first document.
+
+    However large a source is, it has no more than about a thousand classes.
+    """
+    classes = classed.groupBy(*_CLASS).agg(F.sum("repeats").alias("repeats"))
+    in_order = Window.partitionBy("origin").orderBy("size_class")
+    before = F.sum(_stretch()).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    start = F.coalesce(before.cast(_EXACT_SUM), F.lit(0)) + F.col("start")
+    return classes.join(sources, "origin").withColumn("start", start).drop("repeats")
+
+
+def _stretch() -> Column:
+    """The copies that are expected of ``repeats`` rows together."""
+    return F.col("expected") * F.col("repeats").cast("decimal(12, 0)")
+
+
 def _with_weights(sizes: DataFrame, weights: Mapping | Sequence) -> DataFrame:
     if isinstance(weights, Mapping):
         rows = ({"origin": {"name": name}, "weight": weight} for name, weight in weights.items())
