@@ -94,10 +94,10 @@ def source_quality_audit(
     """Check the inputs' schemas, then count the rows that would drop, double or misdate leads.
 
     The result has one row per table and check, zero counts included. A table that differs from its
-    schema raises instead, as its counts would mean nothing.
+    schema, be it in a single file, raises instead, as its counts would mean nothing.
     """
     checks = row_checks(rules)
-    source = open_tables(spark, source, list(checks))
+    source = open_tables(spark, source, list(checks), every_file=True)
     reports = []
     for name, table_checks in checks.items():
         table = read_table(spark, source, name)

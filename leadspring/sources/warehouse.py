@@ -2,6 +2,9 @@
 
 Every read compares the stored columns with the declared ones, and raises ``SchemaMismatch``. Spark
 alone would fill a renamed column with nulls, and a run would then contact everybody, or nobody.
+
+Of a table in many files, a read looks at the first and the newest. Looking at all of them costs two
+scans, so that is done on request, and always for the ledger: a lead sent twice cannot be called back.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from functools import partial
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NullType, StructField, StructType
 
 from leadspring.session import side_by_side
 from leadspring.sources.folders import Folder
@@ -23,6 +26,7 @@ from leadspring.sources.schemas import (
     CREDIT_USAGE,
     SCHEMAS,
     USAGE_PARTITION,
+    ColumnFault,
     SchemaMismatch,
     schema_faults,
 )
@@ -47,10 +51,13 @@ class Warehouse:
 Source = str | Warehouse
 
 
-def open_tables(spark: SparkSession, source: Source, names: Sequence[str]) -> Warehouse:
+def open_tables(
+    spark: SparkSession, source: Source, names: Sequence[str], every_file: bool = False
+) -> Warehouse:
     """Find and check some tables side by side. The source that is returned has them ready."""
     source = source if isinstance(source, Warehouse) else Warehouse(source)
-    opened = side_by_side(spark, [partial(_scan, spark, source, name) for name in names])
+    scans = [partial(_scan, spark, source, name, every_file) for name in names]
+    opened = side_by_side(spark, scans)
     return Warehouse(source.folder, {**source.tables, **dict(zip(names, opened, strict=True))})
 
 
@@ -110,7 +117,7 @@ def stream_table(spark: SparkSession, source: Source, name: str, **options: obje
     return reader.schema(schema).parquet(path).select(*schema.names)
 
 
-def _scan(spark: SparkSession, source: Source, name: str) -> DataFrame:
+def _scan(spark: SparkSession, source: Source, name: str, every_file: bool = False) -> DataFrame:
     try:
         table = read_as_stored(spark, source, name)
     except AnalysisException as error:
@@ -118,19 +125,48 @@ def _scan(spark: SparkSession, source: Source, name: str) -> DataFrame:
             raise
         # The table's folder is there, but no file has arrived yet.
         return no_rows(spark, SCHEMAS[name])
-    for stored in (table, *_newest_part(spark, source, name)):
-        if faults := schema_faults(SCHEMAS[name], stored.schema):
-            raise SchemaMismatch(name, faults)
+    declared = SCHEMAS[name]
+    faults = schema_faults(declared, table.schema)
+    if not faults and (newest := _newest_part(spark, source, name)) is not None:
+        faults = schema_faults(declared, newest.schema)
+        if not faults and (every_file or name == "sent_leads"):
+            faults = _gaps_in_files(table, _path(source, name), declared)
+    if faults:
+        raise SchemaMismatch(name, faults)
     return table
 
 
-def _newest_part(spark: SparkSession, source: Source, name: str) -> list[DataFrame]:
+def _newest_part(spark: SparkSession, source: Source, name: str) -> DataFrame | None:
     """Spark takes a folder's schema from its first file, but a change shows in the newest."""
     if isinstance(source, Warehouse) and name in source.tables:
-        return []
+        return None
     folder = Folder(spark, _path(source, name))
     newest = folder.newest_file()
-    return [spark.read.option("basePath", folder.path).parquet(newest.path)] if newest else []
+    return spark.read.option("basePath", folder.path).parquet(newest.path) if newest else None
+
+
+def _gaps_in_files(table: DataFrame, path: str, declared: StructType) -> list[ColumnFault]:
+    """The columns that some file lacks. For one of another type, Spark itself raises and names it.
+
+    A column's default fills only the files without that column, and leaves stored nulls alone. So a
+    file lacks the column exactly if it has more values when it is read with a default.
+    """
+    typed = (column for column in table.schema if column.dataType != NullType())
+    schema = StructType([_with_default(own) for own in typed if own.name.lower() in declared.names])
+    if not schema.names:
+        return []
+    spark, counts = table.sparkSession, [F.count(name).alias(name) for name in schema.names]
+    readings = table, spark.read.schema(schema).parquet(path)
+    stored, filled = side_by_side(spark, [rows.agg(*counts).first for rows in readings])
+    lacking = (name.lower() for name in schema.names if filled[name] > stored[name])
+    return [ColumnFault(name, "missing from some files") for name in lacking]
+
+
+def _with_default(column: StructField) -> StructField:
+    kind = column.dataType.simpleString()
+    value = "'1970-01-01'" if kind.startswith("timestamp") else "0"
+    default = {"EXISTS_DEFAULT": f"CAST({value} AS {kind})"}
+    return StructField(column.name, column.dataType, metadata=default)
 
 
 def _declared(table: DataFrame, schema: StructType) -> DataFrame:

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, timedelta, timezone
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from leadspring.plans.leads.candidates import outreach_candidates
 from leadspring.plans.loading.feed import usage_feed_merge
 from leadspring.plans.loading.layout import usage_partition_by_date
+from leadspring.plans.outreach.run import daily_outreach_run
 from leadspring.plans.quality.tables import PROBED_TABLES, source_quality_audit, table_probe
+from leadspring.sources.schemas import SchemaMismatch
 from leadspring.sources.warehouse import Warehouse, read_table, read_usage
 from tests.compare import assert_matches_sql, assert_same_rows, duck, records, tuples
-from tests.tables import NOW, account, action, arrive, write_tables
+from tests.tables import NOW, account, action, arrive, workspace, write_tables
 
 
 def test_tables_may_come_from_the_catalog_or_as_frames(spark, awkward):
@@ -40,6 +44,54 @@ def test_a_column_that_only_the_newest_file_lacks_is_noticed(spark, tmp_path):
         read_table(spark, str(tmp_path), "accounts")
 
 
+def with_a_drifted_middle_file(folder: Path, table: str, *columns: str) -> str:
+    """Three files per table. Only the second has values, and there ``columns`` are renamed."""
+    filled = {
+        "credit_usage": action("w", "a", 61),
+        "workspaces": workspace("w"),
+        "accounts": account("a"),
+        "crm_leads": {},
+        "crm_contacts": {},
+        "sent_leads": {"account_id": "a"},
+    }
+    for name, row in filled.items():
+        for rows in ([{}], [row], [{}]):
+            arrive(folder, name, rows)
+    first, middle, _ = sorted((folder / f"{table}.parquet").iterdir(), key=os.path.getmtime)
+    first.rename(first.with_name("0.parquet"))
+    written_at, rows = middle.stat().st_mtime, pq.read_table(middle)
+    pq.write_table(rows.rename_columns({name: f"old_{name}" for name in columns}), middle)
+    os.utime(middle, (written_at, written_at))
+    return str(folder)
+
+
+def test_a_ledger_file_without_its_ids_stops_the_run_before_any_write(spark, tmp_path, output):
+    source = with_a_drifted_middle_file(tmp_path, "sent_leads", "account_id")
+    with pytest.raises(SchemaMismatch, match="^sent_leads.account_id is missing from some files$"):
+        daily_outreach_run(spark, source, output=output)
+    assert not Path(output).exists()
+
+
+@pytest.mark.parametrize(
+    ("table", "columns"),
+    [
+        ("credit_usage", ["micro_credits", "created_at"]),
+        ("workspaces", ["plan_name", "workspace_created_at", "is_internal_workspace"]),
+        ("sent_leads", ["total_credits"]),
+    ],
+)
+def test_audit_names_the_columns_that_any_one_file_lacks(spark, tmp_path, table, columns):
+    with pytest.raises(SchemaMismatch) as raised:
+        source_quality_audit(spark, with_a_drifted_middle_file(tmp_path, table, *columns))
+    assert (raised.value.table, [fault.column for fault in raised.value.faults]) == (table, columns)
+
+
+def test_a_file_with_only_nulls_in_a_column_does_not_lack_it(spark, tmp_path, output):
+    source = with_a_drifted_middle_file(tmp_path, "sent_leads")
+    assert {row["total_rows"] for row in records(source_quality_audit(spark, source))} == {3}
+    assert daily_outreach_run(spark, source, output=output).isEmpty()
+
+
 def ruin_days_outside(output: str, first: str, last: str) -> None:
     files = Path(output, "credit_usage").glob("*/*=*/*.parquet")
     others = [file for file in files if not first <= file.parent.name.partition("=")[2] <= last]
