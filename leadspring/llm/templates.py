@@ -4,6 +4,9 @@
 
 Punctuation and spacing are no part of it. A name is a capitalised word other than those that
 commonly open a sentence; taking too many words for names only makes a template more general.
+
+A number fills one slot however it is written: "245", "3/4" and "two hundred forty-five" alike. Each
+word of a name is a slot of its own, as "Mary Jane" cannot be told from "Yesterday Jane".
 """
 
 from __future__ import annotations
@@ -13,16 +16,12 @@ from pyspark.sql import functions as F
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
-# A word, a number with its separators, a currency or percent sign, or a character of a script that
-# is written without case and, mostly, without spaces.
-_TOKEN = r"[\p{LC}\p{M}]++|\p{Nd}++(?:[.,]\p{Nd}++)*+|[\p{Sc}%°]|\p{Lo}\p{M}*+"
-
 # English words for numbers.
-_NUMBER_WORDS = """
-    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
-    sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
-    hundred thousand million billion dozen
-""".split()
+_ONES = "one two three four five six seven eight nine".split()
+_TEENS = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split()
+_TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+_SCALES = "dozen hundred thousand million billion".split()
+_NUMBER_WORDS = ["zero", *_ONES, *_TEENS, *_TENS, *_SCALES]
 
 # Units of length, mass, volume, time, speed, temperature, share and money.
 _UNITS = """
@@ -46,7 +45,7 @@ _SENTENCE_OPENERS = """
 def with_template(rows: DataFrame, text: Column) -> DataFrame:
     """Add the arrays ``words``, in lower case, and ``template``, which has an entry for each."""
     return (
-        rows.withColumn("tokens", F.regexp_extract_all(text, F.lit(_TOKEN), 0))
+        rows.withColumn("tokens", F.regexp_extract_all(text, F.lit(_token_pattern()), 0))
         .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
         .withColumn("template", F.zip_with("tokens", "words", _entry))
         .drop("tokens")
@@ -60,8 +59,29 @@ def is_slot(entry: Column) -> Column:
 def _entry(token: Column, word: Column) -> Column:
     is_name = (token != word) & token.rlike(r"^\p{Lu}.*\p{Ll}") & ~word.isin(_SENTENCE_OPENERS)
     return (
-        F.when(token.rlike(r"^\p{Nd}") | word.isin(_NUMBER_WORDS), NUMBER)
+        F.when(token.rlike(f"^{_number_pattern()}") | word.isin(_NUMBER_WORDS), NUMBER)
         .when(word.isin(_UNITS), UNIT)
         .when(is_name, NAME)
         .otherwise(word)
     )
+
+
+def _token_pattern() -> str:
+    """A number, a word, a sign, or a character of a script that has no case and few spaces."""
+    word, sign, character = r"[\p{LC}\p{M}]++", r"[\p{Sc}%°]", r"\p{Lo}\p{M}*+"
+    return f"(?! )(?:{_number_pattern()}|{word}|{sign}|{character})"
+
+
+def _number_pattern() -> str:
+    """Digits with their separators, or a number below 100 in words; then any scales."""
+
+    def any_of(words: list[str]) -> str:
+        return rf"(?i:{'|'.join(words)})(?![\p{{LC}}\p{{M}}])"
+
+    digits, joint = r"\p{Nd}++(?:[.,/:]\p{Nd}++)*+", r"[\s-]++"
+    below_hundred = f"(?>{any_of(_TENS)}(?:{joint}{any_of(_ONES)})?|{any_of(_ONES + _TEENS)})"
+    scales = f"(?:{joint}{any_of(_SCALES)}(?:{joint}{below_hundred})?)*+"
+    # Most words are ruled out by their first letters, before any whole word is tried.
+    letters = ("".join(sorted(set(column))) for column in zip(*_ONES, *_TEENS, *_TENS))
+    likely = "".join(f"[{own}{own.upper()}]" for own in letters)
+    return f"(?:{digits}|(?={likely}){below_hundred}){scales}"

@@ -28,7 +28,9 @@ QUESTION = WALK.format("Anna", "Ben", "3.5", "two", "km", "Anna", "km")
 SERIES = "Continue 2 3 5 7 11 13 17 19 23"
 SHORT = "Which river runs through Vienna today?"
 ESSAY = prose(77, 200)
+HENS = "{0} brown hens lay {1} eggs. What does each of the {2} lay?"
 ITEMS = [(1, QUESTION), (1, QUESTION), (2, SERIES), (None, SHORT), (4, ESSAY), (5, None), (6, "no")]
+ITEMS += [(7, HENS.format(4, 12, 4))]
 
 # Each passage, and the item that it holds with whether its parameters differ.
 CASES = {
@@ -41,6 +43,9 @@ CASES = {
     WALK.format("Chloé", "Dev", "12", "9", "miles", "Eli", "miles"): None,
     WALK.format("Chloé", "Chloé", "12", "9", "miles", "Chloé", "miles"): None,
     WALK.format("Chloé", "Dev", "12", "9", "miles", "Chloé", "hours"): None,
+    WALK.format("Eli", "Dev", "two hundred forty-five", "3/4", "m", "Eli", "m"): (1, True),
+    HENS.format("Twenty-five", "1.5 million", "twenty-five"): (7, True),
+    HENS.format("Twenty-five", "1.5 million", "twenty-six"): None,
     "Dev walks 4 miles to school and meets nobody, as it is a holiday.": None,
     SERIES: (2, False),
     "Continue 1 2 3 4 5 6 7 8 9": None,
@@ -59,6 +64,18 @@ def test_parameters_become_typed_placeholders(spark):
     )
 
 
+def test_a_number_in_several_words_fills_one_slot(spark):
+    templates = {
+        "Twenty-Five hens lay 1.5 million": "<number> hens lay <number>",
+        "two thousand six hundred\nforty five tents at 10:30": "<number> tents at <number>",
+        "sixty-sixes, tenth, one two, zero": "<number> sixes tenth <number> <number> <number>",
+        "from one hundred and two hundred": "from <number> and <number>",
+        "one million " * 50_000: "<number>",
+    }
+    rows = with_template(documents(spark, enumerate(templates)), F.col("text")).collect()
+    assert [" ".join(row.template) for row in sorted(rows)] == list(templates.values())
+
+
 @pytest.mark.parametrize("broadcast_windows", [0, 10_000])
 def test_items_are_found_if_their_slots_are_filled_consistently(spark, broadcast_windows):
     rows = [(n, f"{prose(n, 30)} then {text} so {prose(-n, 9)}") for n, text in enumerate(CASES)]
