@@ -1,18 +1,18 @@
 """Shards of nearly equal size, by longest-processing-time scheduling.
 
 Groups that must stay together go, largest first, to the shard that a heap says is least loaded.
-The largest groups of all are scheduled first, as one lane. The others are dealt into lanes of
-bounded length that run side by side. Each of those starts from its part of the first lane's loads
-and evens it out, so together they even out the whole. No task sees more than one lane.
+That order is cut into lanes of bounded length, which run side by side. The loads at the start of
+each lane follow from how many groups there are of each size, so every group gets the shard that a
+single heap would give it. No task sees more than one lane, and only those counts are fetched: groups
+of n bytes in all have at most about the root of 2n different sizes.
 """
 
 from __future__ import annotations
 
 import heapq
-import math
+from bisect import bisect_right
 from collections.abc import Iterable, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +23,7 @@ from leadspring.operators.running import Running, running
 from leadspring.sources.folders import Folder
 from leadspring.sources.scratch import materialize, materialize_counting
 
-_FIRST_LANE = -1
-# Groups are spread over so many lanes at least, as far as each keeps enough to even out its shards.
+# Groups are spread over so many lanes at least, as far as each keeps enough to be worth a call.
 _FEWEST_LANES, _ENOUGH_PER_SHARD = 256, 64
 
 
@@ -53,9 +52,8 @@ def assign_shards(
         size: The load of a row, ``stored_size`` by default. A null counts as 0.
         group: Rows with equal values stay together, as do those with nulls. By default this is
             the text, with null as empty. A group above a shard's share gets a shard to itself.
-        leading_per_shard: So many groups per shard, at most, are scheduled ahead of all others.
-            Only their sizes are collected.
-        lane_length: At most about so many groups are scheduled by one heap.
+        leading_per_shard: The first lane, of the largest groups, has about so many per shard.
+        lane_length: No lane has more than about so many groups. Lanes do not affect the result.
     """
     if min(shards, leading_per_shard, lane_length) < 1:
         raise ValueError("shards, leading_per_shard and lane_length must be at least 1")
@@ -90,38 +88,79 @@ def write_shards(sharded: DataFrame, path: str) -> DataFrame:
     return Folder(sharded.sparkSession, path).save(ordered, partition_by=["shard"])
 
 
-def least_loaded_first(sizes: Iterable[int], loads: Sequence[float], seed: int = 0) -> list[int]:
+def least_loaded_first(sizes: Iterable[int], loads: Sequence[int]) -> list[int]:
     """The shard of each size, if each in turn goes to the one with the least load so far."""
-    # Lanes break ties in different orders, or the same shards would get all their largest groups.
-    precedence = np.random.default_rng(seed).permutation(len(loads)).tolist()
-    heap = sorted(zip(loads, precedence, range(len(loads))))
-    chosen = []
-    for size in sizes:
-        load, rank, shard = heap[0]
-        heapq.heapreplace(heap, (load + size, rank, shard))
-        chosen.append(shard)
-    return chosen
+    heap = _Heap(loads)
+    return [heap.add(size) for size in sizes]
+
+
+class _Heap:
+    """The shards by load. Of equally loaded ones, that with the lowest number comes first."""
+
+    def __init__(self, loads: Sequence[int]) -> None:
+        self._entries = sorted((load, shard) for shard, load in enumerate(loads))
+
+    def loads(self) -> list[int]:
+        return [load for load, _ in sorted(self._entries, key=lambda entry: entry[1])]
+
+    def add(self, size: int) -> int:
+        load, shard = self._entries[0]
+        heapq.heapreplace(self._entries, (load + size, shard))
+        return shard
+
+    def add_many(self, size: int, count: int) -> None:
+        """The same as ``count`` calls of ``add``, in time that hardly grows with ``count``."""
+        if size <= 0:
+            self.add(size * count)
+            return
+        if count > len(self._entries):
+            least = self._entries[0][0]
+            leads = [(load - least) // size for load, _ in self._entries]
+
+            def taken(level: int) -> list[int]:
+                """The groups that each shard takes until all have ``least + level * size``."""
+                return [max(0, level - lead) for lead in leads]
+
+            shares = taken(bisect_right(range(count + 1), count, key=lambda n: sum(taken(n))) - 1)
+            filled = zip(self._entries, shares)
+            self._entries = sorted((load + share * size, shard) for (load, shard), share in filled)
+            count -= sum(shares)
+        for _ in range(count):
+            self.add(size)
 
 
 def _schedule_groups(groups: DataFrame, shards: int, leading: int, lane_length: int) -> DataFrame:
     groups, count = materialize_counting(groups)
-    largest = groups.select("size").orderBy(F.desc("size")).limit(leading + 1)
-    sizes = [row.size for row in largest.collect()]
-    cutoff = sizes[-1] if sizes else 0
-    sizes = [size for size in sizes if size > cutoff]
-    spread = min(_FEWEST_LANES, count // (shards * _ENOUGH_PER_SHARD))
-    lanes = max(1, spread, math.ceil(count / lane_length))
-    lane_loads = [0.0] * shards
-    for size, shard in zip(sizes, least_loaded_first(sizes, [0] * shards)):
-        lane_loads[shard] += size / lanes
+    length = min(lane_length, max(shards * _ENOUGH_PER_SHARD, count // _FEWEST_LANES))
+    groups = _with_parts(groups, length)
+    counts = groups.groupBy("size", "part").count().orderBy(F.desc("size"), "part")
+    heap, starts, start_loads, room = _Heap([0] * shards), [], [], 0
+    for size, part, members in counts.toLocalIterator(prefetchPartitions=True):
+        if members > room:
+            room = length if starts else min(leading, length)
+            starts.append((-size, part))
+            start_loads.append(heap.loads())
+        heap.add_many(size, members)
+        room -= members
+
+    @F.arrow_udf("int")
+    def lane_of(sizes: pa.Array, parts: pa.Array) -> pa.Array:
+        places = ((-size, part) for size, part in zip(sizes.to_pylist(), parts.to_pylist()))
+        return pa.array([bisect_right(starts, place) - 1 for place in places], pa.int32())
 
     def schedule(lane: pa.Table) -> pa.Table:
-        number = lane["lane"][0].as_py()
-        loads = [0] * shards if number == _FIRST_LANE else lane_loads
         lane = lane.sort_by([("size", "descending"), ("group", "ascending")])
-        chosen = least_loaded_first(lane["size"].to_pylist(), loads, seed=number - _FIRST_LANE)
+        chosen = least_loaded_first(lane["size"].to_pylist(), start_loads[lane["lane"][0].as_py()])
         return pa.table({"group": lane["group"], "shard": pa.array(chosen, pa.int32())})
 
-    lane = F.when(F.col("size") > cutoff, _FIRST_LANE).otherwise(F.pmod(F.xxhash64("group"), lanes))
-    in_lanes = groups.withColumn("lane", lane).groupBy("lane")
+    in_lanes = groups.select("group", "size", lane_of("size", "part").alias("lane")).groupBy("lane")
     return in_lanes.applyInArrow(schedule, "group binary, shard int")
+
+
+def _with_parts(groups: DataFrame, length: int) -> DataFrame:
+    """Cut the groups of a size that overfills a lane into numbered ranges of their hash."""
+    crowded = groups.groupBy("size").agg(F.ceil(F.count("*") / length).alias("parts"))
+    crowded = materialize(crowded.where("parts > 1"))
+    first_bits = F.conv(F.hex(F.substring("group", 1, 4)), 16, 10).cast("long")
+    part = F.coalesce(F.shiftright(F.col("parts") * first_bits, 32), F.lit(0))
+    return groups.join(F.broadcast(crowded), "size", "left").withColumn("part", part).drop("parts")

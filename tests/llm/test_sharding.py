@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from leadspring.llm.sharding import assign_shards, write_shards
@@ -62,6 +63,25 @@ def test_many_lanes_even_out_the_shards_around_a_huge_group(spark):
     assert bag(assign_shards(docs.repartition(7, "text"), 4, lane_length=60)) == bag(placed)
 
 
+@pytest.mark.parametrize("spread", [1, 500], ids=["equal", "varied"])
+def test_hundreds_of_large_groups_get_the_loads_of_sequential_scheduling(spark, spread):
+    rng = random.Random(3)
+    sizes = [7_000 + rng.randrange(spread) for _ in range(45_000)] + [0] * 20
+    sizes += [1_000_000 + 100 * rng.randrange(spread) for _ in range(200)]
+    expected = [0] * 8
+    for size in sorted(sizes, reverse=True):
+        expected[expected.index(min(expected))] += size
+    docs = documents(spark, [(n, str(n), str(size)) for n, size in enumerate(sizes)])
+    size = F.col("source").cast("long")
+    loads = assign_shards(docs, 8, size=size).groupBy("shard").agg(F.sum(size)).collect()
+    assert sorted(load for _, load in loads) == sorted(expected)
+
+
+def test_the_length_of_lanes_does_not_affect_the_result(spark):
+    docs = documents(spark, corpus() + [(1000 + n, f"{n:040}", "web") for n in range(300)])
+    assert bag(assign_shards(docs, 3, lane_length=20)) == bag(assign_shards(docs, 3))
+
+
 def test_other_groups_and_sizes_and_more_shards_than_groups(spark):
     docs = documents(spark, [(n, str(n), (None, "", "web")[n % 3]) for n in range(9)])
     placed = assign_shards(docs, 8, group=F.col("source"), size=F.lit(1)).collect()
