@@ -5,6 +5,10 @@ hash to the windows of the items. Windows that match one item at one distance fo
 they fill the item's slots with other values, they count only if the alignment does so consistently.
 All of this is Spark expressions.
 
+A window that is mostly slots, such as a row of numbers, fits too many items to be joined to them
+all. So alignments are found by anchors: verbatim windows, and windows that are extended until they
+have enough words outside their slots. Each is then compared over the item's whole template.
+
 A null or empty text matches nothing, on either side, and an empty benchmark leaves every document
 clean. Items are told apart by id and text together, so null and repeated ids do no harm. The copies
 of a repeated document share its verdict. Of items that are covered equally well, the largest id is
@@ -23,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadspring.llm.documents import Annotated, identity, text_or_empty
-from leadspring.llm.templates import NAME, is_slot, with_template
+from leadspring.llm.templates import NAME, NUMBER, is_slot, with_template
 from leadspring.operators.joins import keep_matches, skew_join
 from leadspring.sources.scratch import materialize, materialize_measuring
 
@@ -35,7 +39,8 @@ class Matching:
     Attributes:
         window: The words in a window. An item with fewer is one window.
         shortest_item: Items with fewer words are common phrases, and match nothing.
-        fixed_words: A window with fewer words outside its slots must match in its slots too.
+        fixed_words: An alignment that keeps fewer of the item's words, numbers aside, is no more
+            than a row of values. Only its verbatim windows count.
         coverage: An item is found if matching windows cover this share of its words,
         passage_words: or so many of its words unchanged.
         broadcast_windows: Up to so many hashes of item windows are sent to every executor, and no
@@ -88,23 +93,35 @@ def drop_contaminated(
 
 def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     index, measures = materialize_measuring(
-        _item_windows(benchmark, matching), size=F.count("*"), widths=F.collect_set(F.size("was"))
+        _item_windows(benchmark, matching),
+        size=F.count("*"),
+        widths=F.collect_set(F.size("was")),
+        reach=F.max("reach"),
     )
     texts = docs.select(identity().alias("key"), "doc_id", "text")
     texts = with_template(texts, text_or_empty()).drop("text")
     windows = _windows(texts, sorted(measures["widths"]) or [matching.window], matching)
-    windows = windows.select("key", "doc_id", "hash", "start", _part("words").alias("now"))
+    extended = _extended(F.lit(measures["reach"] or 0), matching)
+    anchor = F.when(F.col("loose"), F.xxhash64(extended)).alias("anchor")
+    facts = ["key", "doc_id", "hash", "start", _part("words").alias("now"), anchor]
     if measures["size"] <= matching.broadcast_windows:
-        windows = windows.join(F.broadcast(index.select("hash")), "hash", "left_semi")
+        windows = windows.join(F.broadcast(index.select("hash")), "hash", "left_semi").select(facts)
     else:
-        windows = keep_matches(windows, index, "hash")
-
-    alignment = ["key", "doc_id", "item", (F.col("start") - F.col("place")).alias("distance")]
+        windows = keep_matches(windows.select(facts), index, "hash")
+    windows = materialize(windows.distinct())
+
+    anchors = windows.select("key", "start", F.explode(F.array("hash", "anchor")).alias("anchor"))
+    anchored = skew_join(anchors, index.select("anchor", "item", "place"), "anchor")
+    distance = (F.col("start") - F.col("place")).alias("distance")
+    alignments = anchored.select("key", "item", distance).distinct()
+    expected = skew_join(alignments, index.drop("anchor", "reach"), "item")
+    expected = expected.withColumn("start", F.col("distance") + F.col("place"))
     # An alignment has no more distinct windows than its item, however often a row is repeated.
     hit = F.struct("place", "entries", "was", "now")
-    aligned = skew_join(windows, index, "hash").groupBy(*alignment)
+    aligned = skew_join(expected, windows, ["hash", "key", "start"])
+    aligned = aligned.groupBy("key", "doc_id", "item", "distance")
     aligned = aligned.agg(F.collect_set(hit).alias("hits"))
-    covered = aligned.select("key", "doc_id", "item", F.inline(_evidence(F.col("hits"))))
+    covered = aligned.select("key", "doc_id", "item", F.inline(_evidence(F.col("hits"), matching)))
     places = covered.groupBy("key", "doc_id", "item", "place").agg(
         F.bool_or(~is_slot(F.col("entry")) | (F.col("was") == F.col("now"))).alias("unchanged")
     )
@@ -123,22 +140,35 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
 
     Which words look like names depends on case, so an item is also indexed as it reads in lower,
     upper and title case.
+
+    A window's ``anchor``, if it has one, is ``reach`` words long where it is extended. An item with
+    too few fixed words for that is anchored by each window that has any.
     """
     text = text_or_empty()
     spellings = F.array_distinct(F.array(text, F.lower(text), F.upper(text), F.initcap(text)))
     spelled = benchmark.select(
         "item_id", F.xxhash64(text).alias("mark"), F.explode(spellings).alias("spelling")
     )
+    as_written = F.xxhash64("spelling") == F.col("mark")
     items = with_template(spelled, F.col("spelling")).select(
         F.struct("item_id", "mark", F.size("words").alias("length")).alias("item"),
         "words",
         "template",
+        (as_written & (_fixed_count(F.col("template")) < matching.fixed_words)).alias("sparse"),
     )
     windows = _windows(items, range(matching.shortest_item, matching.window + 1), matching)
     windows = windows.where(F.col("width") == F.least("item.length", F.lit(matching.window)))
-    return windows.select(
+    extended = F.when(F.col("loose"), _extended(F.col("item.length"), matching))
+    anchor = (
+        F.when(~F.col("loose"), F.col("hash"))
+        .when(F.col("sparse") & (_fixed_count(_part("template")) > 0), F.col("hash"))
+        .when(F.col("extended") != "", F.xxhash64("extended"))
+    )
+    return windows.withColumn("extended", extended).select(
         "item",
         "hash",
+        anchor.alias("anchor"),
+        F.regexp_count("extended", F.lit(" ")).alias("reach"),
         F.col("start").alias("place"),
         _part("template").alias("entries"),
         _part("words").alias("was"),
@@ -146,33 +176,52 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _windows(texts: DataFrame, widths: Sequence[int], matching: Matching) -> DataFrame:
-    """A row for each ``width`` and ``start`` that fit into the template, with the ``hash``."""
+    """A row for each ``width`` and ``start`` that fit into the template, and for each ``hash``."""
     sized = texts.withColumn("width", F.explode(F.lit(list(widths))))
     last = F.size("template") - F.col("width")
     starts = F.when(last >= 0, F.sequence(F.lit(0), last))
-    hashed = F.lit(0).cast("long")
+    hashes = F.lit(None).cast("array<long>")
     for width in widths:
-        hashed = F.when(F.col("width") == width, _window_hash(width, matching)).otherwise(hashed)
-    return sized.withColumn("start", F.explode(starts)).withColumn("hash", hashed)
+        hashes = F.when(F.col("width") == width, _window_hashes(width, matching)).otherwise(hashes)
+    windows = sized.withColumn("start", F.explode(starts))
+    windows = windows.select("*", F.posexplode(hashes).alias("loose", "hash"))
+    return windows.withColumn("loose", F.col("loose") == 1)
 
 
-def _window_hash(width: int, matching: Matching) -> Column:
-    """A window that is mostly slots, such as a row of numbers, is hashed as it is worded."""
+def _window_hashes(width: int, matching: Matching) -> Column:
+    """The template's hash. If it is mostly slots it is ``loose``, and follows that of the words."""
     places = [F.col("start") + offset for offset in range(width)]
     entries = [F.get("template", place) for place in places]
     slots = reduce(operator.add, (is_slot(entry).cast("int") for entry in entries))
-    worded = F.xxhash64(*(F.get("words", place) for place in places))
-    return F.when(width - slots >= matching.fixed_words, F.xxhash64(*entries)).otherwise(worded)
+    shaped, worded = F.xxhash64(_part("template")), F.xxhash64(_part("words"))
+    is_distinctive = width - slots >= matching.fixed_words
+    return F.when(is_distinctive, F.array(shaped)).otherwise(F.array(worded, shaped))
+
+
+def _extended(reach: Column, matching: Matching) -> Column:
+    """The template from ``start`` until it has enough fixed words; empty if not within ``reach``."""
+    ahead = F.array_join(F.slice("template", F.col("start") + 1, reach), " ")
+    enough = f"^(?:(?: <[^ ]++)*+ [^ ]++){{{max(0, matching.fixed_words)}}}"
+    return F.regexp_extract(F.concat(F.lit(" "), ahead), enough, 0)
+
+
+def _fixed_count(entries: Column) -> Column:
+    return F.size(F.filter(entries, lambda entry: ~is_slot(entry)))
 
 
 def _part(array: str) -> Column:
     return F.slice(array, F.col("start") + 1, F.col("width"))
 
 
-def _evidence(hits: Column) -> Column:
-    """The item's words that an alignment covers: if its slots clash, those of verbatim windows."""
-    verbatim = F.filter(hits, lambda hit: hit.was == hit.now)
-    return F.when(_is_consistent(_words_of(hits)), _words_of(hits)).otherwise(_words_of(verbatim))
+def _evidence(hits: Column, matching: Matching) -> Column:
+    """The item's words that an alignment covers.
+
+    If its slots clash, or it is a bare row of values, these are the words of its verbatim windows.
+    """
+    words, verbatim = _words_of(hits), F.filter(hits, lambda hit: hit.was == hit.now)
+    kept = F.filter(words, lambda word: (word.was == word.now) & (word.entry != NUMBER))
+    is_worded = F.size(F.array_distinct(kept["place"])) >= matching.fixed_words
+    return F.when(is_worded & _is_consistent(words), words).otherwise(_words_of(verbatim))
 
 
 def _words_of(hits: Column) -> Column:

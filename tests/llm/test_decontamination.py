@@ -88,6 +88,32 @@ def test_items_are_found_if_their_slots_are_filled_consistently(spark, broadcast
     assert bag(found.drop("coverage")) == bag(expected)
 
 
+@pytest.mark.parametrize("broadcast_windows", [0, 10_000])
+def test_items_that_are_mostly_slots_are_found_by_their_template(spark, broadcast_windows):
+    # These questions are made up for the test.
+    race = "{} walks {} km in two hours. {} walks 5 {} in 90 minutes. Who is faster?"
+    sums = "Add {} 2 3 4 to 5 6 {} 8 then 9 10 11 {} and 13 14 15 16 plus 17 {} 19 20 21 22 23 24"
+    fruit = "Anna has 3 apples, {} 5, Carl 7 and Dan 9."
+    items = [race.format("Anna", 3.5, "Ben", "km"), sums.format(1, 7, 12, 18), fruit.format("Ben")]
+    cases = {
+        race.format("Anna", 3.5, "Ben", "km"): (0, 1.0, False),
+        race.format("Anna", 3.5, "Tom", "km"): (0, 1.0, True),
+        race.format("Eli", 12, "Tom", "km"): (0, 1.0, True),
+        race.format("Tom", 12, "Tom", "km"): None,
+        race.format("Eli", 12, "Tom", "miles"): None,
+        sums.format(31, 37, 42, 48): (1, 1.0, True),
+        fruit.format("Tom"): (2, 1.0, True),
+        " ".join(map(str, range(100, 20_000))): None,
+    }
+    rows = [(n, f"{prose(n, 30)} then {text} so {prose(-n, 9)}") for n, text in enumerate(cases)]
+    found = find_contamination(
+        documents(spark, rows),
+        frame(spark, enumerate(items), BENCHMARK),
+        Matching(broadcast_windows=broadcast_windows),
+    )
+    assert bag(found) == bag((n, *match) for n, match in enumerate(cases.values()) if match)
+
+
 def test_two_fillings_in_one_document_are_judged_apart(spark):
     first = WALK.format("Chloé", "Dev", "12", "9", "miles", "Chloé", "miles")
     second = WALK.format("Dev", "Eli", "1", "2", "feet", "Dev", "feet")
