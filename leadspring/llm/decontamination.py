@@ -31,6 +31,8 @@ from leadspring.llm.templates import NAME, NUMBER, is_slot, with_template
 from leadspring.operators.joins import keep_matches, skew_join
 from leadspring.sources.scratch import materialize, materialize_measuring
 
+_SENTENCE_END = r"(?<![.!?])[.!?]++(?![^\h\v])|[。！？]|\v"
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -38,7 +40,8 @@ class Matching:
 
     Attributes:
         window: The words in a window. An item with fewer is one window.
-        shortest_item: Items with fewer words are common phrases, and match nothing.
+        shortest_item: Items with fewer words may be common phrases. They match only whole lines or
+            sentences, verbatim but for case, spacing and the marks that end a sentence.
         fixed_words: An alignment that keeps fewer of the item's words, numbers aside, is no more
             than a row of values. Only its verbatim windows count.
         coverage: An item is found if matching windows cover this share of its words,
@@ -92,6 +95,49 @@ def drop_contaminated(
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    found = _template_matches(docs, benchmark, matching)
+    short, measures = materialize_measuring(
+        _short_items(benchmark, matching), size=F.count("*"), widths=F.collect_set("width")
+    )
+    if not measures["size"]:
+        return found
+    passages = _passages(docs, sorted(measures["widths"]))
+    if measures["size"] <= matching.broadcast_windows:
+        passages = passages.join(F.broadcast(short.select("hash")), "hash", "left_semi")
+    copies = skew_join(passages.distinct(), short, "hash").select("key", "doc_id", "item_id")
+    verbatim = {"coverage": F.lit(1.0), "reparameterised": F.lit(False)}
+    return found.unionByName(copies.withColumns(verbatim))
+
+
+def _short_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Each item that is too short for a window, with the ``hash`` of its ``width`` sentences."""
+    text = text_or_empty()
+    items = with_template(benchmark.select("item_id", "text"), text)
+    items = items.where(F.size("words") < matching.shortest_item).select(
+        "item_id",
+        F.xxhash64(text).alias("mark"),
+        F.xxhash64(_sentences(text)).alias("hash"),
+        F.size(_sentences(text)).alias("width"),
+    )
+    return items.where("width > 0").distinct()
+
+
+def _passages(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """The ``hash`` of each run of a document's sentences that has one of the ``widths``."""
+    sentences = _sentences(text_or_empty()).alias("sentences")
+    runs = _runs(docs.select(identity().alias("key"), "doc_id", sentences), "sentences", widths)
+    return runs.select("key", "doc_id", F.xxhash64(_part("sentences")).alias("hash"))
+
+
+def _sentences(text: Column) -> Column:
+    """The sentences of all lines, in lower case, with spaces only between words and numbers."""
+    lines = F.regexp_replace(F.lower(text), _SENTENCE_END, "\n")
+    spaced = F.regexp_replace(lines, r"\h++", " ")
+    tight = F.regexp_replace(spaced, r"(?<![\p{L}\p{M}\p{N}]) | (?![\p{L}\p{N}])", "")
+    return F.array_remove(F.split(tight, "\n"), "")
+
+
+def _template_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     index, measures = materialize_measuring(
         _item_windows(benchmark, matching),
         size=F.count("*"),
@@ -175,15 +221,19 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     ).distinct()
 
 
+def _runs(rows: DataFrame, array: str, widths: Sequence[int]) -> DataFrame:
+    """A row for each ``width`` and ``start`` that fit into the array."""
+    sized = rows.withColumn("width", F.explode(F.lit(list(widths))))
+    last = F.size(array) - F.col("width")
+    return sized.withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+
+
 def _windows(texts: DataFrame, widths: Sequence[int], matching: Matching) -> DataFrame:
     """A row for each ``width`` and ``start`` that fit into the template, and for each ``hash``."""
-    sized = texts.withColumn("width", F.explode(F.lit(list(widths))))
-    last = F.size("template") - F.col("width")
-    starts = F.when(last >= 0, F.sequence(F.lit(0), last))
     hashes = F.lit(None).cast("array<long>")
     for width in widths:
         hashes = F.when(F.col("width") == width, _window_hashes(width, matching)).otherwise(hashes)
-    windows = sized.withColumn("start", F.explode(starts))
+    windows = _runs(texts, "template", widths)
     windows = windows.select("*", F.posexplode(hashes).alias("loose", "hash"))
     return windows.withColumn("loose", F.col("loose") == 1)
 

@@ -114,6 +114,29 @@ def test_items_that_are_mostly_slots_are_found_by_their_template(spark, broadcas
     assert bag(found) == bag((n, *match) for n, match in enumerate(cases.values()) if match)
 
 
+@pytest.mark.parametrize("broadcast_windows", [0, 10_000])
+def test_short_items_are_found_only_as_whole_lines_or_sentences(spark, broadcast_windows):
+    # These questions are made up for the test.
+    items = [(1, "What is 127 * 46?"), (1, "What is 127 * 46?"), (2, "no"), (3, "Halve 3.5. Why?")]
+    cases = {
+        "What is 127 * 46?": 1,
+        f"{prose(1, 20)}. WHAT is  127*46? What is 127 * 46? {prose(2, 20)}": 1,
+        "Exercises\r\n  what is 127 * 46\r\nSolutions": 1,
+        "What is 127 + 46?": None,
+        "What is 127 * 46.5?": None,
+        "no": 2,
+        "There is no answer.": None,
+        "Listen! Halve 3.5.\nWhy? Try it.": 3,
+        "Halve 3.5. Try it. Why?": None,
+    }
+    found = find_contamination(
+        documents(spark, [*enumerate(cases), *odd_rows()]),
+        frame(spark, [*items, (4, None), (5, " ")], BENCHMARK),
+        Matching(broadcast_windows=broadcast_windows),
+    )
+    assert bag(found) == bag((n, item, 1.0, False) for n, item in enumerate(cases.values()) if item)
+
+
 def test_two_fillings_in_one_document_are_judged_apart(spark):
     first = WALK.format("Chloé", "Dev", "12", "9", "miles", "Chloé", "miles")
     second = WALK.format("Dev", "Eli", "1", "2", "feet", "Dev", "feet")
