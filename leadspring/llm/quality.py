@@ -6,6 +6,9 @@ such a difference grows by chance. An isotonic curve turns the margin into a pro
 is fitted on margins from dictionaries that have not seen the text: several pairs of them are built,
 each from another half of the sample. Scoring averages over all the pairs.
 
+As a compressor reads on, the text's own history displaces the dictionary. A long text is therefore
+cut into even chunks that each meet fresh dictionaries, and has their mean margin, weighted by length.
+
 A null text is empty and has margin 0. Without two examples of each label, every text scores the
 share of good labels. Each row is scored by its whole text, and by nothing else. Equal texts score
 alike, other columns play no part, and no rows give no rows.
@@ -13,7 +16,8 @@ alike, other columns play no part, and no rows give no rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -29,6 +33,8 @@ from leadspring.llm.labelled import Sample, SampleBound, labelled_sample
 _SNIPPET_BYTES = 2048
 # The dictionary builder fails on less; so little text is its own dictionary.
 _FEWEST_SNIPPETS = 16
+# Short against a dictionary, so that the dictionary still matters at the end of a chunk.
+_CHUNK_BYTES = 8192
 
 
 @dataclass(frozen=True)
@@ -117,9 +123,12 @@ def margins(texts: Iterable[bytes], pairs: Sequence[Dictionaries], level: int) -
 
     rivals = [(compressor(pair.bad), compressor(pair.good)) for pair in pairs]
 
+    def chunk_margin(chunk: bytes) -> float:
+        saved = sum(len(bad.compress(chunk)) - len(good.compress(chunk)) for bad, good in rivals)
+        return saved / max(1, len(rivals) * len(chunk) ** 0.5)
+
     def margin(text: bytes) -> float:
-        saved = sum(len(bad.compress(text)) - len(good.compress(text)) for bad, good in rivals)
-        return saved / max(1, len(rivals) * len(text) ** 0.5)
+        return sum(len(chunk) / len(text) * chunk_margin(chunk) for chunk in _chunks(text))
 
     return np.fromiter(map(margin, texts), np.float64)
 
@@ -144,6 +153,11 @@ def calibrate(bad: np.ndarray, good: np.ndarray, prior: float) -> Calibration:
     return Calibration(np.r_[-far, moment / mass, far], np.r_[0, inner, 1])
 
 
+def _chunks(text: bytes) -> Iterator[bytes]:
+    count = math.ceil(len(text) / _CHUNK_BYTES)
+    return (text[len(text) * n // count : len(text) * (n + 1) // count] for n in range(count))
+
+
 def _dictionary(texts: list[bytes], size: int, level: int) -> bytes:
     joined = b"\n".join(texts)
     starts = range(0, len(joined), _SNIPPET_BYTES)

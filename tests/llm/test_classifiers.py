@@ -94,6 +94,20 @@ def test_quality_tells_junk_from_prose_and_scores_any_text(spark, examples):
     assert scores[1] < 0.3 < 0.7 < scores[2] and scores[900] == scores[901]
 
 
+def test_quality_of_a_long_mixed_text_follows_its_larger_part_in_either_order():
+    def junk(seed: int, words: int) -> str:
+        # Made up for the test: prose that is spelled backwards.
+        return prose(seed, words)[::-1]
+
+    sample = Sample([junk(-n, 90) for n in range(150)], [prose(n, 90) for n in range(150)], 0.5)
+    model = train_quality(sample, QualitySettings())
+    for good_words, bad_words in [(40_000, 200_000), (200_000, 40_000)]:
+        good, bad = prose(777, good_words).encode(), junk(778, bad_words).encode()
+        good_first, bad_first = model.scores([good + bad, bad + good])
+        assert good_first == pytest.approx(bad_first, abs=0.02)
+        assert (good_first > 0.5) == (bad_first > 0.5) == (good_words > bad_words)
+
+
 def test_calibration_recovers_the_chances_under_the_true_share_of_labels():
     rng, margins = np.random.default_rng(6), np.linspace(-1.5, 1.5, 7)
     curve = calibrate(rng.normal(-1, 1, 8000), rng.normal(1, 1, 8000), prior=0.8)
