@@ -17,7 +17,7 @@ from leadspring.rules import DEFAULT_RULES, OutreachRules
 from leadspring.sources.ledger import Ledger
 from leadspring.sources.receivers import Receiver
 from leadspring.sources.scratch import materialize, materialize_counting
-from leadspring.sources.warehouse import Source, read_table
+from leadspring.sources.warehouse import Source, open_tables, read_table
 
 
 def repair_ledger(ledger: Ledger, posts: DataFrame, rules: OutreachRules) -> DataFrame:
@@ -69,6 +69,7 @@ def undelivered_leads_redrive(
     Each account goes out as it was last posted, and enters the ledger only once the batch is
     accepted. The result says which post that was and how many had failed.
     """
+    source = open_tables(spark, source, ["webhook_posts"], every_file=True)
     posts = read_table(spark, source, "webhook_posts")
     copy = WorkingCopy.open(spark, source, output)
     leads = materialize(undelivered_leads(posts, copy.ledger.read(), rules))

@@ -27,7 +27,7 @@ def sent_ledger_append(
 
     Earlier rows stay as they are, and ``is_new`` marks those that this run has added.
     """
-    source, copy = prepare_run(spark, source, output)
+    source, copy = prepare_run(spark, source, output, rules)
     report = run_outreach(spark, source, rules, copy.ledger, receiver or copy.outbox)
     is_new = F.isnotnull("batch_id") & F.col("batch_id").isin(list(report.batch_ids))
     return copy.ledger.read().withColumn("is_new", is_new).drop("batch_id", "sent_at")

@@ -125,7 +125,7 @@ def outreach_holdout(
     it is the workspace that upgrades. The arms lie in ``holdouts`` within the ledger, and every
     sender skips the control group while they do. Change ``salt`` to draw a new group.
     """
-    source, copy = prepare_run(spark, source, output)
+    source, copy = prepare_run(spark, source, output, rules)
     stored = copy.ledger.holdouts / rules.run_id
     with scratch_scope(spark):
         leads = materialize(not_yet_sent(candidate_leads(spark, source, rules), copy.ledger.read()))

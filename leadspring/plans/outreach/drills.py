@@ -64,7 +64,7 @@ def outreach_run_restart(
     The first start is refused, the second stops between delivery and ledger write, the third
     completes and the fourth is a needless repeat. The starts share nothing but the folder.
     """
-    source, copy = prepare_run(spark, source, output)
+    source, copy = prepare_run(spark, source, output, rules)
     outbox = copy.outbox
     receivers = (RefusingReceiver(outbox), StopAfterDelivery(outbox), outbox, outbox)
     stored = []
@@ -98,7 +98,7 @@ def overlapping_runs_send_once(
 
     Both counts must be 1 for every account. ``run_threshold`` names the run that got there first.
     """
-    source, copy = prepare_run(spark, source, output)
+    source, copy = prepare_run(spark, source, output, rules)
     runs = {"scheduled": rules, "manual": replace(rules, threshold=manual_threshold)}
     outboxes = {name: Outbox(spark, (copy.folder / f"outbox-{name}").path) for name in runs}
     start = partial(run_outreach, spark, source)

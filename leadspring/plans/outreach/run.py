@@ -6,7 +6,6 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +19,7 @@ from leadspring.sources.ledger import Ledger
 from leadspring.sources.literals import literal_rows, no_rows
 from leadspring.sources.receivers import Outbox, Receiver
 from leadspring.sources.scratch import work_folder
-from leadspring.sources.warehouse import Source, open_tables, read_table
+from leadspring.sources.warehouse import Source, open_tables, read_table, usage_days
 
 log = logging.getLogger(__name__)
 
@@ -71,7 +70,10 @@ def run_outreach(
     """
     if receiver is None:
         raise ValueError("no destination is set for the leads")
-    find_leads = partial(candidate_leads, spark, source, rules)
+
+    def find_leads() -> DataFrame:
+        return candidate_leads(spark, _checked(spark, source, rules), rules)
+
     candidates = attempt_twice("lead query", find_leads, retry_pause)
     dispatcher = Dispatcher(ledger, receiver, rules.run_id, retry_pause, lease)
     resumed, counts, batch = dispatcher.send(candidates, before_delivery)
@@ -89,13 +91,19 @@ def run_outreach(
 
 
 def prepare_run(
-    spark: SparkSession, source: Source, output: str | None
+    spark: SparkSession, source: Source, output: str | None, rules: OutreachRules = DEFAULT_RULES
 ) -> tuple[Source, WorkingCopy]:
     """The run's tables, checked and ready, and only then the working copy in ``output``."""
-    source = open_tables(spark, source, LEAD_TABLES)
+    source = _checked(spark, source, rules)
     return source, WorkingCopy.open(spark, source, output)
 
 
+def _checked(spark: SparkSession, source: Source, rules: OutreachRules) -> Source:
+    """Check every file that the run reads: one that lacks a column would lose its leads unseen."""
+    days = usage_days(rules.window_start, rules.until)
+    return open_tables(spark, source, LEAD_TABLES, every_file=True, days=days)
+
+
 def run_on_demand(
     spark: SparkSession,
     source: Source,
@@ -137,7 +145,7 @@ def daily_outreach_run(
     The copy lies in ``output``, beside the outbox that is the default ``receiver``. Given the same
     folder day after day, the job skips whom it has sent. ``run_outreach`` takes any ledger.
     """
-    source, copy = prepare_run(spark, source, output)
+    source, copy = prepare_run(spark, source, output, rules)
     report = run_outreach(spark, source, rules, copy.ledger, receiver or copy.outbox)
     return report.leads.orderBy(*lead_order())
 
@@ -154,7 +162,7 @@ def manual_run_summary(
 
     Stepping the threshold down releases the heaviest workspaces first, a batch at a time.
     """
-    source, copy = prepare_run(spark, source, output)
+    source, copy = prepare_run(spark, source, output, rules)
     answers = []
     for run_no, text in enumerate(thresholds, start=1):
         answer = run_on_demand(spark, source, rules, copy.ledger, receiver or copy.outbox, text)
@@ -178,7 +186,7 @@ def outreach_payload(
     """
     outbox = Outbox(spark, work_folder(spark, output, "outbox").path)
     ledger = read_table(spark, source, "sent_leads")
-    leads = not_yet_sent(candidate_leads(spark, source, rules), ledger)
+    leads = not_yet_sent(candidate_leads(spark, _checked(spark, source, rules), rules), ledger)
     payloads = encode_batch(number_rows(leads, lead_order(), "seq_no"))
     if not payloads.isEmpty():
         outbox.deliver(rules.run_id, payloads)

@@ -5,6 +5,7 @@ alone would fill a renamed column with nulls, and a run would then contact every
 
 Of a table in many files, a read looks at the first and the newest. Looking at all of them costs two
 scans, so that is done on request, and always for the ledger: a lead sent twice cannot be called back.
+The runs that deliver leads request it for all their tables.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StructField, StructType
 
@@ -52,11 +53,18 @@ Source = str | Warehouse
 
 
 def open_tables(
-    spark: SparkSession, source: Source, names: Sequence[str], every_file: bool = False
+    spark: SparkSession,
+    source: Source,
+    names: Sequence[str],
+    every_file: bool = False,
+    days: Column | None = None,
 ) -> Warehouse:
-    """Find and check some tables side by side. The source that is returned has them ready."""
+    """Find and check some tables side by side. The source that is returned has them ready.
+
+    Of usage that is partitioned by date, ``every_file`` covers only the ``days``, if they are given.
+    """
     source = source if isinstance(source, Warehouse) else Warehouse(source)
-    scans = [partial(_scan, spark, source, name, every_file) for name in names]
+    scans = [partial(_scan, spark, source, name, every_file, days) for name in names]
     opened = side_by_side(spark, scans)
     return Warehouse(source.folder, {**source.tables, **dict(zip(names, opened, strict=True))})
 
@@ -84,11 +92,16 @@ def read_usage(
     if until:
         usage = usage.where(F.col("created_at") < until)
     if USAGE_PARTITION in usage.columns:
-        last_day = until.astimezone(UTC).date() if until else date.max
-        usage = usage.where(F.col(USAGE_PARTITION).between(since.astimezone(UTC).date(), last_day))
+        usage = usage.where(usage_days(since, until))
     return _declared(usage, CREDIT_USAGE)
 
 
+def usage_days(since: datetime, until: datetime | None = None) -> Column:
+    """Whether a date partition can hold usage with ``since <= created_at < until``."""
+    last_day = until.astimezone(UTC).date() if until else date.max
+    return F.col(USAGE_PARTITION).between(since.astimezone(UTC).date(), last_day)
+
+
 def read_as_stored(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """The table with whatever columns it really has, for checks on the tables themselves."""
     if isinstance(source, Warehouse) and name in source.tables:
@@ -117,7 +130,13 @@ def stream_table(spark: SparkSession, source: Source, name: str, **options: obje
     return reader.schema(schema).parquet(path).select(*schema.names)
 
 
-def _scan(spark: SparkSession, source: Source, name: str, every_file: bool = False) -> DataFrame:
+def _scan(
+    spark: SparkSession,
+    source: Source,
+    name: str,
+    every_file: bool = False,
+    days: Column | None = None,
+) -> DataFrame:
     try:
         table = read_as_stored(spark, source, name)
     except AnalysisException as error:
@@ -130,7 +149,7 @@ def _scan(spark: SparkSession, source: Source, name: str, every_file: bool = Fal
     if not faults and (newest := _newest_part(spark, source, name)) is not None:
         faults = schema_faults(declared, newest.schema)
         if not faults and (every_file or name == "sent_leads"):
-            faults = _gaps_in_files(table, _path(source, name), declared)
+            faults = _gaps_in_files(table, _path(source, name), declared, days)
     if faults:
         raise SchemaMismatch(name, faults)
     return table
@@ -145,7 +164,9 @@ def _newest_part(spark: SparkSession, source: Source, name: str) -> DataFrame |
     return spark.read.option("basePath", folder.path).parquet(newest.path) if newest else None
 
 
-def _gaps_in_files(table: DataFrame, path: str, declared: StructType) -> list[ColumnFault]:
+def _gaps_in_files(
+    table: DataFrame, path: str, declared: StructType, days: Column | None
+) -> list[ColumnFault]:
     """The columns that some file lacks. For one of another type, Spark itself raises and names it.
 
     A column's default fills only the files without that column, and leaves stored nulls alone. So a
@@ -157,6 +178,8 @@ def _gaps_in_files(table: DataFrame, path: str, declared: StructType) -> list[Co
         return []
     spark, counts = table.sparkSession, [F.count(name).alias(name) for name in schema.names]
     readings = table, spark.read.schema(schema).parquet(path)
+    if days is not None and USAGE_PARTITION in readings[1].columns:
+        readings = [rows.where(days) for rows in readings]
     stored, filled = side_by_side(spark, [rows.agg(*counts).first for rows in readings])
     lacking = (name.lower() for name in schema.names if filled[name] > stored[name])
     return [ColumnFault(name, "missing from some files") for name in lacking]

@@ -26,7 +26,7 @@ from leadspring.sources.claims import Claims
 from leadspring.sources.receivers import Receiver
 from leadspring.sources.scratch import materialize, materialize_measuring, scratch_scope
 from leadspring.sources.tables import AppendTable, KeyedTable
-from leadspring.sources.warehouse import Source, open_tables, read_table
+from leadspring.sources.warehouse import Source, open_tables, read_table, usage_days
 from leadspring.streaming.batches import CATCH_UP, Pace, by_week
 
 log = logging.getLogger(__name__)
@@ -197,7 +197,9 @@ def stream_outreach_run(
     Unset ``input_is_complete`` if a later call may bring more rows with this one's last instant.
     """
     usage = _counting(pace.read(spark, source, "credit_usage"), rules)
-    open_tables(spark, source, ["workspaces", "accounts"])
+    days = usage_days(rules.window_start, rules.until)
+    tables = ["credit_usage", "workspaces", "accounts"]
+    open_tables(spark, source, tables, every_file=True, days=days)
     campaign = _Campaign(source, rules, pace, WorkingCopy.open(spark, source, output), receiver)
     pace.run(usage.select(*USER, "received_at", "micro_credits"), campaign.folder, campaign.advance)
     if input_is_complete:

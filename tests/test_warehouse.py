@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 from leadspring.plans.leads.candidates import outreach_candidates
 from leadspring.plans.loading.feed import usage_feed_merge
 from leadspring.plans.loading.layout import usage_partition_by_date
-from leadspring.plans.outreach.run import daily_outreach_run
+from leadspring.plans.outreach.run import daily_outreach_run, outreach_payload, run_outreach
 from leadspring.plans.quality.tables import PROBED_TABLES, source_quality_audit, table_probe
+from leadspring.rules import DEFAULT_RULES
+from leadspring.sources.ledger import Ledger
+from leadspring.sources.receivers import Outbox
 from leadspring.sources.schemas import SchemaMismatch
 from leadspring.sources.warehouse import Warehouse, read_table, read_usage
+from leadspring.streaming.outreach import stream_outreach_run
 from tests.compare import assert_matches_sql, assert_same_rows, duck, records, tuples
 from tests.tables import NOW, account, action, arrive, workspace, write_tables
 
@@ -72,6 +76,34 @@ def test_a_ledger_file_without_its_ids_stops_the_run_before_any_write(spark, tmp
     assert not Path(output).exists()
 
 
+@pytest.mark.parametrize(
+    ("table", "column"),
+    [("credit_usage", "micro_credits"), ("workspaces", "plan_name"), ("accounts", "email")],
+)
+def test_a_middle_file_without_a_column_stops_a_delivery(spark, tmp_path, output, table, column):
+    source = with_a_drifted_middle_file(tmp_path, table, column)
+    message = f"^{table}.{column} is missing from some files$"
+    for job in (daily_outreach_run, outreach_payload, stream_outreach_run):
+        with pytest.raises(SchemaMismatch, match=message):
+            job(spark, source, output=output)
+    with pytest.raises(SchemaMismatch, match=message):
+        run_outreach(spark, source, DEFAULT_RULES, Ledger(spark, output), Outbox(spark, output))
+    assert not Path(output).exists()
+
+
+def test_a_run_checks_only_the_days_of_usage_that_it_reads(spark, tmp_path, output):
+    source = with_a_drifted_middle_file(tmp_path, "credit_usage", "micro_credits")
+    usage = tmp_path / "credit_usage.parquet"
+    days = [usage / f"created_utc_date=2026-05-{day}" for day in ("01", "02", "18")]
+    for file, day in zip(sorted(usage.iterdir(), key=os.path.getmtime), days):
+        day.mkdir()
+        file.rename(day / file.name)
+    assert daily_outreach_run(spark, source, output=output).isEmpty()
+    days[1].rename(usage / "created_utc_date=2026-05-17")
+    with pytest.raises(SchemaMismatch, match="micro_credits is missing from some files"):
+        daily_outreach_run(spark, source, output=output)
+
+
 @pytest.mark.parametrize(
     ("table", "columns"),
     [
