@@ -20,6 +20,7 @@ _BITS_PER_ID = 20
 _BITS_SET = 7
 _FEWEST_WORDS = 8
 _WORDS_PER_SHARD = 4096
+_BROADCAST_WORDS = 2**20
 
 
 def build_filter(ids: DataFrame, column: str, capacity: int) -> DataFrame:
@@ -48,6 +49,31 @@ def screen(rows: DataFrame, column: str, stored_filter: DataFrame, flag: str) ->
     return located.select(*rows.columns, (unset == 0).alias(flag))
 
 
+def sift(
+    rows: DataFrame, column: str, ids: DataFrame, size: int = _BROADCAST_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without shuffling them, into those whose id may be in ``ids`` and the rest.
+
+    Only the first part then needs an exact join. A null is an id like any other. The filter is
+    broadcast, so it has at most ``size`` words however many ids there are. At five ids per word
+    about one other id in 100 passes; a fuller filter lets more pass, and never loses a match.
+    """
+    # Equal numbers of different widths have different hashes.
+    alike = ids.select(F.col(column).try_cast(rows.schema[column].dataType).alias(column))
+    marks = alike.groupBy(_word_no(column, size)).agg(F.bit_or(_bits(column)))
+    words = F.broadcast(marks.toDF("_word_no", "_word"))
+    unset = _bits(column).bitwiseAND(F.bitwise_not("_word"))
+    passes = (_word_no(column, size) == F.col("_word_no")) & (unset == 0)
+    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
+
+
+def drop_copies(rows: DataFrame, column: str) -> DataFrame:
+    """``distinct`` for rows whose id seldom repeats. Of the unique ones it shuffles just the id."""
+    counts = rows.groupBy(column).agg(F.count("*").alias("_rows"))
+    doubtful, unique = sift(rows, column, counts.where("_rows > 1"))
+    return unique.unionByName(doubtful.distinct())
+
+
 def _word_no(column: str, size: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(size)).alias("word_no")
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from leadspring.functions.strict_json import iso_instant, json_object, unwrapped, whole_number
 from leadspring.functions.times import EPOCH, utc_date
+from leadspring.operators.bloom import drop_copies, sift
 from leadspring.operators.joins import drop_matches, union_all
 from leadspring.operators.rows import last_per_key
+from leadspring.plans.leads.usage import USER
 from leadspring.sources.schemas import CREDIT_USAGE, FED_USAGE, QUARANTINED_LINES, USAGE_PARTITION
 from leadspring.sources.scratch import materialize_counting, materialize_measuring, work_folder
 from leadspring.sources.tables import DELETED, AppendTable, KeyedTable, renew
@@ -80,8 +82,9 @@ def usage_upserts(usage: DataFrame, lines: DataFrame) -> DataFrame:
 
     A corrected row keeps its ``received_at``, the time at which the action first arrived.
     """
-    # The semi-join can broadcast a small feed, where the outer join would shuffle the whole table.
-    stored = usage.join(lines.select("usage_id").distinct(), "usage_id", "left_semi").select(
+    # A join alone would shuffle the whole table once the feed is too large to broadcast.
+    maybe_fed, _ = sift(usage, "usage_id", lines)
+    stored = maybe_fed.select(
         "usage_id",
         F.struct(*USAGE_VALUES).alias("stored"),
         F.col("received_at").alias("stored_at"),
@@ -104,14 +107,15 @@ def usage_feed_merge(spark: SparkSession, source: Source, output: str | None = N
 
     The copy is made once, with a partition per day, so ``output`` is a source of which the daily
     run opens eight days. Each later merge into it writes only the rows that it changes, and
-    ``outcome`` tells what this merge did to each row.
+    ``outcome`` tells what this merge did to each row. Making the copy shuffles the table once, into
+    files sorted by user; only rows that the feed may name are joined with it.
     """
     usage, feed = (read_table(spark, source, name) for name in ("credit_usage", "usage_feed"))
     folder = work_folder(spark, output, "usage-merge")
     by_day = USAGE_PARTITION, _filed_under("created_at")
-    table = KeyedTable(folder / "credit_usage", CREDIT_USAGE, ["usage_id"], by_day)
+    table = KeyedTable(folder / "credit_usage", CREDIT_USAGE, ["usage_id"], by_day, sort_by=USER)
     quarantine = AppendTable(folder / "quarantine", QUARANTINED_LINES)
-    table.merge(0, usage.distinct())
+    table.merge(0, drop_copies(usage, "usage_id"))
 
     parsed, ids = materialize_measuring(
         parse_lines(feed).distinct(), least=F.min("usage_id"), greatest=F.max("usage_id")
@@ -127,7 +131,8 @@ def usage_feed_merge(spark: SparkSession, source: Source, output: str | None = N
     if size:
         changes = [upserts.withColumn(DELETED, F.lit(False)), _leaving_their_day(updates)]
         table.merge_next(version, union_all(changes))
-    kept = stored.join(updates, "usage_id", "left_anti")
+    maybe_updated, untouched = sift(stored, "usage_id", updates)
+    kept = untouched.unionByName(maybe_updated.join(updates, "usage_id", "left_anti"))
     merged = union_all([kept.withColumn("outcome", F.lit("unchanged")), upserts])
     return merged.select(*USAGE_FIELDS, "outcome")
 

@@ -168,6 +168,7 @@ class KeyedTable(_PartitionedTable):
 
     ``partition_by`` names a value that is derived from the row and never null, such as its date.
     Keys are unique within it. Without keys the table is a log, to which a merge only adds.
+    Each file is sorted by ``sort_by``, so that values which repeat in those columns compress well.
     """
 
     def __init__(
@@ -177,10 +178,11 @@ class KeyedTable(_PartitionedTable):
         keys: Sequence[str] = (),
         partition_by: tuple[str, Column] | None = None,
         most_pieces: int = 12,
+        sort_by: Sequence[str] = (),
     ) -> None:
         name, self._partition_value = partition_by or ("part", F.lit(0))
         super().__init__(folder, schema, name)
-        self.keys, self.most_pieces = list(keys), most_pieces
+        self.keys, self.most_pieces, self.sort_by = list(keys), most_pieces, list(sort_by)
         self._is_partitioned = partition_by is not None
         self._piece_schema = self._as_piece(no_rows(folder.spark, self.schema), 0).schema
 
@@ -203,6 +205,8 @@ class KeyedTable(_PartitionedTable):
         elif folders:
             # Files that each hold one range of the first column let a lookup skip the others.
             rows = rows.repartitionByRange(self.schema.names[0])
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(self.partition, *self.sort_by)
         kind = self._piece_schema[self.partition].dataType.simpleString()
         note = {"keys": self.keys, "partition_type": kind if self._is_partitioned else None}
         return self._publish(version, rows.drop(_VERSION), kept, note)

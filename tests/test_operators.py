@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from leadspring.functions import floor_div
 from leadspring.functions.times import MINUTE
-from leadspring.operators.bloom import build_filter, screen
+from leadspring.operators.bloom import build_filter, drop_copies, screen, sift
 from leadspring.operators.joins import (
     drop_matches,
     flag_matches,
@@ -237,3 +237,19 @@ def test_least_squares_recovers_a_line(spark):
 def test_odds_stay_finite_without_a_positive_example(spark, size):
     model = fit_log_odds(spark.range(size), {"x": F.col("id")}, F.lit(False))
     assert -10 < model.intercept < 0 and not model.weights
+
+
+@pytest.mark.parametrize(("size", "most_passing"), [(1, 20_000), (200, 1_400), (2**20, 1_010)])
+def test_sifting_loses_no_row_and_no_match_however_full_the_filter(cluster, size, most_passing):
+    rows = cluster.range(20_000).selectExpr("nullif(id, 0) AS id")
+    ids = cluster.range(0, 20_000, 20).selectExpr("int(nullif(id, 0)) AS id")
+    passing, others = (column(part, "id") for part in sift(rows, "id", ids, size))
+    assert Counter(passing + others) == Counter(column(rows, "id"))
+    assert set(column(ids, "id")) <= set(passing)
+    assert len(passing) <= most_passing
+
+
+def test_dropping_copies_keeps_different_rows_of_one_id(cluster):
+    different = [(1, "a"), (1, "b"), (2, None), (None, "a"), (None, None), (3, "a"), (4, "a")]
+    rows = frame(cluster, "id bigint, text string", different + different[1:4] * 2)
+    assert Counter(tuples(drop_copies(rows, "id"))) == Counter(different)
