outreach_run_fault_report: look at all schemas before scanning files

Symptom: A run with a missing or retyped column scanned all its other tables twice, the usage included, before it reported the fault.
Evidence: On 3 million usage rows the eight starts read 57,935,507 rows, with 125 exchanges and 601 CPU seconds a GB.
Fix: The run first compares the schemas of all its tables, sent_leads too if it has to start a ledger, and only then checks every file.
Effect: at 1 GB of input CPU 1113 -> 962 s, shuffle 1.50 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 16.41 -> 6.65 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 3605 -> 2600 s, shuffle 9.44 -> 9.44 GB, spill 0.00 -> 0.00 GB, read 98.50 -> 39.90 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 1040 -> 933 s, shuffle 1.65 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 16.09 -> 6.53 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -181,6 +181,11 @@ class WorkingCopy:
     ledger: Ledger
     outbox: Outbox
 
+    @staticmethod
+    def exists(spark: SparkSession, output: str | None) -> bool:
+        """Whether ``output`` holds a copy already, so that opening it needs no ``sent_leads``."""
+        return bool(output) and Ledger(spark, (Folder(spark, output) / "ledger").path).exists()
+
     @classmethod
     def open(cls, spark: SparkSession, source: Source, output: str | None) -> WorkingCopy:
         """Continue with the copy in ``output``, making it first if there is none."""

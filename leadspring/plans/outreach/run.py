@@ -94,12 +94,20 @@ def prepare_run(
     spark: SparkSession, source: Source, output: str | None, rules: OutreachRules = DEFAULT_RULES
 ) -> tuple[Source, WorkingCopy]:
     """The run's tables, checked and ready, and only then the working copy in ``output``."""
-    source = _checked(spark, source, rules)
+    source = _checked(spark, source, rules, starts_ledger=not WorkingCopy.exists(spark, output))
     return source, WorkingCopy.open(spark, source, output)
 
 
-def _checked(spark: SparkSession, source: Source, rules: OutreachRules) -> Source:
-    """Check every file that the run reads: one that lacks a column would lose its leads unseen."""
+def _checked(
+    spark: SparkSession, source: Source, rules: OutreachRules, starts_ledger: bool = False
+) -> Source:
+    """Check every file that the run reads: one that lacks a column would lose its leads unseen.
+
+    That takes scans, so it comes last. A fault that any table's schema shows ends the run first.
+    """
+    open_tables(spark, source, LEAD_TABLES)
+    if starts_ledger:
+        source = open_tables(spark, source, ["sent_leads"])
     days = usage_days(rules.window_start, rules.until)
     return open_tables(spark, source, LEAD_TABLES, every_file=True, days=days)
 

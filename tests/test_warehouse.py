@@ -21,6 +21,7 @@ from leadspring.sources.receivers import Outbox
 from leadspring.sources.schemas import SchemaMismatch
 from leadspring.sources.warehouse import Warehouse, read_table, read_usage
 from leadspring.streaming.outreach import stream_outreach_run
+from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, assert_same_rows, duck, records, tuples
 from tests.tables import NOW, account, action, arrive, workspace, write_tables
 
@@ -91,6 +92,37 @@ def test_a_middle_file_without_a_column_stops_a_delivery(spark, tmp_path, output
     assert not Path(output).exists()
 
 
+@pytest.mark.parametrize(
+    ("table", "column"),
+    [("workspaces", "plan_name"), ("crm_contacts", "created_at"), ("sent_leads", "account_id")],
+)
+def test_a_wrong_schema_stops_the_run_before_usage_is_scanned(
+    spark, tmp_path, output, table, column
+):
+    folder = with_a_drifted_middle_file(tmp_path, "credit_usage")
+    _, middle, _ = sorted((tmp_path / "credit_usage.parquet").iterdir(), key=os.path.getmtime)
+    written_at = middle.stat().st_mtime
+    # Made-up damage, on which any scan of the usage would fail.
+    middle.write_text("deliberately ruined by the test")
+    os.utime(middle, (written_at, written_at))
+    source = Warehouse(folder, {table: read_table(spark, folder, table).drop(column)})
+    with pytest.raises(SchemaMismatch, match=f"^{table}.{column} is missing$"):
+        daily_outreach_run(spark, source, output=output)
+    assert not Path(output).exists()
+
+
+def test_awkward_rows_in_many_files_go_out_once_and_only_the_first_run_needs_sent_leads(
+    spark, tmp_path, output
+):
+    for name, rows in awkward_tables(seed=1).items():
+        for part in (rows[::2], [], rows[1::2]):
+            arrive(tmp_path, name, part)
+    sent = daily_outreach_run(spark, str(tmp_path), output=output)
+    assert_matches_sql(sent, "daily_outreach_run", tmp_path)
+    without_sent_leads = Warehouse(str(tmp_path), {"sent_leads": "no_such_table"})
+    assert daily_outreach_run(spark, without_sent_leads, output=output).isEmpty()
+
+
 def test_a_run_checks_only_the_days_of_usage_that_it_reads(spark, tmp_path, output):
     source = with_a_drifted_middle_file(tmp_path, "credit_usage", "micro_credits")
     usage = tmp_path / "credit_usage.parquet"
