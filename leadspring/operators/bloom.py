@@ -50,13 +50,19 @@ def screen(rows: DataFrame, column: str, stored_filter: DataFrame, flag: str) ->
 
 
 def sift(
-    rows: DataFrame, column: str, ids: DataFrame, size: int = _BROADCAST_WORDS
+    rows: DataFrame,
+    column: str,
+    ids: DataFrame,
+    size: int = _BROADCAST_WORDS,
+    among: Column | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Split ``rows``, without shuffling them, into those whose id may be in ``ids`` and the rest.
 
     Only the first part then needs an exact join. A null is an id like any other. The filter is
     broadcast, so it has at most ``size`` words however many ids there are. At five ids per word
     about one other id in 100 passes; a fuller filter lets more pass, and never loses a match.
+    A row that passes for some of ``ids`` also passes for all of them, at the same ``size``. Rows
+    that do not meet the condition ``among`` go to the rest.
     """
     # Equal numbers of different widths have different hashes.
     alike = ids.select(F.col(column).try_cast(rows.schema[column].dataType).alias(column))
@@ -64,6 +70,8 @@ def sift(
     words = F.broadcast(marks.toDF("_word_no", "_word"))
     unset = _bits(column).bitwiseAND(F.bitwise_not("_word"))
     passes = (_word_no(column, size) == F.col("_word_no")) & (unset == 0)
+    if among is not None:
+        passes &= among
     return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
 
 

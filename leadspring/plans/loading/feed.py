@@ -12,7 +12,12 @@ from leadspring.operators.joins import drop_matches, union_all
 from leadspring.operators.rows import last_per_key
 from leadspring.plans.leads.usage import USER
 from leadspring.sources.schemas import CREDIT_USAGE, FED_USAGE, QUARANTINED_LINES, USAGE_PARTITION
-from leadspring.sources.scratch import materialize_counting, materialize_measuring, work_folder
+from leadspring.sources.scratch import (
+    materialize,
+    materialize_counting,
+    materialize_measuring,
+    work_folder,
+)
 from leadspring.sources.tables import DELETED, AppendTable, KeyedTable, renew
 from leadspring.sources.warehouse import Source, read_table
 
@@ -80,11 +85,10 @@ def usage_feed_normalize(
 def usage_upserts(usage: DataFrame, lines: DataFrame) -> DataFrame:
     """What good ``lines`` change in ``usage``, which has each id once. An id's last line wins.
 
-    A corrected row keeps its ``received_at``, the time at which the action first arrived.
+    A corrected row keeps its ``received_at``, the time at which the action first arrived. Rows that
+    no line names may be left out of ``usage``.
     """
-    # A join alone would shuffle the whole table once the feed is too large to broadcast.
-    maybe_fed, _ = sift(usage, "usage_id", lines)
-    stored = maybe_fed.select(
+    stored = usage.select(
         "usage_id",
         F.struct(*USAGE_VALUES).alias("stored"),
         F.col("received_at").alias("stored_at"),
@@ -124,14 +128,19 @@ def usage_feed_merge(spark: SparkSession, source: Source, output: str | None = N
     if not rejects.isEmpty():
         quarantine.append(quarantine.next_version(), rejects)
     version = table.next_version()
-    stored = table.read(before=version)
-    in_range = stored.where(F.col("usage_id").between(ids["least"], ids["greatest"]))
-    upserts, size = materialize_counting(usage_upserts(in_range, good_lines(parsed)))
+    stored, lines = table.read(before=version), good_lines(parsed)
+    in_range = F.col("usage_id").between(ids["least"], ids["greatest"])
+    # A join alone would shuffle the whole table once the feed is too large to broadcast.
+    maybe_fed, _ = sift(stored, "usage_id", lines, among=in_range)
+    maybe_fed = materialize(maybe_fed)
+    upserts, size = materialize_counting(usage_upserts(maybe_fed, lines))
     updates = upserts.where("outcome = 'updated'")
     if size:
         changes = [upserts.withColumn(DELETED, F.lit(False)), _leaving_their_day(updates)]
         table.merge_next(version, union_all(changes))
-    maybe_updated, untouched = sift(stored, "usage_id", updates)
+    # Only fed ids are updated, so the rows in doubt are at hand without another scan of the table.
+    maybe_updated, _ = sift(maybe_fed, "usage_id", updates)
+    _, untouched = sift(stored, "usage_id", updates, among=in_range)
     kept = untouched.unionByName(maybe_updated.join(updates, "usage_id", "left_anti"))
     merged = union_all([kept.withColumn("outcome", F.lit("unchanged")), upserts])
     return merged.select(*USAGE_FIELDS, "outcome")

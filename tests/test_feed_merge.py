@@ -1,9 +1,11 @@
-"""How much of the usage table a merge moves, and how it lays the table out."""
+"""How much of the usage table a merge reads and moves, and how it lays the table out."""
 
 from __future__ import annotations
 
 import json
 import re
+from collections import Counter
+from functools import partial
 from pathlib import Path
 from unittest.mock import patch
 
@@ -11,8 +13,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from leadspring.operators.bloom import sift
 from leadspring.plans.loading.feed import usage_feed_merge
-from tests.compare import assert_matches_sql, records
+from tests.compare import assert_matches_sql, final_plan, records, tuples
 from tests.tables import NOW, YESTERDAY, action, write_tables
 
 ACTIONS, ID_LENGTH = 10_000, 200
@@ -20,6 +23,11 @@ UNITS = {"B": 1, "KiB": 2**10, "MiB": 2**20}
 SHUFFLE_SIZE = re.compile(r"ShuffleQueryStage \(\d+\), Statistics\(sizeInBytes=([\d.]+) (\w+)")
 
 
+def lines_of(fed: list[dict]) -> list[dict]:
+    texts = (json.dumps(row, default=lambda time: time.isoformat()) for row in fed)
+    return [{"line_id": no, "received_at": NOW, "raw_line": text} for no, text in enumerate(texts)]
+
+
 @pytest.fixture
 def source(tmp_path) -> str:
     """Made-up usage with a few copies, and a feed that corrects, repeats and adds a few actions."""
@@ -30,8 +38,7 @@ def source(tmp_path) -> str:
     ]
     corrections = [row | {"micro_credits": 5, "created_at": NOW} for row in usage[::101]]
     fed = [*corrections, *usage[1::500], action("new", "new", 2)]
-    texts = (json.dumps(row, default=lambda time: time.isoformat()) for row in fed)
-    lines = [{"line_id": no, "received_at": NOW, "raw_line": text} for no, text in enumerate(texts)]
+    lines = lines_of(fed)
     return write_tables(tmp_path / "source", credit_usage=usage + usage[::100], usage_feed=lines)
 
 
@@ -56,6 +63,36 @@ def test_the_table_is_shuffled_once_when_the_feed_is_too_large_to_broadcast(spar
     assert 0 < shuffled < 2 * ids
 
 
+def test_the_merged_table_comes_from_one_scan_of_the_copy(spark, source, output):
+    merged = usage_feed_merge(spark, source, output)
+    assert_matches_sql(merged, "usage_feed_merge", source)
+    scans = [line for line in final_plan(merged).splitlines() if f"{output}/credit_usage" in line]
+    assert len(scans) == 1
+
+
+@pytest.mark.parametrize("words", [1, 8, 2**20])
+def test_odd_rows_are_neither_lost_nor_doubled_however_full_the_filter(spark, tmp_path, words):
+    def made_up(usage_id: int | None, micro: int | None) -> dict:
+        return action(None, "a", None, usage_id=usage_id, micro_credits=micro, created_at=None)
+
+    corrected = range(100, 300, 2)
+    usage = [made_up(no, 1) for no in (*range(400), 0, 100, 101, None, None)]
+    usage += [made_up(None, 2), made_up(100, None), made_up(101, 2)]
+    fed = [*(made_up(no, None) for no in corrected), made_up(103, 1), made_up(None, 3)]
+    source = write_tables(tmp_path, credit_usage=usage, usage_feed=lines_of(fed) * 2)
+    with patch("leadspring.plans.loading.feed.sift", partial(sift, size=words)):
+        merged = usage_feed_merge(spark, source).select("usage_id", "micro_credits", "outcome")
+    expected = [(no, None, "updated") for no in corrected]
+    expected += [(no, 1, "unchanged") for no in (*range(400), None) if no not in corrected]
+    expected += [(None, 2, "unchanged"), (101, 2, "unchanged")]
+    assert Counter(tuples(merged)) == Counter(expected)
+
+
+def test_a_feed_without_a_good_line_leaves_every_row_unchanged(spark, tmp_path):
+    source = write_tables(tmp_path, credit_usage=[action("w", "a", 1)], usage_feed=lines_of([{}]))
+    assert tuples(usage_feed_merge(spark, source).select("outcome")) == [("unchanged",)]
+
+
 def test_each_file_of_the_copy_is_sorted_by_user(spark, source, output):
     usage_feed_merge(spark, source, output)
     files = list(Path(output, "credit_usage").rglob("*.parquet"))
