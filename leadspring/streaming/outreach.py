@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +71,20 @@ def first_qualifications(steps: DataFrame, accounts: DataFrame, rules: OutreachR
     return first_per_key(positive, USER, ["qualified_at"])
 
 
+class _Arrival(NamedTuple):
+    """The stored steps of one batch, with their buckets and their first and last moment."""
+
+    steps: DataFrame
+    buckets: list[int]
+    first: datetime
+    last: datetime
+
+    def split(self, horizon: datetime) -> tuple[DataFrame, DataFrame]:
+        """The steps before ``horizon``, and the others."""
+        is_before = F.col("counts_from") < F.unix_micros(F.lit(horizon))
+        return self.steps.where(is_before), self.steps.where(~is_before)
+
+
 class _Campaign:
     """The state of one continuous run: users' totals up to a horizon, and the steps beyond it.
 
@@ -96,19 +111,17 @@ class _Campaign:
 
     def advance(self, usage: DataFrame, batch_no: int) -> None:
         decided = self._horizon(batch_no - 1)
-        steps, is_overdue = _steps_of(usage), F.col("moment") < decided
-        if batch_no and not steps.where(is_overdue).isEmpty():
-            self._overdue.append(batch_no, steps.where(is_overdue))
-            log.warning("usage came after its instant was decided: %s", self._overdue.folder.path)
-        # ``actions`` tells how many of an instant's own rows have been read.
-        moved = {"moment": F.greatest("moment", F.lit(decided))}
-        moved["actions"] = F.when(is_overdue, 0).otherwise(F.col("actions"))
-        self._staged.merge(batch_no, steps.withColumns(moved))
-        undecided = self._staged_from(decided, batch_no)
+        arrival = self._take_in(usage, batch_no, decided)
+        waiting = self._staged_from(decided, batch_no - 1)
         if not (self._horizons / batch_no).exists():
-            self._note_horizon(batch_no, undecided, decided)
-        is_due = F.col("moment") < self._horizon(batch_no)
-        due, buckets = _stored_with_buckets(undecided.where(is_due))
+            self._note_horizon(batch_no, arrival, waiting, decided)
+        horizon = self._horizon(batch_no)
+        due_at_once, later = arrival.split(horizon)
+        self._staged.merge(batch_no, later)
+        released, buckets = _stored_with_buckets(waiting.where(F.col("moment") < horizon))
+        if arrival.first < horizon:
+            buckets = sorted({*buckets, *arrival.buckets})
+        due = union_all([released, due_at_once])
         changes = due.groupBy(*USER).agg(F.sum("micro").alias("micro"))
         if buckets:
             self._totals.add_up(batch_no, changes, buckets)
@@ -128,16 +141,41 @@ class _Campaign:
         micros = (self._horizons / batch_no).read_note()["micros"] if batch_no >= 0 else 0
         return EPOCH + micros * MICROSECOND
 
-    def _note_horizon(self, batch_no: int, undecided: DataFrame, decided: datetime) -> None:
-        unread = [undecided.select("moment", F.negate("actions").alias("actions"))]
+    def _take_in(self, usage: DataFrame, batch_no: int, decided: datetime) -> _Arrival:
+        """Read a batch once. Its overdue steps are listed, and count from ``decided``."""
+        is_overdue, start = F.col("moment") < decided, F.unix_micros(F.lit(decided))
+        # A number has file statistics however timestamps are encoded, so filters can skip rows.
+        counts_from = F.greatest(F.unix_micros("moment"), start)
+        steps, seen = materialize_measuring(
+            _steps_of(usage).withColumn("counts_from", counts_from),
+            overdue=F.count_if(is_overdue),
+            buckets=F.collect_set(_bucket()),
+            first=F.coalesce(F.min("counts_from"), start),
+            last=F.coalesce(F.max("counts_from"), start),
+        )
+        if batch_no and seen["overdue"]:
+            self._overdue.append(batch_no, steps.where(is_overdue))
+            log.warning("usage came after its instant was decided: %s", self._overdue.folder.path)
+        # ``actions`` tells how many of an instant's own rows have been read.
+        moved = {"moment": F.timestamp_micros("counts_from")}
+        moved["actions"] = F.when(is_overdue, 0).otherwise(F.col("actions"))
+        first, last = (EPOCH + seen[end] * MICROSECOND for end in ("first", "last"))
+        return _Arrival(steps.withColumns(moved), seen["buckets"], first, last)
+
+    def _note_horizon(
+        self, batch_no: int, arrival: _Arrival, waiting: DataFrame, decided: datetime
+    ) -> None:
+        as_read = "moment", "-actions AS unread"
+        moments = waiting.selectExpr(*as_read)
         # Without a limit on its files, a batch leaves none unread.
         if self._pace.files_per_batch:
             present = _counting(read_table(self._spark, self._source, "credit_usage"), self._rules)
             present = present.where(F.col("received_at") >= decided)
-            unread.append(present.selectExpr("received_at AS moment", "1 AS actions"))
-        moments = union_all(unread).groupBy("moment").agg(F.sum("actions").alias("unread"))
+            unread = [moments, arrival.steps.selectExpr(*as_read)]
+            unread.append(present.selectExpr("received_at AS moment", "1 AS unread"))
+            moments = union_all(unread).groupBy("moment").agg(F.sum("unread").alias("unread"))
         first_unread = F.min(F.when(F.col("unread") > 0, F.col("moment")))
-        horizon = F.coalesce(first_unread, F.max("moment"), F.lit(decided))
+        horizon = F.coalesce(first_unread, F.greatest(F.max("moment"), F.lit(arrival.last)))
         [micros] = moments.agg(F.unix_micros(horizon)).first()
         (self._horizons / batch_no).note_once({"micros": micros})
 

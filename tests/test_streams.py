@@ -159,6 +159,33 @@ def test_a_row_behind_a_decided_instant_is_reported_and_counts(spark, tmp_path,
     assert column(spark.read.parquet(str(overdue)), "moment") == [YESTERDAY]
 
 
+def test_only_the_steps_that_must_wait_are_staged(spark, tmp_path, output):
+    arrive(tmp_path, "workspaces", [workspace("w")])
+    arrive(tmp_path, "accounts", [account("a")])
+    arrive(tmp_path, "sent_leads", [])
+    times = [NOW + minute * MINUTE for minute in range(6)]
+    for batch in (times[:3], times[3:]):
+        arrive(tmp_path, "credit_usage", [action("w", "a", 25, received_at=time) for time in batch])
+        sent = stream_outreach_run(spark, str(tmp_path), output=output, input_is_complete=False)
+    assert tuples(sent) == [("a", "w", times[2], 75, 75)]
+    [staged] = Path(output).glob("stream-*/steps")
+    assert sorted(column(read_stored(spark, str(staged)), "moment")) == [times[2], times[5]]
+
+
+def test_nulls_copies_and_empty_files_count_as_in_one_batch(spark, tmp_path, output):
+    arrive(tmp_path, "workspaces", [workspace("w"), workspace("w"), workspace(None)])
+    arrive(tmp_path, "accounts", [account("a"), account("a"), account("idle"), account(None)])
+    arrive(tmp_path, "sent_leads", [{}])
+    odd = [action("w", None, 58), action(None, "a", 99), action("w", "idle", None)]
+    copies = [action("w", "a", 1, received_at=NOW)] * 2
+    for rows in ([], [*odd, action("w", "unknown", 1)], [], copies):
+        arrive(tmp_path, "credit_usage", rows)
+        sent = stream_outreach_run(
+            spark, str(tmp_path), output=output, input_is_complete=rows is copies
+        )
+    assert tuples(sent) == [("a", "w", NOW, 61, 2)]
+
+
 def test_many_small_batches_leave_old_weeks_alone_and_open_few_files(spark, tmp_path, output):
     arrive(tmp_path, "credit_usage", [action("w", "a", 1, created_at=NOW - 5 * WEEK)])
     for step in range(17):
