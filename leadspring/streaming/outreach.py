@@ -42,8 +42,8 @@ _QUALIFIED = (
 )
 
 
-def first_qualifications(steps: DataFrame, accounts: DataFrame, rules: OutreachRules) -> DataFrame:
-    """The first moment at which each user among ``accounts`` qualified, with both totals then.
+def first_qualifications(steps: DataFrame, rules: OutreachRules) -> DataFrame:
+    """The first moment at which each user's usage qualified them, with both totals then.
 
     ``steps`` are changes of ``micro`` per user and ``moment``. Refunds make totals fall as well as
     rise. A user's total matters only while the workspace is above the threshold, so each step is
@@ -56,7 +56,7 @@ def first_qualifications(steps: DataFrame, accounts: DataFrame, rules: OutreachR
     ahead = running(
         totals, ["workspace_id"], "moment", {"next": Running(F.min, passing)}, backwards=True
     )
-    own_steps = keep_matches(steps, accounts, "account_id")
+    own_steps = not_null(steps, "account_id")
     put_off = shared(
         skew_join(own_steps, not_null(ahead, "next"), ["workspace_id", "moment"])
         .groupBy(
@@ -190,11 +190,13 @@ class _Campaign:
         workspaces = eligible_workspaces(self._spark, self._source, self._rules, details=())
         steps = union_all([steps, opening]).select(*opening.columns)
         steps = materialize(keep_matches(steps, workspaces, "workspace_id"))
-        # Where the steps are few, Spark applies this join before it shuffles the accounts.
+        users = first_qualifications(steps, self._rules)
+        earliest = materialize(
+            first_per_key(users, ["account_id"], ["qualified_at", "workspace_id"])
+        )
+        # Where few qualify, Spark applies this join before it shuffles the accounts.
         accounts = eligible_accounts(self._spark, self._source, self._rules)
-        accounts = materialize(one_row_per_account(keep_matches(accounts, steps, "account_id")))
-        users = first_qualifications(steps, accounts, self._rules)
-        earliest = first_per_key(users, ["account_id"], ["qualified_at", "workspace_id"])
+        accounts = one_row_per_account(keep_matches(accounts, earliest, "account_id"))
         self._copy.send(earliest.join(accounts, "account_id"), self._run_id, self._receiver)
 
 

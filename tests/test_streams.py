@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import json
 import random
+import re
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from pathlib import Path
 from typing import NamedTuple
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from leadspring.functions.times import MINUTE, WEEK
 from leadspring.jobs import JOBS
@@ -21,9 +26,17 @@ from leadspring.streaming.metering import stream_hourly_usage, stream_trailing_w
 from leadspring.streaming.outreach import stream_outreach_run
 from leadspring.streaming.sessions import stream_usage_sessions
 from tests.awkward import awkward_tables
-from tests.compare import assert_matches_sql, assert_same_rows, column, duck, stated, tuples
+from tests.compare import (
+    assert_matches_sql,
+    assert_same_rows,
+    column,
+    duck,
+    final_plan,
+    stated,
+    tuples,
+)
 from tests.outages import failing_storage
-from tests.tables import NOW, YESTERDAY, account, action, arrive, workspace
+from tests.tables import NOW, YESTERDAY, account, action, arrive, workspace, write_tables
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 STANDING_TABLES = ("workspaces", "accounts", "sent_leads")
@@ -186,6 +199,32 @@ def test_nulls_copies_and_empty_files_count_as_in_one_batch(spark, tmp_path, out
     assert tuples(sent) == [("a", "w", NOW, 61, 2)]
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        plans.append(final_plan(writer._df))
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", record):
+        yield plans
+
+
+def test_accounts_are_matched_once_and_only_eligible_ones_are_sent(spark, tmp_path):
+    names = ("a", "staff", "no address", "unknown", None)
+    usage = [action("w", name, 20) for name in names] + [action("w", "a", 1, received_at=NOW)]
+    accounts = [account("a"), account("a"), account("a", first_name="Ada"), account(None)]
+    accounts += [account("staff", is_internal_account=True), account("no address", email=None)]
+    source = write_tables(
+        tmp_path, credit_usage=usage, workspaces=[workspace("w")], accounts=accounts
+    )
+    with written_plans() as plans:
+        sent = stream_outreach_run(spark, source, input_is_complete=False)
+    assert tuples(sent) == [("a", "w", YESTERDAY, 100, 20)]
+    assert len(re.findall(r"Join .*account_id.* LeftSemi", "\n".join(plans))) == 1
+
+
 def test_many_small_batches_leave_old_weeks_alone_and_open_few_files(spark, tmp_path, output):
     arrive(tmp_path, "credit_usage", [action("w", "a", 1, created_at=NOW - 5 * WEEK)])
     for step in range(17):
