@@ -25,7 +25,12 @@ from leadspring.plans.outreach.dispatch import WorkingCopy
 from leadspring.rules import DEFAULT_RULES, OutreachRules
 from leadspring.sources.claims import Claims
 from leadspring.sources.receivers import Receiver
-from leadspring.sources.scratch import materialize, materialize_measuring, scratch_scope
+from leadspring.sources.scratch import (
+    materialize,
+    materialize_counting,
+    materialize_measuring,
+    scratch_scope,
+)
 from leadspring.sources.tables import AppendTable, KeyedTable
 from leadspring.sources.warehouse import Source, open_tables, read_table, usage_days
 from leadspring.streaming.batches import CATCH_UP, Pace, by_week
@@ -189,7 +194,10 @@ class _Campaign:
         opening = keep_matches(totals, steps, "workspace_id").withColumn("moment", F.lit(since))
         workspaces = eligible_workspaces(self._spark, self._source, self._rules, details=())
         steps = union_all([steps, opening]).select(*opening.columns)
-        steps = materialize(keep_matches(steps, workspaces, "workspace_id"))
+        steps, size = materialize_counting(keep_matches(steps, workspaces, "workspace_id"))
+        # Even without leads, sending completes the batches that were left open.
+        if not size and not Claims(self._copy.ledger).unfinished:
+            return
         users = first_qualifications(steps, self._rules)
         earliest = materialize(
             first_per_key(users, ["account_id"], ["qualified_at", "workspace_id"])

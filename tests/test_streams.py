@@ -20,6 +20,7 @@ from pyspark.sql import DataFrameWriter
 from leadspring.functions.times import MINUTE, WEEK
 from leadspring.jobs import JOBS
 from leadspring.plans.outreach.dispatch import WorkingCopy
+from leadspring.plans.outreach.drills import Refused, RefusingReceiver
 from leadspring.sources.tables import read_stored
 from leadspring.streaming.batches import Pace
 from leadspring.streaming.metering import stream_hourly_usage, stream_trailing_week_alerts
@@ -225,6 +226,26 @@ def test_accounts_are_matched_once_and_only_eligible_ones_are_sent(spark, tmp_pa
     assert len(re.findall(r"Join .*account_id.* LeftSemi", "\n".join(plans))) == 1
 
 
+def test_usage_of_paying_workspaces_alone_starts_no_search_for_leads(spark, tmp_path):
+    usage, paying = [action("w", "a", 61)], [workspace("w", plan_name="pro")]
+    source = write_tables(tmp_path, credit_usage=usage, workspaces=paying, accounts=[account("a")])
+    with written_plans() as plans:
+        assert stream_outreach_run(spark, source).isEmpty()
+    assert not re.search(r"accounts\.parquet|Window", "".join(plans))
+
+
+def test_a_refused_batch_is_completed_even_if_nobody_qualifies_any_more(spark, tmp_path, output):
+    tables = {"credit_usage": [action("w", "a", 61)], "accounts": [account("a")]}
+    source = write_tables(tmp_path, workspaces=[workspace("w")], **tables)
+    copy = WorkingCopy.open(spark, source, output)
+    with pytest.raises(Refused):
+        stream_outreach_run(spark, source, output=output, receiver=RefusingReceiver(copy.outbox))
+    write_tables(tmp_path, workspaces=[workspace("w", plan_name="pro")], **tables)
+    stream_outreach_run(spark, source, output=output)
+    for went_out in (copy.outbox.read(), copy.ledger.read_batches()):
+        assert column(went_out, "account_id") == ["a"]
+
+
 def test_many_small_batches_leave_old_weeks_alone_and_open_few_files(spark, tmp_path, output):
     arrive(tmp_path, "credit_usage", [action("w", "a", 1, created_at=NOW - 5 * WEEK)])
     for step in range(17):
